@@ -1,0 +1,141 @@
+"""Bronze keeps every delivery of a figure. These operators choose among them and compare them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from barrelhouse.feeds import KEY, Feed
+from barrelhouse.functions.decimals import exact_subtract
+from barrelhouse.operators.cleaning import zero_fill
+from barrelhouse.operators.joins import lookup, new, old, upsert
+from barrelhouse.runs import Run
+
+_DELIVERY = ("file_modified_at", "ingested_at", "source_file")
+
+
+def deduplicate(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str | None = None
+) -> DataFrame:
+    """The greatest row of each key by ``order_by``, and then by its other columns; null is least.
+
+    This is an aggregate and not a window, so a key with many rows shrinks before the shuffle.
+
+    Args:
+        count_as: The name of an added column that counts the key's rows.
+    """
+    rest = [name for name in rows.columns if name not in (*keys, *order_by)]
+    winners = rows.groupBy(*keys).agg(
+        F.max(F.struct(*order_by, *rest)).alias("_row"), F.count("*").alias("_count")
+    )
+    columns = [name if name in keys else f"_row.{name}" for name in rows.columns]
+    return winners.select(*columns, *([F.col("_count").alias(count_as)] if count_as else []))
+
+
+def latest_rows(bronze: DataFrame, count_as: str | None = None) -> DataFrame:
+    """For each business key, its row from the newest file version and then the newest load."""
+    return deduplicate(bronze, KEY, ["file_modified_at", "ingested_at"], count_as)
+
+
+def latest_rates(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """The current figure of each business key: the main measure of its latest row."""
+    versions = bronze.select(*KEY, "file_modified_at", "ingested_at", feed.main_measure)
+    return latest_rows(versions).select(*KEY, feed.main_measure)
+
+
+def superseded_loads(bronze: DataFrame) -> DataFrame:
+    """The ``source_file`` and ``run_id`` of every load of a file but its last."""
+    loads = bronze.groupBy("source_file", "run_id").agg(F.max("ingested_at").alias("loaded_at"))
+    last = deduplicate(loads, ["source_file"], ["loaded_at", "run_id"])
+    return lookup(loads, last, loads.columns, "left_anti").drop("loaded_at")
+
+
+def stated_figures(rows: DataFrame, feed: Feed) -> DataFrame:
+    """For each business key, the measures that its newest file states, with 0 for null."""
+    figures = zero_fill(rows.select(*feed.columns, "file_modified_at"), feed.measures)
+    return deduplicate(figures, KEY, ["file_modified_at"])
+
+
+def apply_corrections(target: DataFrame, figures: DataFrame, feed: Feed, run: Run) -> DataFrame:
+    """Merge ``stated_figures`` into a table of such: insert new keys, update from newer files.
+
+    The target's ``last_change`` and ``changed_by`` record what happened to a row, and in which run.
+    """
+    stated = {name: new(name) for name in (*feed.measures, "file_modified_at")}
+    changed = {**stated, "changed_by": F.lit(run.id)}
+    return upsert(
+        target,
+        figures,
+        KEY,
+        update_when=new("file_modified_at") > old("file_modified_at"),
+        updates={**changed, "last_change": F.lit("updated")},
+        inserts={**changed, "last_change": F.lit("inserted")},
+    )
+
+
+def restatements(bronze: DataFrame, measure: str) -> DataFrame:
+    """Every delivery that changed the figure of a business key, with the delivery before it.
+
+    A delivery that repeats a key counts with its greatest value.
+    """
+    # Few keys are ever restated, and a narrow first pass finds them. A clash of hashes only lets
+    # an unchanged key through.
+    hashed = bronze.withColumn("key_hash", F.xxhash64(*KEY))
+    spans = hashed.groupBy("key_hash").agg((F.min(measure) < F.max(measure)).alias("varies"))
+    deliveries = (
+        lookup(hashed, spans.where("varies").select("key_hash"), ["key_hash"], "left_semi")
+        .groupBy(*KEY, *_DELIVERY)
+        .agg(F.max(measure).alias(measure))
+    )
+    compared = _with_greatest_before(deliveries, KEY, _DELIVERY, F.struct(*_DELIVERY, measure))
+    figure, previous = F.col(measure), F.col(f"before.{measure}")
+    return compared.where(figure != previous).select(
+        *deliveries.columns,
+        previous.alias(f"previous_{measure}"),
+        F.col("before.source_file").alias("previous_file"),
+        exact_subtract(figure, previous).alias(f"{measure}_change"),
+    )
+
+
+def late_arrivals(facts: DataFrame) -> DataFrame:
+    """For each run, the rows dated before the latest day that their field had already loaded."""
+    load = ["domain", "field", "ingested_at"]
+    loads = facts.where("field IS NOT NULL").groupBy(*load).agg(F.max("prod_date").alias("newest"))
+    marks = _with_greatest_before(loads, ["domain", "field"], ["ingested_at"], F.col("newest"))
+    behind = F.datediff("before", "prod_date").cast("long")
+    return (
+        lookup(facts, marks.where("before IS NOT NULL").drop("newest"), load)
+        .groupBy("domain", "run_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(behind > 0).alias("late_rows"),
+            F.max(F.when(behind > 0, behind)).alias("max_days_late"),
+        )
+    )
+
+
+def _with_greatest_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column
+) -> DataFrame:
+    """Add, as ``before``, the greatest value among the earlier rows of the same key.
+
+    ``order`` is unique within a key and starts with a timestamp. No task sees the whole history
+    of a key: it is cut into days, and only one value for each day is carried from day to day.
+    """
+    day = F.expr(f"unix_seconds({order[0]}) div 86400").alias("day")
+    # Grouping, joining and windowing on one struct lets all three share a partitioning.
+    dated = rows.withColumn("_stretch", F.struct(F.struct(*keys).alias("key"), day))
+
+    def earlier(window: Window) -> Window:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    earlier_days = earlier(Window.partitionBy("_stretch.key").orderBy("_stretch.day"))
+    carried = (
+        dated.groupBy("_stretch")
+        .agg(F.max(value).alias("_greatest"))
+        .select("_stretch", F.max("_greatest").over(earlier_days).alias("_carried"))
+    )
+    earlier_that_day = F.max(value).over(earlier(Window.partitionBy("_stretch").orderBy(*order)))
+    return dated.join(carried, "_stretch").select(
+        *rows.columns, F.greatest(earlier_that_day, F.col("_carried")).alias("before")
+    )
