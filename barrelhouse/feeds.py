@@ -14,10 +14,17 @@ LABELS = ("basin", "location", "field", "operator")
 # The business key. It should be unique within a feed, but nothing enforces that.
 KEY = ("prod_date", *LABELS)
 
+# The same columns for joins and aggregates that sort, which are quickest when the first column
+# alone tells most rows apart.
+SORT_KEY = ("field", "prod_date", "operator", "basin", "location")
+
 LINEAGE = ("source_file", "file_modified_at", "run_id", "ingested_at")
 
 LOCATIONS = ("onshore", "offshore")
 
+# Where a feed's files lie, as a LIKE pattern. The second ``%`` spans subfolders.
+PATH_PATTERN = "%/staging/{domain}/production/%.csv"
+
 # Reports before this day are old history, which no cleaning rule may remove.
 HISTORY_CUTOFF = date(1975, 1, 1)
 
@@ -65,16 +72,20 @@ class Feed:
         """The same feed, once its files have begun to carry further measures."""
         return replace(self, measures=(*self.measures, *added))
 
+    def located_at(self, pattern: str) -> Feed:
+        """The same feed with its files elsewhere; ``{domain}`` in the pattern is filled in."""
+        return replace(self, path_pattern=pattern.format(domain=self.domain))
+
 
 OIL = Feed(
     domain="oil",
     measures=("oil", "liquids", "condensate"),
-    path_pattern="%/staging/oil/production/%.csv",
+    path_pattern=PATH_PATTERN.format(domain="oil"),
     accepts_new_columns=True,
 )
 GAS = Feed(
     domain="gas",
     measures=("gas", "nitrogen"),
-    path_pattern="%/staging/gas/production/%.csv",
+    path_pattern=PATH_PATTERN.format(domain="gas"),
 )
 FEEDS = (OIL, GAS)

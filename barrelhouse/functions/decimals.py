@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barrelhouse.schemas import MEASURE
 
+# All values below 1e28 fit this type, and two of them add up without loss.
 _WITH_ROOM_TO_CARRY = "decimal(37,9)"
 
 
@@ -31,8 +32,7 @@ def exact_subtract(left: Column, right: Column) -> Column:
 
 def exact_multiply(measure: Column, count: Column) -> Column:
     """A measure times a whole number."""
-    usual = measure.try_cast("decimal(27,9)") * count.try_cast("decimal(10,0)")
-    return F.coalesce(usual, _from_billionths(_billionths(measure) * count))
+    return F.when(count == 1, measure).otherwise(_from_billionths(_billionths(measure) * count))
 
 
 def average(total: Column, count: Column) -> Column:
@@ -46,9 +46,12 @@ def ratio(part: Column, whole: Column) -> Column:
 
 
 def _billionths(measure: Column) -> Column:
-    """A measure as a whole number: the slow way, for values too long for the narrower types."""
-    fraction = measure % 1
-    return (measure - fraction).cast("decimal(29,0)") * 10**9 + (fraction * 10**9).cast("long")
+    """A measure's digits as a whole number, with which Spark calculates without loss.
+
+    ``try_cast`` writes all nine decimals and no exponent, whether or not ANSI mode is on.
+    """
+    digits = F.replace(measure.cast(MEASURE).try_cast("string"), F.lit("."))
+    return digits.cast("decimal(38,0)")
 
 
 def _from_billionths(billionths: Column) -> Column:

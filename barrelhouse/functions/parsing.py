@@ -34,6 +34,7 @@ def to_date(text: Column) -> Column:
 def to_measure(text: Column) -> Column:
     """A number with an optional sign, point and exponent, rounded half up to nine decimals."""
     exact = text.try_cast(MEASURE)
-    # The decimal cast would work out every digit of 1e-999999999, and takes 0e50 for too large.
-    scientific = F.when(F.abs(text.try_cast("double")) < 1e-10, 0).otherwise(exact)
+    # The decimal cast stalls or fails on exponents in the billions, and takes 0e50 for too large.
+    magnitude = F.abs(text.try_cast("double"))
+    scientific = F.when(magnitude < 1e-10, 0).when(magnitude < 1e30, exact)
     return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_SCIENTIFIC_NUMBER), scientific)

@@ -10,6 +10,10 @@ WHITE_SPACE_RUN = r"[ \t\r\n]+"
 _ACCENTED, _PLAIN = "ÁÉÍÓÚÜÑ", "AEIOUUN"
 _COMBINING_MARKS = r"[\x{0300}-\x{036F}]"
 
+# Capitals, digits and punctuation with single spaces between. Most labels need no tidying.
+_TIDY_WORD = f"[!-`{_ACCENTED}]++"
+_TIDY_LABEL = rf"\A{_TIDY_WORD}(?: {_TIDY_WORD})*+\z"
+
 
 def strip(text: Column) -> Column:
     """Text without surrounding spaces, tabs and line ends."""
@@ -24,8 +28,11 @@ def has_content(text: Column) -> Column:
 def normalize_label(label: Column) -> Column:
     """One spelling whatever the case, spacing and accents; null if nothing is left."""
     unmarked = F.regexp_replace(F.upper(label), _COMBINING_MARKS, "")
-    plain = F.translate(unmarked, _ACCENTED, _PLAIN)
-    return F.nullif(F.trim(F.regexp_replace(plain, WHITE_SPACE_RUN, " ")), F.lit(""))
+    tidied = F.nullif(F.trim(F.regexp_replace(unmarked, WHITE_SPACE_RUN, " ")), F.lit(""))
+    plain = F.when(label.rlike(_TIDY_LABEL), label).otherwise(tidied)
+    for accented, letter in zip(_ACCENTED, _PLAIN, strict=True):
+        plain = F.replace(plain, F.lit(accented), F.lit(letter))
+    return plain
 
 
 def column_name(header_cell: Column) -> Column:

@@ -75,7 +75,8 @@ def rate_outliers(facts: DataFrame, factor: int = 100, min_rows: int = 5) -> Dat
     spans = rates.groupBy(*group).agg(
         ((F.count("*") >= min_rows) & (F.max(size) > F.min(size) * roughly)).alias("wide")
     )
-    suspects = materialize(lookup(rates, spans.where("wide").select(*group), group, "left_semi"))
+    wide = materialize(spans.where("wide").select(*group))
+    suspects = materialize(lookup(rates, wide, group, "left_semi"))
     medians = lower_median(suspects, group, "amount").withColumnRenamed("median", "median_amount")
     median = F.col("median_amount")
     limit = F.when(size > median * roughly, exact_multiply(median, F.lit(factor)))

@@ -93,6 +93,19 @@ def check_types(raw: DataFrame, feed: Feed) -> DataFrame:
     return cells.agg(per_column.alias("columns")).select(F.inline("columns"))
 
 
+def unreadable_values(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Each text that fails to convert in a column, how often, and one file that holds it."""
+    failures = [
+        F.when(typed.isNull(), F.col(name)).alias(name) for name, typed in _typed_cells(feed).items()
+    ]
+    cells = raw.select("source_file", *failures).unpivot("source_file", None, "column_name", "text")
+    return (
+        cells.where("text IS NOT NULL")
+        .groupBy(F.lit(feed.domain).alias("domain"), "column_name", "text")
+        .agg(F.count("*").alias("cell_count"), F.min("source_file").alias("example_file"))
+    )
+
+
 def cast_strict(raw: DataFrame, feed: Feed) -> DataFrame:
     """Type every row, nulls included, and fail the job at a cell that cannot be read."""
 

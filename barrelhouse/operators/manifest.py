@@ -109,14 +109,14 @@ def with_file_times(raw: DataFrame, inventory: DataFrame, feed: Feed) -> DataFra
     return lookup(raw, listed.select("source_file", "file_modified_at"), ["source_file"])
 
 
-def rows_per_file(claims: DataFrame, facts: DataFrame) -> DataFrame:
-    """For each manifest row in ``claims``, the ``row_count`` that its run has stored, 0 if none.
+def rows_per_file(manifest: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add to each manifest row the ``row_count`` that its run has stored for it, 0 if none.
 
     ``facts`` are bronze rows with their ``domain``.
     """
     load = [*FILE, "run_id"]
-    counted = claims.select(*load).join(facts.groupBy(*load).count(), load, "left")
-    return counted.select(*load, or_zero("count").alias("row_count"))
+    counted = manifest.join(facts.groupBy(*load).count(), load, "left")
+    return counted.select(*manifest.columns, or_zero("count").alias("row_count"))
 
 
 def load_outcome(row_count: Column, now: datetime) -> dict[str, Column]:
@@ -133,9 +133,11 @@ def commit_manifest(
     manifest: DataFrame, facts: DataFrame, closing: Column, now: datetime
 ) -> DataFrame:
     """The manifest once the rows that meet ``closing`` are closed with their stored row counts."""
-    counts = rows_per_file(manifest.where(closing), facts)
-    outcome = load_outcome(new("row_count"), now)
-    return update_from(manifest, counts, FILE, where=F.lit(True), updates=outcome)
+    closed = {
+        name: F.when(closing, value).otherwise(F.col(name))
+        for name, value in load_outcome(F.col("row_count"), now).items()
+    }
+    return rows_per_file(manifest, facts).withColumns(closed).drop("row_count")
 
 
 def replay_files(manifest: DataFrame, files: DataFrame) -> DataFrame:

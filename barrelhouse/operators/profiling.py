@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelhouse.feeds import KEY, Feed
-from barrelhouse.functions.csv_cells import cell_text, split_cells
+from barrelhouse.functions.csv_cells import split_cells
 from barrelhouse.functions.decimals import or_zero
 from barrelhouse.functions.parsing import to_date, to_measure
 from barrelhouse.operators.marts import with_calendar
@@ -35,31 +35,31 @@ def compare_headers(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """For each file with ``header`` and ``lines``, the type that all cells of each column fit."""
-    header = F.col("header")
-    columns = F.transform(
-        F.array_distinct(F.array_remove(header, "")),
-        lambda name: F.struct(
-            name.alias("column_name"),
-            (F.array_position(header, name).cast("int") - 1).alias("position"),
-        ),
+    names = F.posexplode_outer("header").alias("at", "column_name")
+    columns = files.select("source_file", "header", names).where(
+        "column_name != '' AND array_position(header, column_name) = at + 1"
     )
-    # The outer explode gives a file without records one null line, so its columns are listed too.
-    cells = (
-        files.select("source_file", "lines", columns.alias("columns"))
-        .select("source_file", "columns", F.explode_outer("lines").alias("line"))
-        .select("source_file", "columns", split_cells(F.col("line")).alias("cells"))
-        .select("source_file", "cells", F.inline("columns"))
-        .withColumn("cell", cell_text(F.get("cells", F.col("position"))))
+
+    cell = F.col("cell")
+    tally = (
+        files.select("source_file", F.explode_outer("lines").alias("line"))
+        .select("source_file", F.posexplode(split_cells(F.col("line"))).alias("at", "cell"))
+        .groupBy("source_file", "at")
+        .agg(
+            F.count(cell).alias("filled"),
+            F.count(to_date(cell)).alias("dates"),
+            F.count(to_measure(cell)).alias("numbers"),
+        )
     )
-    filled = F.count("cell")
+    filled = or_zero("filled")
     detected = (
         F.when(filled == 0, "string")
-        .when(F.count(to_date(F.col("cell"))) == filled, "date")
-        .when(F.count(to_measure(F.col("cell"))) == filled, "double")
+        .when(F.col("dates") == filled, "date")
+        .when(F.col("numbers") == filled, "double")
         .otherwise("string")
     )
-    return cells.groupBy("source_file", "column_name").agg(
-        detected.alias("detected_type"), filled.alias("filled_cells")
+    return columns.join(tally, ["source_file", "at"], "left").select(
+        "source_file", "column_name", detected.alias("detected_type"), filled.alias("filled_cells")
     )
 
 

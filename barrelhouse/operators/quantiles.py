@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelhouse.operators.joins import lookup
+from barrelhouse.session import materialize
 
 # The sketches misplace a value by at most one part in this many of a group's rows.
 _ACCURACY = 10_000
@@ -57,7 +58,7 @@ def approximate_percentiles(
         .agg(F.collect_list("percentile").alias("percentiles"))
     )
     values = (
-        lookup(sized, estimates, [*group, "size"], "inner")
+        lookup(sized, materialize(estimates), [*group, "size"], "inner")
         .groupBy(*group, "value_count", "percentiles")
         .agg(F.min(column).alias(column))
     )

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelhouse.feeds import GAS, KEY, OIL, Feed
+from barrelhouse.feeds import GAS, KEY, OIL, SORT_KEY, Feed
 from barrelhouse.functions.decimals import exact_add, exact_multiply, or_zero
 from barrelhouse.functions.predicates import none_null
 from barrelhouse.operators.cleaning import zero_fill
@@ -36,7 +36,8 @@ def unify_facts(
     left: DataFrame, right: DataFrame, keys: Sequence[str] = KEY, salting: Salting = Salting()
 ) -> DataFrame:
     """One row for each pair of rows with the same key, and one for each row without a partner."""
-    return full_outer_join(left, right, keys, salting)
+    added = [name for name in right.columns if name not in keys]
+    return full_outer_join(left, right, keys, salting).select(*left.columns, *added)
 
 
 def liquids_total(unified: DataFrame) -> DataFrame:
@@ -46,12 +47,12 @@ def liquids_total(unified: DataFrame) -> DataFrame:
 
 def gas_total(unified: DataFrame) -> DataFrame:
     """Add gas plus nitrogen, 0 without a gas row."""
-    return unified.withColumn("gas_total", exact_add(or_zero("gas"), or_zero("nitrogen")))
+    return unified.withColumn("gas_total", _all_gas())
 
 
 def silver_unified(oil: DataFrame, gas: DataFrame, salting: Salting = Salting()) -> DataFrame:
     """The unified table, from the bronze or silver rows of both feeds."""
-    paired = unify_facts(silver_feed(oil, OIL), silver_feed(gas, GAS), KEY, salting)
+    paired = unify_facts(silver_feed(oil, OIL), silver_feed(gas, GAS), SORT_KEY, salting)
     return gas_total(liquids_total(paired))
 
 
@@ -73,20 +74,16 @@ def paired_totals(counted: Column) -> dict[str, Column]:
     oil_rows, gas_rows = F.count_if(is_oil), F.count_if(is_gas)
     pairs = none_null(KEY) & (oil_rows > 0) & (gas_rows > 0)
 
-    def total(side: Column, measure: str) -> Column:
-        return F.sum(F.when(side, or_zero(measure)))
+    def once_per_partner(side: Column, amount: Column, partners: Column) -> Column:
+        return exact_multiply(F.sum(F.when(side, amount)), F.when(pairs, partners).otherwise(1))
 
-    def once_per_partner(amount: Column, partners: Column) -> Column:
-        return F.when(pairs & (partners > 1), exact_multiply(amount, partners)).otherwise(amount)
-
-    all_gas = exact_add(or_zero(total(is_gas, "gas")), or_zero(total(is_gas, "nitrogen")))
     return {
         "oil_rows": oil_rows,
         "gas_rows": gas_rows,
         "unified_rows": F.when(pairs, oil_rows * gas_rows).otherwise(oil_rows + gas_rows),
-        "oil": once_per_partner(total(is_oil, "oil"), gas_rows),
-        "condensate": once_per_partner(total(is_oil, "condensate"), gas_rows),
-        "gas_total": once_per_partner(all_gas, oil_rows),
+        "oil": once_per_partner(is_oil, or_zero("oil"), gas_rows),
+        "condensate": once_per_partner(is_oil, or_zero("condensate"), gas_rows),
+        "gas_total": or_zero(once_per_partner(is_gas, _all_gas(), oil_rows)),
     }
 
 
@@ -106,3 +103,7 @@ def feed_coverage(facts: DataFrame) -> DataFrame:
         F.count_if(can_pair & ~in_oil).alias("gas_only_keys"),
         F.count_if(~can_pair).alias("null_keys"),
     )
+
+
+def _all_gas() -> Column:
+    return exact_add(or_zero("gas"), or_zero("nitrogen"))

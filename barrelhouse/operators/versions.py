@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelhouse.feeds import KEY, Feed
+from barrelhouse.feeds import KEY, SORT_KEY, Feed
 from barrelhouse.functions.decimals import exact_subtract
 from barrelhouse.operators.cleaning import zero_fill
 from barrelhouse.operators.joins import lookup, new, old, upsert
 from barrelhouse.runs import Run
+from barrelhouse.session import materialize
 
 _DELIVERY = ("file_modified_at", "ingested_at", "source_file")
 
@@ -34,7 +35,7 @@ def deduplicate(
 
 def latest_rows(bronze: DataFrame, count_as: str | None = None) -> DataFrame:
     """For each business key, its row from the newest file version and then the newest load."""
-    return deduplicate(bronze, KEY, ["file_modified_at", "ingested_at"], count_as)
+    return deduplicate(bronze, SORT_KEY, ["file_modified_at", "ingested_at"], count_as)
 
 
 def latest_rates(bronze: DataFrame, feed: Feed) -> DataFrame:
@@ -53,7 +54,7 @@ def superseded_loads(bronze: DataFrame) -> DataFrame:
 def stated_figures(rows: DataFrame, feed: Feed) -> DataFrame:
     """For each business key, the measures that its newest file states, with 0 for null."""
     figures = zero_fill(rows.select(*feed.columns, "file_modified_at"), feed.measures)
-    return deduplicate(figures, KEY, ["file_modified_at"])
+    return deduplicate(figures, SORT_KEY, ["file_modified_at"])
 
 
 def apply_corrections(target: DataFrame, figures: DataFrame, feed: Feed, run: Run) -> DataFrame:
@@ -66,7 +67,7 @@ def apply_corrections(target: DataFrame, figures: DataFrame, feed: Feed, run: Ru
     return upsert(
         target,
         figures,
-        KEY,
+        SORT_KEY,
         update_when=new("file_modified_at") > old("file_modified_at"),
         updates={**changed, "last_change": F.lit("updated")},
         inserts={**changed, "last_change": F.lit("inserted")},
@@ -82,8 +83,9 @@ def restatements(bronze: DataFrame, measure: str) -> DataFrame:
     # an unchanged key through.
     hashed = bronze.withColumn("key_hash", F.xxhash64(*KEY))
     spans = hashed.groupBy("key_hash").agg((F.min(measure) < F.max(measure)).alias("varies"))
+    restated = materialize(spans.where("varies").select("key_hash"))
     deliveries = (
-        lookup(hashed, spans.where("varies").select("key_hash"), ["key_hash"], "left_semi")
+        lookup(hashed, restated, ["key_hash"], "left_semi")
         .groupBy(*KEY, *_DELIVERY)
         .agg(F.max(measure).alias(measure))
     )

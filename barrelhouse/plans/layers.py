@@ -1,10 +1,12 @@
 """The rebuilding of silver and gold, and the job that goes all the way from landing to marts."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from barrelhouse import schemas
 from barrelhouse.feeds import FEEDS, GAS, OIL, Feed
 from barrelhouse.operators.catalog import extract_dimension
 from barrelhouse.operators.curation import curated_unified
@@ -13,6 +15,7 @@ from barrelhouse.operators.unify import silver_feed, silver_unified
 from barrelhouse.plans.ingest import FeedLoad, LoadOptions
 from barrelhouse.runs import Run
 from barrelhouse.session import concurrently
+from barrelhouse.sources.csv_files import Aliases, scan_csv_raw
 from barrelhouse.sources.lake import Lake
 from barrelhouse.sources.landing import Landing
 
@@ -22,16 +25,22 @@ DIMENSIONS = ("operator", "basin")
 
 
 def landing_to_marts(
-    lake: Lake, landing: Landing, run: Run, options: LoadOptions = LoadOptions()
+    lake: Lake,
+    landing: Landing,
+    run: Run,
+    feeds: Sequence[Feed] = FEEDS,
+    options: LoadOptions = LoadOptions(),
 ) -> None:
-    """Load the due oil and gas files, then rebuild every silver table and mart.
+    """Load the due files of the feeds, then rebuild every silver table and mart.
 
     Steps that do not depend on each other run side by side. A step that fails keeps those that
     depend on it from running, and their tables stay as they were.
     """
+    loads = {feed.domain: FeedLoad(lake, landing, feed, run, options) for feed in feeds}
 
     def load_and_clean(feed: Feed) -> None:
-        FeedLoad(lake, landing, feed, run, options).execute()
+        if feed.domain in loads:
+            loads[feed.domain].execute()
         build_silver_feed(lake, feed)
 
     concurrently(lake.spark, [partial(load_and_clean, feed) for feed in FEEDS])
@@ -83,3 +92,9 @@ def build_dimensions(lake: Lake) -> None:
 
     steps = [partial(build, feed, column) for feed in FEEDS for column in DIMENSIONS]
     concurrently(lake.spark, steps)
+
+
+def load_catalog(lake: Lake, paths: Sequence[str], aliases: Aliases = None) -> None:
+    """Replace the field catalog with the records of CSV files, as delivered."""
+    columns = schemas.CATALOG.names
+    lake.catalog().replace(scan_csv_raw(lake.spark, paths, columns, aliases=aliases).select(columns))

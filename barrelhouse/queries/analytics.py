@@ -34,6 +34,11 @@ def field_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return decline.backtest_forecast(decline.monthly_rates(_oil_rates(spark, data_dir), "oil"))
 
 
+def field_rate_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each established field's forecast oil rate for the twelve months after its last."""
+    return decline.forecast_ahead(decline.monthly_rates(_oil_rates(spark, data_dir), "oil"))
+
+
 def field_operator_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which operator ran each field during which period."""
     return trends.operator_periods(Extract(spark, data_dir).facts())

@@ -128,3 +128,34 @@ FROM (
 )
 GROUP BY ALL
 """
+
+# The true figures that the distinct counts estimate.
+DISTINCT_COUNTS = f"""
+SELECT year(prod_date) AS year, count(*) AS row_count, count(DISTINCT field) AS fields,
+       count(DISTINCT operator) AS operators, count(DISTINCT ({KEY})) AS keys
+FROM {FACTS} GROUP BY ROLLUP (year(prod_date))
+"""
+
+_MONTHLY_RATES = f"""(
+    SELECT *, row_number() OVER (PARTITION BY field ORDER BY month_start DESC) AS age,
+           count(*) OVER (PARTITION BY field) AS all_months
+    FROM (
+        SELECT field, date_trunc('month', prod_date)::DATE AS month_start,
+               sum(oil) / count(DISTINCT prod_date) AS rate
+        FROM {_LATEST_OIL} GROUP BY ALL
+    )
+    WHERE field IS NOT NULL AND rate > 0
+)"""
+
+# The months that the forecast is tested on, with the last rate before them as the guess to beat.
+HELD_OUT_RATES = f"""
+SELECT field, tested.month_start, tested.rate AS actual_rate, known.rate AS last_known_rate
+FROM {_MONTHLY_RATES} tested JOIN {_MONTHLY_RATES} known USING (field)
+WHERE tested.all_months >= 36 AND tested.age <= 12 AND known.age = 13
+"""
+
+# The fields and months that the outlook covers.
+OUTLOOK_MONTHS = f"""
+SELECT field, (month_start + to_months(unnest(range(1, 13))::INTEGER))::DATE AS month_start
+FROM {_MONTHLY_RATES} WHERE all_months >= 24 AND age = 1
+"""

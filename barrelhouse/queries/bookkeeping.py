@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barrelhouse.feeds import FEEDS, OIL
 from barrelhouse.operators import manifest
@@ -13,6 +14,20 @@ from barrelhouse.runs import Run
 from barrelhouse.sources.extract import Extract
 
 
+def due_files_preview(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
+    """The files that a run would claim and why, without changing anything."""
+    extract = Extract(spark, data_dir)
+    inventory = manifest.filter_paths(extract.inventory(), FEEDS)
+    return manifest.due_files(extract.manifest(), inventory, run.at)
+
+
+def open_claim_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file that a run still holds, how many rows that run has stored so far."""
+    extract = Extract(spark, data_dir)
+    claims = extract.manifest().where(F.col("status") == manifest.PROCESSING)
+    return manifest.rows_per_file(claims.select(*manifest.FILE, "run_id"), extract.facts())
+
+
 def manifest_claim_files(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
     """Claim the new, modified, failed and abandoned files, and return the manifest afterwards."""
     inventory = manifest.filter_paths(Extract(spark, data_dir).inventory(), FEEDS)

@@ -1,12 +1,26 @@
 """The results of ``bookkeeping`` in DuckDB SQL."""
 
-from barrelhouse.queries.shared_sql import FACTS, NOON, after_claim, after_commit
+from barrelhouse.queries.shared_sql import FACTS, NOON, after_claim, after_commit, due
 
 _EXPIRED = f"status = 'processing' AND claimed_at <= {NOON} - INTERVAL 61 MINUTE"
 
 _ROWS_OF_FILE = f"FROM {FACTS} f WHERE f.domain = m.domain AND f.source_file = m.source_file"
 _OWN_ROWS = f"(SELECT count(*) {_ROWS_OF_FILE} AND f.run_id = m.run_id)"
 
+DUE_FILES_PREVIEW = f"""
+SELECT source_file, domain, i.file_modified_at,
+       CASE WHEN status IS NULL THEN 'new'
+            WHEN i.file_modified_at > m.file_modified_at THEN 'modified'
+            WHEN status = 'processing' THEN 'expired_lease' ELSE 'retry' END AS reason,
+       status AS previous_status, run_id AS previous_run_id
+FROM {due("load_manifest", NOON)} i LEFT JOIN load_manifest m USING (source_file, domain)
+"""
+
+OPEN_CLAIM_PROGRESS = f"""
+SELECT source_file, domain, run_id, {_OWN_ROWS} AS row_count
+FROM load_manifest m WHERE status = 'processing'
+"""
+
 MANIFEST_CLAIM_FILES = f"SELECT * FROM {after_claim('load_manifest', 'r2', NOON)}"
 
 MANIFEST_COMMIT_STOPPED_RUNS = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barrelhouse.feeds import GAS, OIL
 from barrelhouse.operators import marts
-from barrelhouse.operators.lineage import annual_lineage
+from barrelhouse.operators.lineage import annual_lineage, annual_sources
 from barrelhouse.operators.unify import key_totals, silver_unified
 from barrelhouse.plans.incremental import refresh_monthly_mart
 from barrelhouse.plans.layers import build_curated_unified, build_mart, landing_to_marts
@@ -75,6 +75,11 @@ def annual_summary_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual_lineage(Extract(spark, data_dir).facts())
 
 
+def annual_summary_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lineage with one row for each load, however many files feed a row of the mart."""
+    return annual_sources(Extract(spark, data_dir).facts())
+
+
 def _rebuilt_mart(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
     extract, lake = Extract(spark, data_dir), empty_lake(spark)
     lake.unified().replace(silver_unified(extract.bronze(OIL), extract.bronze(GAS)))

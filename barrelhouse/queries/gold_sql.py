@@ -86,3 +86,10 @@ SELECT year(prod_date) AS year, basin, location, operator,
        count(DISTINCT run_id) AS run_count, max(ingested_at) AS last_ingested_at
 FROM {FACTS} GROUP BY ALL
 """
+
+ANNUAL_SUMMARY_SOURCES = f"""
+SELECT year(prod_date) AS year, basin, location, operator, source_file, run_id,
+       count(*) FILTER (domain = 'oil') AS oil_rows, count(*) FILTER (domain = 'gas') AS gas_rows,
+       max(ingested_at) AS last_ingested_at
+FROM {FACTS} GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barrelhouse.feeds import FEEDS, GAS, LOCATIONS, OIL
 from barrelhouse.operators import audits, catalog, spelling, unify
-from barrelhouse.operators.casting import check_types
+from barrelhouse.operators.casting import check_types, unreadable_values
 from barrelhouse.operators.checks import check_accepted_values
 from barrelhouse.operators.joins import union_all
 from barrelhouse.operators.marts import SUMMARIES
@@ -51,6 +51,12 @@ def type_conformance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(check_types(extract.raw(feed), feed) for feed in FEEDS)
 
 
+def unreadable_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date and measure texts that do not convert, to take up with those who send them."""
+    extract = Extract(spark, data_dir)
+    return union_all(unreadable_values(extract.raw(feed), feed) for feed in FEEDS)
+
+
 def accepted_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations other than onshore and offshore, and basins that the catalog does not know."""
     extract = Extract(spark, data_dir)

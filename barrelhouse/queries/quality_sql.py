@@ -118,6 +118,14 @@ TYPE_CONFORMANCE_CHECK = _UNION.join(
     ]
 )
 
+UNREADABLE_VALUE_COUNTS = _UNION.join(
+    f"""SELECT '{domain}' AS domain, '{column}' AS column_name, {column} AS text,
+               count(*) AS cell_count, min(source_file) AS example_file
+        FROM {domain}_raw WHERE {column} IS NOT NULL AND {convert(column)} IS NULL GROUP BY ALL"""
+    for domain, measures in MEASURES.items()
+    for column, convert in {"prod_date": as_date, **dict.fromkeys(measures, as_measure)}.items()
+)
+
 ACCEPTED_VALUES_CHECK = f"""
 SELECT domain, 'location' AS column_name, location AS bad_value, count(*) AS row_count
 FROM {FACTS} WHERE location NOT IN ('onshore', 'offshore') GROUP BY ALL

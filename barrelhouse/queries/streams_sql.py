@@ -1,5 +1,6 @@
 """The results of ``streams`` in DuckDB SQL."""
 
+from barrelhouse.queries.files_sql import CSV_FILES_TO_BRONZE
 from barrelhouse.queries.shared_sql import ACCEPTED, KEY, MEASURES, accepted, typed, unified
 
 # What the streaming load stores, apart from the id and time of each batch.
@@ -10,6 +11,8 @@ LEFT JOIN (FROM file_inventory WHERE domain = 'oil') USING (source_file)
 WHERE source_file LIKE '%/staging/oil/production/%.csv'
 """
 
+STREAM_CSV_INGEST = f"SELECT {KEY}, oil, liquids, condensate FROM ({CSV_FILES_TO_BRONZE})"
+
 STREAM_DAILY_TOTALS = f"""
 SELECT prod_date, count(oil) AS oil_rows, count(gas) AS gas_rows, sum(oil) AS oil_sum,
        coalesce(sum(gas + coalesce(nitrogen, 0)), 0) AS gas_sum,

@@ -14,6 +14,13 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, these timestamps get statistics, so filters on them skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small write still fills many partition folders, and should not do so on a single core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A table with one folder for each year is listed quicker than a job to list it starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
+    # One load compiles more than the default of 100 classes, and the next needs the same again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -49,11 +56,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute ``rows`` once, into a table in the shared folder that outlives any executor.
+
+    Spark then also knows their true size. If they are few, it broadcasts them in a join from the
+    start, where it would otherwise have shuffled the other side before finding that out.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -68,6 +79,12 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(tasks, *columns)
 
 
+def use_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
+    """``spread`` a scan that has fewer splits than there are cores. A large one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *columns) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
     """Submit independent steps side by side, and wait for all before raising any failure."""
     with ThreadPoolExecutor() as pool:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,8 +88,18 @@ class FolderLanding:
         if not paths:
             no_text = F.lit(None).cast("string")
             return files.limit(0).withColumns(dict.fromkeys(feed.columns, no_text))
-        rows = scan_csv_raw(self.spark, paths, feed.columns, located, self.aliases, self.suffix)
-        return rows.drop("path")
+
+        def scan(paths: Sequence[str]) -> DataFrame:
+            rows = scan_csv_raw(self.spark, paths, feed.columns, located, self.aliases, self.suffix)
+            return rows.drop("path")
+
+        try:
+            return scan(paths)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        # A file has gone since it was listed. Read with the whole folder, it just gives no rows.
+        return scan([self.root])
 
     def _identify(self, listed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         """Add the ``source_file`` of listed files, and each ``domain`` they might belong to."""

@@ -6,6 +6,8 @@ by value, and executors need not have this package installed.
 """
 
 import hashlib
+import math
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,40 +24,42 @@ Batches = Iterator[pa.RecordBatch]
 _ENTRY = "path string, is_folder boolean, modified_ns long, size_bytes long"
 
 
-def list_files(spark: SparkSession, root: str, spread_levels: int = 4) -> DataFrame:
+def list_files(spark: SparkSession, root: str, scouted_entries: int = 10_000) -> DataFrame:
     """``path``, ``file_modified_at`` and ``size_bytes`` of every file below ``root``.
 
-    The folders of the top ``spread_levels`` levels are dealt out to tasks level by level. Each
-    folder below is walked by the task that got its ancestor.
+    One task opens folders from the top down until it has seen ``scouted_entries``. The folders
+    that it has found but not opened are then dealt out to all executors.
     """
     uri = Location(spark, root).uri
     filesystem, base = task_filesystem(uri)
 
-    def open_folders(recursive: bool):
-        def task(batches: Batches) -> Batches:
-            for batch in batches:
-                yield batch.filter(pc.invert(batch["is_folder"]))
-                for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
-                    found = filesystem.get_file_info(FileSelector(folder, recursive=recursive))
-                    columns = [
-                        [entry.path for entry in found],
-                        [entry.type == FileType.Directory for entry in found],
-                        [entry.mtime_ns or 0 for entry in found],
-                        [entry.size or 0 for entry in found],
-                    ]
-                    yield pa.record_batch(columns, schema=batch.schema)
-
-        return task
-
-    entries = spark.range(1, numPartitions=1).select(
+    def walk(batches: Batches, budget: float = math.inf) -> Batches:
+        for entries in batches:
+            unopened = deque()
+            while True:
+                yield entries.filter(pc.invert(entries["is_folder"]))
+                unopened.extend(entries.filter(entries["is_folder"]).to_pylist())
+                budget -= len(entries)
+                if not unopened or budget < 0:
+                    break
+                found = filesystem.get_file_info(FileSelector(unopened.popleft()["path"]))
+                columns = [
+                    [entry.path for entry in found],
+                    [entry.type == FileType.Directory for entry in found],
+                    [entry.mtime_ns or 0 for entry in found],
+                    [entry.size or 0 for entry in found],
+                ]
+                entries = pa.record_batch(columns, schema=entries.schema)
+            yield pa.RecordBatch.from_pylist(list(unopened), entries.schema)
+
+    top = spark.range(1, numPartitions=1).select(
         F.lit(base).alias("path"),
         F.lit(True).alias("is_folder"),
         F.col("id").alias("modified_ns"),
         F.col("id").alias("size_bytes"),
     )
-    for _ in range(spread_levels):
-        entries = spread(entries.mapInArrow(open_folders(recursive=False), _ENTRY), "path")
-    files = entries.mapInArrow(open_folders(recursive=True), _ENTRY).where("NOT is_folder")
+    scouted = top.mapInArrow(lambda batches: walk(batches, scouted_entries), _ENTRY)
+    files = spread(scouted, "path").mapInArrow(walk, _ENTRY)
     return files.select(
         F.concat(F.lit(uri), F.substr("path", F.lit(len(base) + 1))).alias("path"),
         F.expr("timestamp_micros(modified_ns div 1000)").alias("file_modified_at"),

@@ -1,6 +1,6 @@
 """Starting a stream whose batches each take effect exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -35,6 +35,17 @@ def for_each_batch(
     return writer.trigger(**trigger).foreachBatch(write_batch).start()
 
 
+def await_all(streams: Iterable[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch at hand while it is used several times."""
