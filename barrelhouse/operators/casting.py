@@ -95,9 +95,8 @@ def check_types(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def unreadable_values(raw: DataFrame, feed: Feed) -> DataFrame:
     """Each text that fails to convert in a column, how often, and one file that holds it."""
-    failures = [
-        F.when(typed.isNull(), F.col(name)).alias(name) for name, typed in _typed_cells(feed).items()
-    ]
+    typed = _typed_cells(feed)
+    failures = [F.when(typed[name].isNull(), F.col(name)).alias(name) for name in typed]
     cells = raw.select("source_file", *failures).unpivot("source_file", None, "column_name", "text")
     return (
         cells.where("text IS NOT NULL")

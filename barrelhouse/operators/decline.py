@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barrelhouse.functions.dates import days_reported_in_month
 from barrelhouse.operators.marts import with_calendar
 
 _DAYS_PER_YEAR = 365.25
@@ -35,7 +36,7 @@ def fit_decline(rates: DataFrame, measure: str, min_points: int = 12) -> DataFra
 def monthly_rates(rates: DataFrame, measure: str) -> DataFrame:
     """Each field's average daily ``rate`` in the months in which it produced."""
     months = with_calendar(rates.where("field IS NOT NULL")).groupBy("field", "month_start")
-    rate = F.sum(measure).cast("double") / F.count_distinct("prod_date")
+    rate = F.sum(measure).cast("double") / days_reported_in_month()
     return months.agg(rate.alias("rate")).where("rate > 0")
 
 

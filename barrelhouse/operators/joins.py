@@ -102,7 +102,7 @@ class Salting:
     """
 
     sample_fraction: float = 0.01
-    rows_per_slice: int = 500_000
+    rows_per_slice: int = 50_000
     max_slices: int = 4_096
     max_keys: int = 10_000
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelhouse.feeds import GAS, KEY, OIL
+from barrelhouse.functions.dates import days_reported_in_month
 from barrelhouse.functions.decimals import average, exact_add, or_zero
 from barrelhouse.operators.unify import paired_totals
 
@@ -40,8 +41,7 @@ def daily_summary(unified: DataFrame) -> DataFrame:
 
 def monthly_summary(unified: DataFrame) -> DataFrame:
     """Sums for each month, basin, location and operator, and their averages per reported day."""
-    # One bit for each day of the month counts distinct dates without a second shuffle.
-    reported_days = F.expr("bit_count(bit_or(shiftleft(1L, day(prod_date))))")
+    reported_days = days_reported_in_month()
     groups = with_calendar(unified).groupBy(*MONTHLY_GROUP)
     return groups.agg(
         *_sums(),
@@ -76,9 +76,14 @@ def order_mart(mart: DataFrame, group: Sequence[str]) -> DataFrame:
     return mart.orderBy([F.asc_nulls_first(name) for name in group])
 
 
-def daily_average(rows: DataFrame, group: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Each measure's total in a group, divided by the number of dates that the group reports."""
-    days = F.count_distinct("prod_date")
+def daily_average(
+    rows: DataFrame, group: Sequence[str], measures: Sequence[str], days: Column | None = None
+) -> DataFrame:
+    """Each measure's total in a group, divided by the number of dates that the group reports.
+
+    ``days`` may give a cheaper way to count those, from ``functions.dates``.
+    """
+    days = F.count_distinct("prod_date") if days is None else days
     averages = [average(F.sum(name), days).alias(f"{name}_daily_avg") for name in measures]
     return rows.groupBy(*group).agg(*averages)
 

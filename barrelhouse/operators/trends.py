@@ -7,6 +7,7 @@ the calendar bounds its size however many rows a field or operator has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barrelhouse.functions.dates import days_reported_in_month, days_reported_in_year
 from barrelhouse.functions.decimals import exact_multiply, exact_subtract, ratio
 from barrelhouse.operators.cleaning import drop_null_results, normalize_labels
 from barrelhouse.operators.joins import lookup
@@ -19,9 +20,8 @@ def top_fields(rates: DataFrame, measure: str, places: int = 10) -> DataFrame:
     Spark applies the limit in each task before the shuffle, so no task ranks a whole basin.
     """
     score = f"{measure}_daily_avg"
-    fields = daily_average(
-        with_calendar(rates.where("field IS NOT NULL")), ["year", "basin", "field"], [measure]
-    )
+    named = with_calendar(rates.where("field IS NOT NULL"))
+    fields = daily_average(named, ["year", "basin", "field"], [measure], days_reported_in_year())
     ranking = Window.partitionBy("year", "basin").orderBy(F.desc(score), "field")
     ranked = fields.withColumn("place", F.row_number().over(ranking))
     return ranked.where(F.col("place") <= places).select(
@@ -47,9 +47,8 @@ def year_over_year(rates: DataFrame, measure: str) -> DataFrame:
 
 def cumulative_volume(rates: DataFrame, measure: str) -> DataFrame:
     """For each field and month, the average rate, the ``volume`` it makes and the volume so far."""
-    months = daily_average(
-        with_calendar(rates.where("field IS NOT NULL")), ["field", "month_start"], [measure]
-    )
+    named = with_calendar(rates.where("field IS NOT NULL"))
+    months = daily_average(named, ["field", "month_start"], [measure], days_reported_in_month())
     volume = exact_multiply(F.col(f"{measure}_daily_avg"), F.day(F.last_day("month_start")))
     so_far = Window.partitionBy("field").orderBy("month_start")
     return months.withColumn("volume", volume).withColumn(
@@ -77,7 +76,7 @@ def operator_periods(facts: DataFrame) -> DataFrame:
 
     If several operators report a field on one date, the first in text order counts.
     """
-    reports = normalize_labels(facts.select("field", "prod_date", "operator").distinct())
+    reports = normalize_labels(facts.select("field", "prod_date", "operator"))
     days = (
         drop_null_results(reports, ["field", "operator"])
         .groupBy("field", "prod_date")

@@ -97,4 +97,5 @@ def build_dimensions(lake: Lake) -> None:
 def load_catalog(lake: Lake, paths: Sequence[str], aliases: Aliases = None) -> None:
     """Replace the field catalog with the records of CSV files, as delivered."""
     columns = schemas.CATALOG.names
-    lake.catalog().replace(scan_csv_raw(lake.spark, paths, columns, aliases=aliases).select(columns))
+    records = scan_csv_raw(lake.spark, paths, columns, aliases=aliases)
+    lake.catalog().replace(records.select(columns))

@@ -27,7 +27,7 @@ def replay_dates(lake: Lake, inventory: DataFrame, first: date, last: date) -> N
 
 
 def commit_stopped_runs(lake: Lake, now: datetime, lease_minutes: int = LEASE_MINUTES) -> None:
-    """Close expired claims with the rows that their runs had stored, to spare loading them twice."""
+    """Close expired claims with the rows their runs had stored, so that none is loaded twice."""
     known_domain = F.col("domain").isin([feed.domain for feed in FEEDS])
     abandoned = known_domain & lease_expired(now, lease_minutes)
     lake.manifest().update(lambda manifest: commit_manifest(manifest, lake.facts(), abandoned, now))

@@ -3,6 +3,7 @@
 from barrelhouse.queries.shared_sql import FACTS, NOON, after_claim, after_commit, due
 
 _EXPIRED = f"status = 'processing' AND claimed_at <= {NOON} - INTERVAL 61 MINUTE"
+_ABANDONED = f"domain IN ('oil', 'gas') AND {_EXPIRED}"
 
 _ROWS_OF_FILE = f"FROM {FACTS} f WHERE f.domain = m.domain AND f.source_file = m.source_file"
 _OWN_ROWS = f"(SELECT count(*) {_ROWS_OF_FILE} AND f.run_id = m.run_id)"
@@ -24,13 +25,13 @@ FROM load_manifest m WHERE status = 'processing'
 MANIFEST_CLAIM_FILES = f"SELECT * FROM {after_claim('load_manifest', 'r2', NOON)}"
 
 MANIFEST_COMMIT_STOPPED_RUNS = f"""
-SELECT * FROM {after_commit("load_manifest", f"domain IN ('oil', 'gas') AND {_EXPIRED}", _OWN_ROWS, NOON)}
+SELECT * FROM {after_commit("load_manifest", _ABANDONED, _OWN_ROWS, NOON)}
 """
 
 REPLAY_FILES = f"""
 SELECT * REPLACE (
     if(status = 'processed'
-       AND EXISTS (FROM file_inventory i WHERE i.domain = m.domain AND i.source_file = m.source_file)
+       AND EXISTS (FROM file_inventory WHERE domain = m.domain AND source_file = m.source_file)
        AND EXISTS ({_ROWS_OF_FILE} AND year(prod_date) = 2020),
        'failed', status) AS status
 ) FROM load_manifest m
@@ -38,7 +39,9 @@ SELECT * REPLACE (
 
 BRONZE_PURGE_SUPERSEDED = """
 SELECT * FROM oil_bronze
-QUALIFY run_id = first(run_id) OVER (PARTITION BY source_file ORDER BY ingested_at DESC, run_id DESC)
+QUALIFY run_id = first(run_id) OVER (
+    PARTITION BY source_file ORDER BY ingested_at DESC, run_id DESC
+)
 """
 
 MANIFEST_AUDIT = f"""

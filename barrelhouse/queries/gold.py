@@ -49,7 +49,7 @@ def curated_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_mart_refresh(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 1, 9, tzinfo=UTC)
 ) -> DataFrame:
-    """Store the monthly mart as it stood at some time, refresh it with later rows, and return it."""
+    """Store the monthly mart as of some time, refresh it with later rows, and return it."""
     lake = lake_from(spark, data_dir)
     mart = lake.mart("monthly")
     earlier = lake.facts().where(F.col("ingested_at") < F.lit(since))

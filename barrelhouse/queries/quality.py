@@ -8,7 +8,7 @@ from barrelhouse.operators import audits, catalog, spelling, unify
 from barrelhouse.operators.casting import check_types, unreadable_values
 from barrelhouse.operators.checks import check_accepted_values
 from barrelhouse.operators.joins import union_all
-from barrelhouse.operators.marts import SUMMARIES
+from barrelhouse.operators.marts import SUMMARIES, SUMS
 from barrelhouse.operators.reconciliation import reconcile_layers, reconcile_staging
 from barrelhouse.plans.quality import check_tables
 from barrelhouse.session import materialize
@@ -40,7 +40,8 @@ def staging_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 def layer_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the three marts agree in each year, and how far repeated keys inflate them."""
     facts = Extract(spark, data_dir).facts()
-    keys = unify.key_totals(facts)
+    summed = ["prod_date", "basin", "location", "operator", *SUMS.values()]
+    keys = materialize(unify.key_totals(facts).select(summed))
     marts = {period: summarize(keys) for period, summarize in SUMMARIES.items()}
     return reconcile_layers(facts, marts)
 

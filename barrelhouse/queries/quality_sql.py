@@ -22,7 +22,7 @@ _MART_SUMS = "oil_sum gas_sum condensate_sum"
 _VIOLATIONS = {
     "not_null": "FROM {table} WHERE {column} IS NULL",
     "non_negative": "FROM {table} WHERE {column} < 0",
-    "unique": "SELECT 1 FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1",
+    "unique": "SELECT 1 FROM {table} GROUP BY {column} HAVING count({column}) > 1",
     "unique_key": f"SELECT 1 FROM {{table}} GROUP BY {KEY} HAVING count(*) > 1",
 }
 

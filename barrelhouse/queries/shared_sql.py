@@ -125,7 +125,7 @@ def after_commit(manifest: str, closing: str, row_count: str, now: str) -> str:
 def after_load(manifest: str, run_id: str, now: str) -> str:
     """The manifest once a run has loaded both feeds."""
     rows = f"""(
-        SELECT count(*) FROM {ACCEPTED} a WHERE a.domain = m.domain AND a.source_file = m.source_file
+        SELECT count(*) FROM {ACCEPTED} WHERE domain = m.domain AND source_file = m.source_file
     )"""
     own_claim = f"run_id = '{run_id}' AND status = 'processing'"
     return after_commit(after_claim(manifest, run_id, now), own_claim, rows, now)

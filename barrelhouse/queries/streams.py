@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelhouse.feeds import FEEDS, GAS, OIL
-from barrelhouse.operators.manifest import filter_paths
 from barrelhouse.queries.workspace import empty_lake
 from barrelhouse.session import scratch_folder
 from barrelhouse.sources.extract import Extract, StreamedExtract
-from barrelhouse.sources.landing import FolderLanding
-from barrelhouse.sources.uploads import deliver_uploads
+from barrelhouse.sources.uploads import csv_uploads, deliver_uploads
 from barrelhouse.streaming import monitors
 from barrelhouse.streaming.ingest import stream_ingest, stream_ingest_rows
 from barrelhouse.streaming.silver import stream_latest, stream_unified
@@ -24,11 +22,11 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the oil uploads to a folder that a stream watches, and return the rows it loads."""
-    lake, folder = empty_lake(spark), scratch_folder(spark, "landing")
-    deliver_uploads(filter_paths(Extract(spark, data_dir).uploads(), [OIL]), folder)
-    landing, feed = FolderLanding(spark, folder), OIL.located_at("%")
-    stream_ingest(lake, feed, landing, lake.checkpoint("oil_files")).awaitTermination()
-    return lake.bronze(OIL).read().select(*OIL.columns)
+    lake = empty_lake(spark)
+    uploads = csv_uploads(Extract(spark, data_dir).uploads(), OIL.domain)
+    landing = deliver_uploads(uploads, scratch_folder(spark, "landing"))
+    stream_ingest(lake, OIL, landing, lake.checkpoint("oil_files")).awaitTermination()
+    return lake.bronze(OIL).read().drop("run_id", "ingested_at")
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

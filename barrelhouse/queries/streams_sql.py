@@ -11,7 +11,7 @@ LEFT JOIN (FROM file_inventory WHERE domain = 'oil') USING (source_file)
 WHERE source_file LIKE '%/staging/oil/production/%.csv'
 """
 
-STREAM_CSV_INGEST = f"SELECT {KEY}, oil, liquids, condensate FROM ({CSV_FILES_TO_BRONZE})"
+STREAM_CSV_INGEST = f"SELECT * EXCLUDE (run_id, ingested_at) FROM ({CSV_FILES_TO_BRONZE})"
 
 STREAM_DAILY_TOTALS = f"""
 SELECT prod_date, count(oil) AS oil_rows, count(gas) AS gas_rows, sum(oil) AS oil_sum,

@@ -44,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="barrelhouse-"))
     return context.getCheckpointDir()
@@ -74,8 +74,10 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     files into one task. It leaves an explicit partition count alone.
     """
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    tasks = spark.sparkContext.defaultParallelism
+    if not _is_local(spark):
+        # A cluster that grows on demand may have few cores at the moment.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *columns)
 
 
@@ -94,3 +96,7 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], object]]) ->
         for other in failures[1:]:
             failures[0].add_note(f"A step beside this one failed too: {other!r}")
         raise failures[0]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

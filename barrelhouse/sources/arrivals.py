@@ -22,11 +22,11 @@ def file_stream(
 
 
 def arriving_files(landing: FolderLanding, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """``source_file`` and ``file_modified_at`` of each new file that is not empty, as a stream.
+    """``path`` and ``file_modified_at`` of each new file that is not empty, as a stream.
 
     A path counts as new only once. Files that may change belong to the manifest-based load.
     """
     reader = file_stream(landing.spark, _FILE_ENTRY, files_per_batch).format("binaryFile")
     entries = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{landing.suffix}")
     files = entries.load(escape_glob(landing.root)).select("path", "modificationTime")
-    return files.toDF("source_file", "file_modified_at")
+    return files.toDF("path", "file_modified_at")

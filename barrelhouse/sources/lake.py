@@ -27,8 +27,8 @@ class Lake:
     """The tables under one root folder.
 
     Args:
-        grain: Whether fact tables are partitioned by ``year``, ``month`` or ``day``. A lake
-            must always be opened with the same grain.
+        grain: Whether fact tables are partitioned by ``year``, ``month`` or ``day``. Folders
+            written at another grain are still read, but never skipped until they are compacted.
     """
 
     def __init__(self, spark: SparkSession, root: str, grain: str = "year"):

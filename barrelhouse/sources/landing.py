@@ -71,8 +71,7 @@ class FolderLanding:
         self.max_named_files = max_named_files
 
     def inventory(self, feeds: Sequence[Feed], known: DataFrame | None = None) -> DataFrame:
-        listed = list_files(self.spark, self.root).where(F.col("path").endswith(self.suffix))
-        files = filter_paths(self._identify(listed, feeds), feeds)
+        files = self.production_files(list_files(self.spark, self.root), feeds)
         version = ["source_file", "domain", "file_modified_at"]
         if known is None:
             files = files.withColumn("md5_hash", F.lit(None).cast("string"))
@@ -101,6 +100,11 @@ class FolderLanding:
         # A file has gone since it was listed. Read with the whole folder, it just gives no rows.
         return scan([self.root])
 
+    def production_files(self, listed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+        """Each listed ``path`` that is a file of the feeds, with its name and domain."""
+        candidates = listed.where(F.col("path").endswith(self.suffix))
+        return filter_paths(self._identify(candidates, feeds), feeds)
+
     def _identify(self, listed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         """Add the ``source_file`` of listed files, and each ``domain`` they might belong to."""
         domains = F.explode(F.lit([feed.domain for feed in feeds]))

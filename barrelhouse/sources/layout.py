@@ -1,8 +1,9 @@
 """How the rows of a table are divided into folders and ordered within them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,11 @@ class Layout:
             rows = cluster(rows, [*partitions, *self.order])
         rows.write.partitionBy(*partitions).parquet(path)
 
+    def may_hold(self, folder: str, partitions: Collection[str]) -> bool:
+        """Whether a folder can have rows of the partitions. One of another layout always can."""
+        name, _, value = folder.rpartition("/")[2].partition("=")
+        return name != self.partition_name or unquote(value) in partitions
+
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions that rows fall into, or None if the layout has none."""
         if not self.partition_name:

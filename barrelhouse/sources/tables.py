@@ -57,7 +57,7 @@ class Table:
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows. The result stays as it is when the table is written afterwards."""
         version = self._current()
-        return self._scan(version, _within(version, partitions))
+        return self._scan(version, self._within(version, partitions))
 
     def read_since(self, write: WriteId) -> DataFrame:
         """The rows that a write stored, among any others in folders no older than that write."""
@@ -69,7 +69,7 @@ class Table:
         """Add an existing Parquet file or unpartitioned folder where it lies, without a copy."""
         uri = Location(self.spark, path).uri
         schema = self._current().schema or self.spark.read.parquet(escape_glob(uri)).schema
-        self._publish([Folder(uri, None)], schema, WriteId(uri), keep=lambda now: now.folders)
+        self._publish([uri], schema, WriteId(uri), keep=lambda now: now.folders)
 
     def replace(self, rows: DataFrame, once: WriteId | None = None) -> None:
         """Swap all rows, and the schema, for those given."""
@@ -97,7 +97,7 @@ class Table:
         """Swap the rows for ``change(rows)``, which must pass on those it is not concerned with."""
 
         def plan(version: Version) -> tuple[Sequence[Folder], DataFrame]:
-            folders = _within(version, partitions)
+            folders = self._within(version, partitions)
             return folders, change(self._scan(version, folders))
 
         self._rewrite(plan, partitions, once)
@@ -117,7 +117,7 @@ class Table:
 
         def plan(version: Version) -> tuple[Sequence[Folder], DataFrame]:
             added = _conform(rows, version.schema, add_columns)
-            folders = self._folders_holding(keys, version, _within(version, partitions))
+            folders = self._folders_holding(keys, version, self._within(version, partitions))
             if not folders:
                 return folders, added
             others = lookup(self._scan(version, folders), keys, keys.columns, "left_anti")
@@ -136,8 +136,12 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions, and of writes that failed or are still in progress."""
         used = {folder.path for folder in self._current().folders}
-        pattern = "data/*/*=*" if self.layout.partition_name else "data/*"
-        return [self._uri(name) for name in self._location.matches(pattern) if name not in used]
+        stored = [
+            name
+            for batch in self._location.matches("data/*")
+            for name in self._location.matches(f"{batch}/*=*") or [batch]
+        ]
+        return [self._uri(name) for name in stored if name not in used]
 
     def _current(self) -> Version:
         return latest_version(self._location) or self._unwritten
@@ -145,6 +149,11 @@ class Table:
     def _uri(self, path: str) -> str:
         return f"{self.path}/{path}" if path.startswith("data/") else path
 
+    def _within(self, version: Version, partitions: Partitions) -> list[Folder]:
+        if partitions is None:
+            return list(version.folders)
+        return [f for f in version.folders if self.layout.may_hold(f.path, partitions)]
+
     def _scan(self, version: Version, folders: Sequence[Folder]) -> DataFrame:
         if version.schema is None:
             raise TableNotFoundError(f"No table has been written at {self.path}")
@@ -166,13 +175,11 @@ class Table:
         # An attached path may be a single file, which is then found by its parent.
         return [f for f in folders if found & {self._uri(f.path), f.path.rpartition("/")[0]}]
 
-    def _write(self, rows: DataFrame) -> list[Folder]:
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Store rows where no reader looks yet, and return the folders that they went to."""
         batch = f"data/{uuid4().hex}"
         self.layout.write(rows, self._uri(batch))
-        if not self.layout.partition_name:
-            return [Folder(batch, None)]
-        names = self._location.matches(f"{batch}/*=*")
-        return [Folder(name, name.rpartition("=")[2]) for name in names]
+        return self._location.matches(f"{batch}/*=*") if self.layout.partition_name else [batch]
 
     def _rewrite(
         self,
@@ -185,7 +192,7 @@ class Table:
             retired, rows = plan(seen)
 
             def keep(now: Version) -> Sequence[Folder] | None:
-                if _within(now, partitions) != _within(seen, partitions):
+                if self._within(now, partitions) != self._within(seen, partitions):
                     return None
                 gone = set(retired)
                 return [folder for folder in now.folders if folder not in gone]
@@ -195,7 +202,7 @@ class Table:
 
     def _publish(
         self,
-        added: Sequence[Folder],
+        added: Sequence[str],
         schema: StructType,
         once: WriteId | None,
         keep: Callable[[Version], Sequence[Folder] | None],
@@ -209,7 +216,7 @@ class Table:
             version = Version(
                 number=number,
                 schema=_widen(now.schema if kept else None, schema),
-                folders=(*kept, *(folder._replace(added_in=number) for folder in added)),
+                folders=(*kept, *(Folder(path, number) for path in added)),
                 writers=now.writers | ({once.writer: (once.sequence, number)} if once else {}),
             )
             if publish_version(self._location, version):
@@ -217,14 +224,6 @@ class Table:
         return True
 
 
-def _within(version: Version, partitions: Partitions) -> list[Folder]:
-    return [
-        folder
-        for folder in version.folders
-        if partitions is None or folder.partition is None or folder.partition in partitions
-    ]
-
-
 def _widen(stored: StructType | None, incoming: StructType) -> StructType:
     """The stored columns, followed by the incoming ones that are new."""
     stored = stored or StructType()

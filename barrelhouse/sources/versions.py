@@ -20,11 +20,10 @@ class WriteId(NamedTuple):
 
 
 class Folder(NamedTuple):
-    """A folder of Parquet files. Without a partition, it may hold rows of any."""
+    """A folder of Parquet files, and the number of the version that added it."""
 
     path: str
-    partition: str | None
-    added_in: int = 0
+    added_in: int
 
 
 @dataclass(frozen=True)

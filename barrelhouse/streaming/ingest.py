@@ -27,11 +27,10 @@ def stream_ingest(
     """Load each CSV file of a feed once, when it appears in a landing folder."""
 
     def write(batch: DataFrame, once: WriteId) -> None:
-        with cached(batch) as files:
+        with cached(landing.production_files(batch, [feed])) as files:
             _load_batch(lake, feed, files, landing.read(feed, files), bad_rows, once)
 
-    arrivals = arriving_files(landing).where(F.col("source_file").like(feed.path_pattern))
-    return for_each_batch(arrivals, write, checkpoint, interval)
+    return for_each_batch(arriving_files(landing), write, checkpoint, interval)
 
 
 def stream_ingest_rows(

@@ -15,19 +15,24 @@ from tests.support import NOON, write_parquet
 
 BASINS = ["North", "North", "North", "South", "north ", "", None]
 LOCATIONS = ["onshore", "onshore", "onshore", "offshore", "Onshore", None]
-FIELDS = ["ÁGUILA"] * 5 + ["BETA"] * 4 + ["AGUILA", " águila\t", "AGUIL", "AGUI", "BETA-2", "BETA-3"]
+FIELDS = ["ÁGUILA"] * 5 + ["BETA"] * 4
+FIELDS += ["AGUILA", " águila\t", "AGUIL", "AGUI", "BETA-2", "BETA-3"]
 FIELDS += [unicodedata.normalize("NFD", "ÁGUILA"), "B𝔼TA", "BＥTA", "A", "B", "", " ", None]
-OPERATORS = ["ACME"] * 5 + ['ÑU "SUR", S.A.', 'nu  "sur", s.a.', "Straße", "LONG " * 120, "", None]
+OPERATORS = ["ACME"] * 5
+OPERATORS += ['ÑU "SUR", S.A.', 'nu  "sur", s.a.', "Straße", "LONG " * 120, "", None]
 
 DAYS = [date(1, 1, 1), date(1582, 10, 10), date(1969, 12, 31), date(1974, 12, 31), date(1975, 1, 1)]
-DAYS += [date(2019, 6, 30), date(2019, 7, 1), date(2020, 6, 30), date(2020, 7, 1), date(9999, 12, 31)]
+DAYS += [date(2019, 6, 30), date(2019, 7, 1), date(2020, 6, 30), date(2020, 7, 1)]
+DAYS += [date(9999, 12, 31)]
 DAYS += [date(2020, 2, day) for day in (1, 2, 29)] * 6 + [date(2021, 3, day) for day in (1, 9, 31)]
 
 AMOUNTS = ["0", "0", "0.000000001", "-0.000000001", "1", "1", "2.5", "3.333333333", "-999", "100"]
 AMOUNTS += ["100.000000001", "2500", "123456789012.123456789"]
 
-BAD_DATES = ["31/02/2020", "01/02/60", "2020", "2020-03-01 rev", "01/01/0000", "٠١/٠٢/٢٠٢٠", "", " "]
-ODD_NUMBERS = [".5", "5.", "+3e-05", "1E+2", " 7\t", "0.0000000005", "-0.0000000005", "0.0000000004"]
+BAD_DATES = ["31/02/2020", "01/02/60", "2020", "2020-03-01 rev", "01/01/0000"]
+BAD_DATES += ["٠١/٠٢/٢٠٢٠", "", " "]
+ODD_NUMBERS = [".5", "5.", "+3e-05", "1E+2", " 7\t"]
+ODD_NUMBERS += ["0.0000000005", "-0.0000000005", "0.0000000004"]
 BAD_NUMBERS = ["1,5", "N/D", "NaN", "1e29", "1_000", "1d", "0x10", ".", "e5", "１", "", " "]
 
 TIMES = [datetime(2024, 6, 30, 23, 59, 59, 999999, UTC), datetime(2024, 7, 1, tzinfo=UTC)]
@@ -37,8 +42,9 @@ STATUSES = ["processing"] * 3 + ["processed"] * 3 + ["processed_with_errors", "f
 RUNS = ["007", "7", "run a", "run/é"]
 CHECKSUMS = ["aa", "bb", None]
 
-FILE_NAMES = ["a.csv", "b c+d.csv", "é%20.csv", "x/y/z.csv", "_hidden.csv", "[1]{*}?.csv", "t:1.csv"]
-FILE_NAMES += ["../up.csv", "a.csv/inner.csv", "n" * 300 + ".csv", ".csv", "A.CSV", "notes.txt"]
+FILE_NAMES = ["a.csv", "b c+d.csv", "é%20.csv", "x/y/z.csv", "_hidden.csv", "[1]{*}?.csv"]
+FILE_NAMES += ["t:1.csv", "../up.csv", "a.csv/inner.csv", "n" * 300 + ".csv", ".csv"]
+FILE_NAMES += ["A.CSV", "notes.txt"]
 
 
 def write_odd_extract(folder: Path, seed: int, rows: int = 900) -> str:
@@ -127,7 +133,8 @@ def _raw(draw: random.Random, feed: Feed) -> dict:
         return draw.choice([*bad, None] if draw.random() < share_bad else good)
 
     day = draw.choice(DAYS)
-    dates = [day.isoformat(), f"{day.day}/{day.month}/{day.year:04}", f" {day.year:04}-{day.month}-1\r"]
+    year = f"{day.year:04}"
+    dates = [day.isoformat(), f"{day.day}/{day.month}/{year}", f" {year}-{day.month}-1\r"]
     measures = {name: cell(AMOUNTS + ODD_NUMBERS, BAD_NUMBERS) for name in feed.measures}
     return {"source_file": path, "prod_date": cell(dates, BAD_DATES), **_labels(draw), **measures}
 

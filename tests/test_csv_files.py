@@ -7,8 +7,10 @@ import pytest
 
 from barrelhouse import FEEDS, GAS, OIL
 from barrelhouse.sources.csv_files import read_documents, scan_csv_inferred, scan_csv_raw
+from barrelhouse.sources.extract import Extract
 from barrelhouse.sources.landing import FolderLanding
 from barrelhouse.sources.listing import list_files
+from barrelhouse.sources.uploads import deliver_uploads
 from tests.support import NOON, bag, csv_text, frame, settings, tuples
 
 MARK = "\N{BYTE ORDER MARK}"
@@ -27,9 +29,8 @@ FILES = {
 
 
 def expected_records(prefix):
-    return sorted(
-        ((f"{prefix}{name}.csv", *row) for name, (_, rows) in FILES.items() for row in rows), key=str
-    )
+    records = [(f"{prefix}{name}.csv", *row) for name, (_, rows) in FILES.items() for row in rows]
+    return sorted(records, key=str)
 
 
 def test_files_are_read_by_header_name(spark, tmp_path):
@@ -80,7 +81,8 @@ def test_the_inventory_lists_empty_and_deep_files_with_their_checksums(inbox):
 
 @pytest.mark.parametrize("scouted_entries", [0, 6, 1000])
 def test_a_listing_is_complete_however_it_is_shared_out(spark, inbox, scouted_entries):
-    paths = [inbox.put(f"{a}/{b}{name}.csv", "x") for a in "123" for b in ("", "x/") for name in "yz"]
+    names = ["y.csv", "z.csv", "x/y.csv", "x/z.csv"]
+    paths = [inbox.put(f"{folder}/{name}", "x") for folder in "123" for name in names]
     listed = list_files(spark, inbox.root, scouted_entries).select("path")
     assert bag(listed) == {(f"file:{path}",): 1 for path in paths}
 
@@ -103,3 +105,8 @@ def test_only_wanted_files_give_rows(spark, inbox, max_named_files, files_opened
     rows = landing.read(OIL, landing.inventory([OIL]).select("source_file"))
     assert bag(rows.select("oil")) == {("1",): 1, ("2",): 1}
     assert sum(name.endswith(".csv") for name in rows.inputFiles()) == files_opened
+
+
+def test_a_delivery_never_writes_into_an_existing_folder(spark, inbox, odd_extract):
+    with pytest.raises(FileExistsError):
+        deliver_uploads(Extract(spark, odd_extract).uploads(), inbox.root)

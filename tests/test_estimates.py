@@ -89,11 +89,11 @@ def test_forecasts_beat_repeating_the_last_rate(spark, data_root, size):
     actuals = f"SELECT field, month_start, actual_rate FROM ({held_out})"
     assert_matches_sql(forecasts.drop("forecast_rate"), actuals, data_dir)
 
-    def median_error(rows):
-        return median(abs(forecast - actual) / actual for _, _, actual, forecast in rows)
+    def median_error(table):
+        return median(abs(forecast - actual) / actual for _, _, actual, forecast in tuples(table))
 
     assert all(0 <= row[-1] < math.inf for row in tuples(forecasts))
-    assert median_error(tuples(forecasts)) <= 0.9 * median_error(tuples(run_sql(held_out, data_dir)))
+    assert median_error(forecasts) <= 0.9 * median_error(run_sql(held_out, data_dir))
 
 
 def monthly(spark, **fields):

@@ -1,4 +1,4 @@
-"""Column expressions, against hand-written cases and plain Python."""
+"""Column expressions, against plain Python and against corrupt text made up for the tests."""
 
 import csv
 import random
@@ -53,7 +53,8 @@ def test_dates_are_day_first_or_iso(apply):
 def test_other_date_text_is_null(apply):
     invalid = ["31/02/2020", "29/02/1900", "0/1/2020", "1/13/2020", "01/01/0000", "0000-01-01"]
     invalid += ["2020", "2020-03", "2020/03/01", "01/02/60", "001/1/2020", "+2020-01-01", "", None]
-    invalid += ["2020-03-01 10:00:00", "2020-03-01T", "\x0c2020-03-01", "١/٢/٢٠٢٠", "prod_date"]
+    invalid += ["2020-03-01 10:00:00", "2020-03-01T", "\x0c2020-03-01"]
+    invalid += ["١/٢/٢٠٢٠", "prod_date"]
     assert set(apply(to_date, invalid)) == {None}
 
 
@@ -149,7 +150,8 @@ def test_paths_are_decoded_without_touching_plus_signs(apply):
 
 
 def test_upload_names_become_distinct_visible_paths_inside_the_folder(apply):
-    names = sorted({*random_texts(["/", "..", "_", ".", "a", "é", ":", "x://", ".csv"]), "n" * 999})
+    pieces = ["/", "..", "_", ".", "a", "é", ":", "x://", ".csv"]
+    names = sorted({*random_texts(pieces), "n" * 999})
     paths = apply(safe_relative_path, names)
     assert len(set(paths)) == len(names)
     for name, path in zip(names, paths):

@@ -62,7 +62,8 @@ def test_null_keys_stay_apart_and_liquids_is_no_part_of_its_total(feeds):
     assert unified.count() == 6
     paired = unified.where("oil IS NOT NULL AND gas IS NOT NULL")
     assert tuples(paired.select("liquids_total", "gas_total")) == [(10, Decimal("0.000000001"))]
-    assert tuples(check_unique_combination(unified, KEY).select("field", "row_count")) == [("F3", 2)]
+    repeated = check_unique_combination(unified, KEY)
+    assert tuples(repeated.select("field", "row_count")) == [("F3", 2)]
 
 
 def test_repeated_keys_multiply(spark):

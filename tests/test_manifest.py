@@ -92,8 +92,8 @@ def test_a_claim_takes_the_new_version_and_keeps_the_last_commit(spark):
 
 
 def test_a_commit_counts_the_rows_of_its_own_run(spark):
-    stored = [fact(oil=1, source_file="new", run_id="now")] * 2 + [fact(oil=1, source_file="failed")]
-    facts = stack_feeds({OIL: bronze(spark, OIL, *stored)})
+    own, earlier = fact(oil=1, source_file="new", run_id="now"), fact(oil=1, source_file="failed")
+    facts = stack_feeds({OIL: bronze(spark, OIL, own, own, earlier)})
     manifest = commit_manifest(claim_files(*tables(spark), RUN), facts, held_by(RUN, "oil"), NOON)
 
     outcomes = manifest.select("source_file", "status", "row_count_loaded", "error_message")
@@ -102,5 +102,6 @@ def test_a_commit_counts_the_rows_of_its_own_run(spark):
         ("failed", "processed_with_errors", 0, "ALL_ROWS_REJECTED_OR_EMPTY"),
         ("held", "processing", 9, "old error"),
     }
-    assert tuples(run_summary(manifest, RUN, "oil")) == [("now", "oil", 8, 1, 7, 2, "SUCCESS", NOON)]
-    assert tuples(run_summary(manifest, RUN, "gas")) == [("now", "gas", 0, 0, 0, 0, "SUCCESS", NOON)]
+    for domain, counts in {"oil": (8, 1, 7, 2), "gas": (0, 0, 0, 0)}.items():
+        logged = tuples(run_summary(manifest, RUN, domain))
+        assert logged == [("now", domain, *counts, "SUCCESS", NOON)]

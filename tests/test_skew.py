@@ -76,4 +76,5 @@ def test_identical_rows_are_written_by_several_tasks(spark, lake):
 
 
 def test_rankings_are_cut_before_their_shuffle(spark, odd_extract):
-    assert "row_number(), 10, Partial" in final_plan(analytics.top_fields_by_year(spark, odd_extract))
+    plan = final_plan(analytics.top_fields_by_year(spark, odd_extract))
+    assert "row_number(), 10, Partial" in plan

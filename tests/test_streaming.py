@@ -56,8 +56,8 @@ def run_with_stops(arrivals, odd_extract, lake, monkeypatch):
 
 
 def test_rows_are_loaded_and_logged_once(spark, lake, arrivals, odd_extract, run_with_stops):
-    inventory = Extract(spark, odd_extract).inventory()
-    run_with_stops(lambda folder: stream_ingest_rows(lake, OIL, arrivals.raw(OIL), inventory, folder))
+    raw, inventory = arrivals.raw(OIL), Extract(spark, odd_extract).inventory()
+    run_with_stops(lambda folder: stream_ingest_rows(lake, OIL, raw, inventory, folder))
 
     stored = lake.bronze(OIL).read()
     rows = stored.drop("run_id", "ingested_at")

@@ -144,3 +144,13 @@ def test_a_date_range_opens_only_its_partitions(spark, tmp_path, grain, files):
     rows = lake.read_dates(lake.bronze(OIL), date(2019, 7, 1), date(2020, 6, 30))
     assert sorted(str(day) for (day,) in tuples(rows.select("prod_date"))) == days[2:5]
     assert len(rows.inputFiles()) == files
+
+
+def test_a_change_of_grain_loses_no_rows(spark, tmp_path):
+    rows = bronze(spark, OIL, fact("2020-01-15", oil=1), fact("2020-02-15", oil=2))
+    Lake(spark, str(tmp_path), "year").bronze(OIL).replace(rows)
+    lake = Lake(spark, str(tmp_path), "month")
+    table = lake.bronze(OIL)
+    assert lake.read_dates(table, date(2020, 1, 1), date(2020, 1, 31)).count() == 1
+    table.compact()
+    assert tuples(table.read(["202001"]).select("oil")) == [(1,)]
