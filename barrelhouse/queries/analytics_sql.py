@@ -136,6 +136,9 @@ SELECT year(prod_date) AS year, count(*) AS row_count, count(DISTINCT field) AS
 FROM {FACTS} GROUP BY ROLLUP (year(prod_date))
 """
 
+# The values that the quantiles are taken from, in ascending order.
+POSITIVE_RATES = f"SELECT domain, basin, amount FROM {FACTS} WHERE amount > 0 ORDER BY amount"
+
 _MONTHLY_RATES = f"""(
     SELECT *, row_number() OVER (PARTITION BY field ORDER BY month_start DESC) AS age,
            count(*) OVER (PARTITION BY field) AS all_months
@@ -147,11 +150,16 @@ _MONTHLY_RATES = f"""(
     WHERE field IS NOT NULL AND rate > 0
 )"""
 
-# The months that the forecast is tested on, with the last rate before them as the guess to beat.
+# The months that the forecast is tested on.
 HELD_OUT_RATES = f"""
-SELECT field, tested.month_start, tested.rate AS actual_rate, known.rate AS last_known_rate
-FROM {_MONTHLY_RATES} tested JOIN {_MONTHLY_RATES} known USING (field)
-WHERE tested.all_months >= 36 AND tested.age <= 12 AND known.age = 13
+SELECT field, month_start, rate AS actual_rate FROM {_MONTHLY_RATES}
+WHERE all_months >= 36 AND age <= 12
+"""
+
+# The forecast to beat: the last rate before those months, repeated.
+LAST_RATE_FORECAST = f"""
+SELECT tested.*, known.rate AS forecast_rate
+FROM ({HELD_OUT_RATES}) tested JOIN {_MONTHLY_RATES} known USING (field) WHERE known.age = 13
 """
 
 # The fields and months that the outlook covers.

@@ -15,6 +15,7 @@ from barrelhouse.queries.workspace import (
     lake_from,
 )
 from barrelhouse.runs import Run
+from barrelhouse.session import concurrently
 from barrelhouse.sources.extract import Extract
 
 
@@ -102,7 +103,7 @@ def strict_cast_gate(spark: SparkSession, data_dir: str, run: Run = RUN) -> Data
 
 def _append_to_history(spark: SparkSession, data_dir: str, feed: Feed, run: Run) -> DataFrame:
     lake = lake_from(spark, data_dir)
-    # Exported history is not partitioned, so it is first brought into the table's layout.
-    lake.bronze(feed).compact()
-    ingest(lake, Extract(spark, data_dir).landing(), run, [feed])
+    load = FeedLoad(lake, Extract(spark, data_dir).landing(), feed, run)
+    # Exported history is not partitioned, so it is brought into the table's layout meanwhile.
+    concurrently(spark, [lake.bronze(feed).compact, load.execute])
     return lake.bronze(feed).read()

@@ -169,6 +169,16 @@ SELECT {KEY}, oil, liquids, condensate, source_file, run_id FROM oil_bronze
 WHERE year(prod_date) < 1975
 """
 
+# The rows that the audit samples are drawn from.
+AUDIT_CANDIDATES = _UNION.join(
+    f"""SELECT '{audit}' AS audit, count(*) OVER () AS candidates, {KEY}, oil, liquids, condensate
+        FROM oil_bronze WHERE {condition}"""
+    for audit, condition in [
+        ("negative", "least(oil, liquids, condensate) < 0"),
+        ("historic", "year(prod_date) < 1975"),
+    ]
+)
+
 RATE_OUTLIERS = f"""
 SELECT domain, {KEY}, source_file, amount, quantile_disc(amount, 0.5) OVER peers AS median_amount
 FROM {FACTS} WHERE field IS NOT NULL AND amount > 0

@@ -130,8 +130,18 @@ class Table:
         self.replace_matching(keys, self._scan(self._current(), []))
 
     def compact(self, partitions: Partitions = None) -> None:
-        """Merge appended and attached folders into one per partition, in the table's layout."""
-        self.update(lambda rows: rows, partitions)
+        """Merge appended and attached folders into one per partition, in the table's layout.
+
+        Appends may go on meanwhile. If another writer rewrites the same folders, its work stands.
+        """
+        seen = self._current()
+        merged = self._within(seen, partitions)
+        rows = self._scan(seen, merged)
+
+        def keep(now: Version) -> Sequence[Folder] | None:
+            return now.folders_except(merged) if set(merged) <= set(now.folders) else None
+
+        self._publish(self._write(rows), rows.schema, None, keep)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions, and of writes that failed or are still in progress."""
@@ -192,10 +202,8 @@ class Table:
             retired, rows = plan(seen)
 
             def keep(now: Version) -> Sequence[Folder] | None:
-                if self._within(now, partitions) != self._within(seen, partitions):
-                    return None
-                gone = set(retired)
-                return [folder for folder in now.folders if folder not in gone]
+                unchanged = self._within(now, partitions) == self._within(seen, partitions)
+                return now.folders_except(retired) if unchanged else None
 
             if self._publish(self._write(rows), rows.schema, once, keep):
                 return

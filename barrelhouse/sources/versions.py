@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
@@ -39,6 +40,11 @@ class Version:
     folders: tuple[Folder, ...] = ()
     writers: dict[str, tuple[int, int]] = field(default_factory=dict)
 
+    def folders_except(self, retired: Iterable[Folder]) -> list[Folder]:
+        """The folders that remain without some."""
+        gone = set(retired)
+        return [folder for folder in self.folders if folder not in gone]
+
     def includes(self, write: WriteId | None) -> bool:
         """Whether a write has taken effect already."""
         if write is None or write.writer not in self.writers:

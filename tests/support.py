@@ -1,9 +1,10 @@
 """Builders of small tables and files, and comparisons of results."""
 
+import io
 import os
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -116,10 +117,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution ends up running."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(result).split("== Initial Plan ==")[0]
 
 
 def csv_text(feed: Feed, *amounts: object, day: str = "01/02/2020") -> str:

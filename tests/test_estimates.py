@@ -2,19 +2,18 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
 from statistics import median
 
 import pytest
-from pyspark.sql import functions as F
 
+from barrelhouse import OIL, schemas
 from barrelhouse.operators.decline import backtest_forecast, forecast_ahead
 from barrelhouse.operators.quantiles import lower_median
-from barrelhouse.queries import analytics, analytics_sql, quality
-from barrelhouse.queries.shared_sql import FACTS, KEY
-from tests.support import assert_matches_sql, bag, frame, run_sql, tuples
+from barrelhouse.queries import analytics, analytics_sql, quality, quality_sql
+from tests.support import NOON, assert_matches_sql, bag, fact, frame, run_sql, tuples, write_parquet
 
 
 @pytest.fixture(params=["sf0.001", "sf0.1", "odd"])
@@ -33,8 +32,7 @@ def test_distinct_counts_lie_within_five_percent(spark, any_extract):
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, any_extract):
     groups = defaultdict(list)
-    ascending = f"SELECT domain, basin, amount FROM {FACTS} WHERE amount > 0 ORDER BY amount"
-    for domain, basin, amount in tuples(run_sql(ascending, any_extract)):
+    for domain, basin, amount in tuples(run_sql(analytics_sql.POSITIVE_RATES, any_extract)):
         groups[domain, basin].append(amount)
 
     estimated = tuples(analytics.approx_rate_quantiles(spark, any_extract).orderBy("percentile"))
@@ -66,34 +64,40 @@ def test_medians_are_exact_where_the_sketch_is_not(spark):
 
 
 def test_samples_are_drawn_from_their_candidates(spark, any_extract):
-    audits = {
-        "negative": ("least(oil, liquids, condensate) < 0", 50),
-        "historic": ("year(prod_date) < 1975", 10),
-    }
-    samples = quality.audit_sample_rows(spark, any_extract)
-    for audit, (condition, size) in audits.items():
-        statement = f"SELECT {KEY}, oil, liquids, condensate FROM oil_bronze WHERE {condition}"
-        candidates = bag(run_sql(statement, any_extract))
-        drawn = samples.where(F.col("audit") == audit)
-        rows = bag(drawn.drop("audit", "candidates"))
-        assert rows <= candidates
-        assert rows.total() == min(size, candidates.total())
-        assert drawn.where(F.col("candidates") != candidates.total()).isEmpty()
-
-
-@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
-def test_forecasts_beat_repeating_the_last_rate(spark, data_root, size):
-    data_dir = str(data_root / size)
+    candidates = bag(run_sql(quality_sql.AUDIT_CANDIDATES, any_extract))
+    drawn = bag(quality.audit_sample_rows(spark, any_extract))
+    assert drawn <= candidates
+    available = Counter(audit for audit, *_ in candidates.elements())
+    sizes = Counter(audit for audit, *_ in drawn.elements())
+    assert sizes == available & Counter(negative=50, historic=10)
+
+
+@pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1", "built"])
+def data_dir(request, data_root, tmp_path):
+    """The samples, and noisy histories with pauses, slips, repeats, stale versions and no name."""
+    if request.param != "built":
+        return str(data_root / request.param)
+    draw, rows = random.Random(8), []
+    for field in ("A", "a", "", None):
+        for number in range(70):
+            day = f"{1968 + number // 12}-{number % 12 + 1:02}-01"
+            factor = draw.choice([0, -1, 1000]) if draw.random() < 0.2 else draw.uniform(0.95, 1.05)
+            row = fact(day, field=field, basin=None, oil=f"{0.98**number * factor:.9f}")
+            rows += [row, row, row | {"oil": 77, "file_modified_at": NOON.replace(year=2024)}]
+    write_parquet(tmp_path / "oil_bronze.parquet", rows, schemas.bronze(OIL))
+    return str(tmp_path)
+
+
+def test_forecasts_beat_repeating_the_last_rate(spark, data_dir):
     forecasts = analytics.field_rate_forecast(spark, data_dir)
-    held_out = analytics_sql.HELD_OUT_RATES
-    actuals = f"SELECT field, month_start, actual_rate FROM ({held_out})"
-    assert_matches_sql(forecasts.drop("forecast_rate"), actuals, data_dir)
+    assert_matches_sql(forecasts.drop("forecast_rate"), analytics_sql.HELD_OUT_RATES, data_dir)
 
     def median_error(table):
         return median(abs(forecast - actual) / actual for _, _, actual, forecast in tuples(table))
 
     assert all(0 <= row[-1] < math.inf for row in tuples(forecasts))
-    assert median_error(forecasts) <= 0.9 * median_error(run_sql(held_out, data_dir))
+    last_rates = run_sql(analytics_sql.LAST_RATE_FORECAST, data_dir)
+    assert median_error(forecasts) <= 0.9 * median_error(last_rates)
 
 
 def monthly(spark, **fields):
@@ -128,8 +132,7 @@ def test_a_trend_ignores_unit_slips_and_gaps_and_stays_below_the_peak(spark):
     ]
 
 
-def test_the_outlook_has_a_year_of_rates_for_each_established_field(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+def test_the_outlook_has_a_year_of_rates_for_each_established_field(spark, data_dir):
     outlook = analytics.field_rate_outlook(spark, data_dir)
     assert_matches_sql(outlook.drop("forecast_rate"), analytics_sql.OUTLOOK_MONTHS, data_dir)
     assert all(0 < row[-1] < math.inf for row in tuples(outlook))

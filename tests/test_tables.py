@@ -121,6 +121,19 @@ def test_overlapping_writers_lose_nothing(spark, table, ids):
     assert stored(table) == [3, *range(10, 18)]
 
 
+@pytest.mark.parametrize(("other_write", "expected"), [("append", [1, 2, 3]), ("replace", [3])])
+def test_compaction_undoes_no_write_that_overtakes_it(spark, table, ids, other_write, expected):
+    class OvertakenLayout(Layout):
+        def write(self, rows, path):
+            super().write(rows, path)
+            getattr(table, other_write)(ids(3))
+
+    table.append(ids(1))
+    table.append(ids(2))
+    Table(spark, table.path, OvertakenLayout(**vars(table.layout))).compact()
+    assert stored(table) == expected
+
+
 def test_facts_are_stored_unchanged_by_year_and_in_field_order(spark, lake, extract):
     rows = Extract(spark, extract).bronze(OIL)
     lake.bronze(OIL).replace(rows)
