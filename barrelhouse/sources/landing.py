@@ -1,5 +1,6 @@
 """The places that loads take delivered files from."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
@@ -13,6 +14,8 @@ from barrelhouse.sources.csv_files import Aliases, scan_csv_raw
 from barrelhouse.sources.filesystem import Location
 from barrelhouse.sources.listing import fill_checksums, list_files
 
+logger = logging.getLogger(__name__)
+
 
 class Landing(Protocol):
     """A set of delivered files that can be listed, and read selectively."""
@@ -97,7 +100,7 @@ class FolderLanding:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-        # A file has gone since it was listed. Read with the whole folder, it just gives no rows.
+            logger.warning("Spark cannot find a listed file, which will give no rows: %s", error)
         return scan([self.root])
 
     def production_files(self, listed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

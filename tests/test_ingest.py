@@ -135,6 +135,14 @@ def test_a_file_that_vanishes_after_its_claim_stops_no_other(lake, inbox):
     assert logged(lake) == {"r": (2, 1, 1, 1)}
 
 
+def test_files_that_spark_cannot_open_are_flagged_and_stop_no_other(lake, inbox):
+    for name in ("good.csv", "_hidden.csv", ".hidden.csv", "at 12:30.csv"):
+        inbox.put(name, csv_text(OIL, 1))
+    ingest(lake, inbox, run_at("first"), [OIL])
+    ingest(lake, inbox, run_at("retry", 1), [OIL])
+    assert logged(lake) == {"first": (4, 1, 3, 1), "retry": (3, 0, 3, 0)}
+
+
 def test_quarantined_and_loaded_rows_together_are_the_input(lake, inbox):
     inbox.put("a.csv", csv_text(OIL, 1, " N/D", -2) + "someday,,,,,3\n")
     ingest(lake, inbox, run_at("r"), [OIL], LoadOptions(bad_rows=BadRows.QUARANTINE))
