@@ -2,8 +2,9 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from barrelhouse.plans import layers, maintenance
 from barrelhouse.plans.incremental import refresh_monthly_mart
 from barrelhouse.plans.ingest import LoadOptions, ingest
 from barrelhouse.plans.intake import BadRows
-from barrelhouse.plans.quality import check_lake
+from barrelhouse.plans.quality import check_lake, reconcile_landing, reconcile_marts
 from barrelhouse.runs import Run
 from barrelhouse.session import build_session
 from barrelhouse.sources.extract import Extract
@@ -93,6 +94,29 @@ def _check(lake: Lake, run: Run, arguments: Arguments) -> int:
     return 0 if verdict.passed else 1
 
 
+def _reconcile(lake: Lake, run: Run, arguments: Arguments) -> None:
+    """Compare the landing folder with bronze, and bronze with the marts."""
+    landing = FolderLanding(lake.spark, arguments.landing, SPANISH_HEADERS, checksums=False)
+    reconcile_landing(lake, landing, _feeds(arguments)).show(truncate=False)
+    differing = reconcile_marts(lake).where(
+        "NOT (silver_sum = daily_sum AND daily_sum = monthly_sum AND monthly_sum = annual_sum)"
+    )
+    differing.orderBy("year", "measure").show(_SHOWN_ROWS, truncate=False)
+
+
+def _report(lake: Lake, run: Run, arguments: Arguments) -> None:
+    """Answer a read-only query from the lake, and store the answer in its gold layer."""
+    table = lake.table("gold", f"reports/{arguments.query.__name__}")
+    table.replace(arguments.query(lake.spark, lake.root))
+    table.read().show()
+
+
+def _inventory(lake: Lake, run: Run, arguments: Arguments) -> None:
+    """Store a listing of the landing folder with fresh checksums, for the drift report."""
+    landing = FolderLanding(lake.spark, arguments.landing)
+    lake.inventory().replace(landing.inventory(_feeds(arguments)))
+
+
 def _status(lake: Lake, run: Run, arguments: Arguments) -> None:
     """Show files, loaded rows and expired claims for each feed and status."""
     audit = audit_manifest(lake.manifest().read(), run.at)
@@ -153,6 +177,14 @@ def _load_options(arguments: Arguments) -> LoadOptions:
     )
 
 
+def _query(name: str) -> Callable[..., DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"barrelhouse.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"barrelhouse.queries has no {name}") from None
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -203,6 +235,11 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh).add_argument("since", type=_instant)
     add("catalog", _catalog).add_argument("paths", nargs="+", help="CSV files or folders of them")
     add("check", _check)
+    add("reconcile", _reconcile, files)
+    add("report", _report).add_argument(
+        "query", type=_query, help="such as analytics.top_fields_by_year"
+    )
+    add("inventory", _inventory, files)
     add("status", _status)
     replay = add("replay", _replay, files)
     replay.add_argument("first_day", type=date.fromisoformat)

@@ -117,8 +117,8 @@ def full_outer_join(
     """
     estimated = _hot_keys(left, right, keys, salting)
     # Fetching the list fixes it, so both sides and every repeated task cut a key in the same way.
-    largest = estimated.orderBy(F.desc("_result_rows")).take(salting.max_keys)
-    if not largest:
+    largest = estimated.orderBy(F.desc("_result_rows")).limit(salting.max_keys).toArrow()
+    if largest.num_rows == 0:
         return left.join(right, list(keys), "full_outer")
     hot = left.sparkSession.createDataFrame(largest, estimated.schema)
     joined = _sliced(left, "left", hot, keys).join(

@@ -1,68 +1,16 @@
-"""A first look at data: the headers and types of delivered files, and the size of bronze."""
-
-from collections.abc import Sequence
+"""A quick profile of bronze from sketches."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelhouse.feeds import KEY, Feed
-from barrelhouse.functions.csv_cells import split_cells
+from barrelhouse.feeds import KEY
 from barrelhouse.functions.decimals import or_zero
-from barrelhouse.functions.parsing import to_date, to_measure
 from barrelhouse.operators.marts import with_calendar
 
 # 2**14 registers keep the standard error of a distinct count below one percent.
 _SKETCH_BITS = 14
 
 
-def compare_headers(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """For each file with a ``header`` array, the columns it lacks, adds or has out of order."""
-    expected = F.coalesce(
-        *[F.when(F.col("domain") == feed.domain, F.lit(list(feed.columns))) for feed in feeds]
-    )
-    names = F.col("column_names")
-    return files.withColumn("column_names", F.array_remove("header", "")).select(
-        "source_file",
-        "domain",
-        names,
-        F.array_except(expected, names).alias("missing_columns"),
-        F.array_except(names, expected).alias("added_columns"),
-        (F.array_intersect(names, expected) != F.array_intersect(expected, names)).alias(
-            "reordered"
-        ),
-    )
-
-
-def infer_column_types(files: DataFrame) -> DataFrame:
-    """For each file with ``header`` and ``lines``, the type that all cells of each column fit."""
-    names = F.posexplode_outer("header").alias("at", "column_name")
-    columns = files.select("source_file", "header", names).where(
-        "column_name != '' AND array_position(header, column_name) = at + 1"
-    )
-
-    cell = F.col("cell")
-    tally = (
-        files.select("source_file", F.explode_outer("lines").alias("line"))
-        .select("source_file", F.posexplode(split_cells(F.col("line"))).alias("at", "cell"))
-        .groupBy("source_file", "at")
-        .agg(
-            F.count(cell).alias("filled"),
-            F.count(to_date(cell)).alias("dates"),
-            F.count(to_measure(cell)).alias("numbers"),
-        )
-    )
-    filled = or_zero("filled")
-    detected = (
-        F.when(filled == 0, "string")
-        .when(F.col("dates") == filled, "date")
-        .when(F.col("numbers") == filled, "double")
-        .otherwise("string")
-    )
-    return columns.join(tally, ["source_file", "at"], "left").select(
-        "source_file", "column_name", detected.alias("detected_type"), filled.alias("filled_cells")
-    )
-
-
 def distinct_counts(facts: DataFrame) -> DataFrame:
     """Estimated distinct fields, operators and keys for each year, and overall under a null year.
 

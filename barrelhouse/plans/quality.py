@@ -1,4 +1,4 @@
-"""The checks that every table of the lake should pass, and the job that evaluates them."""
+"""The checks that every table of the lake should pass, and the jobs that validate a lake."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -7,12 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelhouse.feeds import FEEDS, GAS, KEY, LINEAGE, OIL
+from barrelhouse.feeds import FEEDS, GAS, KEY, LINEAGE, OIL, Feed
 from barrelhouse.operators.checks import AtLeast, NotNull, Rule, Unique, UniqueKey, quality_report
+from barrelhouse.operators.joins import union_all
 from barrelhouse.operators.marts import SUMMARIES, SUMS
+from barrelhouse.operators.reconciliation import reconcile_layers, reconcile_staging
 from barrelhouse.runs import Run
 from barrelhouse.session import materialize
 from barrelhouse.sources.lake import Lake
+from barrelhouse.sources.landing import Landing
 from barrelhouse.sources.versions import WriteId
 
 logger = logging.getLogger(__name__)
@@ -74,3 +77,19 @@ def check_lake(lake: Lake, run: Run, rules: Mapping[str, Sequence[Rule]] = RULES
     stamp = {"run_id": F.lit(run.id), "checked_at": F.lit(run.at)}
     lake.quality_log().append(verdict.report.withColumns(stamp), WriteId(run.id))
     return verdict
+
+
+def reconcile_landing(lake: Lake, landing: Landing, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Row counts, date ranges and null measures of all delivered files, beside those of bronze."""
+
+    def compare(feed: Feed) -> DataFrame:
+        raw = landing.read(feed, materialize(landing.inventory([feed]).select("source_file")))
+        return reconcile_staging(raw, lake.bronze(feed).read(), feed)
+
+    return union_all(map(compare, feeds))
+
+
+def reconcile_marts(lake: Lake) -> DataFrame:
+    """The yearly totals of bronze beside those of the stored marts."""
+    marts = {period: lake.mart(period).read() for period in SUMMARIES}
+    return reconcile_layers(lake.facts(), marts)

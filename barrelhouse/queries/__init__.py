@@ -1,7 +1,8 @@
 """Ready-made jobs and reports over an extract, each a function of ``(spark, data_dir)``.
 
 ``data_dir`` is a folder of exported tables (see ``sources.extract``) and is only read. A job that
-writes gets a new lake in the session's shared folder, and returns what it stored there.
+writes gets a new lake in the session's shared folder, and returns what it stored there. A report
+that needs neither raw lines nor uploads also takes the root of a live lake as ``data_dir``.
 
 Beside each module, a ``_sql`` module states the same results in plain DuckDB SQL. The tests
 compare the two.

@@ -6,7 +6,7 @@ from barrelhouse.feeds import OIL
 from barrelhouse.operators import decline, trends, unify, versions
 from barrelhouse.operators.profiling import distinct_counts
 from barrelhouse.operators.quantiles import approximate_percentiles
-from barrelhouse.sources.extract import Extract
+from barrelhouse.sources.extract import open_tables
 
 
 def top_fields_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,39 +41,39 @@ def field_rate_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_operator_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which operator ran each field during which period."""
-    return trends.operator_periods(Extract(spark, data_dir).facts())
+    return trends.operator_periods(open_tables(spark, data_dir).facts())
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of months in which a field's reports are missing from a feed."""
-    return trends.reporting_gaps(Extract(spark, data_dir).facts())
+    return trends.reporting_gaps(open_tables(spark, data_dir).facts())
 
 
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the oil and gas feeds meet on the business key, by year and operator."""
-    return unify.feed_coverage(Extract(spark, data_dir).facts())
+    return unify.feed_coverage(open_tables(spark, data_dir).facts())
 
 
 def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time a later delivery changed an oil figure that was already loaded."""
-    return versions.restatements(Extract(spark, data_dir).bronze(OIL), "oil")
+    return versions.restatements(open_tables(spark, data_dir).bronze(OIL), "oil")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run, the rows for dates older than what their field had already loaded."""
-    return versions.late_arrivals(Extract(spark, data_dir).facts())
+    return versions.late_arrivals(open_tables(spark, data_dir).facts())
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of fields, operators and business keys, by year and overall."""
-    return distinct_counts(Extract(spark, data_dir).facts())
+    return distinct_counts(open_tables(spark, data_dir).facts())
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the positive rates in each feed and basin."""
-    producing = Extract(spark, data_dir).facts().where("amount > 0")
+    producing = open_tables(spark, data_dir).facts().where("amount > 0")
     return approximate_percentiles(producing, ["domain", "basin"], "amount", [1, 10, 50, 90, 99])
 
 
 def _oil_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.latest_rates(Extract(spark, data_dir).bronze(OIL), OIL)
+    return versions.latest_rates(open_tables(spark, data_dir).bronze(OIL), OIL)

@@ -11,26 +11,26 @@ from barrelhouse.operators.reconciliation import reconcile_file_loads, reconcile
 from barrelhouse.plans.maintenance import commit_stopped_runs, purge_superseded, replay_dates
 from barrelhouse.queries.workspace import RUN, lake_from
 from barrelhouse.runs import Run
-from barrelhouse.sources.extract import Extract
+from barrelhouse.sources.extract import open_tables
 
 
 def due_files_preview(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
     """The files that a run would claim and why, without changing anything."""
-    extract = Extract(spark, data_dir)
-    inventory = manifest.filter_paths(extract.inventory(), FEEDS)
-    return manifest.due_files(extract.manifest(), inventory, run.at)
+    source = open_tables(spark, data_dir)
+    inventory = manifest.filter_paths(source.inventory(), FEEDS)
+    return manifest.due_files(source.manifest(), inventory, run.at)
 
 
 def open_claim_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file that a run still holds, how many rows that run has stored so far."""
-    extract = Extract(spark, data_dir)
-    claims = extract.manifest().where(F.col("status") == manifest.PROCESSING)
-    return manifest.rows_per_file(claims.select(*manifest.FILE, "run_id"), extract.facts())
+    source = open_tables(spark, data_dir)
+    claims = source.manifest().where(F.col("status") == manifest.PROCESSING)
+    return manifest.rows_per_file(claims.select(*manifest.FILE, "run_id"), source.facts())
 
 
 def manifest_claim_files(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
     """Claim the new, modified, failed and abandoned files, and return the manifest afterwards."""
-    inventory = manifest.filter_paths(Extract(spark, data_dir).inventory(), FEEDS)
+    inventory = manifest.filter_paths(open_tables(spark, data_dir).inventory(), FEEDS)
     table = lake_from(spark, data_dir).manifest()
     table.update(lambda stored: manifest.claim_files(stored, inventory, run))
     return table.read()
@@ -45,8 +45,8 @@ def manifest_commit_stopped_runs(spark: SparkSession, data_dir: str, run: Run =
 
 def replay_files(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Mark the files of one production year for loading again, and return the manifest."""
-    lake = lake_from(spark, data_dir)
-    replay_dates(lake, Extract(spark, data_dir).inventory(), date(year, 1, 1), date(year, 12, 31))
+    lake, inventory = lake_from(spark, data_dir), open_tables(spark, data_dir).inventory()
+    replay_dates(lake, inventory, date(year, 1, 1), date(year, 12, 31))
     return lake.manifest().read()
 
 
@@ -59,22 +59,22 @@ def bronze_purge_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_audit(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
     """Files, loaded rows and expired claims for each domain and status."""
-    return manifest.audit_manifest(Extract(spark, data_dir).manifest(), run.at)
+    return manifest.audit_manifest(open_tables(spark, data_dir).manifest(), run.at)
 
 
 def inventory_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files are new, gone, modified, silently changed or uploaded twice."""
-    extract = Extract(spark, data_dir)
-    return manifest.inventory_drift(extract.manifest(), extract.inventory())
+    source = open_tables(spark, data_dir)
+    return manifest.inventory_drift(source.manifest(), source.inventory())
 
 
 def file_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether bronze holds as many rows of each committed file as the manifest says."""
-    extract = Extract(spark, data_dir)
-    return reconcile_file_loads(extract.manifest(), extract.facts())
+    source = open_tables(spark, data_dir)
+    return reconcile_file_loads(source.manifest(), source.facts())
 
 
 def run_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which runs stopped before logging, logged twice or have lost rows."""
-    extract = Extract(spark, data_dir)
-    return reconcile_run_log(extract.run_log(), extract.facts())
+    source = open_tables(spark, data_dir)
+    return reconcile_run_log(source.run_log(), source.facts())

@@ -13,13 +13,13 @@ from barrelhouse.plans.incremental import refresh_monthly_mart
 from barrelhouse.plans.layers import build_curated_unified, build_mart, landing_to_marts
 from barrelhouse.queries.workspace import RUN, empty_lake, lake_from
 from barrelhouse.runs import Run
-from barrelhouse.sources.extract import Extract
+from barrelhouse.sources.extract import open_tables
 
 
 def landing_to_marts_run(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
     """Load the due files of both feeds, rebuild silver and gold, and return the monthly mart."""
     lake = lake_from(spark, data_dir)
-    landing_to_marts(lake, Extract(spark, data_dir).landing(), run)
+    landing_to_marts(lake, open_tables(spark, data_dir).landing(), run)
     return lake.mart("monthly").read()
 
 
@@ -41,7 +41,7 @@ def gold_annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly mart from catalog fields alone, in one spelling and their last version."""
     lake = lake_from(spark, data_dir)
-    build_curated_unified(lake, Extract(spark, data_dir).catalog())
+    build_curated_unified(lake, open_tables(spark, data_dir).catalog())
     build_mart(lake, "monthly", curated=True)
     return lake.mart("monthly", curated=True).read()
 
@@ -60,28 +60,28 @@ def incremental_mart_refresh(
 
 def production_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual mart with subtotals by location, basin and year, and a grand total."""
-    return marts.subtotals(marts.annual_summary(key_totals(Extract(spark, data_dir).facts())))
+    return marts.subtotals(marts.annual_summary(key_totals(open_tables(spark, data_dir).facts())))
 
 
 def annual_summary_as_of(
     spark: SparkSession, data_dir: str, then: datetime = datetime(2024, 7, 1, tzinfo=UTC)
 ) -> DataFrame:
     """The annual sums as they stood at an earlier time, beside today's."""
-    return marts.annual_then_and_now(Extract(spark, data_dir).facts(), then)
+    return marts.annual_then_and_now(open_tables(spark, data_dir).facts(), then)
 
 
 def annual_summary_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and runs behind each row of the annual mart."""
-    return annual_lineage(Extract(spark, data_dir).facts())
+    return annual_lineage(open_tables(spark, data_dir).facts())
 
 
 def annual_summary_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same lineage with one row for each load, however many files feed a row of the mart."""
-    return annual_sources(Extract(spark, data_dir).facts())
+    return annual_sources(open_tables(spark, data_dir).facts())
 
 
 def _rebuilt_mart(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
-    extract, lake = Extract(spark, data_dir), empty_lake(spark)
-    lake.unified().replace(silver_unified(extract.bronze(OIL), extract.bronze(GAS)))
+    source, lake = open_tables(spark, data_dir), empty_lake(spark)
+    lake.unified().replace(silver_unified(source.bronze(OIL), source.bronze(GAS)))
     build_mart(lake, period)
     return marts.order_mart(lake.mart(period).read(), marts.GROUPS[period])

@@ -12,15 +12,15 @@ from barrelhouse.operators.marts import SUMMARIES, SUMS
 from barrelhouse.operators.reconciliation import reconcile_layers, reconcile_staging
 from barrelhouse.plans.quality import check_tables
 from barrelhouse.session import materialize
-from barrelhouse.sources.extract import Extract
+from barrelhouse.sources.extract import open_tables
 
 
 def quality_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of all 52 declared checks on bronze, silver, the marts and the catalog."""
-    extract = Extract(spark, data_dir)
-    bronze = {feed: extract.bronze(feed) for feed in FEEDS}
+    source = open_tables(spark, data_dir)
+    bronze = {feed: source.bronze(feed) for feed in FEEDS}
     unified = materialize(unify.silver_unified(bronze[OIL], bronze[GAS]))
-    tables = {"unified": unified, "field_catalog": extract.catalog()}
+    tables = {"unified": unified, "field_catalog": source.catalog()}
     for feed, rows in bronze.items():
         tables[f"{feed.domain}_bronze"] = rows
         tables[f"{feed.domain}_silver"] = unify.silver_feed(rows, feed)
@@ -31,15 +31,15 @@ def quality_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, date ranges and null measures of the raw tables beside those of bronze."""
-    extract = Extract(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return union_all(
-        reconcile_staging(extract.raw(feed), extract.bronze(feed), feed) for feed in FEEDS
+        reconcile_staging(source.raw(feed), source.bronze(feed), feed) for feed in FEEDS
     )
 
 
 def layer_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the three marts agree in each year, and how far repeated keys inflate them."""
-    facts = Extract(spark, data_dir).facts()
+    facts = open_tables(spark, data_dir).facts()
     summed = ["prod_date", "basin", "location", "operator", *SUMS.values()]
     keys = materialize(unify.key_totals(facts).select(summed))
     marts = {period: summarize(keys) for period, summarize in SUMMARIES.items()}
@@ -48,21 +48,21 @@ def layer_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def type_conformance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each raw column, how many cells do and do not convert to the expected type."""
-    extract = Extract(spark, data_dir)
-    return union_all(check_types(extract.raw(feed), feed) for feed in FEEDS)
+    source = open_tables(spark, data_dir)
+    return union_all(check_types(source.raw(feed), feed) for feed in FEEDS)
 
 
 def unreadable_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and measure texts that do not convert, to take up with those who send them."""
-    extract = Extract(spark, data_dir)
-    return union_all(unreadable_values(extract.raw(feed), feed) for feed in FEEDS)
+    source = open_tables(spark, data_dir)
+    return union_all(unreadable_values(source.raw(feed), feed) for feed in FEEDS)
 
 
 def accepted_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations other than onshore and offshore, and basins that the catalog does not know."""
-    extract = Extract(spark, data_dir)
-    allowed = {"location": LOCATIONS, "basin": extract.catalog()}
-    facts = extract.facts()
+    source = open_tables(spark, data_dir)
+    allowed = {"location": LOCATIONS, "basin": source.catalog()}
+    facts = source.facts()
     return union_all(
         check_accepted_values(facts, column, values, by=["domain"])
         for column, values in allowed.items()
@@ -72,24 +72,24 @@ def accepted_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def negative_measure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every negative measure in bronze, with its row's key and lineage."""
     measures = [*OIL.measures, *GAS.measures]
-    return audits.negative_measures(Extract(spark, data_dir).facts(), measures)
+    return audits.negative_measures(open_tables(spark, data_dir).facts(), measures)
 
 
 def missing_label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null field and operator in bronze, with its row's key and lineage."""
-    return audits.missing_labels(Extract(spark, data_dir).facts())
+    return audits.missing_labels(open_tables(spark, data_dir).facts())
 
 
 def unified_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business keys that break the unified table's grain, and which feed repeats them."""
-    return unify.repeated_keys(Extract(spark, data_dir).facts())
+    return unify.repeated_keys(open_tables(spark, data_dir).facts())
 
 
 def smallest_positive_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 smallest positive values of each feed, which show that typing lost no digit."""
-    extract = Extract(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return union_all(
-        audits.smallest_positive(extract.bronze(feed), feed.main_measure).select(
+        audits.smallest_positive(source.bronze(feed), feed.main_measure).select(
             F.lit(feed.domain).alias("domain"), "*"
         )
         for feed in FEEDS
@@ -98,13 +98,13 @@ def smallest_positive_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def historic_rows_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oil rows dated before 1975, which show that old history survived loading."""
-    oil = Extract(spark, data_dir).bronze(OIL)
+    oil = open_tables(spark, data_dir).bronze(OIL)
     return audits.historic_rows(oil).select(*OIL.columns, "source_file", "run_id")
 
 
 def audit_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 50 negative and 10 historic oil rows, for a person to inspect."""
-    oil = Extract(spark, data_dir).bronze(OIL).select(*OIL.columns)
+    oil = open_tables(spark, data_dir).bronze(OIL).select(*OIL.columns)
     samples = {
         "negative": audits.sample_rows(audits.negative_rows(oil, OIL.measures), 50),
         "historic": audits.sample_rows(audits.historic_rows(oil), 10),
@@ -114,26 +114,26 @@ def audit_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely unit slips: rates more than 100 times their field's median for the year."""
-    return audits.rate_outliers(Extract(spark, data_dir).facts())
+    return audits.rate_outliers(open_tables(spark, data_dir).facts())
 
 
 def catalog_repeated_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields that the catalog lists more than once, as exact copies or in conflict."""
-    return catalog.repeated_fields(Extract(spark, data_dir).catalog())
+    return catalog.repeated_fields(open_tables(spark, data_dir).catalog())
 
 
 def facts_out_of_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields in bronze that the catalog does not know, and how much production they hold."""
-    extract = Extract(spark, data_dir)
-    return catalog.unlisted_production(extract.facts(), extract.catalog())
+    source = open_tables(spark, data_dir)
+    return catalog.unlisted_production(source.facts(), source.catalog())
 
 
 def catalog_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unlisted field, the catalog entry that it is probably a misspelling of."""
-    extract = Extract(spark, data_dir)
-    return spelling.near_matches(extract.facts(), extract.catalog())
+    source = open_tables(spark, data_dir)
+    return spelling.near_matches(source.facts(), source.catalog())
 
 
 def label_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field and operator names grouped through chains of typing slips, under the most used."""
-    return spelling.alias_groups(Extract(spark, data_dir).facts())
+    return spelling.alias_groups(open_tables(spark, data_dir).facts())

@@ -16,7 +16,7 @@ from barrelhouse.plans.incremental import merge_corrections
 from barrelhouse.plans.layers import DIMENSIONS, build_dimensions, build_silver, build_silver_feed
 from barrelhouse.queries.workspace import RUN, empty_lake, lake_from
 from barrelhouse.runs import Run
-from barrelhouse.sources.extract import Extract
+from barrelhouse.sources.extract import open_tables
 
 
 def silver_oil_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +38,9 @@ def silver_unified_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_upsert_corrections(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
     """Merge the delivered gas rows into the figures from bronze, and return each key's outcome."""
-    extract, lake = Extract(spark, data_dir), empty_lake(spark)
-    merge_corrections(lake, GAS, extract.bronze(GAS), Run(f"before-{run.id}", run.at))
-    delivered = with_file_times(extract.raw(GAS), extract.inventory(), GAS)
+    source, lake = open_tables(spark, data_dir), empty_lake(spark)
+    merge_corrections(lake, GAS, source.bronze(GAS), Run(f"before-{run.id}", run.at))
+    delivered = with_file_times(source.raw(GAS), source.inventory(), GAS)
     listed = delivered.where("file_modified_at IS NOT NULL")
     merge_corrections(lake, GAS, accepted_rows(listed, GAS), run)
 
@@ -58,7 +58,7 @@ def partitioned_range_read(
     """Store oil bronze by date, and total a range of days from the partitions that hold it."""
     lake = empty_lake(spark)
     bronze = lake.bronze(OIL)
-    bronze.replace(Extract(spark, data_dir).bronze(OIL))
+    bronze.replace(open_tables(spark, data_dir).bronze(OIL))
     producers = lake.read_dates(bronze, first, last).groupBy("field", "operator")
     return producers.agg(
         F.count("*").alias("row_count"),
@@ -82,40 +82,41 @@ def dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw gas rows that have something in at least one data column."""
-    return cleaning.drop_blank_rows(Extract(spark, data_dir).raw(GAS), GAS.columns)
+    return cleaning.drop_blank_rows(open_tables(spark, data_dir).raw(GAS), GAS.columns)
 
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oil rows with one spelling for each field and operator."""
-    return cleaning.normalize_labels(Extract(spark, data_dir).bronze(OIL).select(*OIL.columns))
+    return cleaning.normalize_labels(open_tables(spark, data_dir).bronze(OIL).select(*OIL.columns))
 
 
 def deduplicate_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest oil row of each business key, with the number of ``versions`` it won against."""
-    return latest_rows(Extract(spark, data_dir).bronze(OIL), count_as="versions")
+    return latest_rows(open_tables(spark, data_dir).bronze(OIL), count_as="versions")
 
 
 def drop_recent_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oil rows without the all-zero ones from 1975 on; old history and tiny values stay."""
-    oil = silver_feed(Extract(spark, data_dir).bronze(OIL), OIL)
+    oil = silver_feed(open_tables(spark, data_dir).bronze(OIL), OIL)
     return cleaning.drop_recent_zeros(oil, OIL.measures)
 
 
 def facts_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oil rows whose field is in the catalog."""
-    extract = Extract(spark, data_dir)
-    return catalog.in_catalog(extract.bronze(OIL).select(*OIL.columns), extract.catalog())
+    source = open_tables(spark, data_dir)
+    return catalog.in_catalog(source.bronze(OIL).select(*OIL.columns), source.catalog())
 
 
 def enrich_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gas rows, with missing basins and locations filled in from the catalog."""
-    extract = Extract(spark, data_dir)
-    return catalog.enrich_from_catalog(extract.bronze(GAS).select(*GAS.columns), extract.catalog())
+    source = open_tables(spark, data_dir)
+    return catalog.enrich_from_catalog(source.bronze(GAS).select(*GAS.columns), source.catalog())
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of both feeds, each with a SHA-256 key that depends on its business key alone."""
-    return cleaning.surrogate_key(Extract(spark, data_dir).facts().select("domain", *KEY, "amount"))
+    facts = open_tables(spark, data_dir).facts()
+    return cleaning.surrogate_key(facts.select("domain", *KEY, "amount"))
 
 
 def _rebuilt_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -15,7 +15,7 @@ from barrelhouse.streaming.silver import stream_latest, stream_unified
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw oil rows into a new bronze table, each exactly once, and return it."""
     lake = empty_lake(spark)
-    raw, inventory = StreamedExtract(spark, data_dir).raw(OIL), Extract(spark, data_dir).inventory()
+    raw, inventory = StreamedExtract(spark, data_dir).raw(OIL), Extract(spark, data_dir).inventory
     stream_ingest_rows(lake, OIL, raw, inventory, lake.checkpoint("oil_rows")).awaitTermination()
     return lake.bronze(OIL).read()
 

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -67,7 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Deal rows out to all cores before a step that does much work for each.
 
     Adaptive execution sizes tasks by their input bytes, so it would put a short list of large
@@ -81,12 +81,6 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(tasks, *columns)
 
 
-def use_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
-    """``spread`` a scan that has fewer splits than there are cores. A large one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return spread(scan, *columns) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
     """Submit independent steps side by side, and wait for all before raising any failure."""
     with ThreadPoolExecutor() as pool:

@@ -7,9 +7,10 @@ from barrelhouse import schemas
 from barrelhouse.feeds import FEEDS, Feed
 from barrelhouse.operators.unify import stack_feeds
 from barrelhouse.sources.arrivals import FILES_PER_BATCH, file_stream
-from barrelhouse.sources.filesystem import escape_glob
+from barrelhouse.sources.filesystem import Location, escape_glob
 from barrelhouse.sources.lake import Lake
 from barrelhouse.sources.landing import StagedLanding
+from barrelhouse.sources.tables import TableNotFoundError
 
 
 class Extract:
@@ -81,3 +82,26 @@ class StreamedExtract(Extract):
         # A stream refuses the plain path of a single file, but accepts a pattern that matches it.
         pattern = f"{escape_glob(self.folder)}/{{{name}.parquet}}"
         return file_stream(self.spark, schema, self.files_per_batch).parquet(pattern)
+
+
+class LakeView(Extract):
+    """The current tables of a lake in place of exported ones. A lake keeps no raw lines."""
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        lake = Lake(self.spark, self.folder)
+        tables = {
+            **{f"{feed.domain}_bronze": lake.bronze(feed) for feed in FEEDS},
+            "file_inventory": lake.inventory(),
+            "load_manifest": lake.manifest(),
+            "run_log": lake.run_log(),
+            "field_catalog": lake.catalog(),
+        }
+        if name not in tables:
+            raise TableNotFoundError(f"{self.folder} is a lake, and only an extract has {name}")
+        return tables[name].read().select(schema.names)
+
+
+def open_tables(spark: SparkSession, folder: str) -> Extract:
+    """The tables in a folder for reading, whether it holds an extract or a lake."""
+    is_lake = Location(spark, str(folder)).matches("bronze/*/_versions")
+    return LakeView(spark, folder) if is_lake else Extract(spark, folder)

@@ -33,24 +33,27 @@ def list_files(spark: SparkSession, root: str, scouted_entries: int = 10_000) ->
     uri = Location(spark, root).uri
     filesystem, base = task_filesystem(uri)
 
+    def open_folder(path: str) -> Iterator[dict]:
+        for entry in filesystem.get_file_info(FileSelector(path)):
+            yield {
+                "path": entry.path,
+                "is_folder": entry.type == FileType.Directory,
+                "modified_ns": entry.mtime_ns,
+                "size_bytes": entry.size,
+            }
+
     def walk(batches: Batches, budget: float = math.inf) -> Batches:
-        for entries in batches:
-            unopened = deque()
-            while True:
-                yield entries.filter(pc.invert(entries["is_folder"]))
-                unopened.extend(entries.filter(entries["is_folder"]).to_pylist())
+        """Swap folders for their entries while the budget lasts, and pass on the rest."""
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            unopened = deque(batch.filter(batch["is_folder"]).to_pylist())
+            while unopened and budget > 0:
+                entries = list(open_folder(unopened.popleft()["path"]))
                 budget -= len(entries)
-                if not unopened or budget < 0:
-                    break
-                found = filesystem.get_file_info(FileSelector(unopened.popleft()["path"]))
-                columns = [
-                    [entry.path for entry in found],
-                    [entry.type == FileType.Directory for entry in found],
-                    [entry.mtime_ns or 0 for entry in found],
-                    [entry.size or 0 for entry in found],
-                ]
-                entries = pa.record_batch(columns, schema=entries.schema)
-            yield pa.RecordBatch.from_pylist(list(unopened), entries.schema)
+                unopened.extend(entry for entry in entries if entry["is_folder"])
+                files = [entry for entry in entries if not entry["is_folder"]]
+                yield pa.RecordBatch.from_pylist(files, batch.schema)
+            yield pa.RecordBatch.from_pylist(list(unopened), batch.schema)
 
     top = spark.range(1, numPartitions=1).select(
         F.lit(base).alias("path"),

@@ -67,7 +67,10 @@ class Table:
 
     def attach(self, path: str) -> None:
         """Add an existing Parquet file or unpartitioned folder where it lies, without a copy."""
-        uri = Location(self.spark, path).uri
+        source = Location(self.spark, path)
+        if source.matches("*=*"):
+            raise ValueError(f"{path} is partitioned; read it and append its rows instead")
+        uri = source.uri
         schema = self._current().schema or self.spark.read.parquet(escape_glob(uri)).schema
         self._publish([uri], schema, WriteId(uri), keep=lambda now: now.folders)
 

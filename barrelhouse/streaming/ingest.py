@@ -1,5 +1,7 @@
 """Loading bronze as files arrive. The stream's checkpoint takes the place of the manifest."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,16 +39,17 @@ def stream_ingest_rows(
     lake: Lake,
     feed: Feed,
     raw: DataFrame,
-    inventory: DataFrame,
+    read_inventory: Callable[[], DataFrame],
     checkpoint: str,
     interval: str | None = None,
     bad_rows: BadRows = BadRows.DROP,
 ) -> StreamingQuery:
-    """Load a stream of raw text rows, taking their files' times from an inventory table."""
+    """Load a stream of raw text rows, with their files' times from the inventory of the moment."""
 
     def write(batch: DataFrame, once: WriteId) -> None:
         files = batch.select("source_file").distinct()
-        _load_batch(lake, feed, files, with_file_times(batch, inventory, feed), bad_rows, once)
+        timed = with_file_times(batch, read_inventory(), feed)
+        _load_batch(lake, feed, files, timed, bad_rows, once)
 
     production = raw.where(F.col("source_file").like(feed.path_pattern))
     return for_each_batch(production, write, checkpoint, interval)

@@ -39,6 +39,25 @@ def test_files_become_checked_marts(command, lake, tmp_path, capsys):
     assert command("check") == 1
     assert "false" in capsys.readouterr().out
 
+    command("reconcile", *landing)
+    shown = capsys.readouterr().out
+    assert (shown.count("true"), shown.count("false"), shown.count("|1960|")) == (5, 0, 0)
+
+
+def test_reports_read_a_live_lake(command, lake, inbox):
+    inbox.put("a.csv", csv_text(OIL, 1))
+    command("load", "--landing", inbox.root, "--feed", "oil")
+    inbox.put("a.csv", csv_text(OIL, 2))
+    command("inventory", "--landing", inbox.root)
+    command("report", "bookkeeping.inventory_drift")
+    report = lake.table("gold", "reports/inventory_drift").read()
+    assert tuples(report.select("drift")) == [("content_changed",)]
+
+    with pytest.raises(LookupError, match="only an extract has gas_raw"):
+        command("report", "silver.drop_blank_rows")
+    with pytest.raises(SystemExit):
+        command("report", "silver.no_such_query")
+
 
 def test_a_replay_and_its_clean_up(command, lake, inbox, capsys):
     inbox.put("a.csv", csv_text(OIL, 1))

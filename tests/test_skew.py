@@ -11,8 +11,9 @@ from barrelhouse.operators.catalog import enrich_from_catalog, in_catalog, out_o
 from barrelhouse.operators.joins import Salting, full_outer_join
 from barrelhouse.operators.unify import silver_unified
 from barrelhouse.queries import analytics, silver_sql
+from barrelhouse.sources.csv_files import read_documents
 from barrelhouse.sources.extract import Extract
-from tests.support import assert_matches_sql, bag, final_plan, settings, tuples
+from tests.support import assert_matches_sql, bag, final_plan, frame, settings, tuples
 
 ROWS = 60_000
 
@@ -75,6 +76,13 @@ def test_identical_rows_are_written_by_several_tasks(spark, lake):
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 10
 
 
+def test_one_large_upload_is_parsed_by_several_tasks(spark):
+    upload = frame(spark, [("a.csv", "a\n" + "1\n" * ROWS)], "source_file string, content string")
+    records = read_documents(upload, ["a"])
+    assert records.count() == ROWS
+    assert largest_task(records) < 3 * ROWS / spark.sparkContext.defaultParallelism + 3000
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, odd_extract):
     plan = final_plan(analytics.top_fields_by_year(spark, odd_extract))
     assert "row_number(), 10, Partial" in plan

@@ -56,7 +56,7 @@ def run_with_stops(arrivals, odd_extract, lake, monkeypatch):
 
 
 def test_rows_are_loaded_and_logged_once(spark, lake, arrivals, odd_extract, run_with_stops):
-    raw, inventory = arrivals.raw(OIL), Extract(spark, odd_extract).inventory()
+    raw, inventory = arrivals.raw(OIL), Extract(spark, odd_extract).inventory
     run_with_stops(lambda folder: stream_ingest_rows(lake, OIL, raw, inventory, folder))
 
     stored = lake.bronze(OIL).read()

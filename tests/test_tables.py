@@ -113,6 +113,12 @@ def test_attached_files_are_changed_by_copying_them(spark, lake, tmp_path, part)
     assert source.read_bytes() == content
 
 
+def test_a_partitioned_folder_cannot_be_attached(table, tmp_path):
+    (tmp_path / "export" / "year=2020").mkdir(parents=True)
+    with pytest.raises(ValueError, match="partitioned"):
+        table.attach(str(tmp_path / "export"))
+
+
 def test_overlapping_writers_lose_nothing(spark, table, ids):
     table.replace(ids(0))
     concurrently(spark, [partial(table.append, ids(value)) for value in range(10, 18)])
