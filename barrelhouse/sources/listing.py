@@ -16,7 +16,7 @@ from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelhouse.session import spread
+from barrelhouse.session import materialize, spread
 from barrelhouse.sources.filesystem import Location, task_filesystem
 
 Batches = Iterator[pa.RecordBatch]
@@ -61,8 +61,10 @@ def list_files(spark: SparkSession, root: str, scouted_entries: int = 10_000) ->
         F.col("id").alias("modified_ns"),
         F.col("id").alias("size_bytes"),
     )
-    scouted = top.mapInArrow(lambda batches: walk(batches, scouted_entries), _ENTRY)
-    files = spread(scouted, "path").mapInArrow(walk, _ENTRY)
+    # Stored, because a repeated scout might stop elsewhere and so have some files listed twice.
+    files = materialize(top.mapInArrow(lambda batches: walk(batches, scouted_entries), _ENTRY))
+    if not files.where("is_folder").isEmpty():
+        files = spread(files, "path").mapInArrow(walk, _ENTRY)
     return files.select(
         F.concat(F.lit(uri), F.substr("path", F.lit(len(base) + 1))).alias("path"),
         F.expr("timestamp_micros(modified_ns div 1000)").alias("file_modified_at"),
