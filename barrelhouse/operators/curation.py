@@ -9,8 +9,8 @@ from barrelhouse.feeds import GAS, KEY, OIL, Feed
 from barrelhouse.operators.catalog import in_catalog
 from barrelhouse.operators.cleaning import drop_recent_zeros, normalize_labels, zero_fill
 from barrelhouse.operators.joins import union_all
+from barrelhouse.operators.revisions import latest_rows
 from barrelhouse.operators.unify import gas_total, liquids_total
-from barrelhouse.operators.versions import latest_rows
 
 
 def curated_feed(bronze: DataFrame, catalog: DataFrame, feed: Feed) -> DataFrame:

@@ -154,7 +154,7 @@ def _hot_keys(
 
 
 def _sliced(rows: DataFrame, side: str, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # The task number parts identical rows, and is the same when a lost task is run again.
+    # The task number separates identical rows, and is the same when a lost task is run again.
     salted = rows.withColumn("_origin", F.spark_partition_id())
     own_slice = F.coalesce(F.pmod(F.xxhash64("_origin", *rows.columns), "_slices"), F.lit(0))
     all_slices = F.sequence(F.lit(0), F.col("_slices") - 1)

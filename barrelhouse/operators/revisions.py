@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barrelhouse.feeds import KEY, SORT_KEY, Feed
@@ -128,7 +128,7 @@ def _with_greatest_before(
     # Grouping, joining and windowing on one struct lets all three share a partitioning.
     dated = rows.withColumn("_stretch", F.struct(F.struct(*keys).alias("key"), day))
 
-    def earlier(window: Window) -> Window:
+    def earlier(window: WindowSpec) -> WindowSpec:
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
     earlier_days = earlier(Window.partitionBy("_stretch.key").orderBy("_stretch.day"))

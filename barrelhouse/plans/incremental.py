@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from barrelhouse.feeds import GAS, KEY, OIL, Feed
 from barrelhouse.operators.joins import lookup, union_all
 from barrelhouse.operators.marts import MONTHLY_GROUP, monthly_summary, with_calendar
+from barrelhouse.operators.revisions import apply_corrections, latest_rows, stated_figures
 from barrelhouse.operators.unify import key_totals, silver_unified
-from barrelhouse.operators.versions import apply_corrections, latest_rows, stated_figures
 from barrelhouse.runs import Run
 from barrelhouse.session import materialize
 from barrelhouse.sources.lake import Lake
@@ -24,12 +24,7 @@ def refresh_monthly_mart(lake: Lake, since: datetime) -> None:
     """
     arrived = with_calendar(lake.facts().where(F.col("ingested_at") >= F.lit(since)))
     groups = materialize(arrived.select(*MONTHLY_GROUP).distinct())
-
-    first_day = F.make_date("year", "month", F.lit(1))
-    every_day = F.explode_outer(F.sequence(first_day, F.last_day(first_day))).alias("prod_date")
-    days = groups.select("year", "month").distinct().select(every_day)
-    facts = lake.facts(lake.layout.partitions_of(days))
-
+    facts = lake.facts(lake.layout.partitions_of(_days_of_months(groups)))
     affected = lookup(with_calendar(facts), groups, MONTHLY_GROUP, "left_semi")
     rows = monthly_summary(key_totals(affected)).withColumn("refreshed", F.lit(True))
     mart = lake.mart("monthly")
@@ -65,3 +60,10 @@ def merge_corrections(lake: Lake, feed: Feed, rows: DataFrame, run: Run) -> None
         figures = materialize(figures)
         partitions = table.layout.partitions_of(figures)
     table.update(lambda stored: apply_corrections(stored, figures, feed, run), partitions)
+
+
+def _days_of_months(groups: DataFrame) -> DataFrame:
+    """Every ``prod_date`` in the months that some monthly groups belong to."""
+    first_day = F.make_date("year", "month", F.lit(1))
+    every_day = F.explode_outer(F.sequence(first_day, F.last_day(first_day)))
+    return groups.select("year", "month").distinct().select(every_day.alias("prod_date"))

@@ -13,8 +13,8 @@ from barrelhouse.operators.manifest import (
     lease_expired,
     replay_files,
 )
+from barrelhouse.operators.revisions import superseded_loads
 from barrelhouse.operators.unify import stack_feeds
-from barrelhouse.operators.versions import superseded_loads
 from barrelhouse.session import materialize
 from barrelhouse.sources.lake import Lake
 

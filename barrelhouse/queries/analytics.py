@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelhouse.feeds import OIL
-from barrelhouse.operators import decline, trends, unify, versions
+from barrelhouse.operators import decline, revisions, trends, unify
 from barrelhouse.operators.profiling import distinct_counts
 from barrelhouse.operators.quantiles import approximate_percentiles
 from barrelhouse.sources.extract import open_tables
@@ -56,12 +56,12 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time a later delivery changed an oil figure that was already loaded."""
-    return versions.restatements(open_tables(spark, data_dir).bronze(OIL), "oil")
+    return revisions.restatements(open_tables(spark, data_dir).bronze(OIL), "oil")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run, the rows for dates older than what their field had already loaded."""
-    return versions.late_arrivals(open_tables(spark, data_dir).facts())
+    return revisions.late_arrivals(open_tables(spark, data_dir).facts())
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,4 +76,4 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _oil_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.latest_rates(open_tables(spark, data_dir).bronze(OIL), OIL)
+    return revisions.latest_rates(open_tables(spark, data_dir).bronze(OIL), OIL)

@@ -92,7 +92,10 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str, run: Run = RUN)
 
 
 def strict_cast_gate(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
-    """Load each gas file whole or, with any unreadable cell, not at all; return the verdicts."""
+    """Load each gas file whole or, with any unreadable cell, not at all; return the verdicts.
+
+    The lake's screening table gets an error for each refused file, naming a bad column and value.
+    """
     lake = empty_lake(spark)
     load_rows(lake, GAS, Extract(spark, data_dir).raw(GAS), run, BadRows.REFUSE_FILE)
     verdicts = lake.screening(GAS).read().select("source_file", "row_count", "bad_rows", "accepted")

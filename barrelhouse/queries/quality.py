@@ -16,7 +16,10 @@ from barrelhouse.sources.extract import open_tables
 
 
 def quality_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures of all 52 declared checks on bronze, silver, the marts and the catalog."""
+    """The failures of all 52 declared checks on bronze, silver, the marts and the catalog.
+
+    The overall verdict fails if any check does, which is logged as a warning.
+    """
     source = open_tables(spark, data_dir)
     bronze = {feed: source.bronze(feed) for feed in FEEDS}
     unified = materialize(unify.silver_unified(bronze[OIL], bronze[GAS]))

@@ -10,8 +10,8 @@ from barrelhouse.operators import catalog, cleaning
 from barrelhouse.operators.casting import accepted_rows
 from barrelhouse.operators.joins import union_all
 from barrelhouse.operators.manifest import with_file_times
+from barrelhouse.operators.revisions import latest_rows
 from barrelhouse.operators.unify import silver_feed
-from barrelhouse.operators.versions import latest_rows
 from barrelhouse.plans.incremental import merge_corrections
 from barrelhouse.plans.layers import DIMENSIONS, build_dimensions, build_silver, build_silver_feed
 from barrelhouse.queries.workspace import RUN, empty_lake, lake_from

@@ -182,8 +182,9 @@ class Table:
         if not folders:
             return []
         stored = self._scan(version, folders).select(*keys.columns, "_metadata.file_path")
-        hits = lookup(stored, keys, keys.columns, "left_semi").select("file_path").distinct()
-        parents = hits.select(F.regexp_replace(decode_path("file_path"), "/[^/]*$", ""))
+        hits = lookup(stored.distinct(), keys, keys.columns, "left_semi")
+        files = hits.select("file_path").distinct()
+        parents = files.select(F.regexp_replace(decode_path("file_path"), "/[^/]*$", ""))
         found = {parent for (parent,) in parents.distinct().collect()}
         # An attached path may be a single file, which is then found by its parent.
         return [f for f in folders if found & {self._uri(f.path), f.path.rpartition("/")[0]}]
