@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from barrelhouse.feeds import FEEDS, PATH_PATTERN, SPANISH_HEADERS, Feed
 from barrelhouse.operators.manifest import LEASE_MINUTES, audit_manifest, due_files
 from barrelhouse.plans import layers, maintenance
+from barrelhouse.plans.catch_up import rebuild_changed
 from barrelhouse.plans.incremental import refresh_monthly_mart
 from barrelhouse.plans.ingest import LoadOptions, ingest
 from barrelhouse.plans.intake import BadRows
@@ -40,8 +41,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(lake: Lake, run: Run, arguments: Arguments) -> None:
     """Load the due files, then rebuild every silver table and mart."""
-    landing = _landing(lake, arguments)
-    layers.landing_to_marts(lake, landing, run, _feeds(arguments), _load_options(arguments))
+    if arguments.incremental:
+        _load(lake, run, arguments)
+        rebuild_changed(lake)
+    else:
+        landing = _landing(lake, arguments)
+        layers.landing_to_marts(lake, landing, run, _feeds(arguments), _load_options(arguments))
 
 
 def _load(lake: Lake, run: Run, arguments: Arguments) -> None:
@@ -223,7 +228,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add("run", _run, files, reading, loading)
+    add("run", _run, files, reading, loading).add_argument(
+        "--incremental", action="store_true", help="rebuild only the partitions that changed"
+    )
     add("load", _load, files, reading, loading)
     add("due", _due, files)
     add("stream", _stream, files, reading).add_argument(

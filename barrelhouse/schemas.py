@@ -49,6 +49,8 @@ RUN_LOG = _schema(
     event_timestamp=_TIME,
 )
 
+BUILD_PROGRESS = _schema(oil=_COUNT, gas=_COUNT)
+
 CATALOG = _schema(basin=_TEXT, location=_TEXT, field=_TEXT)
 
 UPLOADS = _schema(source_file=_TEXT, domain=_TEXT, file_modified_at=_TIME, content=_TEXT)

@@ -62,6 +62,10 @@ class Lake:
         """One row for each finished run and feed."""
         return self.table("staging", "run_log", schema=schemas.RUN_LOG)
 
+    def build_progress(self) -> Table:
+        """One row: the version of each bronze table that silver and gold have caught up with."""
+        return self.table("staging", "build_progress", schema=schemas.BUILD_PROGRESS)
+
     def quarantine(self, feed: Feed) -> Table:
         """The rows that typing rejected, as they were delivered."""
         return self.table("staging", f"{feed.domain}_quarantine")

@@ -1,6 +1,6 @@
 """How the rows of a table are divided into folders and ordered within them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # What Spark calls the partition of rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Stands for the partition of a folder that may hold rows of any.
+MIXED = ""
+
 # Date partitions are numbered 2020, 202007 or 20200715: yyyymmdd divided by these.
 GRAINS = {"year": 10_000, "month": 100, "day": 1}
 
@@ -54,10 +57,10 @@ class Layout:
             rows = cluster(rows, [*partitions, *self.order])
         rows.write.partitionBy(*partitions).parquet(path)
 
-    def may_hold(self, folder: str, partitions: Collection[str]) -> bool:
-        """Whether a folder can have rows of the partitions. One of another layout always can."""
-        name, _, value = folder.rpartition("/")[2].partition("=")
-        return name != self.partition_name or unquote(value) in partitions
+    def partition_of_folder(self, path: str) -> str:
+        """The partition that a folder holds; ``MIXED`` if it was not written in this layout."""
+        name, _, value = path.rpartition("/")[2].partition("=")
+        return unquote(value) if name == self.partition_name else MIXED
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions that rows fall into, or None if the layout has none."""
@@ -87,3 +90,8 @@ def date_partitions(first: date, last: date, grain: str) -> set[str]:
     """The partitions of ``fact_layout(grain)`` that hold the days from ``first`` to ``last``."""
     days = map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))
     return {str((day.year * 10000 + day.month * 100 + day.day) // GRAINS[grain]) for day in days}
+
+
+def partition_year(partition: str, grain: str) -> int:
+    """The year that a partition of ``fact_layout(grain)`` lies in."""
+    return int(partition) * GRAINS[grain] // GRAINS["year"]

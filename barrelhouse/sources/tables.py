@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from barrelhouse.functions.paths import decode_path
 from barrelhouse.operators.joins import lookup
 from barrelhouse.sources.filesystem import Location, escape_glob
-from barrelhouse.sources.layout import Layout
+from barrelhouse.sources.layout import MIXED, Layout
 from barrelhouse.sources.versions import Folder, Version, WriteId, latest_version, publish_version
 
 Partitions = Collection[str] | None
@@ -52,7 +52,19 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
-        return self._current().number > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._current().number
+
+    def partitions(self) -> set[str]:
+        """The partitions that have rows, with ``MIXED`` for folders outside the layout."""
+        return {self.layout.partition_of_folder(f.path) for f in self._current().folders}
+
+    def changed_since(self, version: int) -> set[str]:
+        """The partitions, or ``MIXED``, that may have gained or lost rows after a version."""
+        return {name for name, number in self._current().changed_in.items() if number > version}
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows. The result stays as it is when the table is written afterwards."""
@@ -165,7 +177,8 @@ class Table:
     def _within(self, version: Version, partitions: Partitions) -> list[Folder]:
         if partitions is None:
             return list(version.folders)
-        return [f for f in version.folders if self.layout.may_hold(f.path, partitions)]
+        wanted = {*partitions, MIXED}
+        return [f for f in version.folders if self.layout.partition_of_folder(f.path) in wanted]
 
     def _scan(self, version: Version, folders: Sequence[Folder]) -> DataFrame:
         if version.schema is None:
@@ -225,11 +238,14 @@ class Table:
             if kept is None:
                 return False
             number = now.number + 1
+            touched = [*added, *(folder.path for folder in now.folders_except(kept))]
+            changes = dict.fromkeys(map(self.layout.partition_of_folder, touched), number)
             version = Version(
                 number=number,
                 schema=_widen(now.schema if kept else None, schema),
                 folders=(*kept, *(Folder(path, number) for path in added)),
                 writers=now.writers | ({once.writer: (once.sequence, number)} if once else {}),
+                changed_in=now.changed_in | changes,
             )
             if publish_version(self._location, version):
                 break

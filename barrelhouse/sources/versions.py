@@ -33,12 +33,14 @@ class Version:
 
     Attributes:
         writers: For each writer, its last sequence number and the version which that write made.
+        changed_in: For each partition, the last version that added or dropped a folder of it.
     """
 
     number: int = 0
     schema: StructType | None = None
     folders: tuple[Folder, ...] = ()
     writers: dict[str, tuple[int, int]] = field(default_factory=dict)
+    changed_in: dict[str, int] = field(default_factory=dict)
 
     def folders_except(self, retired: Iterable[Folder]) -> list[Folder]:
         """The folders that remain without some."""
@@ -69,6 +71,7 @@ def latest_version(table: Location) -> Version | None:
         schema=StructType.fromJson(stored["schema"]),
         folders=tuple(Folder(*folder) for folder in stored["folders"]),
         writers={writer: tuple(last) for writer, last in stored["writers"].items()},
+        changed_in=stored["changed_in"],
     )
 
 

@@ -46,7 +46,8 @@ def test_files_become_checked_marts(command, lake, tmp_path, capsys):
 
 def test_reports_read_a_live_lake(command, lake, inbox):
     inbox.put("a.csv", csv_text(OIL, 1))
-    command("load", "--landing", inbox.root, "--feed", "oil")
+    command("run", "--landing", inbox.root, "--feed", "oil", "--incremental")
+    assert tuples(lake.mart("annual").read().select("oil_sum")) == [(1,)]
     inbox.put("a.csv", csv_text(OIL, 2))
     command("inventory", "--landing", inbox.root)
     command("report", "bookkeeping.inventory_drift")
