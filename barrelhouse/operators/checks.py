@@ -4,7 +4,7 @@ The rule classes declare the same checks for ``quality_report``, which only coun
 so can evaluate all rules of a table in one pass over it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelhouse.functions.decimals import or_zero
+from barrelhouse.functions.predicates import any_of
 from barrelhouse.operators.joins import lookup, union_all
 
 
@@ -147,6 +148,29 @@ def quality_report(
     return counts.withColumn("passed", F.col("failures") == 0)
 
 
+def quality_violations(
+    tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]]
+) -> DataFrame:
+    """One row for each failure that ``quality_report`` counts, with the columns of its table."""
+    return union_all(
+        failures.select(F.lit(name).alias("table_name"), "*")
+        for name, table_rules in rules.items()
+        for failures in _list_failures(tables[name], table_rules)
+    )
+
+
+def _list_failures(table: DataFrame, rules: Sequence[Rule]) -> Iterator[DataFrame]:
+    """The violations of all row rules from one scan, and then those of each group rule."""
+    row_rules = [rule for rule in rules if isinstance(rule, RowRule)]
+    if row_rules:
+        broken = F.array([F.when(rule.violated(), F.struct(_names(rule))) for rule in row_rules])
+        failing = table.where(any_of(rule.violated() for rule in row_rules))
+        yield failing.select(F.inline(F.array_compact(broken)), "*")
+    for rule in rules:
+        if isinstance(rule, GroupRule):
+            yield violations(table, rule).select(*_names(rule), "*")
+
+
 def _count_failures(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Row rules ride along with the first group rule; only further group rules scan again."""
     group_rules = [rule for rule in rules if isinstance(rule, GroupRule)]
@@ -163,16 +187,13 @@ def _count_failures(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _report_rows(table: DataFrame, failures: Mapping[Rule, Column]) -> DataFrame:
-    results = [
-        F.struct(
-            F.lit(rule.name).alias("check_name"),
-            F.lit(rule.column).alias("column_name"),
-            count.alias("failures"),
-        )
-        for rule, count in failures.items()
-    ]
+    results = [F.struct(*_names(rule), count.alias("failures")) for rule, count in failures.items()]
     return table.agg(F.array(results).alias("results")).select(F.inline("results"))
 
 
+def _names(rule: Rule) -> list[Column]:
+    return [F.lit(rule.name).alias("check_name"), F.lit(rule.column).alias("column_name")]
+
+
 def _row_counts(table: DataFrame, columns: Sequence[str], *more: Column) -> DataFrame:
     return table.groupBy(*columns).agg(F.count("*").alias("row_count"), *more)

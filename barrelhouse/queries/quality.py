@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from barrelhouse.feeds import FEEDS, GAS, LOCATIONS, OIL
 from barrelhouse.operators import audits, catalog, spelling, unify
 from barrelhouse.operators.casting import check_types, unreadable_values
-from barrelhouse.operators.checks import check_accepted_values
+from barrelhouse.operators.checks import check_accepted_values, quality_violations
 from barrelhouse.operators.joins import union_all
 from barrelhouse.operators.marts import SUMMARIES, SUMS
 from barrelhouse.operators.reconciliation import reconcile_layers, reconcile_staging
-from barrelhouse.plans.quality import check_tables
+from barrelhouse.plans.quality import RULES, check_tables
 from barrelhouse.session import materialize
 from barrelhouse.sources.extract import open_tables
 
@@ -20,16 +20,12 @@ def quality_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The overall verdict fails if any check does, which is logged as a warning.
     """
-    source = open_tables(spark, data_dir)
-    bronze = {feed: source.bronze(feed) for feed in FEEDS}
-    unified = materialize(unify.silver_unified(bronze[OIL], bronze[GAS]))
-    tables = {"unified": unified, "field_catalog": source.catalog()}
-    for feed, rows in bronze.items():
-        tables[f"{feed.domain}_bronze"] = rows
-        tables[f"{feed.domain}_silver"] = unify.silver_feed(rows, feed)
-    for period, summarize in SUMMARIES.items():
-        tables[period] = summarize(unified)
-    return check_tables(tables).report
+    return check_tables(_all_layers(spark, data_dir)).report
+
+
+def quality_suite_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row or repeated value behind each failure of those checks."""
+    return quality_violations(_all_layers(spark, data_dir), RULES)
 
 
 def staging_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +136,16 @@ def catalog_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field and operator names grouped through chains of typing slips, under the most used."""
     return spelling.alias_groups(open_tables(spark, data_dir).facts())
+
+
+def _all_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    source = open_tables(spark, data_dir)
+    bronze = {feed: source.bronze(feed) for feed in FEEDS}
+    unified = materialize(unify.silver_unified(bronze[OIL], bronze[GAS]))
+    tables = {"unified": unified, "field_catalog": source.catalog()}
+    for feed, rows in bronze.items():
+        tables[f"{feed.domain}_bronze"] = rows
+        tables[f"{feed.domain}_silver"] = unify.silver_feed(rows, feed)
+    for period, summarize in SUMMARIES.items():
+        tables[period] = summarize(unified)
+    return tables

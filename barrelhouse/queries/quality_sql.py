@@ -18,12 +18,13 @@ _UNION = "\nUNION ALL\n"
 _REQUIRED = "prod_date field operator"
 _LINEAGE = "source_file file_modified_at run_id ingested_at"
 _MART_SUMS = "oil_sum gas_sum condensate_sum"
+_REPEATED = "GROUP BY ALL HAVING row_count > 1"
 
 _VIOLATIONS = {
     "not_null": "FROM {table} WHERE {column} IS NULL",
     "non_negative": "FROM {table} WHERE {column} < 0",
-    "unique": "SELECT 1 FROM {table} GROUP BY {column} HAVING count({column}) > 1",
-    "unique_key": f"SELECT 1 FROM {{table}} GROUP BY {KEY} HAVING count(*) > 1",
+    "unique": "SELECT {column}, count({column}) AS row_count FROM {table} " + _REPEATED,
+    "unique_key": f"SELECT {KEY}, count(*) AS row_count FROM {{table}} " + _REPEATED,
 }
 
 _CHECKED_COLUMNS = {
@@ -42,21 +43,27 @@ _CHECKED_COLUMNS = {
     "field_catalog": {"not_null": "field", "unique": "field"},
 }
 
-_FAILURES = _UNION.join(
-    f"""SELECT '{table}' AS table_name, '{check}' AS check_name, '{column}' AS column_name,
-               count(*) AS failures
-        FROM ({_VIOLATIONS[check].format(table=table, column=column)})"""
-    for table, checks in _CHECKED_COLUMNS.items()
-    for check, columns in checks.items()
-    for column in columns.split()
-)
 
-QUALITY_SUITE_REPORT = f"""
-WITH oil_silver AS {silver("oil_bronze", "oil")}, gas_silver AS {silver("gas_bronze", "gas")},
-unified AS {unified()},
-daily AS {daily("unified")}, monthly AS {monthly("unified")}, annual AS {annual("unified")}
-SELECT *, failures = 0 AS passed FROM ({_FAILURES})
-"""
+def _for_each_check(selected: str) -> str:
+    results = "\nUNION ALL BY NAME\n".join(
+        f"""SELECT '{table}' AS table_name, '{check}' AS check_name, '{column}' AS column_name,
+                   {selected}
+            FROM ({_VIOLATIONS[check].format(table=table, column=column)})"""
+        for table, checks in _CHECKED_COLUMNS.items()
+        for check, columns in checks.items()
+        for column in columns.split()
+    )
+    return f"""
+        WITH oil_silver AS {silver("oil_bronze", "oil")},
+        gas_silver AS {silver("gas_bronze", "gas")}, unified AS {unified()},
+        daily AS {daily("unified")}, monthly AS {monthly("unified")}, annual AS {annual("unified")}
+        {results}
+    """
+
+
+QUALITY_SUITE_REPORT = _for_each_check("count(*) AS failures, count(*) = 0 AS passed")
+
+QUALITY_SUITE_VIOLATIONS = _for_each_check("*")
 
 
 def _profile(table: str, day: str, measure: str) -> str:

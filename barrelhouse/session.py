@@ -14,16 +14,19 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, these timestamps get statistics, so filters on them skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A small write still fills many partition folders, and should not do so on a single core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # A table with one folder for each year is listed quicker than a job to list it starts.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # One load compiles more than the default of 100 classes, and the next needs the same again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+SINGLE_MACHINE_SETTINGS = {
+    # A small write still fills many partition folders, and should not do so on a single core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A local disk lists folders and files faster than a job to list them can start its tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,7 +35,12 @@ def build_session(
     builder = SparkSession.builder.appName("barrelhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**SESSION_SETTINGS, **(settings or {})}
+    spark = builder.config(map=chosen).getOrCreate()
+    if _is_local(spark):
+        for name, value in SINGLE_MACHINE_SETTINGS.items():
+            spark.conf.set(name, chosen.get(name, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

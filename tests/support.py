@@ -1,10 +1,9 @@
 """Builders of small tables and files, and comparisons of results."""
 
-import io
 import os
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -97,7 +96,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     doubles = [name for name, kind in result.dtypes if kind == "double"]
     found, wanted = bag(actual.drop_columns(doubles)), bag(expected.drop_columns(doubles))
     surplus, missing = sorted(found - wanted, key=str), sorted(wanted - found, key=str)
-    assert not surplus and not missing, f"surplus: {surplus[:2]}\nmissing: {missing[:2]}"
+    assert not surplus and not missing, f"{data_dir}\nsurplus {surplus[:2]}\nmissing {missing[:2]}"
     order = [(name, "ascending") for name in result.columns if name not in doubles]
     for name in doubles:
         found, wanted = (table.sort_by(order)[name].to_numpy() for table in (actual, expected))
@@ -119,9 +118,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def plan_of(result: DataFrame, mode: str = "simple") -> str:
     """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain(mode)
-    return printed.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
 def final_plan(result: DataFrame) -> str:
