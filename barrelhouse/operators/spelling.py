@@ -3,7 +3,7 @@
 No two labels are ever compared. Each label yields a pattern for every place where a wildcard can
 stand, in place of a character or between two: ``AB`` gives ``*AB *B A*B A* AB*``. Different
 labels share a pattern exactly if they are one slip apart, so an aggregate by pattern finds all
-neighbours, in work that grows with the length of the labels and not with the pairs among them.
+neighbours, in work that grows with the number of labels and not with the pairs among them.
 """
 
 from collections.abc import Sequence

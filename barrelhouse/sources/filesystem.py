@@ -50,10 +50,9 @@ class Location:
         finally:
             stream.close()
 
-    def rename(self, name: str, new_name: str) -> bool:
-        """Give something a name that is not in use; false if it is."""
-        target = self._path(new_name)
-        return not self._fs.exists(target) and self._fs.rename(self._path(name), target)
+    def rename_folder(self, name: str, new_name: str) -> None:
+        """Give a folder a new name. If a folder has that name already, it keeps its files."""
+        self._fs.rename(self._path(name), self._path(new_name))
 
     def _path(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")

@@ -84,5 +84,5 @@ def publish_version(table: Location, version: Version) -> bool:
     text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
     draft, name = f"_versions/draft-{uuid4().hex}", f"_versions/{version.number:012d}"
     table.create_text(f"{draft}/table.json", text)
-    table.rename(draft, name)
+    table.rename_folder(draft, name)
     return table.read_text(f"{name}/table.json") == text

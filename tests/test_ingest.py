@@ -9,6 +9,7 @@ from barrelhouse.plans.ingest import FeedLoad, LoadOptions, ingest
 from barrelhouse.plans.intake import BadRows
 from barrelhouse.plans.layers import landing_to_marts
 from barrelhouse.plans.maintenance import commit_stopped_runs, purge_superseded, replay_dates
+from barrelhouse.session import concurrently
 from tests.support import bag, csv_text, run_at, tuples
 
 REPLACING = LoadOptions(replace_reloads=True)
@@ -90,6 +91,14 @@ def test_a_run_that_lost_its_lease_commits_nothing(lake, inbox):
     assert logged(lake) == {"patient": (0,) * 4, "successor": (1, 1, 0, 1), "slow": (0,) * 4}
 
 
+def test_runs_that_start_together_load_each_file_once(spark, lake, inbox):
+    for amount in (1, 2):
+        inbox.put(f"{amount}.csv", csv_text(OIL, amount))
+    concurrently(spark, [FeedLoad(lake, inbox, OIL, run_at(name)).execute for name in "abc"])
+    assert [amount for amount, _ in amounts(lake)] == [1, 2]
+    assert sorted(logged(lake).values()) == [(0, 0, 0, 0), (0, 0, 0, 0), (2, 2, 0, 2)]
+
+
 def test_stored_rows_of_a_stopped_run_can_be_committed_instead_of_reloaded(lake, inbox):
     inbox.put("a.csv", csv_text(OIL, 1, 2))
     stopped = FeedLoad(lake, inbox, OIL, run_at("stopped"))

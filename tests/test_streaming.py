@@ -10,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 from barrelhouse import FEEDS, GAS, OIL
 from barrelhouse.queries import streams_sql
 from barrelhouse.sources import tables
+from barrelhouse.sources.arrivals import arriving_files
 from barrelhouse.sources.extract import Extract, StreamedExtract
+from barrelhouse.streaming.batches import await_all, for_each_batch
 from barrelhouse.streaming.ingest import stream_ingest, stream_ingest_rows
 from barrelhouse.streaming.monitors import stream_daily_totals, stream_file_quality
 from barrelhouse.streaming.silver import stream_latest, stream_unified
@@ -107,3 +109,21 @@ def test_each_csv_file_is_loaded_once_however_old(lake, inbox):
         (1, 1, 0, 1),
         (2, 1, 1, 1),
     ]
+
+
+def test_a_running_stream_takes_up_new_files_until_another_stream_fails(lake, inbox):
+    running = stream_ingest(lake, OIL, inbox, lake.checkpoint("oil"), interval="1 second")
+    try:
+        for count in (1, 2):
+            # A file must appear whole, so it is written under another name first.
+            draft = inbox.put(f"{count}.part", csv_text(OIL, count))
+            draft.rename(draft.with_suffix(".csv"))
+            running.processAllAvailable()
+            assert lake.bronze(OIL).read().count() == count
+
+        failing = for_each_batch(arriving_files(inbox), lambda *_: 1 / 0, lake.checkpoint("other"))
+        with pytest.raises(StreamingQueryException, match="division by zero"):
+            await_all([running, failing])
+        assert not running.isActive
+    finally:
+        running.stop()

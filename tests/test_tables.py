@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from barrelhouse import OIL, schemas
 from barrelhouse.session import concurrently
 from barrelhouse.sources.extract import Extract
+from barrelhouse.sources.filesystem import Location
 from barrelhouse.sources.lake import Lake
 from barrelhouse.sources.layout import Layout
 from barrelhouse.sources.tables import Table, TableNotFoundError
-from barrelhouse.sources.versions import WriteId
+from barrelhouse.sources.versions import Version, WriteId, latest_version, publish_version
 from tests.support import bag, bronze, fact, frame, tuples, write_parquet
 
 
@@ -119,6 +120,14 @@ def test_a_partitioned_folder_cannot_be_attached(table, tmp_path):
         table.attach(str(tmp_path / "export"))
 
 
+def test_only_the_first_writer_gets_a_version_number(spark, tmp_path):
+    location = Location(spark, str(tmp_path))
+    first, second = Version(1, schemas.CATALOG), Version(1, schemas.RUN_LOG)
+    assert publish_version(location, first)
+    assert not publish_version(location, second)
+    assert latest_version(location) == first
+
+
 def test_overlapping_writers_lose_nothing(spark, table, ids):
     table.replace(ids(0))
     concurrently(spark, [partial(table.append, ids(value)) for value in range(10, 18)])
