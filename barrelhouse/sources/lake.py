@@ -68,7 +68,7 @@ class Lake:
 
     def quarantine(self, feed: Feed) -> Table:
         """The rows that typing rejected, as they were delivered."""
-        return self.table("staging", f"{feed.domain}_quarantine")
+        return self.table("staging", f"{feed.domain}_quarantine", Layout(sparse=True))
 
     def screening(self, feed: Feed) -> Table:
         """The verdict of strict loads on each file, with an error for each that was refused."""
@@ -105,7 +105,7 @@ class Lake:
 
     def catalog(self) -> Table:
         """The master list of fields."""
-        return self.table("silver", "field_catalog", schema=schemas.CATALOG)
+        return self.table("silver", "field_catalog", Layout(sparse=True), schemas.CATALOG)
 
     def dimension(self, feed: Feed, column: str) -> Table:
         """The distinct values of one label in a feed."""

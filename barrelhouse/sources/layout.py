@@ -42,11 +42,14 @@ class Layout:
         partition_name: The name in front of the ``=`` of partition folders. It is no column of
             the table, so readers get back exactly the columns that were written.
         partition_value: The SQL expression that gives a row's partition.
+        sparse: Whether each task has only a few rows to write, which are then gathered into
+            files of a useful size. Ordered rows always are.
     """
 
     order: tuple[str, ...] = ()
     partition_name: str | None = None
     partition_value: str | None = None
+    sparse: bool = False
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write rows to a folder that does not exist yet."""
@@ -55,6 +58,8 @@ class Layout:
             rows = rows.withColumn(self.partition_name, F.expr(self.partition_value))
         if self.order:
             rows = cluster(rows, [*partitions, *self.order])
+        elif self.sparse:
+            rows = rows.hint("rebalance", *partitions)
         rows.write.partitionBy(*partitions).parquet(path)
 
     def partition_of_folder(self, path: str) -> str:

@@ -182,3 +182,8 @@ def test_a_change_of_grain_loses_no_rows(spark, tmp_path):
     assert lake.read_dates(table, date(2020, 1, 1), date(2020, 1, 31)).count() == 1
     table.compact()
     assert tuples(table.read(["202001"]).select("oil")) == [(1,)]
+
+
+def test_a_few_rows_from_many_tasks_make_one_file(spark, lake):
+    lake.quarantine(OIL).append(spark.range(50, numPartitions=25))
+    assert len(lake.quarantine(OIL).read().inputFiles()) == 1
