@@ -1,8 +1,10 @@
 """Session set-up, shared scratch space and concurrent job submission."""
 
+import os
 import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -81,12 +83,27 @@ def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     Adaptive execution sizes tasks by their input bytes, so it would put a short list of large
     files into one task. It leaves an explicit partition count alone.
     """
-    spark = rows.sparkSession
+    return rows.repartition(parallelism(rows.sparkSession), *columns)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks it takes to keep all cores busy."""
     tasks = spark.sparkContext.defaultParallelism
-    if not _is_local(spark):
-        # A cluster that grows on demand may have few cores at the moment.
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *columns)
+    if _is_local(spark):
+        return tasks
+    # A cluster that grows on demand may have few cores at the moment.
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Let the Python tasks of a local session import this package, wherever it was loaded from.
+
+    A cluster gets the package through ``--py-files`` or has it installed.
+    """
+    environment, home = spark.sparkContext.environment, str(Path(__file__).parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if _is_local(spark) and home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
