@@ -5,6 +5,8 @@ grows with the logarithm of a chain's length, the number of edges never grows, a
 gathers the neighbours of a node in one place.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +14,19 @@ from barrelhouse.operators.joins import lookup
 from barrelhouse.session import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """For a two-column table of links, each ``node`` with the least node of its component.
 
-    That ``root`` itself gets no row.
+    That ``root`` itself gets no row. ``store`` keeps the edges of each pass.
     """
     one, other = links.columns
     # Throughout, an edge leads from a ``node`` to a lesser one, its ``root`` so far.
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(edges.where("node != root").distinct())
+    edges = store(edges.where("node != root").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)))
     return edges
 
 
