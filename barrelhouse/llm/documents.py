@@ -31,9 +31,11 @@ def estimated_words(docs: DataFrame) -> int:
     return (docs.agg(F.sum(text_bytes())).first()[0] or 0) // 6
 
 
-def attach(docs: DataFrame, results: DataFrame, key: Column | None = None) -> DataFrame:
-    """``docs`` with the other columns of ``results``, which has one row for each ``row_key``."""
+def attach(
+    docs: DataFrame, results: DataFrame, key: Column | None = None, how: str = "left"
+) -> DataFrame:
+    """Join ``docs`` to ``results`` on its ``row_key``. Its other columns replace namesakes."""
     name = private_name("row_key")
     keyed = docs.withColumn(name, row_key() if key is None else key)
     results = results.withColumnRenamed("row_key", name)
-    return lookup(keyed.drop(*set(results.columns) - {name}), results, [name])
+    return lookup(keyed.drop(*set(results.columns) - {name}), results, [name], how).drop(name)

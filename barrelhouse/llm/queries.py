@@ -5,11 +5,17 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality
 and token ids are reported as digests, so that two runs are easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barrelhouse.llm.decontamination import find_contamination
 from barrelhouse.llm.documents import text_bytes, whole_text
+from barrelhouse.llm.jaccard import near_duplicate_classes
+from barrelhouse.llm.licenses import scan_licenses
 from barrelhouse.llm.pieces import decode_pieces, encode_pieces
+from barrelhouse.llm.quality import classify_quality
+from barrelhouse.llm.search import quantize, top_k
+from barrelhouse.llm.secrets import scan_secrets
 from barrelhouse.llm.sharding import assign_shards
 from barrelhouse.llm.substrings import remove_repeated_passages
 from barrelhouse.llm.token_counts import count_tokens
@@ -23,6 +29,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the documents that are labelled as good, and not as toxic."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item that a document holds, verbatim or edited, and where."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items)
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each license text or notice in a document, with its coverage and its span."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of trusted text, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = classify_quality(docs, trusted_documents(spark, data_dir))
+    return scored.select("doc_id", "lang", "n_words", "perplexity", "limit", "keep")
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
     encoded = encode_pieces(read_table(spark, data_dir, "documents"), PIECE_MODEL)
@@ -34,6 +64,30 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that patterns find, and all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    by_pattern = ("assign", "access", "hex")
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in by_pattern),
+        F.sha2(listed(of_kind(*by_pattern)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: 5-word shingles, and a similarity of 0.75 or more."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), percent=75, width=5)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 2048 tokens."""
     return count_tokens(read_table(spark, data_dir, "documents"), WORD_TOKENIZER).select(
@@ -66,3 +120,10 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product, at 1/64 steps."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    rows = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
+    return top_k(rows, rows.where("vec_id % 20 = 0").toDF("query_id", "vector"), k=20)

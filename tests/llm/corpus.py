@@ -24,6 +24,13 @@ def text(seed: int, count: int) -> str:
     return " ".join(prose(seed, count))
 
 
+def zipf_texts(seed: int, count: int) -> list[str]:
+    """Texts of one language, in which a few words are very frequent."""
+    pick, words = random.Random(seed), prose(0, 400)
+    weights = [1 / rank for rank in range(1, 401)]
+    return [" ".join(pick.choices(words, weights, k=pick.randint(1, 80))) for _ in range(count)]
+
+
 def edited(words: list[str], seed: int, edits: int) -> list[str]:
     """The words after some replacements, insertions and deletions."""
     pick, words = random.Random(seed), list(words)
