@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelhouse.functions.predicates import all_of, none_null
+from barrelhouse.session import spread
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -121,9 +122,13 @@ def full_outer_join(
     if largest.num_rows == 0:
         return left.join(right, list(keys), "full_outer")
     hot = left.sparkSession.createDataFrame(largest, estimated.schema)
-    joined = _sliced(left, "left", hot, keys).join(
-        _sliced(right, "right", hot, keys), [*keys, "_slice"], "full_outer"
+    # Slices are small and their results large, so adaptive execution must not merge them again.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (
+        _sliced(rows, side, hot, keys).repartition(tasks, *keys, "_slice")
+        for side, rows in {"left": left, "right": right}.items()
     )
+    joined = left.join(right, [*keys, "_slice"], "full_outer")
     # A copy that met an empty slice is not unmatched: its original has partners in other slices.
     # Keys with a null match nothing, so they are only ever cut and never copied.
     return joined.where("_left_original OR _right_original").drop(
@@ -154,13 +159,27 @@ def _hot_keys(
 
 
 def _sliced(rows: DataFrame, side: str, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # The task number separates identical rows, and is the same when a lost task is run again.
-    salted = rows.withColumn("_origin", F.spark_partition_id())
-    own_slice = F.coalesce(F.pmod(F.xxhash64("_origin", *rows.columns), "_slices"), F.lit(0))
-    all_slices = F.sequence(F.lit(0), F.col("_slices") - 1)
-    copied = F.col("_copied").eqNullSafe(side)
-    return lookup(salted, F.broadcast(hot), keys).select(
+    """Rows with their ``_slice``: 0 for other keys, all for the copied side, one for the cut side.
+
+    Equal rows are counted and dealt over the slices in turn, from a slice that their hash selects.
+    That splits exact repeats too, and gives the same result when a lost task is run again.
+    """
+    marked = lookup(rows, F.broadcast(hot), keys)
+    slices, copied = F.col("_slices"), F.col("_copied").eqNullSafe(side)
+    is_cut = slices.isNotNull() & ~copied
+    uncut = marked.where(~is_cut).select(
         *rows.columns,
-        F.explode(F.when(copied, all_slices).otherwise(F.array(own_slice))).alias("_slice"),
+        F.explode(F.sequence(F.lit(0), F.coalesce(slices - 1, F.lit(0)))).alias("_slice"),
         (~copied).alias(f"_{side}_original"),
     )
+    counted = marked.where(is_cut).groupBy(*rows.columns, slices).agg(F.count("*").alias("_rows"))
+    turns = F.explode(F.sequence(F.lit(0), F.least("_rows", slices) - 1))
+    shares = counted.withColumn("_turn", turns).select(
+        *rows.columns,
+        ((F.pmod(F.xxhash64(*rows.columns), slices) + F.col("_turn")) % slices).alias("_slice"),
+        F.lit(True).alias(f"_{side}_original"),
+        F.expr("(_rows - _turn - 1) div _slices + 1").alias("_rows"),
+    )
+    # Shares move before they become rows again, or one task would make all repeats of a row.
+    cut = spread(shares, *keys, "_slice").withColumn("_rows", F.expr("explode(sequence(1, _rows))"))
+    return uncut.unionByName(cut.drop("_rows"))

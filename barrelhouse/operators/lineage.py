@@ -24,6 +24,6 @@ def annual_lineage(facts: DataFrame) -> DataFrame:
     return groups.agg(
         *[F.sum(f"{feed.domain}_rows").alias(f"{feed.domain}_rows") for feed in FEEDS],
         F.sort_array(F.collect_set("source_file")).alias("source_files"),
-        F.size(F.collect_set("run_id")).cast("long").alias("run_count"),
+        F.count_distinct("run_id").alias("run_count"),
         F.max("last_ingested_at").alias("last_ingested_at"),
     )
