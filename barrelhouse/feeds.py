@@ -24,6 +24,7 @@ LOCATIONS = ("onshore", "offshore")
 
 # Where a feed's files lie, as a LIKE pattern. The second ``%`` spans subfolders.
 PATH_PATTERN = "%/staging/{domain}/production/%.csv"
+CATALOG_PATTERN = "%/staging/catalog/%.csv"
 
 # Reports before this day are old history, which no cleaning rule may remove.
 HISTORY_CUTOFF = date(1975, 1, 1)

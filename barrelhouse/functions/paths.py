@@ -21,3 +21,20 @@ def safe_relative_path(name: Column) -> Column:
     plain = F.substring(F.regexp_replace(stem, r"[^A-Za-z0-9_/-]", "-"), 1, 200)
     visible = F.regexp_replace(plain, r"(?:\A|(?<=/))[_/]+", "")
     return F.concat(visible, F.lit("-"), F.substring(F.sha2(name, 256), 1, 32), ending)
+
+
+def own_relative_path(name: Column) -> Column:
+    """A sender's name for a file as a path below a landing folder, changed as little as possible.
+
+    The scheme of a URI becomes a folder. A part that no file system could store, or that would
+    lead elsewhere, gets a digest in front, and a part that is too long keeps only its end.
+    """
+
+    def storable(part: Column) -> Column:
+        stand_in = F.concat(F.md5(part), F.lit("-"), F.right(F.replace(part, F.lit("\0")), F.lit(40)))
+        impossible = part.isin("", ".", "..") | part.contains("\0") | (F.octet_length(part) > 255)
+        return F.when(impossible, stand_in).otherwise(part)
+
+    # In an object store, but not in a folder tree, a.csv can be a file and also hold files.
+    plain = F.replace(F.regexp_replace(name, r"\A(\w+)://", "$1/"), F.lit(".csv/"), F.lit(".csv.d/"))
+    return F.array_join(F.transform(F.split(plain, "/"), storable), "/")

@@ -20,6 +20,7 @@ from barrelhouse.functions.decimals import or_zero
 from barrelhouse.functions.predicates import any_of
 from barrelhouse.operators.joins import lookup, new, old, update_from, upsert
 from barrelhouse.runs import Run
+from barrelhouse.session import materialize
 
 PROCESSING = "processing"
 PROCESSED = "processed"
@@ -109,6 +110,12 @@ def with_file_times(raw: DataFrame, inventory: DataFrame, feed: Feed) -> DataFra
     return lookup(raw, listed.select("source_file", "file_modified_at"), ["source_file"])
 
 
+def rows_of_claims(facts: DataFrame, claims: DataFrame) -> DataFrame:
+    """Those bronze rows, with their ``domain``, that the runs of some manifest rows stored."""
+    runs = materialize(claims.select("domain", "run_id").distinct())
+    return lookup(facts, runs, runs.columns, "left_semi")
+
+
 def rows_per_file(manifest: DataFrame, facts: DataFrame) -> DataFrame:
     """Add to each manifest row the ``row_count`` that its run has stored for it, 0 if none.
 

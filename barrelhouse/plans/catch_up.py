@@ -13,7 +13,7 @@ from barrelhouse.operators.unify import silver_feed, silver_unified
 from barrelhouse.plans.layers import build_marts, build_silver
 from barrelhouse.session import concurrently
 from barrelhouse.sources.lake import Lake
-from barrelhouse.sources.layout import MIXED, NULL_PARTITION, date_partitions, partition_year
+from barrelhouse.sources.layout import MIXED, NULL_PARTITION
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ def _changed_partitions(lake: Lake) -> dict[Feed, set[str]] | None:
 
 def _rebuild_partitions(lake: Lake, changed: dict[Feed, set[str]]) -> None:
     partitions = changed[OIL] | changed[GAS]
-    years = {partition_year(partition, lake.grain) for partition in partitions}
+    years = set(map(lake.partitioning.year_of, partitions))
     logger.info("Rebuilding %d partitions in %d years", len(partitions), len(years))
 
     def clean(feed: Feed) -> None:
@@ -63,8 +63,8 @@ def _rebuild_partitions(lake: Lake, changed: dict[Feed, set[str]]) -> None:
 
 
 def _rebuild_years(lake: Lake, period: str, years: Collection[int]) -> None:
-    whole_years = (date_partitions(date(y, 1, 1), date(y, 12, 31), lake.grain) for y in years)
-    rows = SUMMARIES[period](lake.unified().read(set().union(*whole_years)))
+    whole_years = lake.partitioning.of_periods((date(y, 1, 1), date(y, 12, 31)) for y in years)
+    rows = SUMMARIES[period](lake.unified().read(whole_years))
     row_year = F.year("prod_date") if period == "daily" else F.col("year")
     other_years = row_year.isNull() | ~row_year.isin(list(years))
     lake.mart(period).update(

@@ -1,6 +1,7 @@
 """Keeping silver and gold tables current by rewriting only what new rows affect."""
 
-from datetime import datetime
+from calendar import monthrange
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from barrelhouse.operators.unify import key_totals, silver_unified
 from barrelhouse.runs import Run
 from barrelhouse.session import materialize
 from barrelhouse.sources.lake import Lake
+from barrelhouse.sources.layout import NULL_PARTITION
 from barrelhouse.sources.versions import WriteId
 
 
@@ -20,17 +22,25 @@ def refresh_monthly_mart(lake: Lake, since: datetime) -> None:
     """Recompute the monthly groups that have a bronze row ingested at or after a time.
 
     A new row changes how often the old rows of its key pair, so sums cannot simply be added to.
-    Recomputed groups are marked ``refreshed``; in the others that column is null.
+    A recomputed group records its ``last_ingested_at``; in the others that column is null.
     """
     arrived = with_calendar(lake.facts().where(F.col("ingested_at") >= F.lit(since)))
-    groups = materialize(arrived.select(*MONTHLY_GROUP).distinct())
-    facts = lake.facts(lake.layout.partitions_of(_days_of_months(groups)))
+    last_arrival = F.max("ingested_at").alias("last_ingested_at")
+    arrivals = materialize(arrived.groupBy(*MONTHLY_GROUP).agg(last_arrival))
+    groups = arrivals.select(*MONTHLY_GROUP)
+    facts = lake.facts(_partitions_of_months(lake, groups))
     affected = lookup(with_calendar(facts), groups, MONTHLY_GROUP, "left_semi")
-    rows = monthly_summary(key_totals(affected)).withColumn("refreshed", F.lit(True))
+    rows = lookup(monthly_summary(key_totals(affected)), arrivals, MONTHLY_GROUP)
     mart = lake.mart("monthly")
     mart.replace_matching(groups, rows, mart.layout.partitions_of(groups), add_columns=True)
 
 
+def refreshed_mart(lake: Lake, since: datetime) -> DataFrame:
+    """The monthly mart after a refresh, with whether each group was ``refreshed`` for that time."""
+    refreshed = F.coalesce(F.col("last_ingested_at") >= F.lit(since), F.lit(False))
+    return lake.mart("monthly").read().withColumn("refreshed", refreshed).drop("last_ingested_at")
+
+
 def refresh_unified(lake: Lake, arrived: DataFrame, once: WriteId | None = None) -> None:
     """Pair again, from the stored silver tables, the business keys that occur in new rows."""
     unified = lake.unified()
@@ -48,8 +58,13 @@ def refresh_unified(lake: Lake, arrived: DataFrame, once: WriteId | None = None)
 def merge_latest(lake: Lake, feed: Feed, rows: DataFrame, once: WriteId | None = None) -> None:
     """Fold bronze rows into the table of each key's latest row. Their order does not matter."""
     table = lake.latest(feed)
-    partitions = table.layout.partitions_of(rows) if table.exists() else None
-    table.update(lambda stored: latest_rows(union_all([stored, rows])), partitions, once)
+    if not table.exists():
+        table.append(latest_rows(rows), once)
+        return
+    newest = materialize(latest_rows(rows))
+    keys, partitions = newest.select(*KEY), table.layout.partitions_of(newest)
+    rivals = lookup(table.read(partitions), keys, KEY, "left_semi")
+    table.replace_matching(keys, latest_rows(union_all([rivals, newest])), partitions, once)
 
 
 def merge_corrections(lake: Lake, feed: Feed, rows: DataFrame, run: Run) -> None:
@@ -62,8 +77,8 @@ def merge_corrections(lake: Lake, feed: Feed, rows: DataFrame, run: Run) -> None
     table.update(lambda stored: apply_corrections(stored, figures, feed, run), partitions)
 
 
-def _days_of_months(groups: DataFrame) -> DataFrame:
-    """Every ``prod_date`` in the months that some monthly groups belong to."""
-    first_day = F.make_date("year", "month", F.lit(1))
-    every_day = F.explode_outer(F.sequence(first_day, F.last_day(first_day)))
-    return groups.select("year", "month").distinct().select(every_day.alias("prod_date"))
+def _partitions_of_months(lake: Lake, groups: DataFrame) -> set[str]:
+    """The fact partitions of some monthly groups. The calendar bounds the months fetched."""
+    months = groups.select("year", "month").dropna().distinct().collect()
+    periods = ((date(*month, 1), date(*month, monthrange(*month)[1])) for month in months)
+    return lake.partitioning.of_periods(periods) | {NULL_PARTITION}

@@ -110,12 +110,17 @@ class FeedLoad:
 
     @property
     def _write_id(self) -> WriteId:
-        return WriteId(f"{self.feed.domain}/{self.run.id}")
+        return load_write_id(self.feed, self.run.id)
 
     def _manifest(self) -> DataFrame:
         return self.lake.manifest().read([self.feed.domain])
 
 
+def load_write_id(feed: Feed, run_id: str) -> WriteId:
+    """The name under which a run's load of a feed is on record in the tables that it writes."""
+    return WriteId(f"{feed.domain}/{run_id}")
+
+
 def ingest(
     lake: Lake,
     landing: Landing,

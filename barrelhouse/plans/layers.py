@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from barrelhouse import schemas
-from barrelhouse.feeds import FEEDS, GAS, OIL, Feed
+from barrelhouse.feeds import CATALOG_PATTERN, FEEDS, GAS, OIL, Feed
 from barrelhouse.operators.catalog import extract_dimension
 from barrelhouse.operators.curation import curated_unified
 from barrelhouse.operators.marts import SUMMARIES
@@ -17,7 +17,7 @@ from barrelhouse.runs import Run
 from barrelhouse.session import concurrently
 from barrelhouse.sources.csv_files import Aliases, scan_csv_raw
 from barrelhouse.sources.lake import Lake
-from barrelhouse.sources.landing import Landing
+from barrelhouse.sources.landing import FolderLanding, Landing
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +48,15 @@ def landing_to_marts(
     build_marts(lake)
 
 
+def folder_to_marts(lake: Lake, folder: str, run: Run, aliases: Aliases = None) -> None:
+    """``landing_to_marts`` from a folder of CSV files, which also holds the field catalog's."""
+    steps = [
+        partial(landing_to_marts, lake, FolderLanding(lake.spark, folder, aliases), run),
+        partial(load_catalog, lake, [folder], aliases, CATALOG_PATTERN),
+    ]
+    concurrently(lake.spark, steps)
+
+
 def build_silver_feed(lake: Lake, feed: Feed) -> None:
     """Replace a feed's silver table, from all of its bronze."""
     logger.info("Rebuilding silver %s", feed.domain)
@@ -94,8 +103,10 @@ def build_dimensions(lake: Lake) -> None:
     concurrently(lake.spark, steps)
 
 
-def load_catalog(lake: Lake, paths: Sequence[str], aliases: Aliases = None) -> None:
+def load_catalog(
+    lake: Lake, paths: Sequence[str], aliases: Aliases = None, pattern: str = "%.csv"
+) -> None:
     """Replace the field catalog with the records of CSV files, as delivered."""
     columns = schemas.CATALOG.names
-    records = scan_csv_raw(lake.spark, paths, columns, aliases=aliases)
+    records = scan_csv_raw(lake.spark, paths, columns, aliases, pattern)
     lake.catalog().replace(records.select(columns))

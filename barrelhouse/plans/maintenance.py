@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelhouse.feeds import FEEDS, Feed
+from barrelhouse.operators.joins import lookup
 from barrelhouse.operators.manifest import (
     FILE,
     LEASE_MINUTES,
     commit_manifest,
     lease_expired,
     replay_files,
+    rows_of_claims,
 )
 from barrelhouse.operators.revisions import superseded_loads
 from barrelhouse.operators.unify import stack_feeds
+from barrelhouse.plans.ingest import load_write_id
 from barrelhouse.session import materialize
 from barrelhouse.sources.lake import Lake
+from barrelhouse.sources.layout import MIXED
 
 
 def replay_dates(lake: Lake, inventory: DataFrame, first: date, last: date) -> None:
@@ -30,10 +34,33 @@ def commit_stopped_runs(lake: Lake, now: datetime, lease_minutes: int = LEASE_MI
     """Close expired claims with the rows their runs had stored, so that none is loaded twice."""
     known_domain = F.col("domain").isin([feed.domain for feed in FEEDS])
     abandoned = known_domain & lease_expired(now, lease_minutes)
-    lake.manifest().update(lambda manifest: commit_manifest(manifest, lake.facts(), abandoned, now))
 
+    def close(manifest: DataFrame) -> DataFrame:
+        claims = manifest.where(abandoned)
+        # One row for each run that stopped, however many files it held.
+        stopped = claims.select("domain", "run_id").distinct().collect()
 
-def purge_superseded(lake: Lake, feed: Feed) -> None:
-    """Remove from bronze every load of a file but its last."""
+        def written_since(feed: Feed) -> DataFrame:
+            own = (load_write_id(feed, run_id) for domain, run_id in stopped if domain == feed.domain)
+            return lake.bronze(feed).read_since(*own)
+
+        facts = stack_feeds({feed: written_since(feed) for feed in FEEDS})
+        return commit_manifest(manifest, rows_of_claims(facts, claims), abandoned, now)
+
+    lake.manifest().update(close)
+
+
+def purge_superseded(lake: Lake, feed: Feed, year: int | None = None) -> None:
+    """Remove from bronze every load of a file but its last, or only their rows for one year.
+
+    Attached history is brought into the table's layout, whether or not it loses a row.
+    """
     bronze = lake.bronze(feed)
-    bronze.remove_matching(materialize(superseded_loads(bronze.read())))
+    superseded = superseded_loads(bronze.read())
+    if year is not None:
+        rows = lake.read_dates(bronze, date(year, 1, 1), date(year, 12, 31))
+        days = rows.select(*superseded.columns, "prod_date").distinct()
+        superseded = lookup(days, superseded, superseded.columns, "left_semi")
+    bronze.remove_matching(materialize(superseded))
+    if MIXED in bronze.partitions():
+        bronze.compact([MIXED])

@@ -25,7 +25,8 @@ def open_claim_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file that a run still holds, how many rows that run has stored so far."""
     source = open_tables(spark, data_dir)
     claims = source.manifest().where(F.col("status") == manifest.PROCESSING)
-    return manifest.rows_per_file(claims.select(*manifest.FILE, "run_id"), source.facts())
+    facts = manifest.rows_of_claims(source.facts(), claims)
+    return manifest.rows_per_file(claims.select(*manifest.FILE, "run_id"), facts)
 
 
 def manifest_claim_files(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:

@@ -9,7 +9,7 @@ from barrelhouse.feeds import GAS, OIL
 from barrelhouse.operators import marts
 from barrelhouse.operators.lineage import annual_lineage, annual_sources
 from barrelhouse.operators.unify import key_totals, silver_unified
-from barrelhouse.plans.incremental import refresh_monthly_mart
+from barrelhouse.plans.incremental import refresh_monthly_mart, refreshed_mart
 from barrelhouse.plans.layers import build_curated_unified, build_mart, landing_to_marts
 from barrelhouse.queries.workspace import RUN, empty_lake, lake_from
 from barrelhouse.runs import Run
@@ -55,7 +55,7 @@ def incremental_mart_refresh(
     earlier = lake.facts().where(F.col("ingested_at") < F.lit(since))
     mart.replace(marts.monthly_summary(key_totals(earlier)))
     refresh_monthly_mart(lake, since)
-    return mart.read().fillna({"refreshed": False})
+    return refreshed_mart(lake, since)
 
 
 def production_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +84,4 @@ def _rebuilt_mart(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
     source, lake = open_tables(spark, data_dir), empty_lake(spark)
     lake.unified().replace(silver_unified(source.bronze(OIL), source.bronze(GAS)))
     build_mart(lake, period)
-    return marts.order_mart(lake.mart(period).read(), marts.GROUPS[period])
+    return lake.mart(period).read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelhouse.feeds import FEEDS, GAS, OIL
-from barrelhouse.queries.workspace import empty_lake
+from barrelhouse.queries.workspace import STREAM_BUCKETS, empty_lake
 from barrelhouse.session import scratch_folder
 from barrelhouse.sources.extract import Extract, StreamedExtract
 from barrelhouse.sources.uploads import csv_uploads, deliver_uploads
@@ -39,7 +39,7 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both raw feeds into counts of accepted, rejected and suspect rows for each file."""
-    lake, streams = empty_lake(spark), StreamedExtract(spark, data_dir)
+    lake, streams = empty_lake(spark, STREAM_BUCKETS), StreamedExtract(spark, data_dir)
     raw = {feed: streams.raw(feed) for feed in FEEDS}
     monitors.stream_file_quality(lake, raw, lake.checkpoint("file_quality")).awaitTermination()
     return lake.file_quality().read()
@@ -47,7 +47,7 @@ def stream_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream gas bronze into a table of each business key's latest row, and return it."""
-    lake = empty_lake(spark)
+    lake = empty_lake(spark, STREAM_BUCKETS)
     bronze = StreamedExtract(spark, data_dir).bronze(GAS)
     stream_latest(lake, GAS, bronze, lake.checkpoint("gas_latest")).awaitTermination()
     return lake.latest(GAS).read()
@@ -55,7 +55,7 @@ def stream_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unify_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both bronze tables into the unified table, and return it."""
-    lake, streams = empty_lake(spark), StreamedExtract(spark, data_dir)
+    lake, streams = empty_lake(spark, STREAM_BUCKETS), StreamedExtract(spark, data_dir)
     bronze = {feed: streams.bronze(feed) for feed in FEEDS}
     stream_unified(lake, bronze, lake.checkpoint("unified")).awaitTermination()
     return lake.unified().read()

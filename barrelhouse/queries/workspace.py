@@ -13,11 +13,15 @@ from barrelhouse.sources.lake import Lake
 RUN = Run("r2", datetime(2025, 1, 10, 12, 0, tzinfo=UTC))
 RUN_WITHIN_LEASE = Run("r3", RUN.at + timedelta(minutes=30))
 RUN_AFTER_LEASE = Run("r4", RUN.at + timedelta(minutes=90))
+RUN_NEXT_DAY = Run("r3", RUN.at + timedelta(days=1))
 
+# For lakes that streams update in place.
+STREAM_BUCKETS = 8
 
-def empty_lake(spark: SparkSession) -> Lake:
+
+def empty_lake(spark: SparkSession, buckets: int = 1) -> Lake:
     """A new lake in the session's shared folder."""
-    return Lake(spark, scratch_folder(spark, "lake"))
+    return Lake(spark, scratch_folder(spark, "lake"), buckets=buckets)
 
 
 def lake_from(spark: SparkSession, data_dir: str) -> Lake:

@@ -52,6 +52,10 @@ class Extract:
         """Whole files that wait in the inbox."""
         return self._read("upload_files", schemas.UPLOADS)
 
+    def later_uploads(self) -> DataFrame:
+        """Whole files that reach the inbox afterwards, some in place of earlier ones."""
+        return self._read("later_uploads", schemas.UPLOADS)
+
     def landing(self) -> StagedLanding:
         """The inventory and the raw tables, as a place to load from."""
         return StagedLanding(self.inventory(), {feed.domain: self.raw(feed) for feed in FEEDS})

@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks."""
 
 import re
+from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -12,9 +13,26 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
-def task_filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """A file system that can be sent to Python tasks, and the path of ``uri`` within it."""
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder as Python tasks reach it. Spark knows it as ``uri``, and PyArrow as ``base``."""
+
+    uri: str
+    filesystem: pyarrow.fs.FileSystem
+    base: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> "TaskFolder":
+        uri = Location(spark, path).uri
+        spelled = quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@")
+        return cls(uri, *pyarrow.fs.FileSystem.from_uri(spelled))
+
+    def locate(self, uri: str) -> str:
+        """PyArrow's path for something at or below the folder."""
+        return self.base + uri[len(self.uri) :]
+
+    def open(self, uri: str) -> pyarrow.NativeFile:
+        return self.filesystem.open_input_file(self.locate(uri))
 
 
 class Location:
@@ -30,10 +48,8 @@ class Location:
         """The names that match a glob pattern, in ascending order."""
         return [self._name(status) for status in self._glob(pattern)]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        found = self._glob(pattern)
-        return self._name(found[len(found) - 1]) if found else None
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(name))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))

@@ -1,5 +1,6 @@
 """The tables of a production lake, in one folder for each layer."""
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from barrelhouse import schemas
 from barrelhouse.feeds import FEEDS, Feed
 from barrelhouse.operators.marts import ANNUAL_GROUP, DAILY_GROUP, MONTHLY_GROUP
 from barrelhouse.operators.unify import stack_feeds
-from barrelhouse.sources.layout import Layout, date_partitions, fact_layout
-from barrelhouse.sources.tables import Partitions, Table
+from barrelhouse.sources.layout import FactPartitions, Layout
+from barrelhouse.sources.tables import Partitions, Table, TableNotFoundError
 
 LAYERS = ("staging", "bronze", "silver", "gold")
 
@@ -29,13 +30,16 @@ class Lake:
     Args:
         grain: Whether fact tables are partitioned by ``year``, ``month`` or ``day``. Folders
             written at another grain are still read, but never skipped until they are compacted.
+        buckets: Into how many parts, by field, each of those partitions is cut. Updates rewrite
+            whole partitions, so a lake that streams keep current wants several.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: str = "year"):
+    def __init__(self, spark: SparkSession, root: str, grain: str = "year", buckets: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.grain = grain
-        self.layout = fact_layout(grain)
+        self.partitioning = FactPartitions(grain, buckets)
+        self.layout = self.partitioning.layout
+        self._views: dict[str, tuple[Table, str]] = {}
 
     def table(
         self,
@@ -47,7 +51,34 @@ class Lake:
         """Any table of a layer."""
         if layer not in LAYERS:
             raise ValueError(f"The layer must be one of {', '.join(LAYERS)}, not {layer!r}")
-        return Table(self.spark, f"{self.root}/{layer}/{name}", layout, schema)
+        path = f"{self.root}/{layer}/{name}"
+        table = Table(self.spark, path, layout, schema, lambda: self._refresh_view(table.path))
+        return table
+
+    def main_tables(self) -> dict[tuple[str, str], Table]:
+        """The tables that people query and check, by their layer and the name they know them by."""
+        return {
+            **{("bronze", f"{feed.domain}_bronze"): self.bronze(feed) for feed in FEEDS},
+            **{("silver", f"{feed.domain}_silver"): self.silver(feed) for feed in FEEDS},
+            ("silver", "unified"): self.unified(),
+            ("silver", "field_catalog"): self.catalog(),
+            **{("gold", period): self.mart(period) for period in _MART_LAYOUTS},
+        }
+
+    def publish_views(self, prefix: str = "") -> dict[tuple[str, str], str]:
+        """Name each main table for SQL in this session, as in ``gold_daily``, and return the names.
+
+        No data is copied. The views follow every write through this object; after writes by other
+        processes, call this again. A partitioned table shows its partition as a further column,
+        such as ``prod_year``, and a filter on that skips folders.
+        """
+        names = {}
+        for (layer, name), table in self.main_tables().items():
+            names[layer, name] = f"{prefix}{layer}_{name}"
+            self._views[table.path] = table, names[layer, name]
+            with suppress(TableNotFoundError):
+                self._refresh_view(table.path)
+        return names
 
     def inventory(self) -> Table:
         """The last stored listing of the landing folder."""
@@ -80,7 +111,9 @@ class Lake:
 
     def file_quality(self) -> Table:
         """Accepted, rejected and suspect rows of each file that has streamed in."""
-        return self.table("staging", "file_quality")
+        buckets = self.partitioning.buckets
+        layout = Layout((), f"file_bucket{buckets}", f"pmod(hash(source_file), {buckets})", sparse=True)
+        return self.table("staging", "file_quality", layout)
 
     def bronze(self, feed: Feed) -> Table:
         """Typed rows with lineage, as they were loaded."""
@@ -130,5 +163,10 @@ class Lake:
 
     def read_dates(self, table: Table, first: date, last: date) -> DataFrame:
         """The rows of a fact table from one day through another, from their partitions alone."""
-        rows = table.read(date_partitions(first, last, self.grain))
+        rows = table.read_partitioned().where(self.partitioning.covering(first, last))
         return rows.where(F.col("prod_date").between(first.isoformat(), last.isoformat()))
+
+    def _refresh_view(self, path: str) -> None:
+        if path in self._views:
+            table, name = self._views[path]
+            table.read_partitioned().createOrReplaceTempView(name)

@@ -1,21 +1,17 @@
 """The places that loads take delivered files from."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelhouse.feeds import Feed
 from barrelhouse.operators.manifest import filter_paths, restrict_to_claimed
-from barrelhouse.sources.csv_files import Aliases, scan_csv_raw
+from barrelhouse.sources.csv_files import Aliases, read_csv_files
 from barrelhouse.sources.filesystem import Location
 from barrelhouse.sources.listing import fill_checksums, list_files
 
-logger = logging.getLogger(__name__)
-
 
 class Landing(Protocol):
     """A set of delivered files that can be listed, and read selectively."""
@@ -47,14 +43,12 @@ class StagedLanding:
 
 
 class FolderLanding:
-    """A folder tree of CSV files.
+    """A folder tree of CSV files, whatever their names. A file that has vanished gives no rows.
 
     Args:
         aliases: Header names that stand for other column names.
         checksums: Whether new and changed files are read an extra time for their MD5.
         suffix: The ending of the files that count.
-        max_named_files: Up to this many wanted files are named to the reader, so that the others
-            are never opened. Beyond that the whole folder is read, and a join picks the rows.
     """
 
     def __init__(
@@ -64,14 +58,12 @@ class FolderLanding:
         aliases: Aliases = None,
         checksums: bool = True,
         suffix: str = ".csv",
-        max_named_files: int = 100_000,
     ):
         self.spark = spark
         self.root = Location(spark, root).uri
         self.aliases = aliases
         self.checksums = checksums
         self.suffix = suffix
-        self.max_named_files = max_named_files
 
     def inventory(self, feeds: Sequence[Feed], known: DataFrame | None = None) -> DataFrame:
         files = self.production_files(list_files(self.spark, self.root), feeds)
@@ -86,22 +78,7 @@ class FolderLanding:
 
     def read(self, feed: Feed, files: DataFrame) -> DataFrame:
         located = files.withColumn("path", self._path_of(F.col("source_file")))
-        paths = self._paths_to_scan(located)
-        if not paths:
-            no_text = F.lit(None).cast("string")
-            return files.limit(0).withColumns(dict.fromkeys(feed.columns, no_text))
-
-        def scan(paths: Sequence[str]) -> DataFrame:
-            rows = scan_csv_raw(self.spark, paths, feed.columns, located, self.aliases, self.suffix)
-            return rows.drop("path")
-
-        try:
-            return scan(paths)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            logger.warning("Spark cannot find a listed file, which will give no rows: %s", error)
-        return scan([self.root])
+        return read_csv_files(located, self.root, feed.columns, self.aliases).drop("path")
 
     def production_files(self, listed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         """Each listed ``path`` that is a file of the feeds, with its name and domain."""
@@ -115,7 +92,3 @@ class FolderLanding:
 
     def _path_of(self, source_file: Column) -> Column:
         return source_file
-
-    def _paths_to_scan(self, files: DataFrame) -> list[str]:
-        named = files.select("path").take(self.max_named_files + 1)
-        return [self.root] if len(named) > self.max_named_files else [row.path for row in named]

@@ -1,11 +1,11 @@
 """How the rows of a table are divided into folders and ordered within them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What Spark calls the partition of rows whose partition value is null.
@@ -14,23 +14,12 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Stands for the partition of a folder that may hold rows of any.
 MIXED = ""
 
-# Date partitions are numbered 2020, 202007 or 20200715: yyyymmdd divided by these.
+# Periods are numbered 2020, 202007 or 20200715: yyyymmdd divided by these.
 GRAINS = {"year": 10_000, "month": 100, "day": 1}
+MAX_BUCKETS = 1000
 
-
-def cluster(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort rows across tasks of about equal size.
-
-    The task that a row comes from breaks ties, so even identical rows are cut into several
-    neighbouring ranges when they are too many for one. Unlike a random number, it is the same
-    when a lost task is run again.
-    """
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*columns, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*columns)
-    )
+# A write cuts each partition into one part for so many shuffle partitions.
+_SHUFFLE_PARTITIONS_PER_PART = 256
 
 
 @dataclass(frozen=True)
@@ -39,9 +28,11 @@ class Layout:
 
     Attributes:
         order: The columns that rows are sorted by, within a partition if there are partitions.
-        partition_name: The name in front of the ``=`` of partition folders. It is no column of
-            the table, so readers get back exactly the columns that were written.
+        partition_name: The name in front of the ``=`` of partition folders.
         partition_value: The SQL expression that gives a row's partition.
+        clustered: Whether it is enough that each file is sorted, and that rows with the same first
+            ``order`` column share files. Unlike an order across files, that needs no sample of
+            the rows, so they are computed once.
         sparse: Whether each task has only a few rows to write, which are then gathered into
             files of a useful size. Ordered rows always are.
     """
@@ -49,19 +40,32 @@ class Layout:
     order: tuple[str, ...] = ()
     partition_name: str | None = None
     partition_value: str | None = None
+    clustered: bool = False
     sparse: bool = False
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write rows to a folder that does not exist yet."""
         partitions = [self.partition_name] if self.partition_name else []
-        if partitions:
-            rows = rows.withColumn(self.partition_name, F.expr(self.partition_value))
-        if self.order:
-            rows = cluster(rows, [*partitions, *self.order])
+        rows = self.with_partition(rows)
+        if self.clustered:
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            part = F.pmod(F.xxhash64(self.order[0]), F.lit(1 + tasks // _SHUFFLE_PARTITIONS_PER_PART))
+            # Adaptive execution merges small parts, and splits one that holds a hot value.
+            rows = rows.withColumn("_part", part).hint("rebalance", *partitions, "_part").drop("_part")
+        elif self.order:
+            rows = rows.repartitionByRange(*partitions, *self.order)
         elif self.sparse:
             rows = rows.hint("rebalance", *partitions)
+        if self.order:
+            rows = rows.sortWithinPartitions(*partitions, *self.order)
         rows.write.partitionBy(*partitions).parquet(path)
 
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Rows with their partition as a column, if the layout has partitions."""
+        if not self.partition_name:
+            return rows
+        return rows.withColumn(self.partition_name, F.expr(self.partition_value))
+
     def partition_of_folder(self, path: str) -> str:
         """The partition that a folder holds; ``MIXED`` if it was not written in this layout."""
         name, _, value = path.rpartition("/")[2].partition("=")
@@ -75,28 +79,51 @@ class Layout:
         return {value or NULL_PARTITION for (value,) in values.collect()}
 
 
-def fact_layout(grain: str = "year") -> Layout:
+@dataclass(frozen=True)
+class FactPartitions:
     """Partitions by production date, with the rows of one field and operator kept together.
 
-    Choose the coarsest grain whose partitions are still small enough to rewrite: a finer one
-    only multiplies small files.
+    Choose the coarsest ``grain`` whose partitions are still small enough to rewrite: a finer one
+    only multiplies small files. Late rows tend to be for a few fields but for many years. With
+    ``buckets``, each period is cut again by a hash of the field, so that they touch only a part of
+    each year. Bucket 7 of 2020 is then the partition 2020007.
     """
-    if grain not in GRAINS:
-        raise ValueError(f"The grain must be one of {', '.join(GRAINS)}, not {grain!r}")
-    day_number = "year(prod_date) * 10000 + month(prod_date) * 100 + day(prod_date)"
-    return Layout(
-        order=("field", "operator", "prod_date"),
-        partition_name=f"prod_{grain}",
-        partition_value=f"({day_number}) div {GRAINS[grain]}",
-    )
-
-
-def date_partitions(first: date, last: date, grain: str) -> set[str]:
-    """The partitions of ``fact_layout(grain)`` that hold the days from ``first`` to ``last``."""
-    days = map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))
-    return {str((day.year * 10000 + day.month * 100 + day.day) // GRAINS[grain]) for day in days}
-
 
-def partition_year(partition: str, grain: str) -> int:
-    """The year that a partition of ``fact_layout(grain)`` lies in."""
-    return int(partition) * GRAINS[grain] // GRAINS["year"]
+    grain: str = "year"
+    buckets: int = 1
+
+    def __post_init__(self) -> None:
+        if self.grain not in GRAINS:
+            raise ValueError(f"The grain must be one of {', '.join(GRAINS)}, not {self.grain!r}")
+        if not 1 <= self.buckets <= MAX_BUCKETS:
+            raise ValueError(f"There must be from 1 to {MAX_BUCKETS} buckets")
+
+    @property
+    def layout(self) -> Layout:
+        day_number = "year(prod_date) * 10000 + month(prod_date) * 100 + day(prod_date)"
+        name, value = f"prod_{self.grain}", f"({day_number}) div {GRAINS[self.grain]}"
+        if self.buckets > 1:
+            name = f"{name}_bucket{self.buckets}"
+            value = f"({value}) * {self._stride} + pmod(hash(field), {self.buckets})"
+        return Layout(("field", "operator", "prod_date"), name, value, clustered=True)
+
+    def covering(self, first: date, last: date) -> Column:
+        """The condition on the partition column that the days from ``first`` to ``last`` meet."""
+        partition = F.col(self.layout.partition_name)
+        return partition.between(self._first_of(first), self._first_of(last) + self.buckets - 1)
+
+    def of_periods(self, periods: Iterable[tuple[date, date]]) -> set[str]:
+        """The partitions that hold some periods, each given by its first and last day."""
+        days = (n for first, last in periods for n in range(first.toordinal(), last.toordinal() + 1))
+        firsts = {self._first_of(date.fromordinal(day)) for day in days}
+        return {str(first + bucket) for first in firsts for bucket in range(self.buckets)}
+
+    def year_of(self, partition: str) -> int:
+        return int(partition) // self._stride * GRAINS[self.grain] // GRAINS["year"]
+
+    @property
+    def _stride(self) -> int:
+        return MAX_BUCKETS if self.buckets > 1 else 1
+
+    def _first_of(self, day: date) -> int:
+        return (day.year * 10000 + day.month * 100 + day.day) // GRAINS[self.grain] * self._stride

@@ -1,88 +1,117 @@
 """Listing and checksumming of a folder tree, spread over the executors.
 
-Spark's ``binaryFile`` source leaves out empty files, which the manifest has to report, and must
-hold a whole file in memory to hash it. The task functions here are nested so that they are sent
-by value, and executors need not have this package installed.
+Spark's ``binaryFile`` source leaves out empty files, which the manifest has to report, and names
+that start with ``_`` or ``.``, which senders use. It must also hold a whole file to hash it.
 """
 
 import hashlib
-import math
+import os
 from collections import deque
 from collections.abc import Iterator
+from contextlib import suppress
+from itertools import batched
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelhouse.session import materialize, spread
-from barrelhouse.sources.filesystem import Location, task_filesystem
+from barrelhouse.operators.joins import union_all
+from barrelhouse.session import expose_package, materialize, spread
+from barrelhouse.sources.filesystem import TaskFolder
 
 Batches = Iterator[pa.RecordBatch]
 
+ENTRIES_PER_BATCH = 4096
 _ENTRY = "path string, is_folder boolean, modified_ns long, size_bytes long"
 
 
-def list_files(spark: SparkSession, root: str, scouted_entries: int = 10_000) -> DataFrame:
-    """``path``, ``file_modified_at`` and ``size_bytes`` of every file below ``root``.
+def list_files(spark: SparkSession, root: str, entries_per_task: int = 10_000) -> DataFrame:
+    """``path``, ``file_modified_at`` and ``size_bytes`` of every file at or below ``root``.
 
-    One task opens folders from the top down until it has seen ``scouted_entries``. The folders
-    that it has found but not opened are then dealt out to all executors.
+    A task opens folders from the top down until it has seen ``entries_per_task``. The folders that
+    it has found but not opened are dealt out anew to all executors, and so on at every depth. The
+    allowance doubles with each pass, which keeps the passes few.
     """
-    uri = Location(spark, root).uri
-    filesystem, base = task_filesystem(uri)
-
-    def open_folder(path: str) -> Iterator[dict]:
-        for entry in filesystem.get_file_info(FileSelector(path)):
-            yield {
-                "path": entry.path,
-                "is_folder": entry.type == FileType.Directory,
-                "modified_ns": entry.mtime_ns,
-                "size_bytes": entry.size,
-            }
-
-    def walk(batches: Batches, budget: float = math.inf) -> Batches:
-        """Swap folders for their entries while the budget lasts, and pass on the rest."""
-        for batch in batches:
-            yield batch.filter(pc.invert(batch["is_folder"]))
-            unopened = deque(batch.filter(batch["is_folder"]).to_pylist())
-            while unopened and budget > 0:
-                entries = list(open_folder(unopened.popleft()["path"]))
-                budget -= len(entries)
-                unopened.extend(entry for entry in entries if entry["is_folder"])
-                files = [entry for entry in entries if not entry["is_folder"]]
-                yield pa.RecordBatch.from_pylist(files, batch.schema)
-            yield pa.RecordBatch.from_pylist(list(unopened), batch.schema)
+    expose_package(spark)
+    folder = TaskFolder.of(spark, root)
+
+    def walk(folders: DataFrame, allowance: int) -> DataFrame:
+        # Stored, because a repeated task might stop elsewhere and so have files listed twice.
+        return materialize(
+            folders.mapInArrow(lambda rows: walk_folders(folder.filesystem, rows, allowance), _ENTRY)
+        )
 
     top = spark.range(1, numPartitions=1).select(
-        F.lit(base).alias("path"),
+        F.lit(folder.base).alias("path"),
         F.lit(True).alias("is_folder"),
         F.col("id").alias("modified_ns"),
         F.col("id").alias("size_bytes"),
     )
-    # Stored, because a repeated scout might stop elsewhere and so have some files listed twice.
-    files = materialize(top.mapInArrow(lambda batches: walk(batches, scouted_entries), _ENTRY))
-    if not files.where("is_folder").isEmpty():
-        files = spread(files, "path").mapInArrow(walk, _ENTRY)
-    return files.select(
-        F.concat(F.lit(uri), F.substr("path", F.lit(len(base) + 1))).alias("path"),
-        F.expr("timestamp_micros(modified_ns div 1000)").alias("file_modified_at"),
-        "size_bytes",
+    passes = [walk(top, entries_per_task)]
+    while not (unopened := passes[-1].where("is_folder")).isEmpty():
+        passes.append(walk(spread(unopened, "path"), max(1, entries_per_task) << len(passes)))
+    return (
+        union_all(passes)
+        .where("NOT is_folder")
+        .select(
+            F.concat(F.lit(folder.uri), F.substr("path", F.lit(len(folder.base) + 1))).alias("path"),
+            F.expr("timestamp_micros(modified_ns div 1000)").alias("file_modified_at"),
+            "size_bytes",
+        )
     )
 
 
+def walk_folders(filesystem: FileSystem, folders: Batches, allowance: int) -> Batches:
+    """The files below some folders while the allowance lasts, and then the unopened folders."""
+
+    def entries(unopened: deque[dict]) -> Iterator[dict]:
+        nonlocal allowance
+        while unopened and allowance > 0:
+            for entry in _open_folder(filesystem, unopened.popleft()["path"]):
+                allowance -= 1
+                if entry["is_folder"] and allowance > 0:
+                    unopened.append(entry)
+                else:
+                    yield entry
+        yield from unopened
+
+    for batch in folders:
+        for some in batched(entries(deque(batch.to_pylist())), ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), batch.schema)
+
+
+def _open_folder(filesystem: FileSystem, path: str) -> Iterator[dict]:
+    """The entries of a folder, or a file itself. Only a mounted folder can be read in parts."""
+
+    def entry(name: str, is_folder: bool, modified_ns: int | None, size: int | None) -> dict:
+        details = {"modified_ns": modified_ns or 0, "size_bytes": size or 0}
+        return {"path": name, "is_folder": is_folder, **details}
+
+    if isinstance(filesystem, LocalFileSystem) and os.path.isdir(path):
+        with os.scandir(path) as children:
+            for child in children:
+                with suppress(FileNotFoundError):
+                    status = child.stat()
+                    yield entry(child.path, child.is_dir(), status.st_mtime_ns, status.st_size)
+        return
+    itself = filesystem.get_file_info(path)
+    for info in [itself] if itself.is_file else filesystem.get_file_info(FileSelector(path)):
+        yield entry(info.path, info.type == FileType.Directory, info.mtime_ns, info.size)
+
+
 def fill_checksums(files: DataFrame, root: str) -> DataFrame:
     """Give listed files whose ``md5_hash`` is null one, reading each file a piece at a time."""
-    uri = Location(files.sparkSession, root).uri
-    filesystem, base = task_filesystem(uri)
+    expose_package(files.sparkSession)
+    folder = TaskFolder.of(files.sparkSession, root)
 
-    def md5(path: str) -> str:
+    def md5(path: str) -> str | None:
         digest = hashlib.md5(usedforsecurity=False)
-        with filesystem.open_input_stream(base + path[len(uri) :], compression=None) as stream:
-            while piece := stream.read(1 << 20):
+        with suppress(FileNotFoundError), folder.open(path) as file:
+            while piece := file.read(1 << 20):
                 digest.update(piece)
-        return digest.hexdigest()
+            return digest.hexdigest()
+        return None
 
     def task(batches: Batches) -> Batches:
         for batch in batches:

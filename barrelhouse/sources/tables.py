@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barrelhouse.functions.paths import decode_path
-from barrelhouse.operators.joins import lookup
+from barrelhouse.operators.joins import lookup, union_all
 from barrelhouse.sources.filesystem import Location, escape_glob
 from barrelhouse.sources.layout import MIXED, Layout
 from barrelhouse.sources.versions import Folder, Version, WriteId, latest_version, publish_version
 
 Partitions = Collection[str] | None
 
+# Each write's folder is named like a partition, so that Spark discovers the partitions below it.
+_WRITE = "write_id"
+
 
 class TableNotFoundError(LookupError):
     """A table without a declared schema was read before its first write."""
@@ -31,7 +34,7 @@ class Table:
     Methods that take ``once`` do nothing if that write has taken effect before. ``partitions``
     promises that the call concerns no rows outside them, so that other folders are left unread.
     Writers may overlap where renaming a folder is atomic, as on HDFS and local disks. Elsewhere
-    a table must have one writer at a time.
+    a table must have one writer at a time. ``on_write`` is called after each write of this object.
     """
 
     def __init__(
@@ -40,11 +43,13 @@ class Table:
         path: str,
         layout: Layout | None = None,
         schema: StructType | None = None,
+        on_write: Callable[[], None] = lambda: None,
     ):
         self.spark = spark
         self.layout = layout or Layout()
         self._location = Location(spark, path)
         self._unwritten = Version(schema=schema)
+        self._on_write = on_write
 
     @property
     def path(self) -> str:
@@ -71,10 +76,22 @@ class Table:
         version = self._current()
         return self._scan(version, self._within(version, partitions))
 
-    def read_since(self, write: WriteId) -> DataFrame:
-        """The rows that a write stored, among any others in folders no older than that write."""
+    def read_partitioned(self) -> DataFrame:
+        """The current rows and their partition column, by a filter on which Spark skips folders."""
+        version = self._current()
+        mixed = self._within(version, ())
+        others = self.layout.with_partition(self._scan(version, mixed))
+        if not (laid_out := version.folders_except(mixed)):
+            return others
+        schema = StructType(list(others.schema)).add(_WRITE, "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*self._patterns(laid_out)).select(others.columns)
+        return union_all([rows, others]) if mixed else rows
+
+    def read_since(self, *writes: WriteId) -> DataFrame:
+        """The rows that some writes stored, among any others in folders no older than those."""
         version = self._current()
-        first = version.made_by(write)
+        first = min(map(version.made_by, writes), default=version.number + 1)
         return self._scan(version, [f for f in version.folders if f.added_in >= first])
 
     def attach(self, path: str) -> None:
@@ -186,8 +203,10 @@ class Table:
         if not folders:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in version.schema]
             return self.spark.range(0).select(nulls).limit(0)
-        paths = [escape_glob(self._uri(folder.path)) for folder in folders]
-        return self.spark.read.schema(version.schema).parquet(*paths)
+        return self.spark.read.schema(version.schema).parquet(*self._patterns(folders))
+
+    def _patterns(self, folders: Sequence[Folder]) -> list[str]:
+        return [escape_glob(self._uri(folder.path)) for folder in folders]
 
     def _folders_holding(
         self, keys: DataFrame, version: Version, folders: Sequence[Folder]
@@ -204,7 +223,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Store rows where no reader looks yet, and return the folders that they went to."""
-        batch = f"data/{uuid4().hex}"
+        batch = f"data/{_WRITE}={uuid4().hex}"
         self.layout.write(rows, self._uri(batch))
         return self._location.matches(f"{batch}/*=*") if self.layout.partition_name else [batch]
 
@@ -249,6 +268,7 @@ class Table:
             )
             if publish_version(self._location, version):
                 break
+        self._on_write()
         return True
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -62,10 +63,10 @@ class Version:
 
 def latest_version(table: Location) -> Version | None:
     """The current version, or None if the table was never written."""
-    name = table.last_match("_versions/[0-9]*")
-    if name is None:
+    number = _latest_number(table)
+    if not number:
         return None
-    stored = json.loads(table.read_text(f"{name}/table.json"))
+    stored = json.loads(table.read_text(f"{_folder(number)}/table.json"))
     return Version(
         number=stored["number"],
         schema=StructType.fromJson(stored["schema"]),
@@ -82,7 +83,22 @@ def publish_version(table: Location, version: Version) -> bool:
     The loser of a race ends up inside the winner's folder, which reading back reveals.
     """
     text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
-    draft, name = f"_versions/draft-{uuid4().hex}", f"_versions/{version.number:012d}"
+    draft, name = f"_versions/draft-{uuid4().hex}", _folder(version.number)
     table.create_text(f"{draft}/table.json", text)
     table.rename_folder(draft, name)
     return table.read_text(f"{name}/table.json") == text
+
+
+def _latest_number(table: Location) -> int:
+    """Versions are numbered from 1 without gaps, so a search finds the last without listing them."""
+    beyond = 1
+    while table.exists(_folder(beyond)):
+        beyond *= 2
+    missing = bisect_left(
+        range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not table.exists(_folder(n))
+    )
+    return missing - 1
+
+
+def _folder(number: int) -> str:
+    return f"_versions/{number:012d}"

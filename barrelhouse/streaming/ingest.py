@@ -1,6 +1,7 @@
 """Loading bronze as files arrive. The stream's checkpoint takes the place of the manifest."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from barrelhouse.plans.intake import BadRows, admit_rows
 from barrelhouse.runs import Run
 from barrelhouse.sources.arrivals import arriving_files
 from barrelhouse.sources.lake import Lake
-from barrelhouse.sources.landing import FolderLanding
+from barrelhouse.sources.landing import FolderLanding, Landing
 from barrelhouse.sources.versions import WriteId
 from barrelhouse.streaming.batches import cached, for_each_batch
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
 def stream_ingest(
     lake: Lake,
@@ -30,7 +33,7 @@ def stream_ingest(
 
     def write(batch: DataFrame, once: WriteId) -> None:
         with cached(landing.production_files(batch, [feed])) as files:
-            _load_batch(lake, feed, files, landing.read(feed, files), bad_rows, once)
+            _load_batch(lake, feed, files, landing.read(feed, files), bad_rows, once, _run_of(once))
 
     return for_each_batch(arriving_files(landing), write, checkpoint, interval)
 
@@ -49,19 +52,63 @@ def stream_ingest_rows(
     def write(batch: DataFrame, once: WriteId) -> None:
         files = batch.select("source_file").distinct()
         timed = with_file_times(batch, read_inventory(), feed)
-        _load_batch(lake, feed, files, timed, bad_rows, once)
+        _load_batch(lake, feed, files, timed, bad_rows, once, _run_of(once))
 
     production = raw.where(F.col("source_file").like(feed.path_pattern))
     return for_each_batch(production, write, checkpoint, interval)
 
 
+def stream_deliveries(
+    lake: Lake,
+    feed: Feed,
+    notices: DataFrame,
+    landing: Landing,
+    checkpoint: str,
+    interval: str | None = None,
+    after_store: Callable[[Run], None] = lambda run: None,
+) -> StreamingQuery:
+    """Load the files that a stream of notices announces, each delivery as one run.
+
+    A notice has a ``source_file`` with its ``file_modified_at``, and the ``run_id`` and time
+    ``run_at`` of its delivery. A batch must hold one whole delivery. Files are read from
+    ``landing`` by name, so empty files and hidden names count too.
+
+    Args:
+        after_store: Called once a delivery's rows are in bronze. If it raises, the stream stops
+            before it logs the run, and takes up that step when it is started again.
+    """
+
+    def write(batch: DataFrame, once: WriteId) -> None:
+        deliveries = batch.select("run_id", F.unix_micros("run_at")).distinct().take(2)
+        if len(deliveries) > 1:
+            raise ValueError("A batch holds notices of several deliveries")
+        for run_id, micros in deliveries:
+            run = Run(run_id, _EPOCH + timedelta(microseconds=micros))
+            files = batch.select("source_file", "file_modified_at")
+            raw = landing.read(feed, files)
+            _load_batch(lake, feed, files, raw, BadRows.DROP, once, run, after_store)
+
+    return for_each_batch(notices, write, checkpoint, interval)
+
+
+def _run_of(batch: WriteId) -> Run:
+    return Run.start(f"{batch.writer}-{batch.sequence}")
+
+
 def _load_batch(
-    lake: Lake, feed: Feed, files: DataFrame, raw: DataFrame, bad_rows: BadRows, once: WriteId
+    lake: Lake,
+    feed: Feed,
+    files: DataFrame,
+    raw: DataFrame,
+    bad_rows: BadRows,
+    once: WriteId,
+    run: Run,
+    after_store: Callable[[Run], None] = lambda run: None,
 ) -> None:
     """Store a batch as a run of its own, and log it with the rows that bronze really holds."""
-    run = Run.start(f"{once.writer}-{once.sequence}")
     bronze = lake.bronze(feed)
     bronze.append(admit_rows(lake, feed, raw, run, bad_rows, once), once, feed.accepts_new_columns)
+    after_store(run)
 
     claims = files.withColumns({"domain": F.lit(feed.domain), "run_id": F.lit(run.id)})
     counts = rows_per_file(claims, stack_feeds({feed: bronze.read_since(once)}))

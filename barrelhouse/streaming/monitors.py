@@ -40,12 +40,14 @@ def stream_file_quality(
 ) -> StreamingQuery:
     """Keep each file's counts of accepted, rejected and suspect rows current.
 
-    A file's rows may span batches. Each batch rewrites only the counts of the files it touched.
+    A file's rows may span batches. A batch looks for its files in their own buckets of the table,
+    and rewrites only the folders in which it finds one. New files are just appended.
     """
 
     def write(batch: DataFrame, _: WriteId) -> None:
         with cached(batch) as counts:
-            lake.file_quality().replace_matching(counts.select(*FILE), counts)
+            table = lake.file_quality()
+            table.replace_matching(counts.select(*FILE), counts, table.layout.partitions_of(counts))
 
     graded = union_all(grade_rows(rows, feed) for feed, rows in raw.items())
     return for_each_batch(file_quality(graded), write, checkpoint, interval, "update")

@@ -1,7 +1,8 @@
 """Silver tables that follow streams of bronze rows.
 
 Business keys never expire, so a state store would grow into a second copy of the facts. The
-stored tables are the state instead, and a batch touches only the partitions of its own dates.
+stored tables are the state instead, and a batch touches only the partitions of its own dates and
+fields. Give the lake ``buckets``, or a batch that spans many years rewrites most of each.
 """
 
 from collections.abc import Mapping

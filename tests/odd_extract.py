@@ -61,6 +61,12 @@ def write_odd_extract(folder: Path, seed: int, rows: int = 900) -> str:
         raw, stored = ([make(draw, feed) for _ in range(rows)] for make in (_raw, _stored))
         tables[f"{feed.domain}_raw"] = (raw + raw[:40], schemas.raw(feed))
         tables[f"{feed.domain}_bronze"] = (stored + stored[:40], schemas.bronze(feed))
+    later = [
+        upload | {"source_file": upload["source_file"].replace("/x/", "/_late/")}
+        for upload in _uploads(draw)
+        if upload["domain"] != "catalog" and draw.random() < 0.8
+    ]
+    tables["later_uploads"] = (later, schemas.UPLOADS)
     for name, (records, schema) in tables.items():
         write_parquet(folder / f"{name}.parquet", records, schema)
     return str(folder)

@@ -127,6 +127,13 @@ def final_plan(result: DataFrame) -> str:
     return plan_of(result).split("== Initial Plan ==")[0]
 
 
+def files_read(result: DataFrame) -> int:
+    """How many files the only scan of a plan without shuffles opens."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
 def csv_text(feed: Feed, *amounts: object, day: str = "01/02/2020") -> str:
     """A file with one line for each main measure given, each of another field."""
     lines = [f"{day},B1,onshore,F{number},OP1,{amount}" for number, amount in enumerate(amounts)]

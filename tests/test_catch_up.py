@@ -32,9 +32,9 @@ def files_of_1960(lake):
     return [name for table in tables for name in table.read().inputFiles() if "=1960" in name]
 
 
-@pytest.mark.parametrize("grain", ["year", "month"])
-def test_added_and_withdrawn_rows_reach_every_layer(spark, tmp_path, grain):
-    lake = Lake(spark, str(tmp_path), grain)
+@pytest.mark.parametrize(("grain", "buckets"), [("year", 1), ("month", 1), ("month", 4)])
+def test_added_and_withdrawn_rows_reach_every_layer(spark, tmp_path, grain, buckets):
+    lake = Lake(spark, str(tmp_path), grain, buckets)
     lake.bronze(OIL).append(bronze(spark, OIL, *HISTORY, fact(oil=5, prod_date=None)))
     rebuild_changed(lake)
     untouched = files_of_1960(lake)

@@ -3,15 +3,22 @@
 import hashlib
 from datetime import date, timedelta
 
+import pyarrow as pa
 import pytest
-
-from barrelhouse import FEEDS, GAS, OIL
-from barrelhouse.sources.csv_files import read_documents, scan_csv_inferred, scan_csv_raw
+from pyarrow.fs import LocalFileSystem
+
+from barrelhouse import FEEDS, OIL, schemas
+from barrelhouse.sources.csv_files import (
+    read_csv_files,
+    read_documents,
+    scan_csv_inferred,
+    scan_csv_raw,
+)
 from barrelhouse.sources.extract import Extract
-from barrelhouse.sources.landing import FolderLanding
-from barrelhouse.sources.listing import list_files
-from barrelhouse.sources.uploads import deliver_uploads
-from tests.support import NOON, bag, csv_text, frame, settings, tuples
+from barrelhouse.sources.lines import PIECE_BYTES
+from barrelhouse.sources.listing import ENTRIES_PER_BATCH, list_files, walk_folders
+from barrelhouse.sources.uploads import deliver_as_named, deliver_uploads
+from tests.support import NOON, bag, csv_text, frame, tuples
 
 MARK = "\N{BYTE ORDER MARK}"
 
@@ -23,6 +30,10 @@ FILES = {
     "ragged": ('a,b\n1\n1,2,3\n"",\n', [("1", None), ("1", "2"), (None, None)]),
     "repeats": ("a,c,a\n1,2,3\na,c,a\n1,2,3\n", [("1", None), ("a", None), ("1", None)]),
     "return": ("a,b\r\nx\ry,#\\\r\n", [("x\ry", "#\\")]),
+    "non-characters": ("a,b\n\ufffeF\uffffX,2\n", [("\ufffeF\uffffX", "2")]),
+    "controls": ("a,b\n\x0c\n\x1a", [("\x0c", None), ("\x1a", None)]),
+    "late header": (" \r\n" * (PIECE_BYTES // 2) + " b,a\n1,2\n", [("2", "1")]),
+    "_hidden at 12:00": ("a\n1\r", [("1\r", None)]),
     "header only": ("a,b\n", []),
     "empty": ("", []),
 }
@@ -47,12 +58,15 @@ def test_whole_files_in_a_column_are_read_alike(spark):
     assert sorted(tuples(records), key=str) == expected_records("")
 
 
-def test_one_large_file_is_shared_between_tasks(spark, tmp_path):
-    (tmp_path / "large.csv").write_text("b,a\n" + "".join(f"x,{n}\n" for n in range(5000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        records = scan_csv_raw(spark, [str(tmp_path)], ["a"]).select("a")
-        assert records.rdd.getNumPartitions() > 5
-        assert sorted(int(a) for (a,) in tuples(records)) == list(range(5000))
+@pytest.mark.parametrize("piece_bytes", [7, 4096])
+def test_one_large_file_is_shared_between_tasks(spark, tmp_path, piece_bytes):
+    lines = "".join(f"{'é' * (n % 9)},{n}\r\n" for n in range(5000))
+    (tmp_path / "large.csv").write_bytes(f"b,a\n{lines}".encode())
+    files = list_files(spark, str(tmp_path))
+    records = read_csv_files(files, str(tmp_path), ["a"], piece_bytes=piece_bytes)
+    found = tuples(records.selectExpr("int(a)", "spark_partition_id()"))
+    assert sorted(a for a, _ in found) == list(range(5000))
+    assert len({task for _, task in found}) > spark.sparkContext.defaultParallelism / 2
 
 
 def test_detected_types_of_a_first_look(spark, tmp_path):
@@ -79,14 +93,29 @@ def test_the_inventory_lists_empty_and_deep_files_with_their_checksums(inbox):
     }
 
 
-@pytest.mark.parametrize("scouted_entries", [0, 6, 1000])
-def test_a_listing_is_complete_however_it_is_shared_out(spark, inbox, scouted_entries):
+@pytest.mark.parametrize("entries_per_task", [0, 6, 1000])
+def test_a_listing_is_complete_however_it_is_shared_out(spark, inbox, entries_per_task):
     names = ["y.csv", "z.csv", "x/y.csv", "x/z.csv"]
     paths = [inbox.put(f"{folder}/{name}", "x") for folder in "123" for name in names]
-    listed = list_files(spark, inbox.root, scouted_entries).select("path")
+    listed = list_files(spark, inbox.root, entries_per_task).select("path")
     assert bag(listed) == {(f"file:{path}",): 1 for path in paths}
 
 
+def test_one_deep_subtree_is_listed_by_several_tasks(spark, inbox):
+    paths = [inbox.put(f"only/one/branch/{number}/a.csv", "x") for number in range(60)]
+    listed = tuples(list_files(spark, inbox.root, 4).selectExpr("path", "spark_partition_id()"))
+    assert sorted(path for path, _ in listed) == sorted(f"file:{path}" for path in paths)
+    assert len({task for _, task in listed}) > 1
+
+
+def test_a_flat_folder_comes_out_in_bounded_batches(tmp_path):
+    for number in range(ENTRIES_PER_BATCH + 5):
+        (tmp_path / f"{number}.csv").touch()
+    top = {"path": [str(tmp_path)], "is_folder": [True], "modified_ns": [0], "size_bytes": [0]}
+    batches = walk_folders(LocalFileSystem(), [pa.record_batch(top)], allowance=1)
+    assert list(map(len, batches)) == [ENTRIES_PER_BATCH, 5]
+
+
 def test_only_changed_files_are_hashed_again(spark, inbox):
     inbox.put("same.csv", "x")
     inbox.put("changed.csv", "x")
@@ -97,14 +126,20 @@ def test_only_changed_files_are_hashed_again(spark, inbox):
     assert hashes == {("remembered",), (hashlib.md5(b"y").hexdigest(),)}
 
 
-@pytest.mark.parametrize(("max_named_files", "files_opened"), [(10, 1), (0, 2)])
-def test_only_wanted_files_give_rows(spark, inbox, max_named_files, files_opened):
-    inbox.put("wanted {a,b}*.csv", csv_text(OIL, 1, 2))
-    inbox.put("other.csv", csv_text(GAS, 3), GAS)
-    landing = FolderLanding(spark, inbox.root, max_named_files=max_named_files)
-    rows = landing.read(OIL, landing.inventory([OIL]).select("source_file"))
+def test_only_wanted_files_are_opened(spark, inbox):
+    wanted = inbox.put("wanted {a,b}*.csv", csv_text(OIL, 1, 2))
+    # A link to itself, at which any attempt to open or list fails.
+    wanted.with_name("other.csv").symlink_to("other.csv")
+    rows = inbox.read(OIL, frame(spark, [(f"file:{wanted}",)], "source_file string"))
     assert bag(rows.select("oil")) == {("1",): 1, ("2",): 1}
-    assert sum(name.endswith(".csv") for name in rows.inputFiles()) == files_opened
+
+
+def test_named_uploads_keep_their_names_and_times_but_stay_inside(spark, tmp_path):
+    names = ["lake://in/_late/a b:[1]%20.csv", "lake://in/../../../up.csv", "/etc/absolute.csv"]
+    uploads = frame(spark, [(name, "oil", NOON, "x") for name in names], schemas.UPLOADS)
+    deliver_as_named(uploads, str(tmp_path / "landing"))
+    assert (tmp_path / "landing/lake/in/_late/a b:[1]%20.csv").stat().st_mtime == NOON.timestamp()
+    assert len(list((tmp_path / "landing").rglob("*.csv"))) == 3
 
 
 def test_a_delivery_never_writes_into_an_existing_folder(spark, inbox, odd_extract):

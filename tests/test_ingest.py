@@ -144,12 +144,12 @@ def test_a_file_that_vanishes_after_its_claim_stops_no_other(lake, inbox):
     assert logged(lake) == {"r": (2, 1, 1, 1)}
 
 
-def test_files_that_spark_cannot_open_are_flagged_and_stop_no_other(lake, inbox):
-    for name in ("good.csv", "_hidden.csv", ".hidden.csv", "at 12:30.csv"):
+def test_every_file_that_matches_the_pattern_is_loaded_whatever_its_name(lake, inbox):
+    for name in ("good.csv", "_c.csv", ".hidden.csv", "_late/b.csv", "2025-01-10T12:00.csv", "é.csv"):
         inbox.put(name, csv_text(OIL, 1))
     ingest(lake, inbox, run_at("first"), [OIL])
-    ingest(lake, inbox, run_at("retry", 1), [OIL])
-    assert logged(lake) == {"first": (4, 1, 3, 1), "retry": (3, 0, 3, 0)}
+    ingest(lake, inbox, run_at("idle", 1), [OIL])
+    assert logged(lake) == {"first": (6, 6, 0, 6), "idle": (0, 0, 0, 0)}
 
 
 def test_quarantined_and_loaded_rows_together_are_the_input(lake, inbox):

@@ -11,7 +11,7 @@ from barrelhouse import GAS, KEY, OIL
 from barrelhouse.operators.checks import check_unique_combination
 from barrelhouse.operators.marts import ANNUAL_GROUP, GROUPS, SUMMARIES, order_mart
 from barrelhouse.operators.unify import key_totals, silver_unified, stack_feeds
-from barrelhouse.plans.incremental import merge_corrections, refresh_monthly_mart
+from barrelhouse.plans.incremental import merge_corrections, refresh_monthly_mart, refreshed_mart
 from barrelhouse.plans.layers import build_curated_unified, build_mart, build_silver
 from barrelhouse.sources.extract import Extract
 from barrelhouse.sources.lake import Lake
@@ -98,6 +98,10 @@ def test_the_curated_table_has_one_row_for_each_key(spark, lake, extract):
     assert check_unique_combination(curated, KEY).isEmpty()
 
 
+def refreshed_groups(lake, since):
+    return tuples(refreshed_mart(lake, since).where("refreshed").select("month", "oil_sum"))
+
+
 @pytest.mark.parametrize("grain", ["year", "day"])
 def test_a_refresh_equals_a_rebuild_and_spares_other_years(spark, tmp_path, feeds, grain):
     lake = Lake(spark, str(tmp_path), grain)
@@ -109,16 +113,21 @@ def test_a_refresh_equals_a_rebuild_and_spares_other_years(spark, tmp_path, feed
 
     tomorrow = NOON + timedelta(days=1)
     refresh_monthly_mart(lake, tomorrow)
-    assert bag(mart.read().drop("refreshed")) == dict.fromkeys(MARTS["monthly"], 1)
+    assert bag(mart.read().drop("last_ingested_at")) == dict.fromkeys(MARTS["monthly"], 1)
 
     lake.bronze(GAS).append(bronze(spark, GAS, fact("2020-01-01", gas=3, ingested_at=tomorrow)))
     rebuilt = SUMMARIES["monthly"](silver_unified(lake.bronze(OIL).read(), lake.bronze(GAS).read()))
     for _ in range(2):
         refresh_monthly_mart(lake, tomorrow)
-        assert bag(mart.read().drop("refreshed")) == bag(rebuilt)
-        assert tuples(mart.read().where("refreshed").select("month", "oil_sum")) == [(1, 30)]
+        assert bag(mart.read().drop("last_ingested_at")) == bag(rebuilt)
+        assert refreshed_groups(lake, tomorrow) == [(1, 30)]
     assert mart.read(["2021"]).inputFiles() == files_of_2021
 
+    later = tomorrow + timedelta(days=1)
+    lake.bronze(OIL).append(bronze(spark, OIL, fact("2020-03-01", oil=4, ingested_at=later)))
+    refresh_monthly_mart(lake, later)
+    assert refreshed_groups(lake, later) == [(3, 4)]
+
 
 def test_only_newer_files_correct_a_figure_and_only_once(spark, lake):
     day = timedelta(days=1)

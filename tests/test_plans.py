@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from barrelhouse.queries import analytics, gold, quality, silver
+from barrelhouse.queries import analytics, bookkeeping, gold, quality, silver
 from tests.support import plan_of, settings
 
 
@@ -34,6 +34,11 @@ def test_a_date_filter_reaches_the_files(spark, odd_extract):
     assert re.search(r"PushedFilters: .*LessThan\(prod_date,1975-01-01\)", plan)
 
 
+def test_bronze_is_cut_down_to_the_open_claims_before_it_is_counted(spark, odd_extract):
+    plan = plan_of(bookkeeping.open_claim_progress(spark, odd_extract))
+    assert plan.index("partial_count") < plan.index("LeftSemi")
+
+
 def test_counting_keys_reads_no_measures_or_lineage(spark, odd_extract):
     plan = plan_of(analytics.feed_coverage(spark, odd_extract), "formatted")
     key = "prod_date:date,basin:string,location:string,field:string,operator:string"

@@ -7,16 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from barrelhouse import FEEDS, GAS, OIL
+from barrelhouse import FEEDS, GAS, OIL, schemas
 from barrelhouse.queries import streams_sql
 from barrelhouse.sources import tables
 from barrelhouse.sources.arrivals import arriving_files
 from barrelhouse.sources.extract import Extract, StreamedExtract
+from barrelhouse.sources.lake import Lake
 from barrelhouse.streaming.batches import await_all, for_each_batch
 from barrelhouse.streaming.ingest import stream_ingest, stream_ingest_rows
 from barrelhouse.streaming.monitors import stream_daily_totals, stream_file_quality
 from barrelhouse.streaming.silver import stream_latest, stream_unified
-from tests.support import assert_matches_sql, csv_text, tuples
+from tests.support import assert_matches_sql, bag, csv_text, fact, tuples, write_parquet
 
 # Which quarter of which feed arrives before each start of a stream. Gas begins late.
 DELIVERIES = [
@@ -92,6 +93,30 @@ def test_rows_find_partners_that_arrive_later(lake, arrivals, odd_extract, run_w
     assert_matches_sql(lake.unified().read(), streams_sql.STREAM_UNIFY_FEEDS, odd_extract)
 
 
+def test_a_small_batch_over_many_years_rewrites_a_small_part(spark, tmp_path, arrivals):
+    lake = Lake(spark, str(tmp_path / "bucketed"), buckets=8)
+    updated = [lake.latest(GAS), lake.unified(), lake.file_quality()]
+
+    def rows_by_file_after(name, fields):
+        days = [f"{year}-01-01" for year in range(1960, 2020, 10)]
+        rows = [fact(day, field=f"F{n}", source_file=f"{n}.csv", gas=1) for day in days for n in fields]
+        lines = [{"source_file": row["source_file"]} for row in rows]
+        write_parquet(Path(arrivals.folder, "gas_bronze.parquet", name), rows, schemas.bronze(GAS))
+        write_parquet(Path(arrivals.folder, "gas_raw.parquet", name), lines, schemas.raw(GAS))
+        await_all(
+            [
+                stream_latest(lake, GAS, arrivals.bronze(GAS), lake.checkpoint("latest")),
+                stream_unified(lake, {GAS: arrivals.bronze(GAS)}, lake.checkpoint("unified")),
+                stream_file_quality(lake, {GAS: arrivals.raw(GAS)}, lake.checkpoint("quality")),
+            ]
+        )
+        return [bag(table.read().select("_metadata.file_path")) for table in updated]
+
+    history = rows_by_file_after("history.parquet", range(160))
+    for before, after in zip(history, rows_by_file_after("late.parquet", [7])):
+        assert 0 < (after - before).total() < before.total() / 4
+
+
 def test_each_csv_file_is_loaded_once_however_old(lake, inbox):
     def catch_up():
         stream_ingest(lake, OIL, inbox, lake.checkpoint("files")).awaitTermination()

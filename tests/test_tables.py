@@ -1,11 +1,13 @@
 """Stored tables: atomic changes, repeated writes, schema evolution and physical layout."""
 
+import re
 from datetime import date
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from barrelhouse import OIL, schemas
@@ -16,7 +18,7 @@ from barrelhouse.sources.lake import Lake
 from barrelhouse.sources.layout import Layout
 from barrelhouse.sources.tables import Table, TableNotFoundError
 from barrelhouse.sources.versions import Version, WriteId, latest_version, publish_version
-from tests.support import bag, bronze, fact, frame, tuples, write_parquet
+from tests.support import bag, bronze, fact, files_read, frame, plan_of, tuples, write_parquet
 
 
 @pytest.fixture
@@ -171,7 +173,36 @@ def test_a_date_range_opens_only_its_partitions(spark, tmp_path, grain, files):
     lake.bronze(OIL).replace(bronze(spark, OIL, *[fact(day, oil=1) for day in days]))
     rows = lake.read_dates(lake.bronze(OIL), date(2019, 7, 1), date(2020, 6, 30))
     assert sorted(str(day) for (day,) in tuples(rows.select("prod_date"))) == days[2:5]
-    assert len(rows.inputFiles()) == files
+    assert re.search(rf"PartitionFilters: .*prod_{grain}#\d+L? >=", plan_of(rows, "formatted"))
+    assert files_read(rows) == files
+
+
+def test_views_follow_writes_and_skip_partitions(spark, lake, tmp_path):
+    write_parquet(tmp_path / "old.parquet", [fact("2020-05-05", oil=1)], schemas.bronze(OIL))
+    view = lake.publish_views("test_")["bronze", "oil_bronze"]
+    assert spark.table(view).collect() == []
+    lake.bronze(OIL).attach(str(tmp_path / "old.parquet"))
+    lake.bronze(OIL).append(bronze(spark, OIL, fact(oil=2), fact("1999-01-01", oil=4)))
+    statement = f"SELECT oil FROM {view} WHERE prod_year = 2020"
+    assert bag(spark.sql(statement)) == {(1,): 1, (2,): 1}
+    lake.bronze(OIL).replace(bronze(spark, OIL, fact(oil=8), fact("1999-01-01", oil=4)))
+    assert (tuples(spark.sql(statement)), files_read(spark.sql(statement))) == ([(8,)], 1)
+
+
+def test_the_current_version_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    location = Location(spark, str(tmp_path))
+    monkeypatch.delattr(Location, "_glob")
+    assert latest_version(location) is None
+    for number in range(1, 19):
+        publish_version(location, Version(number, schemas.CATALOG))
+        assert latest_version(location).number == number
+
+
+def test_a_clustered_write_computes_its_rows_once(spark, lake):
+    made = Observation()
+    rows = spark.range(1000).observe(made, F.count("*").alias("rows"))
+    lake.bronze(OIL).append(rows.selectExpr("current_date() AS prod_date", "string(id) AS field"))
+    assert made.get == {"rows": 1000}
 
 
 def test_a_change_of_grain_loses_no_rows(spark, tmp_path):
