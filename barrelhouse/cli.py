@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from barrelhouse.feeds import FEEDS, PATH_PATTERN, SPANISH_HEADERS, Feed
 from barrelhouse.operators.manifest import LEASE_MINUTES, audit_manifest, due_files
+from barrelhouse.operators.marts import SUMS
 from barrelhouse.plans import layers, maintenance
 from barrelhouse.plans.catch_up import rebuild_changed
 from barrelhouse.plans.incremental import refresh_monthly_mart
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barrelhouse").setLevel(logging.INFO)
-    lake = Lake(build_session(), arguments.lake, arguments.grain)
+    lake = Lake(build_session(), arguments.lake, arguments.grain, arguments.buckets)
     return arguments.command(lake, Run.start(arguments.run_id, arguments.run_time), arguments) or 0
 
 
@@ -94,7 +95,7 @@ def _catalog(lake: Lake, run: Run, arguments: Arguments) -> None:
 
 def _check(lake: Lake, run: Run, arguments: Arguments) -> int:
     """Evaluate all data checks; the exit status is 1 if any fails."""
-    verdict = check_lake(lake, run)
+    verdict = check_lake(lake, run, freshness=arguments.freshness)
     verdict.report.orderBy("passed", "table_name", "check_name").show(_SHOWN_ROWS, truncate=False)
     return 0 if verdict.passed else 1
 
@@ -106,7 +107,7 @@ def _reconcile(lake: Lake, run: Run, arguments: Arguments) -> None:
     differing = reconcile_marts(lake).where(
         "NOT (silver_sum = daily_sum AND daily_sum = monthly_sum AND monthly_sum = annual_sum)"
     )
-    differing.orderBy("year", "measure").show(_SHOWN_ROWS, truncate=False)
+    differing.orderBy("year", "measure").show(len(SUMS) * date.max.year, truncate=False)
 
 
 def _report(lake: Lake, run: Run, arguments: Arguments) -> None:
@@ -116,6 +117,12 @@ def _report(lake: Lake, run: Run, arguments: Arguments) -> None:
     table.read().show()
 
 
+def _sql(lake: Lake, run: Run, arguments: Arguments) -> None:
+    """Answer a SQL query on the lake's named tables, and show its first rows."""
+    lake.publish_views()
+    lake.spark.sql(arguments.statement).show(_SHOWN_ROWS, truncate=False)
+
+
 def _inventory(lake: Lake, run: Run, arguments: Arguments) -> None:
     """Store a listing of the landing folder with fresh checksums, for the drift report."""
     landing = FolderLanding(lake.spark, arguments.landing)
@@ -199,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--lake", required=True, help="the root folder of the tables")
     common.add_argument("--grain", choices=GRAINS, default="year", help="of date partitions")
+    common.add_argument("--buckets", type=int, default=1, help="parts of each, by field")
     common.add_argument("--run-id", help="give the id of a stopped run to finish it")
     common.add_argument("--run-time", type=_instant, help="ISO time, UTC unless stated")
 
@@ -241,7 +249,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("refresh", _refresh).add_argument("since", type=_instant)
     add("catalog", _catalog).add_argument("paths", nargs="+", help="CSV files or folders of them")
-    add("check", _check)
+    add("check", _check).add_argument(
+        "--freshness", action="store_true", help="also compare the marts with bronze"
+    )
+    add("sql", _sql).add_argument("statement", help="such as SELECT * FROM gold_annual")
     add("reconcile", _reconcile, files)
     add("report", _report).add_argument(
         "query", type=_query, help="such as analytics.top_fields_by_year"

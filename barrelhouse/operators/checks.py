@@ -141,11 +141,13 @@ def quality_report(
     tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]]
 ) -> DataFrame:
     """One row for each rule of each named table, with its number of ``failures``."""
-    counts = union_all(
-        _count_failures(tables[name], table_rules).select(F.lit(name).alias("table_name"), "*")
-        for name, table_rules in rules.items()
-    )
-    return counts.withColumn("passed", F.col("failures") == 0)
+    return union_all(named_report(name, _count_failures(tables[name], rules[name])) for name in rules)
+
+
+def named_report(table_name: str, counts: DataFrame) -> DataFrame:
+    """Counts of ``failures`` with the name of their table, and whether each check ``passed``."""
+    passed = (F.col("failures") == 0).alias("passed")
+    return counts.select(F.lit(table_name).alias("table_name"), "*", passed)
 
 
 def quality_violations(
@@ -163,12 +165,12 @@ def _list_failures(table: DataFrame, rules: Sequence[Rule]) -> Iterator[DataFram
     """The violations of all row rules from one scan, and then those of each group rule."""
     row_rules = [rule for rule in rules if isinstance(rule, RowRule)]
     if row_rules:
-        broken = F.array([F.when(rule.violated(), F.struct(_names(rule))) for rule in row_rules])
+        broken = F.array([F.when(rule.violated(), F.struct(rule_names(rule))) for rule in row_rules])
         failing = table.where(any_of(rule.violated() for rule in row_rules))
         yield failing.select(F.inline(F.array_compact(broken)), "*")
     for rule in rules:
         if isinstance(rule, GroupRule):
-            yield violations(table, rule).select(*_names(rule), "*")
+            yield violations(table, rule).select(*rule_names(rule), "*")
 
 
 def _count_failures(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -176,22 +178,23 @@ def _count_failures(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     group_rules = [rule for rule in rules if isinstance(rule, GroupRule)]
     tallies = {rule: F.count_if(rule.violated()) for rule in rules if rule not in group_rules}
     if not group_rules:
-        return _report_rows(table, tallies)
+        return report_rows(table, tallies)
 
     first, *others = group_rules
     names = {rule: f"_failures_{index}" for index, rule in enumerate(tallies)}
     groups = _row_counts(table, first.columns, *[tallies[r].alias(n) for r, n in names.items()])
     totals = {rule: or_zero(F.sum(name)) for rule, name in names.items()}
-    report = _report_rows(groups, {**totals, first: F.count_if(first.violated())})
+    report = report_rows(groups, {**totals, first: F.count_if(first.violated())})
     return union_all([report, *(_count_failures(table, [rule]) for rule in others)])
 
 
-def _report_rows(table: DataFrame, failures: Mapping[Rule, Column]) -> DataFrame:
-    results = [F.struct(*_names(rule), count.alias("failures")) for rule, count in failures.items()]
+def report_rows(table: DataFrame, failures: Mapping[Rule, Column]) -> DataFrame:
+    """A row for each rule, with the value of its aggregate over the table as ``failures``."""
+    results = [F.struct(*rule_names(rule), count.alias("failures")) for rule, count in failures.items()]
     return table.agg(F.array(results).alias("results")).select(F.inline("results"))
 
 
-def _names(rule: Rule) -> list[Column]:
+def rule_names(rule: Rule) -> list[Column]:
     return [F.lit(rule.name).alias("check_name"), F.lit(rule.column).alias("column_name")]
 
 

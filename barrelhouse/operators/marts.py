@@ -4,7 +4,7 @@ The sums add up daily rates without weighting them by days, so they are not volu
 without oil rows has null oil and condensate sums; a group without gas rows has a gas sum of 0.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barrelhouse.feeds import GAS, KEY, OIL
 from barrelhouse.functions.dates import days_reported_in_month
 from barrelhouse.functions.decimals import average, exact_add, or_zero
+from barrelhouse.operators.joins import union_all
 from barrelhouse.operators.unify import paired_totals
 
 DAILY_GROUP = ("prod_date",)
@@ -76,6 +77,36 @@ def order_mart(mart: DataFrame, group: Sequence[str]) -> DataFrame:
     return mart.orderBy([F.asc_nulls_first(name) for name in group])
 
 
+def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Several marts in one table, with the name of each row's ``mart`` and its ``period_start``."""
+    starts = {
+        "daily": F.col("prod_date"),
+        "monthly": F.make_date("year", "month", F.lit(1)),
+        "annual": F.make_date("year", F.lit(1), F.lit(1)),
+    }
+    stacked = union_all(
+        rows.withColumns({"mart": F.lit(period), "period_start": starts[period]})
+        for period, rows in marts.items()
+    )
+    shown = ["mart", "period_start", *ANNUAL_GROUP[1:], *SUMS, "oil_daily_avg", "gas_daily_avg"]
+    return stacked.select([name for name in shown if name in stacked.columns])
+
+
+def periods_of(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``mart``, with the ``period_start`` that its ``prod_date`` has there."""
+    day = F.col("prod_date")
+    starts = {"daily": day, "monthly": F.trunc(day, "month"), "annual": F.trunc(day, "year")}
+    periods = (F.struct(F.lit(n).alias("mart"), at.alias("period_start")) for n, at in starts.items())
+    return rows.select("*", F.inline(F.array(*periods)))
+
+
+def differing_groups(stored: DataFrame, expected: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The groups that only one of two marts has, or for which they differ. Null equals null."""
+    sides = [stored.withColumn("_side", F.lit(1)), expected.withColumn("_side", F.lit(-1))]
+    balances = union_all(sides).groupBy(expected.columns).agg(F.sum("_side").alias("_balance"))
+    return balances.where("_balance != 0").select(*group).distinct()
+
+
 def daily_average(
     rows: DataFrame, group: Sequence[str], measures: Sequence[str], days: Column | None = None
 ) -> DataFrame:

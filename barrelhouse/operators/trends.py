@@ -7,11 +7,15 @@ the calendar bounds its size however many rows a field or operator has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barrelhouse.feeds import GAS, KEY, OIL, SORT_KEY, Feed
 from barrelhouse.functions.dates import days_reported_in_month, days_reported_in_year
 from barrelhouse.functions.decimals import exact_multiply, exact_subtract, ratio
-from barrelhouse.operators.cleaning import drop_null_results, normalize_labels
+from barrelhouse.functions.predicates import none_null
+from barrelhouse.operators.cleaning import drop_null_results, normalize_labels, zero_fill
 from barrelhouse.operators.joins import lookup
 from barrelhouse.operators.marts import daily_average, with_calendar
+from barrelhouse.operators.revisions import latest_rows
+from barrelhouse.operators.unify import gas_total, liquids_total
 
 
 def top_fields(rates: DataFrame, measure: str, places: int = 10) -> DataFrame:
@@ -97,3 +101,26 @@ def operator_periods(facts: DataFrame) -> DataFrame:
         "operator",
         (next_position - F.col("position")).alias("report_dates"),
     )
+
+
+def gas_liquids_ratio(oil: DataFrame, gas: DataFrame) -> DataFrame:
+    """Each field's yearly cubic feet of gas per barrel of liquids, and the gas's share of nitrogen.
+
+    Only business keys that both bronze tables report count, each with its latest figures.
+    """
+
+    def current(rows: DataFrame, feed: Feed) -> DataFrame:
+        versions = rows.where(none_null(KEY)).select(*feed.columns, "file_modified_at", "ingested_at")
+        return latest_rows(zero_fill(versions, feed.measures)).select(*feed.columns)
+
+    # Both sides are already spread by this key, so the join itself shuffles nothing.
+    paired = gas_total(liquids_total(current(oil, OIL).join(current(gas, GAS), list(SORT_KEY))))
+    liquids, all_gas = F.sum("liquids_total"), F.sum("gas_total")
+    years = with_calendar(paired).groupBy("field", "year")
+    return years.agg(
+        F.count("*").alias("paired_keys"),
+        liquids.alias("liquids_sum"),
+        all_gas.alias("gas_sum"),
+        F.when(liquids > 0, 1000 * ratio(all_gas, liquids)).alias("gas_liquids_ratio"),
+        F.when(all_gas > 0, ratio(F.sum("nitrogen"), all_gas)).alias("nitrogen_share"),
+    )

@@ -8,10 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelhouse.feeds import FEEDS, GAS, KEY, LINEAGE, OIL, Feed
-from barrelhouse.operators.checks import AtLeast, NotNull, Rule, Unique, UniqueKey, quality_report
+from barrelhouse.operators.checks import (
+    AtLeast,
+    NotNull,
+    Rule,
+    Unique,
+    UniqueKey,
+    named_report,
+    quality_report,
+    quality_violations,
+)
 from barrelhouse.operators.joins import union_all
-from barrelhouse.operators.marts import SUMMARIES, SUMS
+from barrelhouse.operators.marts import ANNUAL_GROUP, GROUPS, SUMMARIES, SUMS, differing_groups
+from barrelhouse.operators.pair_checks import count_unified_failures, unified_violations
 from barrelhouse.operators.reconciliation import reconcile_layers, reconcile_staging
+from barrelhouse.operators.unify import key_totals, silver_feed, stack_feeds
 from barrelhouse.runs import Run
 from barrelhouse.session import materialize
 from barrelhouse.sources.lake import Lake
@@ -53,27 +64,45 @@ class Verdict:
         return self.failed_checks == 0
 
 
-def check_tables(
-    tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]] = RULES
+def check_bronze(bronze: Mapping[Feed, DataFrame], catalog: DataFrame) -> Verdict:
+    """Check bronze, the catalog, and the silver tables and marts that a build would give.
+
+    No pair of rows is formed. A failed check stops no other check and changes no data.
+    """
+    facts, tables = stack_feeds(bronze), _unpaired_layers(bronze, catalog)
+    unified = named_report("unified", count_unified_failures(facts, RULES["unified"]))
+    return _verdict([quality_report(tables, {name: RULES[name] for name in tables}), unified])
+
+
+def bronze_violations(bronze: Mapping[Feed, DataFrame], catalog: DataFrame) -> DataFrame:
+    """The row or repeated value behind each failure that ``check_bronze`` counts."""
+    tables = _unpaired_layers(bronze, catalog)
+    unified = unified_violations(bronze[OIL], bronze[GAS], "unified", RULES["unified"])
+    listed = (
+        quality_violations(tables, {name: rules}) if name in tables else unified
+        for name, rules in RULES.items()
+    )
+    return union_all(listed)
+
+
+def check_stored(
+    lake: Lake, rules: Mapping[str, Sequence[Rule]] = RULES, freshness: bool = True
 ) -> Verdict:
-    """Evaluate every rule. A failed check stops no other check and changes no data."""
-    report = materialize(quality_report(tables, rules))
-    verdict = Verdict(report, report.where("NOT passed").count())
-    if not verdict.passed:
-        logger.warning("%d data checks failed", verdict.failed_checks)
-    return verdict
+    """Check the tables of a lake as they stand, changing none.
 
+    With ``freshness``, each mart's groups are also compared with those that bronze gives now.
+    """
+    tables = {name: table.read() for (_, name), table in lake.main_tables().items() if name in rules}
+    expected = expected_marts(lake.facts()) if freshness else {}
+    stale = (_stale_groups(lake, period, mart) for period, mart in expected.items())
+    return _verdict([quality_report(tables, rules), *stale])
 
-def check_lake(lake: Lake, run: Run, rules: Mapping[str, Sequence[Rule]] = RULES) -> Verdict:
+
+def check_lake(
+    lake: Lake, run: Run, rules: Mapping[str, Sequence[Rule]] = RULES, freshness: bool = False
+) -> Verdict:
     """Check the stored tables of a lake, and add the results to its quality log."""
-    tables = {
-        **{f"{feed.domain}_bronze": lake.bronze(feed) for feed in FEEDS},
-        **{f"{feed.domain}_silver": lake.silver(feed) for feed in FEEDS},
-        **{period: lake.mart(period) for period in SUMMARIES},
-        "unified": lake.unified(),
-        "field_catalog": lake.catalog(),
-    }
-    verdict = check_tables({name: tables[name].read() for name in rules}, rules)
+    verdict = check_stored(lake, rules, freshness)
     stamp = {"run_id": F.lit(run.id), "checked_at": F.lit(run.at)}
     lake.quality_log().append(verdict.report.withColumns(stamp), WriteId(run.id))
     return verdict
@@ -93,3 +122,32 @@ def reconcile_marts(lake: Lake) -> DataFrame:
     """The yearly totals of bronze beside those of the stored marts."""
     marts = {period: lake.mart(period).read() for period in SUMMARIES}
     return reconcile_layers(lake.facts(), marts)
+
+
+def _verdict(reports: Sequence[DataFrame]) -> Verdict:
+    report = materialize(union_all(reports))
+    verdict = Verdict(report, report.where("NOT passed").count())
+    if not verdict.passed:
+        logger.warning("%d data checks failed", verdict.failed_checks)
+    return verdict
+
+
+def _unpaired_layers(bronze: Mapping[Feed, DataFrame], catalog: DataFrame) -> dict[str, DataFrame]:
+    """Every checked table but the unified one."""
+    tables = {"field_catalog": catalog, **expected_marts(stack_feeds(bronze))}
+    for feed, rows in bronze.items():
+        tables[f"{feed.domain}_bronze"] = rows
+        tables[f"{feed.domain}_silver"] = silver_feed(rows, feed)
+    return tables
+
+
+def expected_marts(facts: DataFrame) -> dict[str, DataFrame]:
+    """The three marts that stacked bronze rows give, worked out without forming any pair."""
+    keys = materialize(key_totals(facts).select("prod_date", *ANNUAL_GROUP[1:], *SUMS.values()))
+    return {period: summarize(keys) for period, summarize in SUMMARIES.items()}
+
+
+def _stale_groups(lake: Lake, period: str, expected: DataFrame) -> DataFrame:
+    stale = differing_groups(lake.mart(period).read(), expected, GROUPS[period])
+    names = F.lit("up_to_date").alias("check_name"), F.lit("key").alias("column_name")
+    return named_report(period, stale.agg(*names, F.count("*").alias("failures")))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barrelhouse.feeds import OIL
+from barrelhouse.feeds import GAS, OIL
 from barrelhouse.operators import decline, revisions, trends, unify
 from barrelhouse.operators.profiling import distinct_counts
 from barrelhouse.operators.quantiles import approximate_percentiles
@@ -24,6 +24,12 @@ def field_cumulative_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.cumulative_volume(_oil_rates(spark, data_dir), "oil")
 
 
+def field_gas_liquids_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field's yearly gas-to-liquids ratio and nitrogen share, where both feeds report."""
+    source = open_tables(spark, data_dir)
+    return trends.gas_liquids_ratio(source.bronze(OIL), source.bronze(GAS))
+
+
 def field_decline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exponential decline curve that best fits each field's oil history."""
     return decline.fit_decline(_oil_rates(spark, data_dir), "oil")

@@ -1,6 +1,6 @@
 """The results of ``analytics`` in DuckDB SQL."""
 
-from barrelhouse.queries.shared_sql import FACTS, KEY, divided, normalized
+from barrelhouse.queries.shared_sql import FACTS, KEY, MEASURES, divided, normalized
 
 _LATEST_OIL = f"""(
     FROM oil_bronze QUALIFY row_number() OVER (
@@ -167,3 +167,23 @@ OUTLOOK_MONTHS = f"""
 SELECT field, (month_start + to_months(unnest(range(1, 13))::INTEGER))::DATE AS month_start
 FROM {_MONTHLY_RATES} WHERE all_months >= 24 AND age = 1
 """
+
+
+def _current(domain: str) -> str:
+    measures = MEASURES[domain]
+    filled = ", ".join(f"coalesce({name}, 0) AS {name}" for name in measures)
+    return f"""(
+        FROM (SELECT * REPLACE ({filled}) FROM {domain}_bronze) QUALIFY row_number() OVER (
+            PARTITION BY {KEY} ORDER BY (file_modified_at, ingested_at, {", ".join(measures)}) DESC
+        ) = 1
+    )"""
+
+
+FIELD_GAS_LIQUIDS_RATIO = f"""
+SELECT field, year(prod_date) AS year, count(*) AS paired_keys,
+       sum(oil + condensate) AS liquids_sum, sum(gas + nitrogen) AS gas_sum,
+       if(liquids_sum > 0, 1000 * gas_sum::DOUBLE / liquids_sum, NULL) AS gas_liquids_ratio,
+       if(gas_sum > 0, sum(nitrogen)::DOUBLE / gas_sum, NULL) AS nitrogen_share
+FROM {_current("oil")} JOIN {_current("gas")} USING ({KEY})
+GROUP BY 1, 2
+"""

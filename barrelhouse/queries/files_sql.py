@@ -18,35 +18,41 @@ def _cells(line: str) -> str:
     ]"""
 
 
-_CSV_FILES = rf"""(
-    SELECT source_file, domain, file_modified_at, lines[2:] AS records,
-           coalesce([
-               coalesce(regexp_replace(lower({stripped("title")}), '[ \t\r\n]+', '_', 'g'), '')
-               FOR title IN {_cells("lines[1]")}
-           ], []) AS names
-    FROM (
-        SELECT *, [
-            line
-            FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n')
-            IF {stripped("line")} <> ''
-        ] AS lines
-        FROM upload_files WHERE source_file LIKE '%.csv'
-    )
-)"""
-
-_RECORDS = f"""(
-    SELECT * EXCLUDE (record), {_cells("record")} AS cells
-    FROM (SELECT * EXCLUDE (records), unnest(records) AS record FROM {_CSV_FILES})
-)"""
+def _csv_files(uploads: str) -> str:
+    return rf"""(
+        SELECT source_file, domain, file_modified_at, lines[2:] AS records,
+               coalesce([
+                   coalesce(regexp_replace(lower({stripped("title")}), '[ \t\r\n]+', '_', 'g'), '')
+                   FOR title IN {_cells("lines[1]")}
+               ], []) AS names
+        FROM (
+            SELECT *, [
+                line
+                FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n')
+                IF {stripped("line")} <> ''
+            ] AS lines
+            FROM {uploads} WHERE source_file LIKE '%.csv'
+        )
+    )"""
 
 
-def _columns(domain: str, names: list[str]) -> str:
-    picked = ", ".join(f"cells[list_position(names, '{name}')] AS {name}" for name in names)
+def _records(uploads: str) -> str:
     return f"""(
-        SELECT source_file, file_modified_at, {picked} FROM {_RECORDS} WHERE domain = '{domain}'
+        SELECT * EXCLUDE (record), {_cells("record")} AS cells
+        FROM (SELECT * EXCLUDE (records), unnest(records) AS record FROM {_csv_files(uploads)})
     )"""
 
 
+def csv_columns(uploads: str, names: list[str]) -> str:
+    """The named columns of each record of the ``.csv`` files among some uploads."""
+    picked = ", ".join(f"cells[list_position(names, '{name}')] AS {name}" for name in names)
+    return f"(SELECT source_file, file_modified_at, {picked} FROM {_records(uploads)})"
+
+
+def _columns(domain: str, names: list[str]) -> str:
+    return csv_columns(f"(FROM upload_files WHERE domain = '{domain}')", names)
+
+
 def _uploaded_oil(measures: tuple[str, ...]) -> str:
     return f"""(
         SELECT {KEY}, {", ".join(measures)}, source_file, file_modified_at,
@@ -55,6 +61,8 @@ def _uploaded_oil(measures: tuple[str, ...]) -> str:
     )"""
 
 
+_CSV_FILES, _RECORDS = _csv_files("upload_files"), _records("upload_files")
+
 FILE_INVENTORY_SCAN = """
 SELECT source_file, domain, file_modified_at, strlen(content) AS size_bytes,
        md5(content) AS md5_hash

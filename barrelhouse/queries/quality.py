@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelhouse.feeds import FEEDS, GAS, LOCATIONS, OIL
+from barrelhouse.feeds import FEEDS, GAS, LOCATIONS, OIL, Feed
 from barrelhouse.operators import audits, catalog, spelling, unify
 from barrelhouse.operators.casting import check_types, unreadable_values
-from barrelhouse.operators.checks import check_accepted_values, quality_violations
+from barrelhouse.operators.checks import check_accepted_values
 from barrelhouse.operators.joins import union_all
-from barrelhouse.operators.marts import SUMMARIES, SUMS
 from barrelhouse.operators.reconciliation import reconcile_layers, reconcile_staging
-from barrelhouse.plans.quality import RULES, check_tables
-from barrelhouse.session import materialize
+from barrelhouse.plans.quality import bronze_violations, check_bronze, expected_marts
 from barrelhouse.sources.extract import open_tables
 
 
@@ -20,12 +18,12 @@ def quality_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The overall verdict fails if any check does, which is logged as a warning.
     """
-    return check_tables(_all_layers(spark, data_dir)).report
+    return check_bronze(*_checked_inputs(spark, data_dir)).report
 
 
 def quality_suite_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row or repeated value behind each failure of those checks."""
-    return quality_violations(_all_layers(spark, data_dir), RULES)
+    return bronze_violations(*_checked_inputs(spark, data_dir))
 
 
 def staging_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +37,7 @@ def staging_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 def layer_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the three marts agree in each year, and how far repeated keys inflate them."""
     facts = open_tables(spark, data_dir).facts()
-    summed = ["prod_date", "basin", "location", "operator", *SUMS.values()]
-    keys = materialize(unify.key_totals(facts).select(summed))
-    marts = {period: summarize(keys) for period, summarize in SUMMARIES.items()}
-    return reconcile_layers(facts, marts)
+    return reconcile_layers(facts, expected_marts(facts))
 
 
 def type_conformance_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,14 +133,6 @@ def label_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.alias_groups(open_tables(spark, data_dir).facts())
 
 
-def _all_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _checked_inputs(spark: SparkSession, data_dir: str) -> tuple[dict[Feed, DataFrame], DataFrame]:
     source = open_tables(spark, data_dir)
-    bronze = {feed: source.bronze(feed) for feed in FEEDS}
-    unified = materialize(unify.silver_unified(bronze[OIL], bronze[GAS]))
-    tables = {"unified": unified, "field_catalog": source.catalog()}
-    for feed, rows in bronze.items():
-        tables[f"{feed.domain}_bronze"] = rows
-        tables[f"{feed.domain}_silver"] = unify.silver_feed(rows, feed)
-    for period, summarize in SUMMARIES.items():
-        tables[period] = summarize(unified)
-    return tables
+    return {feed: source.bronze(feed) for feed in FEEDS}, source.catalog()

@@ -44,7 +44,7 @@ _CHECKED_COLUMNS = {
 }
 
 
-def _for_each_check(selected: str) -> str:
+def _for_each_check(selected: str, oil: str = "oil_bronze", gas: str = "gas_bronze") -> str:
     results = "\nUNION ALL BY NAME\n".join(
         f"""SELECT '{table}' AS table_name, '{check}' AS check_name, '{column}' AS column_name,
                    {selected}
@@ -54,14 +54,19 @@ def _for_each_check(selected: str) -> str:
         for column in columns.split()
     )
     return f"""
-        WITH oil_silver AS {silver("oil_bronze", "oil")},
-        gas_silver AS {silver("gas_bronze", "gas")}, unified AS {unified()},
+        WITH oil_silver AS {silver(oil, "oil")},
+        gas_silver AS {silver(gas, "gas")}, unified AS {unified(oil, gas)},
         daily AS {daily("unified")}, monthly AS {monthly("unified")}, annual AS {annual("unified")}
         {results}
     """
 
 
-QUALITY_SUITE_REPORT = _for_each_check("count(*) AS failures, count(*) = 0 AS passed")
+def check_report(oil: str, gas: str) -> str:
+    """The failures of all checks, when silver and the marts were built from these bronze rows."""
+    return _for_each_check("count(*) AS failures, count(*) = 0 AS passed", oil, gas)
+
+
+QUALITY_SUITE_REPORT = check_report("oil_bronze", "gas_bronze")
 
 QUALITY_SUITE_VIOLATIONS = _for_each_check("*")
 

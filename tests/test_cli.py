@@ -1,11 +1,12 @@
 """The command line, from Spanish-language files to checked marts."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
 from barrelhouse import GAS, OIL
 from barrelhouse.cli import main
+from barrelhouse.plans.incremental import refreshed_mart
 from tests.support import csv_text, tuples
 
 LABELS = "Fecha,Cuenca,Ubicacion,Campo,Operador"
@@ -73,7 +74,11 @@ def test_a_replay_and_its_clean_up(command, lake, inbox, capsys):
 
     command("load", *landing, "--run-id", "again", "--no-checksums")
     command("refresh", "2025-01-11")
-    assert tuples(lake.mart("monthly").read().select("oil_sum", "refreshed")) == [(2, True)]
+    mart = refreshed_mart(lake, datetime(2025, 1, 11, tzinfo=UTC))
+    assert tuples(mart.select("oil_sum", "refreshed")) == [(2, True)]
+    assert command("check", "--freshness") == 1
+    command("sql", "SELECT concat('sum ', int(oil_sum)) FROM gold_monthly")
+    assert "sum 2" in capsys.readouterr().out
     for repair in ("recover", "purge", "compact"):
         command(repair)
     assert tuples(lake.bronze(OIL).read().select("oil", "run_id")) == [(1, "again")]

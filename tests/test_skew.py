@@ -6,14 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from barrelhouse import GAS, OIL
+from barrelhouse import GAS, OIL, schemas
 from barrelhouse.operators.catalog import enrich_from_catalog, in_catalog, out_of_catalog
 from barrelhouse.operators.joins import Salting, full_outer_join
 from barrelhouse.operators.unify import silver_unified
+from barrelhouse.plans.quality import check_bronze
 from barrelhouse.queries import analytics, silver_sql
 from barrelhouse.sources.csv_files import read_documents
 from barrelhouse.sources.extract import Extract
-from tests.support import assert_matches_sql, bag, final_plan, frame, settings, tuples
+from tests.support import assert_matches_sql, bag, bronze, fact, final_plan, frame, settings, tuples
 
 ROWS = 60_000
 
@@ -54,6 +55,31 @@ def test_a_full_outer_join_spreads_identical_rows(spark, hot_field, hot_side):
     assert largest_task(joined) < joined.count() / 6
 
 
+def test_the_pairs_of_exact_repeats_in_one_partition_are_spread(spark):
+    left, right = (
+        spark.range(3000, numPartitions=1).selectExpr("string(id div 3000) AS field", f"1 AS {name}")
+        for name in ("oil", "gas")
+    )
+    joined = full_outer_join(left, right, ["field"])
+    tasks = tuples(joined.groupBy(F.spark_partition_id(), *joined.columns).count())
+    assert {task[1:4] for task in tasks} == {("0", 1, 1)}
+    assert sum(task[4] for task in tasks) == 9_000_000 > 10 * max(task[4] for task in tasks)
+
+
+def test_the_checks_count_ten_billion_pairs_without_forming_them(spark):
+    def repeats(feed):
+        row = bronze(spark, feed, fact(**{feed.main_measure: -1}))
+        return row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000)))).drop("copy")
+
+    verdict = check_bronze({OIL: repeats(OIL), GAS: repeats(GAS)}, frame(spark, [], schemas.CATALOG))
+    failed = verdict.report.where("table_name = 'unified' AND NOT passed")
+    assert dict(tuples(failed.select("column_name", "failures"))) == {
+        "key": 1,
+        "liquids_total": 10**10,
+        "gas_total": 10**10,
+    }
+
+
 @pytest.mark.parametrize("salting", [Salting(1.0, 1), Salting(0.3, 2, max_slices=5, max_keys=40)])
 def test_salting_changes_no_unified_row(spark, odd_extract, salting):
     extract = Extract(spark, odd_extract)
