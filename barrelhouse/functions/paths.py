@@ -31,10 +31,11 @@ def own_relative_path(name: Column) -> Column:
     """
 
     def storable(part: Column) -> Column:
-        stand_in = F.concat(F.md5(part), F.lit("-"), F.right(F.replace(part, F.lit("\0")), F.lit(40)))
+        ending = F.right(F.replace(part, F.lit("\0")), F.lit(40))
+        stand_in = F.concat_ws("-", F.md5(part), ending)
         impossible = part.isin("", ".", "..") | part.contains("\0") | (F.octet_length(part) > 255)
         return F.when(impossible, stand_in).otherwise(part)
 
     # In an object store, but not in a folder tree, a.csv can be a file and also hold files.
-    plain = F.replace(F.regexp_replace(name, r"\A(\w+)://", "$1/"), F.lit(".csv/"), F.lit(".csv.d/"))
+    plain = F.regexp_replace(F.regexp_replace(name, r"\A(\w+)://", "$1/"), r"\.csv/", ".csv.d/")
     return F.array_join(F.transform(F.split(plain, "/"), storable), "/")

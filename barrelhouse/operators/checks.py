@@ -141,7 +141,10 @@ def quality_report(
     tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]]
 ) -> DataFrame:
     """One row for each rule of each named table, with its number of ``failures``."""
-    return union_all(named_report(name, _count_failures(tables[name], rules[name])) for name in rules)
+    return union_all(
+        named_report(name, _count_failures(tables[name], table_rules))
+        for name, table_rules in rules.items()
+    )
 
 
 def named_report(table_name: str, counts: DataFrame) -> DataFrame:
@@ -165,7 +168,7 @@ def _list_failures(table: DataFrame, rules: Sequence[Rule]) -> Iterator[DataFram
     """The violations of all row rules from one scan, and then those of each group rule."""
     row_rules = [rule for rule in rules if isinstance(rule, RowRule)]
     if row_rules:
-        broken = F.array([F.when(rule.violated(), F.struct(rule_names(rule))) for rule in row_rules])
+        broken = F.array([F.when(one.violated(), F.struct(rule_names(one))) for one in row_rules])
         failing = table.where(any_of(rule.violated() for rule in row_rules))
         yield failing.select(F.inline(F.array_compact(broken)), "*")
     for rule in rules:
@@ -190,11 +193,14 @@ def _count_failures(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def report_rows(table: DataFrame, failures: Mapping[Rule, Column]) -> DataFrame:
     """A row for each rule, with the value of its aggregate over the table as ``failures``."""
-    results = [F.struct(*rule_names(rule), count.alias("failures")) for rule, count in failures.items()]
+    results = [
+        F.struct(*rule_names(rule), count.alias("failures")) for rule, count in failures.items()
+    ]
     return table.agg(F.array(results).alias("results")).select(F.inline("results"))
 
 
 def rule_names(rule: Rule) -> list[Column]:
+    """The columns that name a rule in a report."""
     return [F.lit(rule.name).alias("check_name"), F.lit(rule.column).alias("column_name")]
 
 

@@ -93,10 +93,13 @@ def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def periods_of(rows: DataFrame) -> DataFrame:
-    """Each row once for every ``mart``, with the ``period_start`` that its ``prod_date`` has there."""
+    """Each row once for every ``mart``, with the ``period_start`` of its ``prod_date`` there."""
     day = F.col("prod_date")
     starts = {"daily": day, "monthly": F.trunc(day, "month"), "annual": F.trunc(day, "year")}
-    periods = (F.struct(F.lit(n).alias("mart"), at.alias("period_start")) for n, at in starts.items())
+    periods = (
+        F.struct(F.lit(period).alias("mart"), start.alias("period_start"))
+        for period, start in starts.items()
+    )
     return rows.select("*", F.inline(F.array(*periods)))
 
 

@@ -42,7 +42,8 @@ def count_unified_failures(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame
     counts = [failing_pairs(rule).alias(name) for rule, name in names.items()]
     keys = _with_totals(facts).groupBy(*KEY).agg(sizes["unified_rows"].alias("row_count"), *counts)
     failures = {rule: F.count_if(rule.violated()) for rule in rules if rule not in names}
-    return report_rows(keys, failures | {rule: or_zero(F.sum(name)) for rule, name in names.items()})
+    failures |= {rule: or_zero(F.sum(name)) for rule, name in names.items()}
+    return report_rows(keys, failures)
 
 
 def unified_violations(

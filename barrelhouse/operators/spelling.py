@@ -17,6 +17,7 @@ from barrelhouse.operators.cleaning import drop_null_results, normalize_labels
 from barrelhouse.operators.components import connected_components
 from barrelhouse.operators.joins import lookup
 from barrelhouse.session import materialize, spread
+from barrelhouse.steps import Steps
 
 
 def alias_groups(facts: DataFrame, columns: Sequence[str] = ("field", "operator")) -> DataFrame:
@@ -29,7 +30,8 @@ def alias_groups(facts: DataFrame, columns: Sequence[str] = ("field", "operator"
     hub = F.min("node").over(Window.partitionBy("label_kind", "pattern"))
     links = _with_patterns(labels).select("node", hub.alias("hub"))
 
-    members = lookup(labels, connected_components(links), ["node"])
+    with Steps(facts.sparkSession) as steps:
+        members = lookup(labels, steps.result(connected_components(links, steps.store)), ["node"])
     members = members.withColumn("root", F.coalesce("root", "node"))
     most_used = F.min(F.struct(-F.col("row_count"), "label"))["label"]
     groups = members.groupBy("root").agg(

@@ -110,7 +110,8 @@ def gas_liquids_ratio(oil: DataFrame, gas: DataFrame) -> DataFrame:
     """
 
     def current(rows: DataFrame, feed: Feed) -> DataFrame:
-        versions = rows.where(none_null(KEY)).select(*feed.columns, "file_modified_at", "ingested_at")
+        keyed = rows.where(none_null(KEY))
+        versions = keyed.select(*feed.columns, "file_modified_at", "ingested_at")
         return latest_rows(zero_fill(versions, feed.measures)).select(*feed.columns)
 
     # Both sides are already spread by this key, so the join itself shuffles nothing.

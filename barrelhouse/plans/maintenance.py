@@ -41,7 +41,7 @@ def commit_stopped_runs(lake: Lake, now: datetime, lease_minutes: int = LEASE_MI
         stopped = claims.select("domain", "run_id").distinct().collect()
 
         def written_since(feed: Feed) -> DataFrame:
-            own = (load_write_id(feed, run_id) for domain, run_id in stopped if domain == feed.domain)
+            own = (load_write_id(feed, run.run_id) for run in stopped if run.domain == feed.domain)
             return lake.bronze(feed).read_since(*own)
 
         facts = stack_feeds({feed: written_since(feed) for feed in FEEDS})

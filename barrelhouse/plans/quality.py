@@ -92,7 +92,8 @@ def check_stored(
 
     With ``freshness``, each mart's groups are also compared with those that bronze gives now.
     """
-    tables = {name: table.read() for (_, name), table in lake.main_tables().items() if name in rules}
+    stored = {name: table for (_, name), table in lake.main_tables().items()}
+    tables = {name: stored[name].read() for name in rules}
     expected = expected_marts(lake.facts()) if freshness else {}
     stale = (_stale_groups(lake, period, mart) for period, mart in expected.items())
     return _verdict([quality_report(tables, rules), *stale])

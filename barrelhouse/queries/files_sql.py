@@ -28,7 +28,7 @@ def _csv_files(uploads: str) -> str:
         FROM (
             SELECT *, [
                 line
-                FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n')
+                FOR line IN str_split_regex(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n')
                 IF {stripped("line")} <> ''
             ] AS lines
             FROM {uploads} WHERE source_file LIKE '%.csv'

@@ -55,7 +55,9 @@ def _loaded_in_two_runs(domain: str) -> str:
 
 LANDING_FOLDER_TO_MARTS = f"""
 WITH final_files AS (
-    FROM later_uploads UNION ALL BY NAME FROM upload_files ANTI JOIN later_uploads USING (source_file)
+    FROM later_uploads
+    UNION ALL BY NAME
+    FROM upload_files ANTI JOIN later_uploads USING (source_file)
 ), paired AS {unified(_loaded_in_two_runs("oil"), _loaded_in_two_runs("gas"))}
 SELECT * FROM {_ALL_MARTS}
 """

@@ -66,7 +66,7 @@ class Lake:
         }
 
     def publish_views(self, prefix: str = "") -> dict[tuple[str, str], str]:
-        """Name each main table for SQL in this session, as in ``gold_daily``, and return the names.
+        """Name each main table for SQL in this session, as in ``bronze_oil``, and return the names.
 
         No data is copied. The views follow every write through this object; after writes by other
         processes, call this again. A partitioned table shows its partition as a further column,
@@ -74,7 +74,7 @@ class Lake:
         """
         names = {}
         for (layer, name), table in self.main_tables().items():
-            names[layer, name] = f"{prefix}{layer}_{name}"
+            names[layer, name] = f"{prefix}{layer}_{name.removesuffix(f'_{layer}')}"
             self._views[table.path] = table, names[layer, name]
             with suppress(TableNotFoundError):
                 self._refresh_view(table.path)
@@ -112,7 +112,8 @@ class Lake:
     def file_quality(self) -> Table:
         """Accepted, rejected and suspect rows of each file that has streamed in."""
         buckets = self.partitioning.buckets
-        layout = Layout((), f"file_bucket{buckets}", f"pmod(hash(source_file), {buckets})", sparse=True)
+        bucket = f"pmod(hash(source_file), {buckets})"
+        layout = Layout(partition_name=f"file_bucket{buckets}", partition_value=bucket, sparse=True)
         return self.table("staging", "file_quality", layout)
 
     def bronze(self, feed: Feed) -> Table:

@@ -49,9 +49,10 @@ class Layout:
         rows = self.with_partition(rows)
         if self.clustered:
             tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            part = F.pmod(F.xxhash64(self.order[0]), F.lit(1 + tasks // _SHUFFLE_PARTITIONS_PER_PART))
+            parts = 1 + tasks // _SHUFFLE_PARTITIONS_PER_PART
+            rows = rows.withColumn("_part", F.pmod(F.xxhash64(self.order[0]), F.lit(parts)))
             # Adaptive execution merges small parts, and splits one that holds a hot value.
-            rows = rows.withColumn("_part", part).hint("rebalance", *partitions, "_part").drop("_part")
+            rows = rows.hint("rebalance", *partitions, "_part").drop("_part")
         elif self.order:
             rows = rows.repartitionByRange(*partitions, *self.order)
         elif self.sparse:
@@ -114,7 +115,8 @@ class FactPartitions:
 
     def of_periods(self, periods: Iterable[tuple[date, date]]) -> set[str]:
         """The partitions that hold some periods, each given by its first and last day."""
-        days = (n for first, last in periods for n in range(first.toordinal(), last.toordinal() + 1))
+        spans = (range(first.toordinal(), last.toordinal() + 1) for first, last in periods)
+        days = (day for span in spans for day in span)
         firsts = {self._first_of(date.fromordinal(day)) for day in days}
         return {str(first + bucket) for first in firsts for bucket in range(self.buckets)}
 

@@ -9,6 +9,7 @@ import os
 from collections import deque
 from collections.abc import Iterator
 from contextlib import suppress
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -37,10 +38,9 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = 10_000) -
     folder = TaskFolder.of(spark, root)
 
     def walk(folders: DataFrame, allowance: int) -> DataFrame:
+        task = partial(walk_folders, folder.filesystem, allowance=allowance)
         # Stored, because a repeated task might stop elsewhere and so have files listed twice.
-        return materialize(
-            folders.mapInArrow(lambda rows: walk_folders(folder.filesystem, rows, allowance), _ENTRY)
-        )
+        return materialize(folders.mapInArrow(task, _ENTRY))
 
     top = spark.range(1, numPartitions=1).select(
         F.lit(folder.base).alias("path"),
@@ -51,11 +51,12 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = 10_000) -
     passes = [walk(top, entries_per_task)]
     while not (unopened := passes[-1].where("is_folder")).isEmpty():
         passes.append(walk(spread(unopened, "path"), max(1, entries_per_task) << len(passes)))
+    below_root = F.substr("path", F.lit(len(folder.base) + 1))
     return (
         union_all(passes)
         .where("NOT is_folder")
         .select(
-            F.concat(F.lit(folder.uri), F.substr("path", F.lit(len(folder.base) + 1))).alias("path"),
+            F.concat(F.lit(folder.uri), below_root).alias("path"),
             F.expr("timestamp_micros(modified_ns div 1000)").alias("file_modified_at"),
             "size_bytes",
         )

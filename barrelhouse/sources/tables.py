@@ -20,7 +20,7 @@ from barrelhouse.sources.versions import Folder, Version, WriteId, latest_versio
 
 Partitions = Collection[str] | None
 
-# Each write's folder is named like a partition, so that Spark discovers the partitions below it.
+# A partitioned write's folder is named like a partition, so that Spark discovers those below it.
 _WRITE = "write_id"
 
 
@@ -223,9 +223,10 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Store rows where no reader looks yet, and return the folders that they went to."""
-        batch = f"data/{_WRITE}={uuid4().hex}"
+        partitioned = self.layout.partition_name is not None
+        batch = f"data/{_WRITE}={uuid4().hex}" if partitioned else f"data/{uuid4().hex}"
         self.layout.write(rows, self._uri(batch))
-        return self._location.matches(f"{batch}/*=*") if self.layout.partition_name else [batch]
+        return self._location.matches(f"{batch}/*=*") if partitioned else [batch]
 
     def _rewrite(
         self,

@@ -90,7 +90,7 @@ def publish_version(table: Location, version: Version) -> bool:
 
 
 def _latest_number(table: Location) -> int:
-    """Versions are numbered from 1 without gaps, so a search finds the last without listing them."""
+    """Versions are numbered from 1 without gaps, so a search finds the last without a listing."""
     beyond = 1
     while table.exists(_folder(beyond)):
         beyond *= 2

@@ -15,7 +15,15 @@ from tests.support import LandingFolder
 def spark():
     session = build_session(
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

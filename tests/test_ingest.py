@@ -145,7 +145,8 @@ def test_a_file_that_vanishes_after_its_claim_stops_no_other(lake, inbox):
 
 
 def test_every_file_that_matches_the_pattern_is_loaded_whatever_its_name(lake, inbox):
-    for name in ("good.csv", "_c.csv", ".hidden.csv", "_late/b.csv", "2025-01-10T12:00.csv", "é.csv"):
+    names = ("good.csv", "_c.csv", ".hidden.csv", "_late/b.csv", "2025-01-10T12:00.csv", "é.csv")
+    for name in names:
         inbox.put(name, csv_text(OIL, 1))
     ingest(lake, inbox, run_at("first"), [OIL])
     ingest(lake, inbox, run_at("idle", 1), [OIL])

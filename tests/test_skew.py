@@ -57,7 +57,7 @@ def test_a_full_outer_join_spreads_identical_rows(spark, hot_field, hot_side):
 
 def test_the_pairs_of_exact_repeats_in_one_partition_are_spread(spark):
     left, right = (
-        spark.range(3000, numPartitions=1).selectExpr("string(id div 3000) AS field", f"1 AS {name}")
+        spark.range(3000, numPartitions=1).selectExpr("string(id div 3000) field", f"1 AS {name}")
         for name in ("oil", "gas")
     )
     joined = full_outer_join(left, right, ["field"])
@@ -71,7 +71,8 @@ def test_the_checks_count_ten_billion_pairs_without_forming_them(spark):
         row = bronze(spark, feed, fact(**{feed.main_measure: -1}))
         return row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000)))).drop("copy")
 
-    verdict = check_bronze({OIL: repeats(OIL), GAS: repeats(GAS)}, frame(spark, [], schemas.CATALOG))
+    catalog = frame(spark, [], schemas.CATALOG)
+    verdict = check_bronze({OIL: repeats(OIL), GAS: repeats(GAS)}, catalog)
     failed = verdict.report.where("table_name = 'unified' AND NOT passed")
     assert dict(tuples(failed.select("column_name", "failures"))) == {
         "key": 1,

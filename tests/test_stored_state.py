@@ -50,7 +50,8 @@ def assert_books_agree(lake, feed, run_id):
     assert stored and stored == {name: count for name, count in counts.items() if count}
     assert closed.where("status = 'processing'").isEmpty()
     (logged,) = tuples(lake.run_log().read().where(f"{own} AND domain = '{feed.domain}'"))
-    assert logged[2:6] == (len(counts), len(stored), len(counts) - len(stored), sum(stored.values()))
+    rejected = len(counts) - len(stored)
+    assert logged[2:6] == (len(counts), len(stored), rejected, sum(stored.values()))
 
 
 @pytest.mark.parametrize(
@@ -146,6 +147,7 @@ def test_a_delivery_that_stops_before_its_log_row_is_stored_once(lake_after, tmp
     lines = [{"source_file": inventory[0]["source_file"], "prod_date": "1/1/1960", "gas": "2"}] * 2
     write_parquet(tmp_path / "file_inventory.parquet", inventory, schemas.INVENTORY)
     write_parquet(tmp_path / "gas_raw.parquet", lines, schemas.raw(GAS))
+    write_parquet(tmp_path / "oil_raw.parquet", [], schemas.raw(OIL))
     started, start = [], lifecycle.stream_deliveries
 
     def recorded(*arguments, **options):

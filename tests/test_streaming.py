@@ -99,7 +99,10 @@ def test_a_small_batch_over_many_years_rewrites_a_small_part(spark, tmp_path, ar
 
     def rows_by_file_after(name, fields):
         days = [f"{year}-01-01" for year in range(1960, 2020, 10)]
-        rows = [fact(day, field=f"F{n}", source_file=f"{n}.csv", gas=1) for day in days for n in fields]
+        rows = [
+            fact(day, field=f"F{number}", source_file=f"{number}.csv", gas=1)
+            for day, number in itertools.product(days, fields)
+        ]
         lines = [{"source_file": row["source_file"]} for row in rows]
         write_parquet(Path(arrivals.folder, "gas_bronze.parquet", name), rows, schemas.bronze(GAS))
         write_parquet(Path(arrivals.folder, "gas_raw.parquet", name), lines, schemas.raw(GAS))
