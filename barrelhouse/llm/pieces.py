@@ -1,19 +1,15 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
-A text starts as single characters. An agenda holds each adjacent pair that spells a piece, and
-the pair with the best score is merged, leftmost first, until the agenda is empty. No merge can
-join two bytes that are adjacent in no piece. Texts are cut there, and a worker runs the agenda
-once for each distinct segment.
+No merge can join two bytes that are adjacent in no piece. Texts are cut there into segments, and
+``merges`` works off the agenda of each distinct segment of a batch once.
 
 The sentencepiece library reads the model and normalizes texts. It also encodes and decodes some
 rows of every Arrow batch, and the job fails if it disagrees.
 """
 
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +19,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from barrelhouse.llm.arrays import bounded_slices, from_lists, pack, to_lists, unpack
-from barrelhouse.llm.segments import SegmentCache, cut_texts, share_vocabulary
+from barrelhouse.llm.merges import Merger
+from barrelhouse.llm.segments import cut_texts, share_vocabulary
 from barrelhouse.llm.words import SLICE_BYTES, slices
 
 SPACE_MARK = "▁"
@@ -83,16 +80,13 @@ class Pieces:
         kinds = (library.is_byte, library.is_control, library.is_unknown, library.is_unused)
         ordinary = [number for number in numbers if not any(kind(number) for kind in kinds)]
         self._ids = {library.id_to_piece(number): number for number in ordinary}
-        self._costs = {piece: -library.get_score(number) for piece, number in self._ids.items()}
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if not all(map(library.is_byte, self._byte_ids)):
             raise ValueError("Only models with byte fallback are supported")
         self._is_control = np.array([library.is_control(number) for number in numbers])
         self._cuts = self._unmergeable_bytes()
         self._surfaces = self._surface_table()
-        self._cache = SegmentCache(
-            lambda segments: [self.merge(segment).tobytes() for segment in segments], pa.binary()
-        )
+        self.merger = Merger(self._ids, list(map(library.get_score, numbers)), self._byte_ids)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normalized texts, cut into segments that no piece reaches across."""
@@ -101,39 +95,10 @@ class Pieces:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         segments, segment_offsets = self.split(texts)
-        ids, id_offsets = unpack(self._cache(segments), np.int32)
+        coded = segments.dictionary_encode()
+        ids, id_offsets = unpack(self.merger.encode(coded.dictionary).take(coded.indices), np.int32)
         return to_lists(ids, id_offsets[segment_offsets])
 
-    def merge(self, text: str) -> array:
-        """The ids of one segment. Its symbols are a linked list of their first positions."""
-        cost_of, size = self._costs.get, len(text)
-        before, after = list(range(-1, size)), list(range(1, size + 2))
-        agenda = [
-            (cost, start, start + 2)
-            for start in range(size - 1)
-            if (cost := cost_of(text[start : start + 2])) is not None
-        ]
-        heapify(agenda)
-        while agenda:
-            _, start, stop = heappop(agenda)
-            middle = after[start]
-            if not middle or after[middle] != stop:
-                continue  # One of the two symbols has been merged with another since.
-            after[start], after[middle], before[stop] = stop, 0, start
-            if start and (cost := cost_of(text[before[start] : stop])) is not None:
-                heappush(agenda, (cost, before[start], stop))
-            if stop < size and (cost := cost_of(text[start : after[stop]])) is not None:
-                heappush(agenda, (cost, start, after[stop]))
-
-        ids, start = array("i"), 0
-        while start < size:
-            symbol, start = text[start : after[start]], after[start]
-            if (number := self._ids.get(symbol)) is not None:
-                ids.append(number)
-            else:
-                ids.extend(self._byte_ids[byte] for byte in symbol.encode())
-        return ids
-
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids, offsets = from_lists(id_lists)
         size = len(self._is_control)
@@ -171,7 +136,7 @@ class Pieces:
 
 @lru_cache(maxsize=2)
 def load_pieces(serialized: bytes) -> Pieces:
-    """The vocabulary, whose cache stays warm from one task of a worker to the next."""
+    """The vocabulary, which a worker prepares once for all its tasks."""
     return Pieces(serialized)
 
 

@@ -56,10 +56,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
     encoded = encode_pieces(read_table(spark, data_dir, "documents"), PIECE_MODEL)
+    joined_by_commas = F.replace(F.replace(F.to_json("ids"), F.lit("[")), F.lit("]"))
     return decode_pieces(encoded, PIECE_MODEL).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(joined_by_commas, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -31,7 +31,7 @@ def cut_texts(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """
     data, text_starts = unpack(texts, np.uint8)
     is_bound = np.empty(len(data) + 1, bool)
-    is_bound[1:-1] = cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    is_bound[1:-1] = cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_bound[text_starts] = True
     bounds = np.flatnonzero(is_bound)
     return pack(data, bounds).view(pa.string()), np.searchsorted(bounds, text_starts)

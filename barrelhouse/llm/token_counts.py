@@ -75,7 +75,8 @@ class _PreTokenizer:
 def _load(content: bytes, is_json: bool) -> _PreTokenizer:
     if not is_json:
         pieces = load_pieces(content)
-        lengths = SegmentCache(lambda found: [len(pieces.merge(one)) for one in found], pa.int32())
+        encode = pieces.merger.encode_one
+        lengths = SegmentCache(lambda missed: [len(encode(one)) for one in missed], pa.int32())
         return _PreTokenizer(pieces.split, lengths)
 
     tokenizer = Tokenizer.from_buffer(content)

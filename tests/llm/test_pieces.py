@@ -13,7 +13,7 @@ from barrelhouse.llm.queries import PIECE_MODEL, piece_round_trip
 from tests.llm.corpus import documents, odd_rows, sample_rows
 from tests.support import bag, frame, plan_of, tuples
 
-FRAGMENTS = [" ", "    ", "\n", "▁", "the", "ing", "aaa", "====", "<s>", "<0x41>", "é", "漢", "12"]
+FRAGMENTS = [" ", " " * 19, "\n", "▁", "the", "ing" * 11, "aaa", "====", "<s>", "<0x41>", "é", "漢", "1"]
 TEXTS = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=4))).map("".join)
 IDS = st.lists(st.one_of(st.integers(0, 300), st.integers(0, 31_999)), max_size=12)
 
