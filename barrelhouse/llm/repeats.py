@@ -4,7 +4,8 @@ A corpus has about as many n-grams as words, too many for a row each. So a task
 of texts, counts equal keys within it, and sends each shard one packed block with that shard's
 distinct keys. Shards add up the counts and answer each batch with its repeated keys alone.
 
-A batch sends a key once, however often it holds it, so a very frequent key makes no hot shard.
+Only a key's first occurrence in a batch goes to its shard, with the count. The later ones are
+known to be repeats and just pass through any shard, so a very frequent key makes no hot shard.
 Shards have a fixed size and grow in number with the corpus.
 """
 
@@ -18,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelhouse.llm.arrays import group_order, offsets_of, pack, run_offsets, unpack
-from barrelhouse.llm.hashing import KeyTable, shard_of
+from barrelhouse.llm.hashing import KeyTable, mix, shard_of
 from barrelhouse.llm.words import slices
 from barrelhouse.session import expose_package, parallelism
 
 KEYS_PER_SHARD = 1 << 20
 
-# Slots are stored in two halves, because the upper halves compress to nearly nothing. The one
-# block of a batch with a ``context`` holds the second and later occurrences of its keys.
+# Slots are stored in two halves, because the upper halves compress to nearly nothing. Each batch
+# has one block without keys, which carries its ``context``.
 BLOCKS = "shard int, batch long, keys binary, low binary, high binary, counts binary, context binary"
 
 
@@ -101,15 +102,15 @@ def _scatter(batch: int, found: Occurrences, shards: int) -> pa.Table:
     counts = np.zeros(len(order), np.uint32)
     counts[np.minimum.reduceat(order, runs[:-1])] = np.diff(runs)
 
-    firsts, later = np.flatnonzero(counts), np.flatnonzero(counts == 0)
-    targets = shard_of((found.keys if found.routes is None else found.routes)[firsts], shards)
-    by_shard = group_order(targets, shards)
-    bounds = run_offsets(targets[by_shard])
-    order, offsets = np.concatenate([firsts[by_shard], later]), np.append(bounds, len(counts))
+    routes = found.keys if found.routes is None else found.routes
+    targets = shard_of(np.where(counts, routes, mix(found.slots.view(np.uint64) + batch)), shards)
+    order = group_order(targets, shards)
+    bounds = run_offsets(targets[order])
+    offsets = np.append(bounds, len(counts))
     slots, sent = found.slots[order], len(bounds) - 1
     return pa.table(
         {
-            "shard": np.append(targets[by_shard[bounds[:-1]]], np.int32(hash((batch,)) % shards)),
+            "shard": np.append(targets[order[bounds[:-1]]], np.int32(hash((batch,)) % shards)),
             "batch": np.full(sent + 1, batch),
             "keys": pack(found.keys[order], offsets),
             "low": pack(slots.astype(np.uint16), offsets),
@@ -134,7 +135,8 @@ def _answer(shard: pa.Table) -> pa.Table:
     totals = np.empty(len(keys), np.uint32)
     totals[order] = np.repeat(np.minimum(sums, 2**32 - 1).astype(np.uint32), np.diff(runs))
 
-    repeated = (totals > 1) | (counts == 0)
+    totals[counts == 0] = 0
+    repeated = totals != 1
     offsets = offsets_of(repeated)[offsets]
     columns = {name: unpack(shard[name], np.uint16)[0] for name in ("low", "high")}
     for name, values in {"keys": keys, "counts": totals, **columns}.items():
@@ -144,11 +146,10 @@ def _answer(shard: pa.Table) -> pa.Table:
 
 
 def _gather(blocks: pa.Table) -> Repeats:
-    keys, offsets = unpack(blocks["keys"], np.uint64)
+    keys = unpack(blocks["keys"], np.uint64)[0]
     low, high = (unpack(blocks[name], np.uint16)[0].astype(np.int64) for name in ("low", "high"))
-    home = blocks["context"].is_valid().to_numpy()
-    later = np.repeat(home, np.diff(offsets))
     counts = unpack(blocks["counts"], np.uint32)[0].copy()
+    later = counts == 0
     counts[later] = KeyTable(keys[~later], counts[~later]).find(keys[later])[1]
 
     slots = high << 16 | low
