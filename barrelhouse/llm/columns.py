@@ -44,7 +44,8 @@ def located_matches(text: Column, pattern: str) -> Column:
     """Each leftmost non-overlapping ``match``, with its ``start`` and ``end`` in code points."""
 
     def described(match: Column, end: Column) -> Column:
-        return F.struct(match.alias("match"), (end - F.length(match)).alias("start"), end.alias("end"))
+        start = end - F.length(match)
+        return F.struct(match.alias("match"), start.alias("start"), end.alias("end"))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))

@@ -213,7 +213,8 @@ def _pairs(passages: DataFrame, seeds: DataFrame, sections: DataFrame) -> DataFr
         .agg(F.min(start - length).alias("low"), F.max(start + 2 * length).alias("high"))
     )
     low = F.greatest("low", "origin")
-    part = F.slice("content", (low - F.col("origin") + 1).cast("int"), (F.col("high") - low).cast("int"))
+    skipped, taken = (low - F.col("origin")).cast("int"), (F.col("high") - low).cast("int")
+    part = F.slice("content", skipped + 1, taken)
     parts = lookup(placed, passages, ["passage"]).select(
         "row_key", "doc_id", "section", low.alias("low"), part.alias("part")
     )
@@ -227,7 +228,8 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for pairs in batches:
         parts = stretches(pairs["part"])
-        best, shift = align(stretches(pairs["words"]), parts), pairs["low"].to_numpy() - parts.starts
+        best = align(stretches(pairs["words"]), parts)
+        shift = pairs["low"].to_numpy() - parts.starts
         yield pa.record_batch(
             {
                 **{name: pairs[name] for name in ("row_key", "doc_id", "item_id", "item_words")},

@@ -33,7 +33,7 @@ BLOCK_COLUMNS = ["family", "nodes", "pivot", "sizes", "changes", "change_counts"
 
 
 def elect_pivots(sets: DataFrame) -> DataFrame:
-    """For each ``node``, the ``pivot`` that most of its min-hashes name as their most central set."""
+    """Each min-hash of a ``node`` votes for its most central set. The winner is its ``pivot``."""
     ballots = sets.select("node", "centrality", F.explode("sketch").alias("value"))
     best = F.max_by("node", F.struct("centrality", "node")).alias("pivot")
     votes = lookup(ballots, ballots.groupBy("value").agg(best), ["value"])

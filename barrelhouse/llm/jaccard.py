@@ -38,7 +38,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75, width: int = 5) -
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
-    """One row of ``docs`` for each component: the one with the least id. Repeated rows stay once."""
+    """Of each component, the row of ``docs`` with the least id. A repeated row stays once."""
     key, number = private_name("row_key"), private_name("number")
     firsts = _classes(docs, percent, width).where("is_first").select(F.col("row_key").alias(key))
     kept = docs.withColumn(key, row_key()).join(firsts, key, "left_semi")
@@ -46,7 +46,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
     return numbered.where(F.col(number) == 1).drop(key, number)
 
 
-def similar_pairs(docs: DataFrame, percent: int = 75, width: int = 5) -> tuple[DataFrame, DataFrame]:
+def similar_pairs(
+    docs: DataFrame, percent: int = 75, width: int = 5
+) -> tuple[DataFrame, DataFrame]:
     """Every link between different sets, and which set each document has.
 
     A set is named by its least ``doc_id``. The first table has ``set_id``, ``other_id``,
@@ -112,8 +114,9 @@ def _classes(docs: DataFrame, percent: int, width: int) -> DataFrame:
         )
         members = join.blocks.select(F.explode("nodes").alias("node"), "family")
         pivots = join.blocks.select(F.col("family").alias("node"))
-        adopted_pivots = lookup(members.where("node != family"), pivots.distinct(), ["node"], "semi")
-        roots = connected_components(links.union(adopted_pivots), steps.store).toDF("family", "root")
+        # A pivot may itself be a member of another family, which links the two.
+        adopted = lookup(members.where("node != family"), pivots.distinct(), ["node"], "semi")
+        roots = connected_components(links.union(adopted), steps.store).toDF("family", "root")
 
         rooted = lookup(members, roots, ["family"]).join(join.distinct, "node")
         rooted = rooted.select("digest", "first", F.coalesce("root", "family").alias("root"))
@@ -135,7 +138,8 @@ def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[tuple
     for row in families.records(batches):
         one, other = families.Block(row["one_block"]), families.Block(row["other_block"])
         common = one.overlaps(other)
-        yield one, other, common, families.is_linked(common, one.sizes[:, None], other.sizes, percent)
+        linked = families.is_linked(common, one.sizes[:, None], other.sizes, percent)
+        yield one, other, common, linked
 
 
 def _family_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:

@@ -80,7 +80,7 @@ TEMPLATES: dict[str, list[str]] = {
     "MPL-2.0": [_MOZILLA, "under the Mozilla Public License 2.0"],
     "Unlicense": [_UNLICENSE],
     **{
-        name: [wording.format(title=title, version=version) for wording in (_GNU_HEADER, _GNU_NOTICE)]
+        name: [text.format(title=title, version=version) for text in (_GNU_HEADER, _GNU_NOTICE)]
         for name, (title, version) in _GNU.items()
     },
     **{

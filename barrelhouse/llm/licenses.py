@@ -53,7 +53,8 @@ def scan_licenses(
         return (index.value.scan(rows, min_coverage) for rows in slices(batches))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        scan, "doc_id long, license string, matched_words long, coverage double, start long, end long"
+        scan,
+        "doc_id long, license string, matched_words long, coverage double, start long, end long",
     )
 
 

@@ -51,7 +51,8 @@ class Merger:
         """The ids of each segment, as packed 32-bit integers."""
         lengths = pc.utf8_length(segments).to_numpy()
         long = np.flatnonzero(lengths > LONGEST_IN_MATRIX)
-        ids = [np.array(self.encode_one(text), np.int32) for text in segments.take(long).to_pylist()]
+        texts = segments.take(long).to_pylist()
+        ids = [np.array(self.encode_one(text), np.int32) for text in texts]
         parts, numbers = [pa.array([own.tobytes() for own in ids], pa.binary())], [long]
         for done, symbols in self._merge_together(segments, lengths):
             parts.append(self._spell(symbols))
@@ -113,7 +114,8 @@ class Merger:
         """Merge one pair in each row. ``agenda[r, c]`` is for the pair that starts at column c."""
         rows, width = np.arange(len(columns)), symbols.shape[1] - 1
         gone = rows * (width + 1) + columns + 1
-        symbols, agenda, at = np.delete(symbols, gone), np.delete(agenda, gone), rows * width + columns
+        symbols, agenda = np.delete(symbols, gone), np.delete(agenda, gone)
+        at = rows * width + columns
         symbols[at], agenda[at] = agenda[at] - 1, 0
         changed = np.concatenate([at[columns > 0] - 1, at[columns < width - 1]])
         agenda[changed] = self._entries(symbols[changed], symbols[changed + 1])
@@ -131,7 +133,8 @@ class Merger:
             characters, which = np.unique(flat[unknown] - self._size, return_inverse=True)
             spelled = [np.array(self._as_bytes(chr(one)), np.int32).tobytes() for one in characters]
             singly = pack(flat, np.arange(len(flat) + 1))
-            replaced = pc.replace_with_mask(singly, pa.array(unknown), pa.array(spelled).take(which))
+            as_bytes = pa.array(spelled).take(which)
+            replaced = pc.replace_with_mask(singly, pa.array(unknown), as_bytes)
             flat, bounds = unpack(replaced, np.int32)
             offsets = bounds[offsets]
         return pack(flat, offsets)

@@ -123,7 +123,7 @@ def _model_blocks(model: LanguageModel, shards: int, copies: int) -> DataFrame:
         .repartitionById(shards, "task")
         .groupBy("task")
         .applyInArrow(packed, "task int, keys binary, weights binary")
-        .withColumn("task", F.explode(F.sequence("task", F.lit(shards * copies - 1), F.lit(shards))))
+        .withColumn("task", F.expr(f"explode(sequence(task, {shards * copies - 1}, {shards}))"))
     )
 
 

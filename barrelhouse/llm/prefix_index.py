@@ -63,7 +63,8 @@ def _tiles(entries: DataFrame) -> DataFrame:
 
 
 def _probe(entries: pa.Table) -> pa.Table:
-    entries = entries.sort_by([("tile", "ascending"), ("size", "ascending"), ("reach", "descending")])
+    order = [("tile", "ascending"), ("size", "ascending"), ("reach", "descending")]
+    entries = entries.sort_by(order)
     tile, side, family, size, reach, previous = (
         entries[name].to_numpy() for name in ("tile", "side", "family", "size", "reach", "previous")
     )

@@ -1,8 +1,7 @@
 """Ready-made reports that apply each corpus operator to a folder of Parquet tables.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Long outputs such as texts
-and token ids are reported as digests, so that two runs are easy to compare.
+``tables`` describes the folder. Long outputs such as texts and token ids are reported as digests,
+so that two runs are easy to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +17,7 @@ from barrelhouse.llm.search import quantize, top_k
 from barrelhouse.llm.secrets import scan_secrets
 from barrelhouse.llm.sharding import assign_shards
 from barrelhouse.llm.substrings import remove_repeated_passages
+from barrelhouse.llm.tables import read_table, trusted_documents
 from barrelhouse.llm.token_counts import count_tokens
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -25,16 +25,6 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of the documents that are labelled as good, and not as toxic."""
-    labels = read_table(spark, data_dir, "labels")
-    return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-
-
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each benchmark item that a document holds, verbatim or edited, and where."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -124,7 +114,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth embedding, the 20 others with the highest inner product, at 1/64 steps."""
+    """For every twentieth embedding, the 20 others with the highest quantized inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
     rows = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
     return top_k(rows, rows.where("vec_id % 20 = 0").toDF("query_id", "vector"), k=20)

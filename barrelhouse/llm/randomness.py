@@ -55,7 +55,8 @@ def log_p_value(token: Column, encoding: Column) -> Column:
 
     def battery(values: Column) -> Column:
         uniformity = let(_class_chi_squared(token, encoding), partial(_uniformity, values, size))
-        return _fisher(uniformity + _runs(values, size) + _serial_correlation(values, size), tests=4)
+        order = _runs(values, size) + _serial_correlation(values, size)
+        return _fisher(uniformity + order, tests=4)
 
     return let(F.transform(F.split(token, ""), lambda one: F.instr(alphabet, one) - 1), battery)
 
@@ -114,7 +115,8 @@ def _both_tails(score: Column) -> Column:
     """ln P(|Z| > |score|), within 2% by the approximation of Börjesson and Sundberg (1979)."""
 
     def tails(z: Column) -> Column:
-        return math.log(2 / math.pi) / 2 - z * z / 2 - F.log(0.661 * z + 0.339 * F.sqrt(z * z + 5.51))
+        divisor = 0.661 * z + 0.339 * F.sqrt(z * z + 5.51)
+        return math.log(2 / math.pi) / 2 - z * z / 2 - F.log(divisor)
 
     return F.least(let(F.abs(score), tails), F.lit(0.0))
 

@@ -27,7 +27,9 @@ KEYS_PER_SHARD = 1 << 20
 
 # Slots are stored in two halves, because the upper halves compress to nearly nothing. Each batch
 # has one block without keys, which carries its ``context``.
-BLOCKS = "shard int, batch long, keys binary, low binary, high binary, counts binary, context binary"
+BLOCKS = """
+    shard int, batch long, keys binary, low binary, high binary, counts binary, context binary
+"""
 
 
 @dataclass(frozen=True)

@@ -46,7 +46,8 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     row_count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     per_tile = max(1, TILE_COMPONENTS // (width or 1))
     groups = queries.count() // per_tile + 1
-    shards = max(row_count // per_tile + 1, rows.sparkSession.sparkContext.defaultParallelism // groups)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shards = max(row_count // per_tile + 1, cores // groups)
 
     def dealt(side: DataFrame, is_query: bool) -> DataFrame:
         own = F.pmod(F.xxhash64("id"), F.lit(groups if is_query else shards))
@@ -100,7 +101,8 @@ def _competitive(queries: np.ndarray, postings: np.ndarray, thresholds: np.ndarr
     skipped = 2 * slack[:, 1:] < thresholds[:, None]
     essential = np.where(np.take_along_axis(skipped, np.argsort(terms, axis=1), axis=1), 0, queries)
 
-    partial_scores, unprobed = essential @ postings, skipped.sum(axis=1)
+    traversed = (essential != 0).any(axis=0)
+    partial_scores, unprobed = essential[:, traversed] @ postings[traversed], skipped.sum(axis=1)
     needed = thresholds - slack[np.arange(len(queries)), unprobed]
     query, row = np.nonzero(partial_scores > needed[:, None])
     score, left = partial_scores[query, row], unprobed[query]

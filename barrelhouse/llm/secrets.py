@@ -24,7 +24,9 @@ from barrelhouse.llm.randomness import encoding_of, log_p_value
 KINDS = ["assign", "access", "hex", "random"]
 
 # A value given to a telling name, an access key id, a run of hex digits, and any long token.
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX_RUN = r"[0-9a-f]{16,}"
 LONG_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
@@ -73,7 +75,8 @@ def _tested(token: Column) -> Column:
 
 def _cutoffs(docs: DataFrame, rate: float) -> dict[int, int]:
     """For each stratum with discoveries, the first bin whose tokens are cleared."""
-    tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LONG_TOKEN), 0)).alias("token"))
+    long_tokens = F.regexp_extract_all("text", F.lit(LONG_TOKEN), 0)
+    tokens = docs.select(F.explode(long_tokens).alias("token"))
     tested = tokens.select(F.xxhash64("token"), _tested(F.col("token")).alias("test")).distinct()
     counts = defaultdict(dict)
     # At most a row for each encoding, doubling of length and bin.

@@ -42,7 +42,9 @@ class SegmentCache:
 
     _ENTRY_BYTES = 150
 
-    def __init__(self, encode: Callable[[list[str]], list], kind: pa.DataType, size: int = 96 << 20):
+    def __init__(
+        self, encode: Callable[[list[str]], list], kind: pa.DataType, size: int = 96 << 20
+    ):
         self._encode, self._kind, self._size = encode, kind, size
         self._known: dict[str, object] = {}
         self._used = 0

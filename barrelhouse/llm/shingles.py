@@ -55,7 +55,8 @@ def _shingles(rows: pa.RecordBatch, width: int) -> Occurrences:
     sums = [row_sums(part.view(np.int64), offsets_of(sizes)) for part in (keys, mix(keys))]
     digests = pack(np.stack(sums, axis=1).ravel(), 2 * np.arange(len(rows) + 1))
     columns = [rows["row_key"], rows["doc_id"], pa.array(sizes), digests]
-    return Occurrences(keys, owner, pa.record_batch(columns, ["row_key", "doc_id", "size", "digest"]))
+    context = pa.record_batch(columns, ["row_key", "doc_id", "size", "digest"])
+    return Occurrences(keys, owner, context)
 
 
 def _sequence_hashes(words: Words, rows: np.ndarray) -> np.ndarray:

@@ -60,7 +60,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, shortest: int =
 
     touched = F.col("n_removed") > 0
     shortened = F.arrow_udf(_cut, "string")(F.when(touched, F.col("text")), "removed")
-    return attach(docs, spans).withColumn("text", F.when(touched, shortened).otherwise(F.col("text")))
+    return attach(docs, spans).withColumn("text", F.coalesce(F.when(touched, shortened), "text"))
 
 
 def _lengths(window: int, shortest: int) -> list[int]:

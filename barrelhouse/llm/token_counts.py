@@ -133,7 +133,7 @@ def _is_known(step: dict) -> bool:
             return True
         case {"type": "Replace", "pattern": {"Regex": pattern}, "content": " "}:
             return pattern == r"\s+"
-        case {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}:
+        case {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}:
             return pattern == _WORD_PATTERN
     return False
 
@@ -143,7 +143,9 @@ def _hashes(pre_tokens: pa.Array) -> np.ndarray:
     return span_hashes(data, bounds[:-1], bounds[1:])
 
 
-def _frequent_lengths(sample: DataFrame, load: Callable[[], _PreTokenizer], entries: int) -> KeyTable:
+def _frequent_lengths(
+    sample: DataFrame, load: Callable[[], _PreTokenizer], entries: int
+) -> KeyTable:
     """A few tasks each report their most frequent pre-tokens, and the reports are merged."""
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +160,8 @@ def _frequent_lengths(sample: DataFrame, load: Callable[[], _PreTokenizer], entr
         columns = [_hashes(pre_tokens).view(np.int64), pre_tokenizer.lengths(pre_tokens)]
         yield pa.record_batch([*columns, single(seen["uses"])], ["key", "length", "uses"])
 
-    reports = sample.repartition(_SAMPLE_TASKS).mapInArrow(report, "key long, length int, uses long")
+    dealt = sample.repartition(_SAMPLE_TASKS)
+    reports = dealt.mapInArrow(report, "key long, length int, uses long")
     chosen = _most_used(reports.toArrow(), ["key", "length"], entries)
     return KeyTable(chosen["key"].to_numpy().view(np.uint64), chosen["length"].to_numpy())
 

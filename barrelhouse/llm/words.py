@@ -56,7 +56,8 @@ class Words:
 
         With ``ascii_case`` only A-Z are lowered, so that byte positions stay those of the texts.
         """
-        data, text_starts = _with_line_ends((pc.ascii_lower if ascii_case else pc.utf8_lower)(texts))
+        lower = pc.ascii_lower if ascii_case else pc.utf8_lower
+        data, text_starts = _with_line_ends(lower(texts))
         in_word = _classify(data, _NOT_ASCII_MARK).copy()
         # U+0080 to U+00BF and U+2000 to U+207F: no-break spaces, dashes, typographic quotes.
         latin = np.flatnonzero(data == 0xC2)

@@ -32,7 +32,8 @@ def test_full_alignment_finds_the_best_score_and_its_span():
     assert best.score.tolist() == list(map(best_score, patterns, texts))
     for pattern, score, start, end in zip(patterns, best.score, best.start, best.end):
         assert best_score(pattern, packed.words[start:end].tolist()) == score
-    assert (MATCH * best.matches >= best.score).all() and (best.matches <= best.end - best.start).all()
+    assert (MATCH * best.matches >= best.score).all()
+    assert (best.matches <= best.end - best.start).all()
 
 
 def test_banded_alignment_stays_within_its_band():

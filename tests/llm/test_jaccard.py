@@ -10,8 +10,9 @@ import pytest
 from barrelhouse.llm import families, prefix_index
 from barrelhouse.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from barrelhouse.llm.queries import jaccard_components
+from barrelhouse.llm.queries_sql import JACCARD_COMPONENTS
 from tests.llm.corpus import Rows, documents, edited, numbered, odd_rows, prose, sample_rows, text
-from tests.support import bag
+from tests.support import assert_matches_sql, bag
 
 
 def shingles(content: str | None, width: int) -> frozenset:
@@ -72,7 +73,7 @@ def test_every_link_is_found_when_lists_are_cut_into_tiles(spark, monkeypatch):
 
     pairs, members = similar_pairs(documents(spark, rows), percent=60, width=2)
 
-    assert bag(members) == Counter((doc_id, names[shingles(content, 2)]) for doc_id, content in rows)
+    assert bag(members) == Counter((doc_id, names[shingles(own, 2)]) for doc_id, own in rows)
     assert bag(pairs) == Counter(
         (*sorted([names[one], names[other]]), common, union)
         for one, other, common, union in all_links(set(names), 60)
@@ -98,4 +99,6 @@ def test_a_threshold_of_zero_is_refused(spark):
 
 def test_report_on_the_sample(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(sample)]
-    assert bag(jaccard_components(spark, str(sample))) == components(rows)
+    report = jaccard_components(spark, str(sample))
+    assert bag(report) == components(rows)
+    assert_matches_sql(report, JACCARD_COMPONENTS, str(sample))

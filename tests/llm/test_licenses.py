@@ -42,7 +42,8 @@ def test_coverage_of_edited_and_partial_copies(spark):
     words = prose(1, 100)
     texts = [words[:50] + prose(2, 12) + words[55:], edited(words, 3, 8), words[:79], words[20:]]
     docs = documents(spark, numbered([" * ".join(own).title() for own in texts]))
-    found = dict(tuples(scan_licenses(docs, {"own": [" ".join(words)]}).select("doc_id", "coverage")))
+    result = scan_licenses(docs, {"own": [" ".join(words)]})
+    found = dict(tuples(result.select("doc_id", "coverage")))
     assert found == {0: 0.95, 1: pytest.approx(0.96, abs=0.04), 3: 0.8}
 
 
@@ -70,6 +71,7 @@ def test_report_on_the_sample_holds_every_verbatim_notice(spark, sample):
         for notice, name in SAMPLE_NOTICES.items()
         if notice in row["text"]
     }
-    mentions = {r["doc_id"] for r in rows if any(w in r["text"].lower() for w in ("licen", "rights"))}
+    lowered = {row["doc_id"]: row["text"].lower() for row in rows}
+    mentions = {doc_id for doc_id, own in lowered.items() if "licen" in own or "rights" in own}
     assert verbatim and verbatim <= found and {doc_id for doc_id, _ in found} <= mentions
     assert "Exchange" not in plan_of(report)

@@ -13,7 +13,10 @@ from barrelhouse.llm.queries import PIECE_MODEL, piece_round_trip
 from tests.llm.corpus import documents, odd_rows, sample_rows
 from tests.support import bag, frame, plan_of, tuples
 
-FRAGMENTS = [" ", " " * 19, "\n", "▁", "the", "ing" * 11, "aaa", "====", "<s>", "<0x41>", "é", "漢", "1"]
+FRAGMENTS = [
+    *(" ", "    ", " " * 19, "\n", "▁", "the", "ing", "ing" * 11, "aaa", "===="),
+    *("<s>", "<0x41>", "é", "漢", "12"),
+]
 TEXTS = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=4))).map("".join)
 IDS = st.lists(st.one_of(st.integers(0, 300), st.integers(0, 31_999)), max_size=12)
 
@@ -42,7 +45,9 @@ def test_round_trip(spark, pieces, rows):
     encoded = encode_pieces(documents(spark, rows, "ids", "DECODED"), PIECE_MODEL, check_every=1)
     result = decode_pieces(encoded, PIECE_MODEL, check_every=1).select("doc_id", "ids", "decoded")
     expected = [(doc_id, pieces.library.encode(text or "")) for doc_id, text in rows]
-    assert bag(result) == Counter((n, tuple(ids), pieces.library.decode(ids)) for n, ids in expected)
+    assert bag(result) == Counter(
+        (doc_id, tuple(ids), pieces.library.decode(ids)) for doc_id, ids in expected
+    )
 
 
 def test_missing_ids_decode_to_nothing(spark):
@@ -60,8 +65,9 @@ def test_report_on_the_sample(spark, pieces, sample):
         return hashlib.sha256(content.encode()).hexdigest()
 
     rows, report = sample_rows(sample), piece_round_trip(spark, str(sample))
+    decode = pieces.library.decode
     assert "Exchange" not in plan_of(report) and plan_of(report).count("encode(text") == 1
     assert bag(report) == Counter(
-        (row["doc_id"], len(ids), digest(",".join(map(str, ids))), digest(pieces.library.decode(ids)))
+        (row["doc_id"], len(ids), digest(",".join(map(str, ids))), digest(decode(ids)))
         for row, ids in zip(rows, pieces.library.encode([row["text"] or "" for row in rows]))
     )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from barrelhouse.llm import search
 from barrelhouse.llm.queries import nearest_vectors
+from barrelhouse.llm.queries_sql import NEAREST_VECTORS
 from tests.llm.corpus import sample_rows
-from tests.support import bag, frame, tuples
+from tests.support import assert_matches_sql, bag, frame, tuples
 
 
 def all_pairs_top(rows: list[tuple], queries: list[tuple], k: int) -> Counter:
@@ -62,11 +63,14 @@ def test_nothing_to_find(spark, rows, queries):
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.01], [], None, [1.0, None], [math.nan], [-math.inf], [1e30]]
     rows = frame(spark, [(vector,) for vector in vectors], "v array<float>")
-    assert tuples(rows.select(search.quantize(F.col("v"), 64))) == [((32, -1),), ((),), *[(None,)] * 5]
+    quantized = rows.select(search.quantize(F.col("v"), 64))
+    assert tuples(quantized) == [((32, -1),), ((),), *[(None,)] * 5]
 
 
 def test_report_on_the_sample(spark, sample):
     embeddings = sample_rows(sample, "embeddings")
     rows = [(row["vec_id"], [math.floor(64 * x) for x in row["embedding"]]) for row in embeddings]
     queries = [row for row in rows if row[0] % 20 == 0]
-    assert bag(nearest_vectors(spark, str(sample))) == all_pairs_top(rows, queries, 20)
+    report = nearest_vectors(spark, str(sample))
+    assert bag(report) == all_pairs_top(rows, queries, 20)
+    assert_matches_sql(report, NEAREST_VECTORS, str(sample))

@@ -75,7 +75,7 @@ def test_p_values_of_random_keys_are_about_uniform(spark):
 
 
 def test_random_keys_are_reported_and_structured_tokens_are_cleared(spark):
-    keys = [random_key(n, name, length) for name in ENCODINGS for length in (24, 64) for n in range(9)]
+    keys = [random_key(n, name, size) for name in ENCODINGS for size in (24, 64) for n in range(9)]
     docs = documents(spark, numbered([f"é {token} ." for token in keys + STRUCTURED]))
     spans = scan_secrets(docs).select("text", F.inline("secrets")).where("kind = 'random'")
     reported = {text[start:end] for text, _, start, end, _ in tuples(spans)}

@@ -38,7 +38,7 @@ def test_a_hot_group_is_split_between_shards_and_tasks(spark):
     assert max(bag(result.selectExpr("spark_partition_id()")).values()) < 450
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), [(1, "same")] * 50, []], ids=["odd", "repeats", "none"])
+@pytest.mark.parametrize("rows", [odd_rows(), [(1, "same")] * 50, []], ids=["odd", "equal", "none"])
 def test_every_row_gets_one_place(spark, rows):
     result = assign_shards(documents(spark, rows, "SIZE", "shard", "slot", "group"), shards=4)
     assert sum(shard_sizes(result)) == sum(len((row[1] or "").encode()) + 1 for row in rows)
@@ -49,7 +49,8 @@ def test_written_shards_hold_the_same_places_for_any_input_layout(spark, tmp_pat
     docs = documents(spark, numbered([text(number, 5) for number in range(300)]))
     write_shards(docs, str(tmp_path / "shards"), shards=3)
     expected = assign_shards(docs.repartition(5), shards=3)
-    assert bag(spark.read.parquet(str(tmp_path / "shards")).select(expected.columns)) == bag(expected)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert bag(written.select(expected.columns)) == bag(expected)
 
 
 def test_report_on_the_sample(spark, sample):

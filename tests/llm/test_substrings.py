@@ -8,9 +8,10 @@ from collections import Counter
 import pytest
 
 from barrelhouse.llm.queries import substring_dedup
+from barrelhouse.llm.queries_sql import SUBSTRING_DEDUP
 from barrelhouse.llm.substrings import remove_repeated_passages
 from tests.llm.corpus import documents, numbered, odd_rows, prose, sample_rows, text
-from tests.support import bag, tuples
+from tests.support import assert_matches_sql, bag, tuples
 
 
 def words_of(content: str | None) -> list[str]:
@@ -32,7 +33,7 @@ def kept_words(texts: list[str | None], window: int) -> list[list[str]]:
 @pytest.mark.parametrize("window, shortest", [(35, 8), (16, 1), (1, 8)])
 def test_equals_a_count_of_every_window(spark, window, shortest):
     passage, coin = prose(1, 80), random.Random(2)
-    texts = [f"{text(size, 20)} {' '.join(passage[:size])} {text(-size - 99, 9)}" for size in (34, 35, 60)]
+    texts = [f"{text(n, 20)} {' '.join(passage[:n])} {text(n + 99, 9)}" for n in (34, 35, 60)]
     texts += [" ".join(passage), "\n".join(passage[40:]), "ab " * 35, "cd " * 36, text(3, 40) * 2]
     texts += [" ".join(coin.choices("01", k=300)) for _ in range(6)]
     rows = numbered(texts) + odd_rows()
@@ -61,12 +62,13 @@ def test_layout_is_kept_and_spans_are_reported(spark):
 
 def test_windows_do_not_reach_from_one_text_into_the_next(spark):
     first, second = text(1, 8), text(2, 8)
-    texts = [f"{text(10 + n, 20)} {first}" if n % 2 else f"{second} {text(10 + n, 20)}" for n in range(40)]
+    own = [text(10 + n, 20) for n in range(40)]
+    texts = [f"{words} {first}" for words in own[:20]] + [f"{second} {words}" for words in own[20:]]
     result = remove_repeated_passages(documents(spark, numbered(texts)), window=16)
     assert result.where("n_removed > 0").isEmpty()
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, text(1, 99))]], ids=["none", "null", "unique"])
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, text(1, 99))]], ids=["none", "null", "one"])
 def test_nothing_repeated(spark, rows):
     result = remove_repeated_passages(documents(spark, rows))
     assert tuples(result.select("doc_id", "text")) == rows
@@ -79,4 +81,6 @@ def test_report_on_the_sample(spark, sample):
         for row, kept in zip(rows, kept_words([row["text"] for row in rows], 35))
         for size in [len(words_of(row["text"]))]
     )
-    assert bag(substring_dedup(spark, str(sample))) == expected
+    report = substring_dedup(spark, str(sample))
+    assert bag(report) == expected
+    assert_matches_sql(report, SUBSTRING_DEDUP, str(sample))
