@@ -1,6 +1,6 @@
 """Intermediate tables of a job with several steps, and their removal when it ends."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -28,22 +28,35 @@ class Steps:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = scratch_folder(spark, "steps")
+        self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> "Steps":
         return self
 
     def __exit__(self, *failure) -> None:
-        own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        self._remove(self._folder)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, for use within the block."""
-        return self._write(rows, f"{self._folder}/{uuid4().hex}")
+        path = f"{self._folder}/{uuid4().hex}"
+        stored = self._write(rows, path)
+        self._paths[stored] = path
+        return stored
+
+    def advance(self, stored: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store ``step`` of an earlier table of this block, and remove that earlier table."""
+        following = self.store(step(stored))
+        self._remove(self._paths.pop(stored))
+        return following
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, into a table that stays."""
         return self._write(rows, scratch_folder(self._spark, "result"))
 
+    def _remove(self, own_folder: str) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
         with _settings(self._spark, _FREE_SHUFFLES):
             rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)

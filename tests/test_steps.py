@@ -15,3 +15,13 @@ def test_only_the_result_outlasts_a_job_even_one_that_fails(spark):
         raise ZeroDivisionError
     assert result.count() == 3
     assert [name.split("-")[0] for name in set(shared.matches("*")) ^ before] == ["result"]
+
+
+def test_advancing_keeps_only_the_latest_table(spark):
+    shared = Location(spark, shared_folder(spark))
+    with Steps(spark) as steps:
+        numbers = steps.store(spark.range(10))
+        for _ in range(3):
+            numbers = steps.advance(numbers, lambda rows: rows.selectExpr("2 * id AS id"))
+        assert len(shared.matches("steps-*/*")) == 1
+        assert numbers.groupBy().max().first()[0] == 72
