@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelhouse.llm.arrays import group_order, offsets_of, pack, run_offsets, unpack
-from barrelhouse.llm.hashing import KeyTable, mix, shard_of
+from barrelhouse.llm.hashing import KeyTable, combine, shard_of
 from barrelhouse.llm.words import slices
 from barrelhouse.session import expose_package, parallelism
 
 KEYS_PER_SHARD = 1 << 20
+# Later occurrences stay together in stretches of this many, in which repeated passages compress.
+_PASSED_TOGETHER = 8192
 
 # Slots are stored in two halves, because the upper halves compress to nearly nothing. Each batch
 # has one block without keys, which carries its ``context``.
@@ -105,7 +107,8 @@ def _scatter(batch: int, found: Occurrences, shards: int) -> pa.Table:
     counts[np.minimum.reduceat(order, runs[:-1])] = np.diff(runs)
 
     routes = found.keys if found.routes is None else found.routes
-    targets = shard_of(np.where(counts, routes, mix(found.slots.view(np.uint64) + batch)), shards)
+    stretch = np.cumsum(counts == 0, dtype=np.uint64) // _PASSED_TOGETHER
+    targets = shard_of(np.where(counts, routes, combine(stretch, np.uint64(batch))), shards)
     order = group_order(targets, shards)
     bounds = run_offsets(targets[order])
     offsets = np.append(bounds, len(counts))

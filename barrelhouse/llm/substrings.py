@@ -54,7 +54,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, shortest: int =
             if not repeats.count_repeats(found):
                 break
             extend = partial(_extend, length=length, longer=longer, window=window)
-            found = steps.store(repeats.refine_repeats(found, extend))
+            found = steps.advance(found, partial(repeats.refine_repeats, derive=extend))
         spans = repeats.map_repeats(found, partial(_covered, window=window), _SPANS)
         spans = steps.result(spans.distinct())
 
