@@ -1,6 +1,6 @@
 """Intermediate tables of a job with several steps, and their removal when it ends."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barrelhouse.session import scratch_folder
 
 # A stored step is never recomputed, so the shuffle files behind it can go at once.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Rows may hold whole arrays, so row groups are kept small and their size is checked often.
 _SMALL_ROW_GROUPS = {
@@ -58,18 +58,19 @@ class Steps:
         path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
-        with _settings(self._spark, _FREE_SHUFFLES):
+        with _turned_on(self._spark, _FREE_SHUFFLES):
             rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+def _turned_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Only the step that turns a setting on turns it off, so overlapping steps leave it off."""
+    was_off = spark.conf.get(setting) == "false"
     try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
+        if was_off:
+            spark.conf.set(setting, "true")
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        if was_off:
+            spark.conf.set(setting, "false")
