@@ -29,6 +29,9 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
+# A task holds several copies of a batch outside the JVM's heap, and Spark's default is 64 MB.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "5m"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -95,11 +98,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let the Python tasks of a local session import this package, wherever it was loaded from.
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Bound the batches that Python tasks are sent, and let those tasks import this package.
 
-    A cluster gets the package through ``--py-files`` or has it installed.
+    A batch size that the session has set stands. Only a local session needs help with the import:
+    a cluster gets the package through ``--py-files`` or has it installed.
     """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE)
     environment, home = spark.sparkContext.environment, str(Path(__file__).parents[1])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _is_local(spark) and home not in paths:

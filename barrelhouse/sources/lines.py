@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barrelhouse.functions.text import WHITE_SPACE
-from barrelhouse.session import expose_package, spread
+from barrelhouse.session import prepare_python_tasks, spread
 from barrelhouse.sources.filesystem import TaskFolder
 
 Batches = Iterator[pa.RecordBatch]
@@ -34,7 +34,7 @@ def read_pieces(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) ->
     mark. The pieces together hold everything after it, and are dealt out to all executors. A file
     with nothing after its header, or one that is gone, gives no row.
     """
-    expose_package(files.sparkSession)
+    prepare_python_tasks(files.sparkSession)
     folder = TaskFolder.of(files.sparkSession, root)
 
     def add_headers(batches: Batches) -> Batches:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelhouse.operators.joins import union_all
-from barrelhouse.session import expose_package, materialize, spread
+from barrelhouse.session import materialize, prepare_python_tasks, spread
 from barrelhouse.sources.filesystem import TaskFolder
 
 Batches = Iterator[pa.RecordBatch]
@@ -34,7 +34,7 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = 10_000) -
     it has found but not opened are dealt out anew to all executors, and so on at every depth. The
     allowance doubles with each pass, which keeps the passes few.
     """
-    expose_package(spark)
+    prepare_python_tasks(spark)
     folder = TaskFolder.of(spark, root)
 
     def walk(folders: DataFrame, allowance: int) -> DataFrame:
@@ -103,7 +103,7 @@ def _open_folder(filesystem: FileSystem, path: str) -> Iterator[dict]:
 
 def fill_checksums(files: DataFrame, root: str) -> DataFrame:
     """Give listed files whose ``md5_hash`` is null one, reading each file a piece at a time."""
-    expose_package(files.sparkSession)
+    prepare_python_tasks(files.sparkSession)
     folder = TaskFolder.of(files.sparkSession, root)
 
     def md5(path: str) -> str | None:

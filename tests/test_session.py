@@ -3,10 +3,11 @@
 from datetime import datetime
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from barrelhouse import Run
-from barrelhouse.session import concurrently, materialize, shared_folder
+from barrelhouse.session import concurrently, materialize, prepare_python_tasks, shared_folder
 
 
 def session_on(master, conf):
@@ -41,3 +42,12 @@ def test_all_steps_run_before_a_failure_is_raised(spark):
 def test_a_run_time_needs_a_zone():
     with pytest.raises(ValueError, match="time zone"):
         Run("r", datetime(2025, 1, 10))
+
+
+def test_python_tasks_get_wide_rows_in_small_batches(spark):
+    prepare_python_tasks(spark)
+    wide = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    sizes = wide.mapInArrow(
+        lambda batches: (pa.record_batch({"size": [one.nbytes]}) for one in batches), "size long"
+    )
+    assert max(row.size for row in sizes.collect()) < 6 << 20
