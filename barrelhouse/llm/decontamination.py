@@ -20,7 +20,7 @@ from barrelhouse.llm.documents import attach, row_key
 from barrelhouse.llm.hashing import BloomFilter
 from barrelhouse.llm.words import Words, slices
 from barrelhouse.operators.joins import lookup
-from barrelhouse.session import expose_package
+from barrelhouse.session import prepare_python_tasks
 from barrelhouse.steps import Steps
 
 # A longer item is aligned in sections that overlap by half, which bounds the cost of a pair.
@@ -75,7 +75,7 @@ def drop_contaminated(
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    expose_package(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     with Steps(docs.sparkSession) as steps:
         sections = steps.store(_sections(benchmark, sensitivity.seed_words))
         seeds = steps.store(_rare_seeds(docs, sections, sensitivity, steps))

@@ -89,18 +89,17 @@ class KeyTable:
 
 
 class BloomFilter:
-    """A superset of a table's keys that takes 32 MB at most, however many keys there are.
+    """A superset of a table's keys in ``max_bytes`` at most, however many keys there are.
 
     A key sets three bits of one 64-bit word. Too many keys only let more strangers pass.
     """
 
-    MAX_WORD_BITS = 22
     _SHIFTS = (0, 6, 12)
 
-    def __init__(self, keys: DataFrame):
+    def __init__(self, keys: DataFrame, max_bytes: int = 32 << 20):
         """Spark builds the words from a one-column table of hashes, and only they are fetched."""
         key = F.col(keys.columns[0])
-        bits = min(self.MAX_WORD_BITS, max(16, (keys.count() // 4).bit_length()))
+        bits = min(max_bytes.bit_length() - 4, max(16, (keys.count() // 4).bit_length()))
         self._shift = 64 - bits
         one, two, three = (
             F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))

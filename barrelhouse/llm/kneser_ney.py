@@ -23,7 +23,7 @@ from barrelhouse.llm.arrays import offsets_of, ranges
 from barrelhouse.llm.hashing import mix
 from barrelhouse.llm.words import Words, slices
 from barrelhouse.operators.joins import lookup, union_all
-from barrelhouse.session import expose_package
+from barrelhouse.session import prepare_python_tasks
 from barrelhouse.steps import Steps
 
 MAX_ORDER = 5
@@ -53,7 +53,7 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
     """The model of all texts of ``docs``. Without any row, every text has probability 1."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
-    expose_package(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     with Steps(docs.sparkSession) as steps:
         words, *longer = _adjusted_counts(docs, order, steps)
         spectrum = _Spectrum.of(words)

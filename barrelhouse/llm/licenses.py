@@ -21,7 +21,7 @@ from barrelhouse.llm.arrays import ranges, run_offsets, split_where
 from barrelhouse.llm.hashing import KeyTable, window_hashes
 from barrelhouse.llm.license_texts import TEMPLATES
 from barrelhouse.llm.words import Words, slices
-from barrelhouse.session import expose_package
+from barrelhouse.session import prepare_python_tasks
 
 GRAM_WORDS = 3
 # A verbatim run of WINDOW + GRAM_WORDS - 1 words always holds a fingerprint.
@@ -46,7 +46,7 @@ def scan_licenses(
     A document without a match, such as a null or empty one, has no row. Rows are scanned one by
     one, so a null id is reported as null and a repeated row as often as it occurs.
     """
-    expose_package(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     index = docs.sparkSession.sparkContext.broadcast(_TemplateIndex(templates))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,8 +50,8 @@ def perplexity_by_key(
     copies = 1 + estimated_words(docs) // (_WORDS_PER_NGRAM * shards * _NGRAMS_PER_SHARD)
     frequent = model.ngrams.orderBy(F.desc("uses"), "key").limit(frequent_ngrams).toArrow()
     table = KeyTable(frequent["key"].to_numpy().view(np.uint64), frequent["weight"].to_numpy())
-    router = _Router(model.order, shards, table, BloomFilter(model.ngrams.select("key")))
-    router = spark.sparkContext.broadcast(router)
+    known = BloomFilter(model.ngrams.select("key"), max_bytes=8 << 20)
+    router = spark.sparkContext.broadcast(_Router(model.order, shards, table, known))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copy = TaskContext.get().partitionId() % copies

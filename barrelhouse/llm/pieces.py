@@ -25,6 +25,9 @@ from barrelhouse.llm.words import SLICE_BYTES, slices
 
 SPACE_MARK = "▁"
 
+# The more bytes of text, the greater the share of segments that are repeats.
+_ENCODED_TOGETHER = 3 << 20
+
 
 def encode_pieces(docs: DataFrame, model: str, check_every: int = 64) -> DataFrame:
     """``docs`` with ``ids``: the pieces of each whole text, without begin or end ids.
@@ -37,7 +40,7 @@ def encode_pieces(docs: DataFrame, model: str, check_every: int = 64) -> DataFra
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = load_pieces(vocabulary.value)
-        for texts in slices(batches):
+        for texts in slices(batches, _ENCODED_TOGETHER):
             texts = texts.fill_null("")
             ids = pieces.encode(texts)
             sample = texts[::check_every].cast(pa.binary()).to_pylist()

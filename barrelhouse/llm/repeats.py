@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from barrelhouse.llm.arrays import group_order, offsets_of, pack, run_offsets, unpack
 from barrelhouse.llm.hashing import KeyTable, combine, shard_of
 from barrelhouse.llm.words import slices
-from barrelhouse.session import expose_package, parallelism
+from barrelhouse.session import parallelism, prepare_python_tasks
 
 KEYS_PER_SHARD = 1 << 20
+# Larger batches make fewer and fuller blocks. This size keeps them under 2**16 rows.
+_BATCH_BYTES = 3 << 20
 # Later occurrences stay together in stretches of this many, in which repeated passages compress.
 _PASSED_TOGETHER = 8192
 
@@ -67,12 +69,12 @@ def find_repeats(
 
     ``docs`` needs a ``text`` and a ``row_key``. Store the result before reading it twice.
     """
-    expose_package(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     shards = _shard_count(docs.sparkSession, expected_keys)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 20
-        for batch, rows in enumerate(slices(batches), first):
+        for batch, rows in enumerate(slices(batches, _BATCH_BYTES), first):
             yield from _scatter(batch, extract(rows), shards).to_batches()
 
     # Sorted, so that a repeated task forms the same batches whatever order its rows arrive in.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelhouse.llm.arrays import from_lists, group_order, offsets_of, owners, ranges
-from barrelhouse.session import expose_package
+from barrelhouse.session import prepare_python_tasks
 
 # The components that one task holds of the rows, and of the queries.
 TILE_COMPONENTS = 1 << 20
@@ -40,7 +40,7 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be positive")
-    expose_package(rows.sparkSession)
+    prepare_python_tasks(rows.sparkSession)
     rows = _usable(rows, "vec_id")
     queries = _usable(queries, "query_id").groupBy("id").agg(F.min("vector").alias("vector"))
     row_count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()

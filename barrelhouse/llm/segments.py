@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from barrelhouse.llm.arrays import pack, unpack
-from barrelhouse.session import expose_package
+from barrelhouse.session import prepare_python_tasks
 
 MAX_VOCABULARY_BYTES = 64 << 20
 
@@ -20,7 +20,7 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     file = Path(os.environ.get("TOKENIZER_DIR", "."), path)
     if file.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{file} has more than {MAX_VOCABULARY_BYTES} bytes")
-    expose_package(spark)
+    prepare_python_tasks(spark)
     return spark.sparkContext.broadcast(file.read_bytes())
 
 

@@ -14,9 +14,8 @@ from barrelhouse.llm.hashing import span_hashes, window_hashes
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
-# Tasks work on this much text at a time, or on one longer text. A row counts as 64 bytes more,
-# so a slice has fewer than 2**16 rows.
-SLICE_BYTES = 3 << 20
+# Tasks work on this much text at a time, or on one longer text. A row counts as 64 bytes more.
+SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
 
 _NOT_SPACE = bytes(byte not in WHITE_SPACE for byte in range(256))
@@ -25,13 +24,17 @@ _NOT_ASCII_MARK = bytes(
 )
 
 
-def slices[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows]) -> Iterator[Rows]:
+def slices[Rows: (pa.Array, pa.RecordBatch)](
+    batches: Iterable[Rows], size: int = SLICE_BYTES
+) -> Iterator[Rows]:
     """Arrays of texts, or batches with a ``text`` column, cut to a size that bounds memory."""
     for batch in batches:
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
         sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-        for part in bounded_slices(sizes + _ROW_BYTES, SLICE_BYTES):
+        for part in bounded_slices(sizes + _ROW_BYTES, size):
             yield batch[part]
+    # Workers are reused, and would otherwise keep what their largest task needed.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
