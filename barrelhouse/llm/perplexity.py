@@ -22,6 +22,8 @@ from barrelhouse.llm.words import Words, slices
 from barrelhouse.steps import Steps
 
 FREQUENT_NGRAMS = 1 << 18
+# A word is an echo if it ends a run of this many words that its text has had before.
+ECHO_WORDS = 8
 _NGRAMS_PER_SHARD = 1 << 19
 # A shard is copied to one more task whenever the corpus has this many more words per n-gram.
 _WORDS_PER_NGRAM = 32
@@ -30,21 +32,24 @@ _WORDS_PER_NGRAM = 32
 _SHARD_BITS = 16
 _BLOCKS = """
     task int, keys binary, weights binary,
-    docs array<struct<row_key: string, n_keys: long, n_tokens: long, weight: long>>
+    docs array<struct<row_key: string, n_keys: long, n_tokens: long, n_echoes: long, weight: long>>
 """
 
 
 def with_perplexity(
     docs: DataFrame, model: LanguageModel, frequent_ngrams: int = FREQUENT_NGRAMS
 ) -> DataFrame:
-    """``docs`` with ``n_words`` and ``perplexity``. A null or empty text is just its end mark."""
+    """``docs`` with ``n_words``, ``n_echoes`` and ``perplexity``.
+
+    A null or empty text is just its end mark.
+    """
     return attach(docs, perplexity_by_key(docs, model, frequent_ngrams))
 
 
 def perplexity_by_key(
     docs: DataFrame, model: LanguageModel, frequent_ngrams: int = FREQUENT_NGRAMS
 ) -> DataFrame:
-    """A stored table of ``n_words`` and ``perplexity`` for each distinct ``row_key``."""
+    """A stored table of ``n_words``, ``n_echoes`` and ``perplexity`` for each ``row_key``."""
     spark, size = docs.sparkSession, model.ngrams.count()
     shards = min(max(1, -(-size // _NGRAMS_PER_SHARD)), 1 << _SHARD_BITS)
     copies = 1 + estimated_words(docs) // (_WORDS_PER_NGRAM * shards * _NGRAMS_PER_SHARD)
@@ -62,11 +67,15 @@ def perplexity_by_key(
     sums = (
         joined.repartitionById(shards * copies, "task")
         .sortWithinPartitions(F.isnull("weights"))
-        .mapInArrow(_look_up, "row_key string, n_tokens long, weight long")
+        .mapInArrow(_look_up, "row_key string, n_tokens long, n_echoes long, weight long")
     )
     # Repeats of a row add to both sums alike.
     mean = model.log_unknown + WEIGHT_UNIT * F.sum("weight") / F.sum("n_tokens")
-    scores = (F.max("n_tokens") - 1).alias("n_words"), F.exp(-mean).alias("perplexity")
+    scores = [
+        (F.max("n_tokens") - 1).alias("n_words"),
+        F.max("n_echoes").alias("n_echoes"),
+        F.exp(-mean).alias("perplexity"),
+    ]
     with Steps(spark) as steps:
         return steps.result(sums.groupBy("row_key").agg(*scores))
 
@@ -95,6 +104,7 @@ class _Router:
             "row_key": rows["row_key"].take(cell_row),
             "n_keys": n_keys[cells],
             "n_tokens": (words.counts + 1)[cell_row] * (cell_shard == 0),
+            "n_echoes": _echoes(words)[cell_row] * (cell_shard == 0),
             "weight": row_sums(weights, offsets)[cell_row] * (cell_shard == 0),
         }
         bounds = np.searchsorted(cell_shard, np.arange(self.shards + 1))
@@ -110,6 +120,14 @@ class _Router:
         )
 
 
+def _echoes(words: Words) -> np.ndarray:
+    """The number of echoes in each row. A slice has so few rows that 16 bits number them."""
+    runs, firsts = words.ngrams(ECHO_WORDS)
+    runs = np.sort(words.rows[firsts].view(np.uint64) << 48 | runs >> 16)
+    rows = runs[1:][runs[1:] == runs[:-1]] >> 48
+    return np.bincount(rows.view(np.int64), minlength=len(words.counts))
+
+
 def _model_blocks(model: LanguageModel, shards: int, copies: int) -> DataFrame:
     def packed(shard: pa.Table) -> pa.Table:
         whole = np.array([0, len(shard)])
@@ -135,10 +153,10 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if weights.is_valid:
                 shard = KeyTable(_widen(keys), np.frombuffer(weights.as_buffer(), np.int32))
                 continue
-            row_keys, n_keys, n_tokens, known = docs.values.flatten()
+            row_keys, n_keys, n_tokens, n_echoes, known = docs.values.flatten()
             found = row_sums(shard.find(_widen(keys))[1], offsets_of(n_keys.to_numpy()))
-            columns = [row_keys, n_tokens, pa.array(found + known.to_numpy())]
-            yield pa.record_batch(columns, ["row_key", "n_tokens", "weight"])
+            columns = [row_keys, n_tokens, n_echoes, pa.array(found + known.to_numpy())]
+            yield pa.record_batch(columns, ["row_key", "n_tokens", "n_echoes", "weight"])
 
 
 def _shorten(keys: np.ndarray, offsets: np.ndarray) -> pa.Array:

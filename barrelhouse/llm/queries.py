@@ -40,7 +40,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of trusted text, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     scored = classify_quality(docs, trusted_documents(spark, data_dir))
-    return scored.select("doc_id", "lang", "n_words", "perplexity", "limit", "keep")
+    return scored.select(
+        "doc_id", "lang", "n_words", "n_echoes", "perplexity", "score", "limit", "keep"
+    )
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
