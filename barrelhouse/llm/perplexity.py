@@ -27,6 +27,8 @@ ECHO_WORDS = 8
 _NGRAMS_PER_SHARD = 1 << 19
 # A shard is copied to one more task whenever the corpus has this many more words per n-gram.
 _WORDS_PER_NGRAM = 32
+# The Bloom filter may take a byte for each n-gram, within these bounds.
+_FILTER_BYTES = 8 << 20, 64 << 20
 
 # The low 16 bits of a key choose its shard, so only the other six bytes are sent.
 _SHARD_BITS = 16
@@ -55,7 +57,7 @@ def perplexity_by_key(
     copies = 1 + estimated_words(docs) // (_WORDS_PER_NGRAM * shards * _NGRAMS_PER_SHARD)
     frequent = model.ngrams.orderBy(F.desc("uses"), "key").limit(frequent_ngrams).toArrow()
     table = KeyTable(frequent["key"].to_numpy().view(np.uint64), frequent["weight"].to_numpy())
-    known = BloomFilter(model.ngrams.select("key"), max_bytes=8 << 20)
+    known = BloomFilter(model.ngrams.select("key"), max_bytes=int(np.clip(size, *_FILTER_BYTES)))
     router = spark.sparkContext.broadcast(_Router(model.order, shards, table, known))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
