@@ -1,16 +1,25 @@
 """Streams of files as they arrive in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from barrelhouse.sources.filesystem import escape_glob
 from barrelhouse.sources.landing import FolderLanding
+from barrelhouse.sources.listing import list_files
+from barrelhouse.sources.tables import Table
+from barrelhouse.sources.versions import WriteId
+from barrelhouse.steps import Steps
 
 # A larger backlog is worked off in several batches.
 FILES_PER_BATCH = 10_000
 
-_FILE_ENTRY = "path string, modificationTime timestamp, length long, content binary"
+TAKEN_FILES = (
+    StructType()
+    .add("path", StringType())
+    .add("file_modified_at", TimestampType())
+    .add("batch", LongType())
+)
 
 
 def file_stream(
@@ -21,12 +30,24 @@ def file_stream(
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def arriving_files(landing: FolderLanding, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """``path`` and ``file_modified_at`` of each new file that is not empty, as a stream.
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one batch for each trigger, for jobs that find their own input."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
-    A path counts as new only once. Files that may change belong to the manifest-based load.
+
+def take_new_files(landing: FolderLanding, taken: Table, batch: WriteId) -> DataFrame:
+    """``path`` and ``file_modified_at`` of the files that no earlier batch took.
+
+    They are put on record in ``taken``, so a batch that is repeated gets the same files. Unlike
+    Spark's file source, this finds empty files and names that start with ``_`` or ``.``, and no
+    machine holds all paths. A path counts as new only once, even if its file changes.
     """
-    reader = file_stream(landing.spark, _FILE_ENTRY, files_per_batch).format("binaryFile")
-    entries = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{landing.suffix}")
-    files = entries.load(escape_glob(landing.root)).select("path", "modificationTime")
-    return files.toDF("path", "file_modified_at")
+    with Steps(taken.spark) as steps:
+        listed = list_files(taken.spark, landing.root, store=steps.store)
+        candidates = listed.where(F.col("path").endswith(landing.suffix))
+        new = candidates.join(taken.read(), "path", "anti").select(
+            "path", "file_modified_at", F.lit(batch.sequence).cast("long").alias("batch")
+        )
+        if not new.isEmpty():
+            taken.append(new, batch)
+    return taken.read_since(batch).where(F.col("batch") == batch.sequence).drop("batch")

@@ -7,7 +7,7 @@ that start with ``_`` or ``.``, which senders use. It must also hold a whole fil
 import hashlib
 import os
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from functools import partial
 from itertools import batched
@@ -27,12 +27,17 @@ ENTRIES_PER_BATCH = 4096
 _ENTRY = "path string, is_folder boolean, modified_ns long, size_bytes long"
 
 
-def list_files(spark: SparkSession, root: str, entries_per_task: int = 10_000) -> DataFrame:
+def list_files(
+    spark: SparkSession,
+    root: str,
+    entries_per_task: int = 10_000,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """``path``, ``file_modified_at`` and ``size_bytes`` of every file at or below ``root``.
 
     A task opens folders from the top down until it has seen ``entries_per_task``. The folders that
     it has found but not opened are dealt out anew to all executors, and so on at every depth. The
-    allowance doubles with each pass, which keeps the passes few.
+    allowance doubles with each pass, which keeps the passes few. ``store`` keeps each of them.
     """
     prepare_python_tasks(spark)
     folder = TaskFolder.of(spark, root)
@@ -40,7 +45,7 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = 10_000) -
     def walk(folders: DataFrame, allowance: int) -> DataFrame:
         task = partial(walk_folders, folder.filesystem, allowance=allowance)
         # Stored, because a repeated task might stop elsewhere and so have files listed twice.
-        return materialize(folders.mapInArrow(task, _ENTRY))
+        return store(folders.mapInArrow(task, _ENTRY))
 
     top = spark.range(1, numPartitions=1).select(
         F.lit(folder.base).alias("path"),

@@ -12,9 +12,10 @@ from barrelhouse.operators.manifest import load_outcome, rows_per_file, run_summ
 from barrelhouse.operators.unify import stack_feeds
 from barrelhouse.plans.intake import BadRows, admit_rows
 from barrelhouse.runs import Run
-from barrelhouse.sources.arrivals import arriving_files
+from barrelhouse.sources.arrivals import TAKEN_FILES, take_new_files, ticks
 from barrelhouse.sources.lake import Lake
 from barrelhouse.sources.landing import FolderLanding, Landing
+from barrelhouse.sources.tables import Table
 from barrelhouse.sources.versions import WriteId
 from barrelhouse.streaming.batches import cached, for_each_batch
 
@@ -29,13 +30,20 @@ def stream_ingest(
     interval: str | None = None,
     bad_rows: BadRows = BadRows.DROP,
 ) -> StreamingQuery:
-    """Load each CSV file of a feed once, when it appears in a landing folder."""
+    """Load each CSV file of a feed once, when it appears in a landing folder, whatever its name.
 
-    def write(batch: DataFrame, once: WriteId) -> None:
-        with cached(landing.production_files(batch, [feed])) as files:
+    A trigger that finds no new file changes and logs nothing.
+    """
+
+    def write(tick: DataFrame, once: WriteId) -> None:
+        taken = Table(tick.sparkSession, f"{checkpoint}/taken_files", schema=TAKEN_FILES)
+        arrived = take_new_files(landing, taken, once)
+        if arrived.isEmpty():
+            return
+        with cached(landing.production_files(arrived, [feed])) as files:
             _load_batch(lake, feed, files, landing.read(feed, files), bad_rows, once, _run_of(once))
 
-    return for_each_batch(arriving_files(landing), write, checkpoint, interval)
+    return for_each_batch(ticks(lake.spark), write, checkpoint, interval)
 
 
 def stream_ingest_rows(

@@ -1,6 +1,7 @@
 """Streams over several batches, with a stop in the middle of one and restarts in between."""
 
 import itertools
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from barrelhouse import FEEDS, GAS, OIL, schemas
 from barrelhouse.queries import streams_sql
 from barrelhouse.sources import tables
-from barrelhouse.sources.arrivals import arriving_files
+from barrelhouse.sources.arrivals import ticks
 from barrelhouse.sources.extract import Extract, StreamedExtract
 from barrelhouse.sources.lake import Lake
 from barrelhouse.streaming.batches import await_all, for_each_batch
@@ -139,6 +140,24 @@ def test_each_csv_file_is_loaded_once_however_old(lake, inbox):
     ]
 
 
+def test_hidden_and_empty_files_are_loaded_once_across_a_stop(lake, inbox, monkeypatch):
+    def catch_up():
+        stream_ingest(lake, OIL, inbox, lake.checkpoint("files")).awaitTermination()
+
+    for amount, name in enumerate(["_late/b.csv", "_c.csv", ".d.csv", "12:00.csv"], 1):
+        inbox.put(name, csv_text(OIL, amount))
+    inbox.put("empty.csv", "")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by zero"):
+        patch.setattr(Lake, "run_log", lambda _: 1 / 0)
+        catch_up()
+    inbox.put("during the stop.csv", csv_text(OIL, 5))
+    catch_up()
+
+    assert sorted(tuples(lake.bronze(OIL).read().select("oil"))) == [(n,) for n in range(1, 6)]
+    logged = lake.run_log().read().select("files_claimed", "rows_loaded")
+    assert sorted(tuples(logged)) == [(1, 1), (5, 4)]
+
+
 def test_a_running_stream_takes_up_new_files_until_another_stream_fails(lake, inbox):
     running = stream_ingest(lake, OIL, inbox, lake.checkpoint("oil"), interval="1 second")
     try:
@@ -146,10 +165,12 @@ def test_a_running_stream_takes_up_new_files_until_another_stream_fails(lake, in
             # A file must appear whole, so it is written under another name first.
             draft = inbox.put(f"{count}.part", csv_text(OIL, count))
             draft.rename(draft.with_suffix(".csv"))
-            running.processAllAvailable()
+            deadline = time.monotonic() + 120
+            while lake.run_log().version() < count and time.monotonic() < deadline:
+                running.awaitTermination(1)
             assert lake.bronze(OIL).read().count() == count
 
-        failing = for_each_batch(arriving_files(inbox), lambda *_: 1 / 0, lake.checkpoint("other"))
+        failing = for_each_batch(ticks(lake.spark), lambda *_: 1 / 0, lake.checkpoint("other"))
         with pytest.raises(StreamingQueryException, match="division by zero"):
             await_all([running, failing])
         assert not running.isActive
