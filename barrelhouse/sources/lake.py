@@ -70,7 +70,7 @@ class Lake:
 
         No data is copied. The views follow every write through this object; after writes by other
         processes, call this again. A partitioned table shows its partition as a further column,
-        such as ``prod_year``, and a filter on that skips folders.
+        such as ``prod_year``. A filter on that skips folders, as does one on a fact's date.
         """
         names = {}
         for (layer, name), table in self.main_tables().items():
@@ -170,4 +170,5 @@ class Lake:
     def _refresh_view(self, path: str) -> None:
         if path in self._views:
             table, name = self._views[path]
-            table.read_partitioned().createOrReplaceTempView(name)
+            prune = self.partitioning.prunable_by_date if table.layout == self.layout else None
+            table.read_partitioned(prune).createOrReplaceTempView(name)

@@ -101,8 +101,7 @@ class FactPartitions:
 
     @property
     def layout(self) -> Layout:
-        day_number = "year(prod_date) * 10000 + month(prod_date) * 100 + day(prod_date)"
-        name, value = f"prod_{self.grain}", f"({day_number}) div {GRAINS[self.grain]}"
+        name, value = f"prod_{self.grain}", self._period_of("prod_date")
         if self.buckets > 1:
             name = f"{name}_bucket{self.buckets}"
             value = f"({value}) * {self._stride} + pmod(hash(field), {self.buckets})"
@@ -113,6 +112,28 @@ class FactPartitions:
         partition = F.col(self.layout.partition_name)
         return partition.between(self._first_of(first), self._first_of(last) + self.buckets - 1)
 
+    def prunable_by_date(self, rows: DataFrame, partitions: set[str]) -> DataFrame:
+        """The rows of a scan of ``partitions``, such that a filter on ``prod_date`` skips folders.
+
+        Spark cannot tell a partition from a date. So the rows are joined to a calendar that can:
+        Spark passes the filter on to it, and prunes the scan to the periods of the days left. The
+        calendar is broadcast, and has 366 rows at most for each stored year.
+        """
+        dated = {name for name in partitions if name.isdigit() and self.year_of(name) > 0}
+        if not dated:
+            return rows
+        years = F.explode(F.lit(sorted(set(map(self.year_of, dated))))).alias("year")
+        days = "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS _day"
+        calendar = rows.sparkSession.range(1, numPartitions=1).select(years).selectExpr(days)
+        calendar = calendar.withColumn("_period", F.expr(self._period_of("_day")))
+
+        partition = self.layout.partition_name
+        on_its_day = F.expr(f"{partition} div {self._stride} = _period AND prod_date = _day")
+        joined = rows.join(F.broadcast(calendar), on_its_day, "left_semi")
+        if dated == partitions:
+            return joined
+        return joined.union(rows.where(f"coalesce({partition}, 0) < {self._first_of(date.min)}"))
+
     def of_periods(self, periods: Iterable[tuple[date, date]]) -> set[str]:
         """The partitions that hold some periods, each given by its first and last day."""
         spans = (range(first.toordinal(), last.toordinal() + 1) for first, last in periods)
@@ -127,5 +148,9 @@ class FactPartitions:
     def _stride(self) -> int:
         return MAX_BUCKETS if self.buckets > 1 else 1
 
+    def _period_of(self, column: str) -> str:
+        day_number = f"year({column}) * 10000 + month({column}) * 100 + day({column})"
+        return f"({day_number}) div {GRAINS[self.grain]}"
+
     def _first_of(self, day: date) -> int:
         return (day.year * 10000 + day.month * 100 + day.day) // GRAINS[self.grain] * self._stride

@@ -76,8 +76,13 @@ class Table:
         version = self._current()
         return self._scan(version, self._within(version, partitions))
 
-    def read_partitioned(self) -> DataFrame:
-        """The current rows and their partition column, by a filter on which Spark skips folders."""
+    def read_partitioned(
+        self, prune: Callable[[DataFrame, set[str]], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows and their partition column, by a filter on which Spark skips folders.
+
+        ``prune`` is applied to the scan of the folders in the layout, and told their partitions.
+        """
         version = self._current()
         mixed = self._within(version, ())
         others = self.layout.with_partition(self._scan(version, mixed))
@@ -86,6 +91,8 @@ class Table:
         schema = StructType(list(others.schema)).add(_WRITE, "string")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         rows = reader.parquet(*self._patterns(laid_out)).select(others.columns)
+        if prune:
+            rows = prune(rows, {self.layout.partition_of_folder(f.path) for f in laid_out})
         return union_all([rows, others]) if mixed else rows
 
     def read_since(self, *writes: WriteId) -> DataFrame:

@@ -128,9 +128,11 @@ def final_plan(result: DataFrame) -> str:
 
 
 def files_read(result: DataFrame) -> int:
-    """How many files the only scan of a plan without shuffles opens."""
+    """How many files the first scan of a plan opens."""
     result.collect()
-    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    scan = result._jdf.queryExecution().executedPlan()
+    while not (scan := scan.collectLeaves().head()).metrics().contains("numFiles"):
+        scan = scan.executedPlan() if scan.nodeName() == "AdaptiveSparkPlan" else scan.plan()
     return scan.metrics().apply("numFiles").value()
 
 

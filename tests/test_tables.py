@@ -189,6 +189,28 @@ def test_views_follow_writes_and_skip_partitions(spark, lake, tmp_path):
     assert (tuples(spark.sql(statement)), files_read(spark.sql(statement))) == ([(8,)], 1)
 
 
+@pytest.mark.parametrize(
+    ("grain", "buckets", "files"), [("year", 1, 2), ("month", 4, 3), ("day", 1, 3)]
+)
+def test_a_plain_date_range_on_a_view_skips_partitions(spark, tmp_path, grain, buckets, files):
+    days = ["1960-01-01", "2019-06-30", "2019-07-01", "2019-12-31", "2020-02-29", "9999-12-31"]
+    lake = Lake(spark, str(tmp_path), grain, buckets)
+    lake.bronze(OIL).replace(bronze(spark, OIL, *[fact(day, oil=1) for day in days]))
+    everything = f"SELECT string(prod_date) FROM {lake.publish_views('t_')['bronze', 'oil_bronze']}"
+    in_range = f"{everything} WHERE prod_date BETWEEN '2019-07-01' AND '2020-06-30'"
+    assert bag(spark.sql(everything)) == {(day,): 1 for day in days}
+    assert bag(spark.sql(in_range)) == {(day,): 1 for day in days[2:5]}
+    assert files_read(spark.sql(in_range)) == files
+    assert files_read(spark.sql(f"{everything} WHERE year(prod_date) = 1960")) == 1
+
+
+def test_a_view_keeps_repeats_and_rows_outside_the_calendar(spark, lake):
+    years = frame(spark, [(2020,), (2020,), (None,), (0,), (-1,), (-7,), (1,)], "year int")
+    lake.bronze(OIL).append(years.selectExpr("make_date(year, 3, 1) AS prod_date"))
+    view = spark.table(lake.publish_views("test_")["bronze", "oil_bronze"])
+    assert bag(view.select(F.year("prod_date"))) == bag(years)
+
+
 def test_the_current_version_is_found_without_a_listing(spark, tmp_path, monkeypatch):
     location = Location(spark, str(tmp_path))
     monkeypatch.delattr(Location, "_glob")
