@@ -56,6 +56,14 @@ def family_blocks(sets: DataFrame, elected: DataFrame, percent: int) -> DataFram
     return members.sortWithinPartitions("pivot", "size").mapInArrow(build, _BLOCKS)
 
 
+def with_copies(blocks: DataFrame, sets: DataFrame) -> DataFrame:
+    """Blocks with an array of the ``copies`` that ``sets`` gives for each member's ``node``."""
+    named = blocks.withColumn("block", F.col("nodes")[0])
+    members = named.select("block", F.posexplode("nodes").alias("place", "node")).join(sets, "node")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "copies")))["copies"]
+    return named.join(members.groupBy("block").agg(in_order.alias("copies")), "block").drop("block")
+
+
 def is_linked(common, one_size, other_size, percent: int):
     """Whether the intersection is ``percent`` of the union or more, for numbers or arrays."""
     return 100 * common >= percent * (one_size + other_size - common)
@@ -69,6 +77,7 @@ class Block:
         self.pivot, self.sizes, self._changes, counts = (
             np.frombuffer(stored[name], np.int64) for name in BLOCK_COLUMNS[2:]
         )
+        self.copies = stored.get("copies")
         self._offsets = offsets_of(counts)
         self._signs = np.where(_holds(self.pivot, self._changes), -1, 1)
 

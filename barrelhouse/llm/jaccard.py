@@ -11,7 +11,7 @@ least ``percent`` of their union, so a tie with the threshold links.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
@@ -57,9 +57,7 @@ def similar_pairs(
     """
     with Steps(docs.sparkSession) as steps:
         join = _Join.prepare(docs, percent, width, steps)
-        within = join.blocks.select(F.col("family").alias("one"), F.col("family").alias("other"))
-        links = join.block_pairs(candidate_families(join.blocks).union(within.distinct()))
-        links = links.mapInArrow(
+        links = join.all_block_pairs().mapInArrow(
             partial(_member_links, percent=percent),
             "one long, other long, n_common long, n_union long",
         )
@@ -74,6 +72,25 @@ def similar_pairs(
         return steps.result(pairs), steps.result(members)
 
 
+def count_links(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
+    """Each row's ``doc_id`` and ``n_links``: the number of other rows that it is linked with.
+
+    Copies and repeated rows count, whatever their ids. Links are added up within each two blocks,
+    so no pair of rows is ever written, though a group of near copies is compared with itself.
+    """
+    with Steps(docs.sparkSession) as steps:
+        join = _Join.prepare(docs, percent, width, steps)
+        copies = join.sets.groupBy("digest").agg(F.count("*").alias("copies"))
+        copies = steps.store(join.distinct.select("digest", "node").join(copies, "digest"))
+        join = replace(join, blocks=steps.store(families.with_copies(join.blocks, copies)))
+        partners = join.all_block_pairs("copies").mapInArrow(
+            partial(_partner_counts, percent=percent), "node long, partners long"
+        )
+        counted = copies.join(partners.groupBy("node").agg(F.sum("partners").alias("near")), "node")
+        rows = lookup(join.sets, counted.drop("node"), ["digest"])
+        return steps.result(rows.selectExpr("doc_id", "coalesce(near + copies - 1, 0) AS n_links"))
+
+
 @dataclass(frozen=True)
 class _Join:
     """Stored tables: each row's set, each distinct set that may have links, and their families."""
@@ -97,13 +114,18 @@ class _Join:
         blocks = families.family_blocks(sets, families.elect_pivots(distinct), percent)
         return cls(sets, distinct, steps.store(blocks))
 
-    def block_pairs(self, family_pairs: DataFrame) -> DataFrame:
+    def block_pairs(self, family_pairs: DataFrame, *more_columns: str) -> DataFrame:
         """A ``one_block`` and an ``other_block`` for each two blocks of a pair of families."""
         for end in ("one", "other"):
-            blocks = self.blocks.select("family", F.struct(*families.BLOCK_COLUMNS))
+            blocks = self.blocks.select("family", F.struct(*families.BLOCK_COLUMNS, *more_columns))
             family_pairs = lookup(family_pairs, blocks.toDF(end, f"{end}_block"), [end], "inner")
         return family_pairs
 
+    def all_block_pairs(self, *more_columns: str) -> DataFrame:
+        """Each two blocks that may hold a link. Those of one family come in both orders."""
+        within = self.blocks.selectExpr("family AS one", "family AS other").distinct()
+        return self.block_pairs(candidate_families(self.blocks).union(within), *more_columns)
+
 
 def _classes(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """A family is connected through its pivot, so only links between families are looked for."""
@@ -159,3 +181,11 @@ def _member_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
         union = one.sizes[left] + other.sizes[right] - common[linked]
         columns = [one.nodes[left], other.nodes[right], common[linked], union]
         yield pa.record_batch(columns, ["one", "other", "n_common", "n_union"])
+
+
+def _partner_counts(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for one, other, _, linked in _compared(batches, percent):
+        linked &= one.nodes[:, None] != other.nodes
+        yield pa.record_batch([one.nodes, linked @ other.copies], ["node", "partners"])
+        if one.family != other.family:
+            yield pa.record_batch([other.nodes, one.copies @ linked], ["node", "partners"])

@@ -8,7 +8,12 @@ from itertools import combinations
 import pytest
 
 from barrelhouse.llm import families, prefix_index
-from barrelhouse.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
+from barrelhouse.llm.jaccard import (
+    count_links,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from barrelhouse.llm.queries import jaccard_components
 from barrelhouse.llm.queries_sql import JACCARD_COMPONENTS
 from tests.llm.corpus import Rows, documents, edited, numbered, odd_rows, prose, sample_rows, text
@@ -80,6 +85,21 @@ def test_every_link_is_found_when_lists_are_cut_into_tiles(spark, monkeypatch):
     )
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    base, texts = prose(1, 60), near_the_threshold()
+    group = [" ".join(edited(base, seed, 1)) for seed in range(2 * families.BLOCK_MEMBERS)]
+    rows = numbered(texts + texts[::3] + group) + odd_rows() + [(None, texts[0])]
+    sets = [shingles(content, 5) for _, content in rows]
+    copies = Counter(sets)
+    links = Counter({own: count - 1 for own, count in copies.items() if own})
+    for one, other, *_ in all_links(set(sets), 75):
+        links.update({one: copies[other], other: copies[one]})
+
+    counted = count_links(documents(spark, rows, "n_links", "copies"))
+
+    assert bag(counted) == Counter((doc_id, links[own]) for (doc_id, _), own in zip(rows, sets))
+
+
 def test_one_of_a_large_group_stays(spark):
     base = prose(1, 200)
     group = [" ".join(edited(base, seed, 1)) for seed in range(3 * families.BLOCK_MEMBERS)]
@@ -88,8 +108,9 @@ def test_one_of_a_large_group_stays(spark):
     assert bag(kept) == Counter((*row, "stale", "stale") for row in {*rows[:2], *odd_rows()})
 
 
-def test_no_rows(spark):
-    assert near_duplicate_classes(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [near_duplicate_classes, count_links])
+def test_no_rows(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
 
 
 def test_a_threshold_of_zero_is_refused(spark):
