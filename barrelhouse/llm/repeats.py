@@ -24,6 +24,8 @@ from barrelhouse.llm.words import slices
 from barrelhouse.session import parallelism, prepare_python_tasks
 
 KEYS_PER_SHARD = 1 << 20
+# Beyond this many shards a task takes several in turn, as a shuffle cannot have millions of parts.
+MAX_TASKS = 1 << 17
 # Larger batches make fewer and fuller blocks. This size keeps them under 2**16 rows.
 _BATCH_BYTES = 3 << 20
 # Later occurrences stay together in stretches of this many, in which repeated passages compress.
@@ -129,7 +131,8 @@ def _scatter(batch: int, found: Occurrences, shards: int) -> pa.Table:
 
 
 def _tally(blocks: DataFrame, shards: int) -> DataFrame:
-    return blocks.repartitionById(shards, "shard").groupBy("shard").applyInArrow(_answer, BLOCKS)
+    dealt = blocks.repartitionById(min(shards, MAX_TASKS), "shard")
+    return dealt.groupBy("shard").applyInArrow(_answer, BLOCKS)
 
 
 def _answer(shard: pa.Table) -> pa.Table:

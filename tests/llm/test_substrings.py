@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from barrelhouse.llm import repeats
 from barrelhouse.llm.queries import substring_dedup
 from barrelhouse.llm.queries_sql import SUBSTRING_DEDUP
 from barrelhouse.llm.substrings import remove_repeated_passages
@@ -48,6 +49,14 @@ def test_equals_a_count_of_every_window(spark, window, shortest):
     )
 
 
+def test_a_task_may_take_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "KEYS_PER_SHARD", 100)
+    monkeypatch.setattr(repeats, "MAX_TASKS", 3)
+    texts = [f"{text(n, 50)} {text(100 + n % 30, 30 + n)}" for n in range(45)]
+    result = remove_repeated_passages(documents(spark, numbered(texts))).orderBy("doc_id")
+    assert [words_of(kept) for (kept,) in tuples(result.select("text"))] == kept_words(texts, 35)
+
+
 def test_layout_is_kept_and_spans_are_reported(spark):
     rows = numbered(["  a\tb  X Y\nZ\n\nc ", "X Y Z", "d X Y Z\n", None, "X Y"])
     result = remove_repeated_passages(documents(spark, rows), window=3, shortest=2)
