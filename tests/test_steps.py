@@ -2,13 +2,19 @@
 
 import pytest
 
-from barrelhouse.session import shared_folder
+from barrelhouse import session
 from barrelhouse.sources.filesystem import Location
 from barrelhouse.steps import Steps
 
 
-def test_only_the_result_outlasts_a_job_even_one_that_fails(spark):
-    shared = Location(spark, shared_folder(spark))
+@pytest.fixture
+def shared(spark, tmp_path, monkeypatch) -> Location:
+    """A shared folder that no other job writes to."""
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    return Location(spark, str(tmp_path))
+
+
+def test_only_the_result_outlasts_a_job_even_one_that_fails(spark, shared):
     before = set(shared.matches("*"))
     with pytest.raises(ZeroDivisionError), Steps(spark) as steps:
         result = steps.result(steps.store(spark.range(10)).where("id > 6"))
@@ -17,8 +23,7 @@ def test_only_the_result_outlasts_a_job_even_one_that_fails(spark):
     assert [name.split("-")[0] for name in set(shared.matches("*")) ^ before] == ["result"]
 
 
-def test_advancing_keeps_only_the_latest_table(spark):
-    shared = Location(spark, shared_folder(spark))
+def test_advancing_keeps_only_the_latest_table(spark, shared):
     with Steps(spark) as steps:
         numbers = steps.store(spark.range(10))
         for _ in range(3):
