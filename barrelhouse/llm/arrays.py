@@ -45,6 +45,18 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return split_where(changes, len(columns[0]))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value first occurs, from the least up, and each value's rank among them.
+
+    ``np.unique`` gives the same, but by a stable sort that is several times slower.
+    """
+    order = np.argsort(values)
+    runs = run_offsets(values[order])
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = owners(runs)
+    return np.minimum.reduceat(order, runs[:-1]), ranks
+
+
 def group_order(groups: np.ndarray, group_count: int) -> np.ndarray:
     """A stable order by group number. Narrow integers get NumPy's radix sort."""
     return np.argsort(groups.astype(np.min_scalar_type(group_count)), kind="stable")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelhouse.llm.arrays import offsets_of, ranges
+from barrelhouse.steps import Steps
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -105,11 +106,10 @@ class BloomFilter:
             F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
             for place in (F.shiftright(key, shift).bitwiseAND(63) for shift in self._SHIFTS)
         )
-        words = (
-            keys.groupBy(F.shiftrightunsigned(key, self._shift).cast("int").alias("place"))
-            .agg(F.bit_or(one.bitwiseOR(two).bitwiseOR(three)).alias("bits"))
-            .toArrow()
-        )
+        places = keys.groupBy(F.shiftrightunsigned(key, self._shift).cast("int").alias("place"))
+        word = F.bit_or(one.bitwiseOR(two).bitwiseOR(three)).alias("bits")
+        with Steps(keys.sparkSession) as steps:
+            words = steps.store(places.agg(word)).toArrow()
         self._words = np.zeros(1 << bits, np.uint64)
         self._words[words["place"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
 

@@ -7,23 +7,22 @@ The model is stored in an additive form. An n-gram's weight is the logarithm of
 gains over backing off, plus that of the back-off factor which it imposes on the next word. The
 log probability of a text is then a constant for each word plus the weights of all its n-grams,
 unseen ones counting 0. So any shard of the model can score its own n-grams without the others.
+
+A model flatters the texts that it was trained on. So each of them is also scored with its own
+counts taken out again, which holds every text out in turn without keeping any from the model.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from barrelhouse.llm.arrays import offsets_of, ranges
-from barrelhouse.llm.hashing import mix
-from barrelhouse.llm.words import Words, slices
-from barrelhouse.operators.joins import lookup, union_all
-from barrelhouse.session import prepare_python_tasks
+from pyspark.sql import DataFrame
+
+from barrelhouse.llm.arrays import distinct, offsets_of, owners
+from barrelhouse.llm.ngram_counts import Batch, Level, Spectrum, count_ngrams, follower_counts
 from barrelhouse.steps import Steps
 
 MAX_ORDER = 5
@@ -32,137 +31,127 @@ WEIGHT_UNIT = 2.0**-22
 # The customary discounts for counts of 1, 2 and more, where too few n-grams allow no estimate.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_BEGIN, _END = mix(np.array([1, 2], np.uint64))
-# The key of an n-gram is the XOR of its word hashes, each rotated by its distance from the end.
-_ROTATION = 13
-
 
 @dataclass(frozen=True)
 class LanguageModel:
     """``ngrams`` has each n-gram's ``key``, its ``weight``, and its ``uses`` in training.
 
-    ``log_unknown`` is the log probability of an unknown word after unknown words.
+    ``log_unknown`` is the log probability of an unknown word after unknown words, and ``size`` the
+    number of n-grams, not counting those of begin marks alone.
+
+    ``left_out`` has the ``text_hash`` of each training text, and its ``perplexity`` under the
+    counts of all other texts and the model's discounts. That is null if no other text has a word.
     """
 
     ngrams: DataFrame
     order: int
     log_unknown: float
+    size: int
+    left_out: DataFrame
 
 
-def train(docs: DataFrame, order: int = 3) -> LanguageModel:
-    """The model of all texts of ``docs``. Without any row, every text has probability 1."""
+def train(docs: DataFrame, order: int = 3, steps: Steps | None = None) -> LanguageModel:
+    """The model of all texts of ``docs``. Without any row, every text has probability 1.
+
+    With ``steps``, the model lasts only as long as they do and takes far less disk: only its counts
+    are stored, and its tables are derived from them whenever they are read.
+    """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
-    prepare_python_tasks(docs.sparkSession)
-    with Steps(docs.sparkSession) as steps:
-        words, *longer = _adjusted_counts(docs, order, steps)
-        spectrum = _Spectrum.of(words)
-        unknown = spectrum.discounted_share / (spectrum.distinct + 1)
-        level = words.withColumns({"total": F.lit(spectrum.total), "inherited": F.lit(unknown)})
-        level = _interpolate(level, spectrum.discount)
-        weights = [level]
-        for ngrams in longer:
-            discount = _Spectrum.of(ngrams).discount
-            backoff = (F.sum(discount) / F.sum("count")).alias("backoff")
-            contexts = ngrams.groupBy("context").agg(F.sum("count").alias("total"), backoff)
-            contexts = steps.store(contexts)
-            shorter = level.select(F.col("key").alias("suffix"), "probability")
-            level = lookup(lookup(ngrams, contexts, ["context"]), shorter, ["suffix"])
-            level = level.withColumn("inherited", F.col("backoff") * F.col("probability"))
-            level = steps.store(_interpolate(level, discount))
-            weights += [level, contexts.selectExpr("context AS key", "ln(backoff) AS weight")]
-        summed = union_all(weights).groupBy("key").agg(
-            F.rint(F.sum("weight") / WEIGHT_UNIT).cast("int").alias("weight"),
-            F.sum("uses").alias("uses"),
-        )
-        # Begin marks are contexts only, and every text uses them.
-        return LanguageModel(steps.result(summed.fillna(2**62, "uses")), order, math.log(unknown))
-
-
-def ngram_keys(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of each text's n-grams of all lengths, and offsets that assign them to rows."""
-    history = _histories(words, order, with_begin=True)
-    keys, key = np.empty((len(history[0]), order), np.uint64), np.uint64(0)
-    for distance, word in enumerate(history):
-        shift = _ROTATION * distance
-        keys[:, distance] = key = key ^ (word << shift | word >> -shift % 64)
-    return keys.ravel(), offsets_of((words.counts + 2) * order)
-
-
-def _key(words: Sequence[str]) -> Column:
-    rotated = (
-        F.shiftleft(word, shift).bitwiseOR(F.shiftrightunsigned(word, -shift % 64))
-        for word, shift in zip(words, range(0, 64, _ROTATION))
+    if steps is None:
+        with Steps(docs.sparkSession) as own:
+            model = train(docs, order, own)
+            ngrams, left_out = own.result(model.ngrams), own.result(model.left_out)
+            return replace(model, ngrams=ngrams, left_out=left_out)
+    counts = count_ngrams(docs, order, steps)
+    spectra = counts.spectra
+    unknown = _backoff(_all_words(spectra[0]), spectra[0]).item() / (spectra[0].distinct + 1)
+    return LanguageModel(
+        counts.map_batches(partial(_weights, spectra), "key long, weight int, uses long"),
+        order,
+        math.log(unknown),
+        sum(spectrum.distinct for spectrum in spectra),
+        counts.map_batches(partial(_left_out, spectra), "text_hash long, perplexity double"),
     )
-    return reduce(lambda key, word: key.bitwiseXOR(word), rotated, F.lit(0).cast("long"))
-
 
-def _histories(words: Words, order: int, with_begin: bool) -> list[np.ndarray]:
-    """Each word and end mark, then the word before each, and so on."""
-    offsets = offsets_of(words.counts + order + 1)
-    padded = np.full(offsets[-1], _BEGIN)
-    padded[ranges(offsets[:-1] + order, words.counts)] = words.hashes
-    padded[offsets[1:] - 1] = _END
-    at = ranges(offsets[:-1] + order - with_begin, words.counts + 1 + with_begin)
-    return [padded[at - distance] for distance in range(order)]
 
+def _weights(spectra: Sequence[Spectrum], batch: Batch) -> pa.Table:
+    """The n-grams that a batch owns, with their weights."""
+    levels, tables = _levels(spectra, batch), []
+    probability = np.array([1 / (spectra[0].distinct + 1)])
+    backoff = _backoff(levels[0].followers, spectra[0])
+    for length, spectrum in enumerate(spectra, 1):
+        shorter, level = levels[length - 1 : length + 1]
+        context, suffix = shorter.ids[level.at - 1], shorter.ids[level.at]
+        inherited = backoff[context] * probability[suffix]
+        probability = _share(level.count, shorter.followers[0][context], spectrum) + inherited
+        backoff = _backoff(level.followers, spectra[length]) if length < len(spectra) else 1.0
+        weight = np.rint(np.log(probability / inherited * backoff) / WEIGHT_UNIT).astype(np.int32)
+        columns = {"key": level.keys.view(np.int64), "weight": weight, "uses": level.uses}
+        tables.append(pa.table(columns).filter(level.owned))
+    return pa.concat_tables(tables)
 
-def _occurrences(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batches):
-        history = _histories(Words.between_spaces(rows["text"]), len(names), with_begin=False)
-        yield pa.record_batch([word.view(np.int64) for word in history], names)
 
+def _left_out(spectra: Sequence[Spectrum], batch: Batch) -> pa.Table:
+    """The perplexity of each text of a batch, with its own part taken from every count.
 
-def _adjusted_counts(docs: DataFrame, order: int, steps: Steps) -> list[DataFrame]:
-    """The n-grams of each length from 1. Below the top, ``count`` is that of preceding words."""
-    names = [f"word_{distance}" for distance in range(order)]
-    schema = ", ".join(f"{name} long" for name in names)
-    ngrams = docs.select("text").mapInArrow(partial(_occurrences, names=names), schema)
-    ngrams, levels = ngrams.withColumn("uses", F.lit(1)), []
-    for own in (names[:length] for length in range(order, 0, -1)):
-        totals = F.count("*").alias("count"), F.sum("uses").alias("uses")
-        ngrams = steps.store(ngrams.groupBy(own).agg(*totals))
-        keys = {"key": _key(own), "context": _key(own[1:]), "suffix": _key(own[:-1])}
-        levels.append(ngrams.withColumns(keys).drop(*own))
-    return levels[::-1]
-
-
-def _interpolate(ngrams: DataFrame, discount: Column) -> DataFrame:
-    """Add each n-gram's discounted share of its context to the probability that it inherits."""
-    probability = (F.col("count") - discount) / F.col("total") + F.col("inherited")
-    gain = F.log(probability / F.col("inherited"))
-    return ngrams.select("key", "uses", probability.alias("probability"), gain.alias("weight"))
-
-
-@dataclass(frozen=True)
-class _Spectrum:
-    """The n-grams of one length: their number, their summed counts, and how many count 1 to 4."""
-
-    distinct: int
-    total: int
-    having: Sequence[int]
-
-    @classmethod
-    def of(cls, ngrams: DataFrame) -> "_Spectrum":
-        having = (F.count_if(F.col("count") == count) for count in (1, 2, 3, 4))
-        distinct, total, *counts = ngrams.agg(F.count("*"), F.sum("count"), *having).first()
-        return cls(distinct, total or 0, counts)
-
-    @property
-    def discounts(self) -> Sequence[float]:
-        if not all(self.having):
-            return DEFAULT_DISCOUNTS
-        scale = self.having[0] / (self.having[0] + 2 * self.having[1])
-        found = [n - (n + 1) * scale * self.having[n] / self.having[n - 1] for n in (1, 2, 3)]
-        return found if min(found) > 0 else DEFAULT_DISCOUNTS
-
-    @property
-    def discount(self) -> Column:
-        one, two, more = self.discounts
-        return F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more)
-
-    @property
-    def discounted_share(self) -> float:
-        ones, twos = self.having[:2]
-        taken = math.sumprod(self.discounts, [ones, twos, self.distinct - ones - twos])
-        return taken / self.total if self.total else 1.0
+    A *cell* is one n-gram in one text. If no other text has it, its suffix loses a preceding word.
+    """
+    levels, offsets = _levels(spectra, batch), offsets_of(batch.n_words + 2)
+    text, begins = owners(offsets), offsets[:-1]
+    at, cells = distinct(text * len(text) + levels[-1].ids)
+    own = np.bincount(cells)
+    own[cells[begins]] = 0
+    probability, spared = np.zeros(len(text)), np.ones(len(text))
+    for spectrum in reversed(spectra):
+        level, shorter = levels.pop(), levels[-1]
+        shorter_at, shorter_cells = distinct(text * len(text) + shorter.ids)
+        count, context, size = level.count[level.ids[at]], shorter_cells[at - 1], len(shorter_at)
+        followers = follower_counts(context, count - own, size)
+        followers -= follower_counts(context, count, size)
+        followers += shorter.followers[:, shorter.ids[shorter_at]]
+        probability += spared * _share(count - own, followers[0][context], spectrum)[cells]
+        spared *= _backoff(followers, spectrum)[context][cells]
+        own = np.bincount(shorter_cells[at[(own > 0) & (own == count)]], minlength=size)
+        at, cells = shorter_at, shorter_cells
+
+    vocabulary = followers[1:].sum(axis=0)
+    surprise = -np.log(probability + spared / (vocabulary[text] + 1))
+    surprise[begins] = 0
+    perplexity = np.exp(np.bincount(text, surprise) / (batch.n_words + 1))
+    columns = [batch.text_hashes, pa.array(perplexity, mask=vocabulary <= 1)]
+    return pa.table(columns, ["text_hash", "perplexity"])
+
+
+def _levels(spectra: Sequence[Spectrum], batch: Batch) -> list[Level]:
+    """A batch's n-grams by length. The one of length 0 is the context that all words follow."""
+    zero, ids = np.zeros(1, np.int64), np.zeros(len(batch.keys[0]), np.int64)
+    empty = Level(zero, zero, ids, zero, zero, zero, _all_words(spectra[0]))
+    return [empty, *map(batch.level, range(1, len(spectra) + 1))]
+
+
+def _all_words(words: Spectrum) -> np.ndarray:
+    ones, twos = words.having[:2]
+    return np.array([[words.total], [ones], [twos], [words.distinct - ones - twos]])
+
+
+def _share(count: np.ndarray, total: np.ndarray, spectrum: Spectrum) -> np.ndarray:
+    """Each n-gram's discounted share of its context."""
+    discount = np.array([0, *_discounts(spectrum)])[np.minimum(count, 3)]
+    return (count - discount) / np.maximum(total, 1)
+
+
+def _backoff(followers: np.ndarray, spectrum: Spectrum) -> np.ndarray:
+    """The share that discounts take from each context, which is all of one never seen."""
+    total, *having = followers
+    taken = sum(discount * number for discount, number in zip(_discounts(spectrum), having))
+    return np.where(total > 0, taken / np.maximum(total, 1), 1.0)
+
+
+def _discounts(spectrum: Spectrum) -> Sequence[float]:
+    having = spectrum.having
+    if not all(having):
+        return DEFAULT_DISCOUNTS
+    scale = having[0] / (having[0] + 2 * having[1])
+    found = [n - (n + 1) * scale * having[n] / having[n - 1] for n in (1, 2, 3)]
+    return found if min(found) > 0 else DEFAULT_DISCOUNTS

@@ -3,10 +3,13 @@
 Frequent n-grams would make hot shards, so a bounded number of them is broadcast and scored where
 the text is. A Bloom filter drops most n-grams that the model has never seen. The rest travel in
 packed blocks to their shard of the model, which adds up their weights for each document.
+
+A large model is applied in parts, one after the other, so that only one part's shuffle is on disk.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,28 +17,43 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelhouse.llm.arrays import group_order, offsets_of, owners, pack, row_sums, to_lists
+from barrelhouse.llm.arrays import (
+    group_order,
+    offsets_of,
+    owners,
+    pack,
+    row_sums,
+    run_offsets,
+    single,
+    to_lists,
+    unpack,
+)
 from barrelhouse.llm.documents import attach, estimated_words, row_key
 from barrelhouse.llm.hashing import BloomFilter, KeyTable
-from barrelhouse.llm.kneser_ney import WEIGHT_UNIT, LanguageModel, ngram_keys
+from barrelhouse.llm.kneser_ney import WEIGHT_UNIT, LanguageModel
+from barrelhouse.llm.ngram_counts import ngram_keys
 from barrelhouse.llm.words import Words, slices
+from barrelhouse.operators.joins import union_all
 from barrelhouse.steps import Steps
 
 FREQUENT_NGRAMS = 1 << 18
 # A word is an echo if it ends a run of this many words that its text has had before.
 ECHO_WORDS = 8
+# Each part reads the corpus again, so their number is bounded and their size is not.
+_NGRAMS_PER_PART = 1 << 22
+_MAX_PARTS = 4
 _NGRAMS_PER_SHARD = 1 << 19
 # A shard is copied to one more task whenever the corpus has this many more words per n-gram.
 _WORDS_PER_NGRAM = 32
 # The Bloom filter may take a byte for each n-gram, within these bounds.
 _FILTER_BYTES = 8 << 20, 64 << 20
 
-# The low 16 bits of a key choose its shard, so only the other six bytes are sent.
+# The low 16 bits of a key choose its part and its shard, so only the other six bytes are sent.
 _SHARD_BITS = 16
-_BLOCKS = """
-    task int, keys binary, weights binary,
-    docs array<struct<row_key: string, n_keys: long, n_tokens: long, n_echoes: long, weight: long>>
-"""
+# Each batch has one block without keys, whose ``docs`` carry what was found out on the spot.
+_SUMS = "row_key string, n_tokens long, n_echoes long, weight long"
+_QUESTIONS = f"task int, batch long, keys binary, rows binary, docs array<struct<{_SUMS}>>"
+_ANSWERS = f"batch long, rows binary, sums binary, docs array<struct<{_SUMS}>>"
 
 
 def with_perplexity(
@@ -52,25 +70,12 @@ def perplexity_by_key(
     docs: DataFrame, model: LanguageModel, frequent_ngrams: int = FREQUENT_NGRAMS
 ) -> DataFrame:
     """A stored table of ``n_words``, ``n_echoes`` and ``perplexity`` for each ``row_key``."""
-    spark, size = docs.sparkSession, model.ngrams.count()
-    shards = min(max(1, -(-size // _NGRAMS_PER_SHARD)), 1 << _SHARD_BITS)
-    copies = 1 + estimated_words(docs) // (_WORDS_PER_NGRAM * shards * _NGRAMS_PER_SHARD)
-    frequent = model.ngrams.orderBy(F.desc("uses"), "key").limit(frequent_ngrams).toArrow()
-    table = KeyTable(frequent["key"].to_numpy().view(np.uint64), frequent["weight"].to_numpy())
-    known = BloomFilter(model.ngrams.select("key"), max_bytes=int(np.clip(size, *_FILTER_BYTES)))
-    router = spark.sparkContext.broadcast(_Router(model.order, shards, table, known))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copy = TaskContext.get().partitionId() % copies
-        return (router.value.blocks(rows, copy * shards) for rows in slices(batches))
-
-    asked = docs.select(row_key(), "text").mapInArrow(route, _BLOCKS)
-    joined = asked.unionByName(_model_blocks(model, shards, copies), allowMissingColumns=True)
-    sums = (
-        joined.repartitionById(shards * copies, "task")
-        .sortWithinPartitions(F.isnull("weights"))
-        .mapInArrow(_look_up, "row_key string, n_tokens long, n_echoes long, weight long")
-    )
+    spark = docs.sparkSession
+    parts = min(max(1, -(-model.size // _NGRAMS_PER_PART)), _MAX_PARTS)
+    shards = min(max(1, -(-model.size // (parts * _NGRAMS_PER_SHARD))), (1 << _SHARD_BITS) // parts)
+    copies = 1 + estimated_words(docs) // (_WORDS_PER_NGRAM * parts * shards * _NGRAMS_PER_SHARD)
+    filter_bytes = int(np.clip(model.size // parts, *_FILTER_BYTES))
+    part_of_key = F.col("key").bitwiseAND((1 << _SHARD_BITS) - 1) % parts
     # Repeats of a row add to both sums alike.
     mean = model.log_unknown + WEIGHT_UNIT * F.sum("weight") / F.sum("n_tokens")
     scores = [
@@ -78,50 +83,89 @@ def perplexity_by_key(
         F.max("n_echoes").alias("n_echoes"),
         F.exp(-mean).alias("perplexity"),
     ]
-    with Steps(spark) as steps:
-        return steps.result(sums.groupBy("row_key").agg(*scores))
+    with Steps(spark, compression="zstd") as steps:
+        sums = []
+        for part in range(parts):
+            with Steps(spark, compression="zstd") as own:
+                ngrams = own.store(model.ngrams.where(part_of_key == part))
+                frequent = _most_used(ngrams, frequent_ngrams)
+                known = BloomFilter(ngrams.select("key"), filter_bytes)
+                router = _Router(model.order, part, parts, shards, frequent, known)
+                sums.append(steps.store(_summed_weights(docs, ngrams, router, copies)))
+        return steps.result(union_all(sums).groupBy("row_key").agg(*scores))
 
 
 @dataclass(frozen=True)
 class _Router:
     order: int
+    part: int
+    parts: int
     shards: int
     frequent: KeyTable
     known: BloomFilter
 
-    def blocks(self, rows: pa.RecordBatch, first_task: int) -> pa.RecordBatch:
-        """A block for each shard. That of shard 0 also carries what was found out on the spot."""
+    def blocks(self, rows: pa.RecordBatch, batch: int, first_task: int) -> pa.RecordBatch:
+        """A block for each shard that is asked. Words and echoes are counted in the first part."""
         words = Words.between_spaces(rows["text"])
-        keys, offsets = ngram_keys(words, self.order)
-        possible = np.flatnonzero(self.known.may_hold(keys))
-        keys, offsets = keys[possible], np.searchsorted(possible, offsets)
-        found, weights = self.frequent.find(keys)
-
-        keys, row = keys[~found], owners(offsets)[~found]
-        shard = keys.astype(np.uint16).astype(np.int64) % self.shards
-        n_keys = np.bincount(shard * len(rows) + row, minlength=self.shards * len(rows))
-        cells = np.union1d(np.flatnonzero(n_keys), np.arange(len(rows)))
-        cell_shard, cell_row = np.divmod(cells, len(rows))
+        keys = np.column_stack(ngram_keys(words.hashes, words.counts, self.order)).ravel()
+        possible = np.flatnonzero(keys.astype(np.uint16) % self.parts == self.part)
+        possible = possible[self.known.may_hold(keys[possible])]
+        offsets = np.searchsorted(possible, offsets_of((words.counts + 2) * self.order))
+        found, weights = self.frequent.find(keys[possible])
+        nothing = np.zeros(len(rows), np.int64)
         docs = {
-            "row_key": rows["row_key"].take(cell_row),
-            "n_keys": n_keys[cells],
-            "n_tokens": (words.counts + 1)[cell_row] * (cell_shard == 0),
-            "n_echoes": _echoes(words)[cell_row] * (cell_shard == 0),
-            "weight": row_sums(weights, offsets)[cell_row] * (cell_shard == 0),
+            "row_key": rows["row_key"],
+            "n_tokens": nothing if self.part else words.counts + 1,
+            "n_echoes": nothing if self.part else _echoes(words),
+            "weight": row_sums(weights, offsets),
         }
-        bounds = np.searchsorted(cell_shard, np.arange(self.shards + 1))
+
+        keys, row = keys[possible[~found]], owners(offsets)[~found].astype(np.uint16)
+        order, bounds, asked = _by_shard(keys, self.parts, self.shards)
+        offsets = np.append(bounds, len(keys))
+        in_last_block = np.append(np.zeros_like(bounds), len(rows))
         return pa.record_batch(
             {
-                "task": first_task + np.arange(self.shards, dtype=np.int32),
-                "keys": _shorten(
-                    keys[group_order(shard, self.shards)], offsets_of(docs["n_keys"])[bounds]
-                ),
-                "weights": pa.nulls(self.shards, pa.binary()),
-                "docs": to_lists(pa.record_batch(docs).to_struct_array(), bounds),
+                "task": first_task + np.append(asked, np.int32(hash((batch,)) % self.shards)),
+                "batch": np.full(len(bounds), batch),
+                "keys": _shorten(keys[order], offsets),
+                "rows": pack(row[order], offsets),
+                "docs": to_lists(pa.record_batch(docs).to_struct_array(), in_last_block),
             }
         )
 
 
+def _most_used(ngrams: DataFrame, limit: int) -> KeyTable:
+    """The weights of up to ``limit`` n-grams. A histogram of their uses finds them unsorted."""
+    binned = ngrams.withColumn("bin", F.floor(8 * F.log2("uses")))
+    sizes = dict(sorted(binned.groupBy("bin").count().collect(), reverse=True))
+    fitting = [own for own, so_far in zip(sizes, accumulate(sizes.values())) if so_far <= limit]
+    frequent = binned.where(F.col("bin").isin(fitting)).select("key", "weight").toArrow()
+    return KeyTable(frequent["key"].to_numpy().view(np.uint64), frequent["weight"].to_numpy())
+
+
+def _summed_weights(docs: DataFrame, ngrams: DataFrame, router: _Router, copies: int) -> DataFrame:
+    """What one part of the model adds to each row of ``docs``."""
+    shared, shards = docs.sparkSession.sparkContext.broadcast(router), router.shards
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partition = TaskContext.get().partitionId()
+        for batch, rows in enumerate(slices(batches), partition << 32):
+            yield shared.value.blocks(rows, batch, partition % copies * shards)
+
+    # Sorted, so that a repeated task forms the same batches whatever order its rows arrive in.
+    texts = docs.select(row_key(), "text").sortWithinPartitions("row_key")
+    held = _model_blocks(ngrams, router.parts, shards, copies)
+    return (
+        union_all([texts.mapInArrow(route, _QUESTIONS), held])
+        .repartitionById(shards * copies, "task")
+        .sortWithinPartitions(F.isnull("weights"))
+        .mapInArrow(_look_up, _ANSWERS)
+        .groupBy("batch")
+        .applyInArrow(_add_up, _SUMS)
+    )
+
+
 def _echoes(words: Words) -> np.ndarray:
     """The number of echoes in each row. A slice has so few rows that 16 bits number them."""
     runs, firsts = words.ngrams(ECHO_WORDS)
@@ -130,41 +174,62 @@ def _echoes(words: Words) -> np.ndarray:
     return np.bincount(rows.view(np.int64), minlength=len(words.counts))
 
 
-def _model_blocks(model: LanguageModel, shards: int, copies: int) -> DataFrame:
-    def packed(shard: pa.Table) -> pa.Table:
-        whole = np.array([0, len(shard)])
-        keys, weights = shard["key"].to_numpy().view(np.uint64), shard["weight"].to_numpy()
-        columns = [shard["task"][:1], _shorten(keys, whole), pack(weights, whole)]
-        return pa.table(columns, ["task", "keys", "weights"])
+def _by_shard(keys: np.ndarray, parts: int, shards: int) -> tuple[np.ndarray, ...]:
+    """An order of the keys by shard, the offsets of the shards that have any, and those shards."""
+    shard = keys.astype(np.uint16).astype(np.int32) // parts % shards
+    order = group_order(shard, shards)
+    bounds = run_offsets(shard[order])
+    return order, bounds, shard[order[bounds[:-1]]]
+
+
+def _model_blocks(ngrams: DataFrame, parts: int, shards: int, copies: int) -> DataFrame:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.Table.from_batches, batched(batches, 32)):
+            keys, weights = rows["key"].to_numpy().view(np.uint64), rows["weight"].to_numpy()
+            order, bounds, tasks = _by_shard(keys, parts, shards)
+            columns = [tasks, _shorten(keys[order], bounds), pack(weights[order], bounds)]
+            yield pa.record_batch(columns, ["task", "keys", "weights"])
 
-    shard = (F.col("key").bitwiseAND((1 << _SHARD_BITS) - 1) % shards).cast("int")
     return (
-        model.ngrams.select(shard.alias("task"), "key", "weight")
-        .repartitionById(shards, "task")
-        .groupBy("task")
-        .applyInArrow(packed, "task int, keys binary, weights binary")
+        ngrams.select("key", "weight")
+        .mapInArrow(packed, "task int, keys binary, weights binary")
         .withColumn("task", F.expr(f"explode(sequence(task, {shards * copies - 1}, {shards}))"))
     )
 
 
 def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read the task's shard of the model, which comes first, and stream all blocks past it."""
-    shard = KeyTable(np.zeros(0, np.uint64), np.zeros(0, np.int32))
+    held, shard = [], None
     for blocks in batches:
-        for keys, weights, docs in zip(blocks["keys"], blocks["weights"], blocks["docs"]):
-            if weights.is_valid:
-                shard = KeyTable(_widen(keys), np.frombuffer(weights.as_buffer(), np.int32))
+        first_asked = len(blocks) - blocks["weights"].null_count
+        if shard is None:
+            held.append(blocks[:first_asked])
+            if first_asked == len(blocks):
                 continue
-            row_keys, n_keys, n_tokens, n_echoes, known = docs.values.flatten()
-            found = row_sums(shard.find(_widen(keys))[1], offsets_of(n_keys.to_numpy()))
-            columns = [row_keys, n_tokens, n_echoes, pa.array(found + known.to_numpy())]
-            yield pa.record_batch(columns, ["row_key", "n_tokens", "n_echoes", "weight"])
+            model = pa.Table.from_batches(held)
+            shard = KeyTable(_widen(model["keys"]), unpack(model["weights"], np.int32)[0])
+        asked = blocks[first_asked:]
+        rows, offsets = unpack(asked["rows"], np.uint16)
+        cells = run_offsets(owners(offsets), rows)
+        sums = row_sums(shard.find(_widen(asked["keys"]))[1], cells)
+        bounds = np.searchsorted(cells, offsets)
+        answers = [pack(rows[cells[:-1]], bounds), pack(sums, bounds)]
+        columns = [asked["batch"], *answers, asked["docs"]]
+        yield pa.record_batch(columns, ["batch", "rows", "sums", "docs"])
+
+
+def _add_up(answers: pa.Table) -> pa.Table:
+    """The rows of a batch, with the sums of all shards added to their weights."""
+    docs = pa.Table.from_struct_array(single(answers["docs"]).flatten())
+    weight = docs["weight"].to_numpy().copy()
+    np.add.at(weight, unpack(answers["rows"], np.uint16)[0], unpack(answers["sums"], np.int64)[0])
+    return docs.drop_columns("weight").append_column("weight", pa.array(weight))
 
 
 def _shorten(keys: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pack(keys.view(np.uint16).reshape(-1, 4)[:, 1:].ravel(), 3 * offsets)
 
 
-def _widen(block: pa.BinaryScalar) -> np.ndarray:
-    upper = np.frombuffer(block.as_py(), np.uint16).reshape(-1, 3)
+def _widen(blocks: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    upper = unpack(blocks, np.uint16)[0].reshape(-1, 3)
     return np.pad(upper, [(0, 0), (1, 0)]).view(np.uint64).ravel()

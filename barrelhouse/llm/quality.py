@@ -24,20 +24,20 @@ _BROADCAST_KEYS = 1 << 19
 class QualityRule:
     """How the model is fitted, and where the line is drawn.
 
-    A Kneser-Ney model of ``order`` is trained on distinct trusted texts, and grows with them. Each
-    language gives an equal part of ``training_bytes`` plus ``training_share`` of its own trusted
-    bytes, but about half of its trusted texts at most. A share of 0 bounds the model's size.
+    A Kneser-Ney model of ``order`` is trained on every distinct trusted text. Only a caller who
+    sets ``training_bytes`` gets a smaller one: each language then gives an equal part of that, plus
+    ``training_share`` of its own trusted bytes.
 
     A text could earn a low perplexity by saying one likely phrase over and over. So its ``score``
     is a perplexity in which echoes, beyond the share ``free_echoes``, cost but are not counted.
 
-    All other trusted documents are held out. The ``quantile`` of their scores is their language's
-    threshold. A score over few words is uncertain, so a document's own limit is higher by the
-    factor ``exp(allowance / sqrt(words + 1))``.
+    A training text is scored without its own counts, as if it were held out. A language's threshold
+    is the ``quantile`` of the scores of all its trusted documents. A score over few words is
+    uncertain, so a document's limit is higher by the factor ``exp(allowance / sqrt(words + 1))``.
     """
 
     order: int = 3
-    training_bytes: int = 16 << 20
+    training_bytes: int | None = None
     training_share: float = 1 / 64
     quantile: float = 0.95
     allowance: float = 8.0
@@ -51,9 +51,9 @@ def classify_quality(
 
     ``trusted`` has the ``doc_id`` of each document known to be good; a null id is never trusted.
     A document is kept unless its score is above its limit, so a tie is kept. ``docs`` needs a
-    ``lang``, and null is a language like any other. One without held-out documents has a null
-    limit and keeps all. A null, empty or blank text is never kept. Repeated rows get the same
-    answer.
+    ``lang``, and null is a language like any other. One without trusted words has a null
+    limit and keeps all, as every language does if only one trusted text has any. A null, empty or
+    blank text is never kept. Repeated rows get the same answer.
     """
     return attach(docs, _verdicts(docs, trusted, rule), _key_with_language(row_key()))
 
@@ -71,14 +71,18 @@ def _key_with_language(key: Column) -> Column:
 
 
 def _verdicts(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
-    with Steps(docs.sparkSession) as steps:
+    with Steps(docs.sparkSession, compression="zstd") as steps:
         rows = steps.store(_describe(docs, trusted))
         training = steps.store(_training_rows(rows.where("trusted"), rule))
-        model = kneser_ney.train(_texts_of(training, docs), rule.order)
+        model = kneser_ney.train(_texts_of(training, docs), rule.order, steps)
+        left_out = steps.store(model.left_out.withColumnRenamed("perplexity", "left_out"))
 
         scored = rows.join(perplexity_by_key(docs, model), "row_key")
+        scored = lookup(scored, left_out, ["text_hash"])
+        scored = scored.withColumn("perplexity", F.coalesce("left_out", "perplexity"))
         scored = steps.store(scored.withColumn("score", _score(rule.free_echoes)))
-        held_out = scored.where("trusted AND n_words > 0").join(training, "text_hash", "anti")
+        alone = left_out.where("left_out IS NULL")
+        held_out = scored.where("trusted AND n_words > 0").join(alone, "text_hash", "anti")
         limit = F.col("threshold") * F.exp(rule.allowance / F.sqrt(F.col("n_words") + 1))
         fluent = F.coalesce(F.col("score") <= limit, F.lit(True))
         return steps.result(
@@ -115,25 +119,25 @@ def _draw(text_hash: Column) -> Column:
 
 
 def _training_rows(trusted: DataFrame, rule: QualityRule) -> DataFrame:
-    """One row for each text to train on: those with the least lots that fit a language's part."""
+    """One row for each trusted text or, given ``training_bytes``, for the least lots that fit."""
     one_row = F.min(F.struct("row_key", "lang", "bytes")).alias("one")
-    draw = _draw(F.col("text_hash"))
     texts = trusted.groupBy("text_hash").agg(one_row)
+    if rule.training_bytes is None:
+        return texts.select("text_hash", "one.row_key")
+    draw = _draw(F.col("text_hash"))
     texts = texts.select("text_hash", "one.*", F.ceil(F.log(draw) / _BIN).alias("bin"))
     languages = max(1, trusted.select("lang").distinct().count())
     part = rule.training_bytes / languages + rule.training_share * F.col("in_all")
     fitting = _histogram(texts, F.col("bytes")).where(F.col("so_far") <= part)
-    chosen = lookup(texts.where(draw <= 0.5), fitting, ["lang", "bin"], "semi")
-    return chosen.select("text_hash", "row_key")
+    return lookup(texts, fitting, ["lang", "bin"], "semi").select("text_hash", "row_key")
 
 
 def _texts_of(training: DataFrame, docs: DataFrame) -> DataFrame:
-    """The chosen texts. Those with a greater lot than any of them go before the join."""
-    count, last = training.agg(F.count("*"), F.max(_draw(F.col("text_hash")))).first()
+    """The texts of the training rows, each once."""
     keys = training.select("row_key")
-    drawn = docs.where(_draw(F.xxhash64(whole_text())) <= (last or 0)).select(row_key(), "text")
-    texts = drawn.join(F.broadcast(keys) if count <= _BROADCAST_KEYS else keys, "row_key", "semi")
-    return spread(texts.select("text").distinct(), F.xxhash64("text"))
+    keys = F.broadcast(keys) if training.count() <= _BROADCAST_KEYS else keys
+    texts = docs.select(row_key(), whole_text().alias("text")).join(keys, "row_key", "semi")
+    return spread(texts.select("text"), "text").distinct()
 
 
 def _thresholds(scored: DataFrame, quantile: float) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from barrelhouse.llm import kneser_ney, perplexity, quality
+from barrelhouse.llm import kneser_ney, ngram_counts, perplexity, quality
 from barrelhouse.llm.quality import QualityRule, classify_quality
 from barrelhouse.llm.tables import read_table, trusted_documents
 from tests.llm.corpus import documents, numbered, odd_rows, sample_rows, zipf_texts
@@ -67,6 +67,37 @@ def test_perplexity_equals_the_textbook_recursion(spark, monkeypatch):
         assert found == pytest.approx(textbook.perplexity(text), rel=1e-5)
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_every_trusted_text_counts_towards_model_and_threshold(spark, monkeypatch, order):
+    monkeypatch.setattr(ngram_counts, "_WORDS_PER_SHARD", 300)
+    monkeypatch.setattr(perplexity, "_NGRAMS_PER_PART", 2000)
+    monkeypatch.setattr(perplexity, "_NGRAMS_PER_SHARD", 700)
+    trusted = [*dict.fromkeys(zipf_texts(1, 80)), ""]
+    rows = numbered(trusted + trusted[:3] + zipf_texts(2, 20)) + odd_rows()
+    docs = documents(spark, rows).withColumn("lang", F.lit("xx"))
+    whole, rule = TextbookModel(trusted, order), QualityRule(order=order)
+
+    result = classify_quality(docs, spark.range(len(trusted)).toDF("doc_id"), rule).collect()
+
+    assert len(result) == len(rows)
+    for row in result:
+        others = TextbookModel([own for own in trusted if own != (row.text or "")], order)
+        others.discounts = whole.discounts
+        assert row.perplexity == pytest.approx(others.perplexity(row.text), rel=1e-5)
+    scores = sorted(row.score for row in result if row.doc_id in range(len(trusted) - 1))
+    quantile = scores[math.ceil(rule.quantile * len(scores)) - 1]
+    for row in result:
+        threshold = row.limit / math.exp(rule.allowance / math.sqrt(row.n_words + 1))
+        assert quantile <= threshold <= quantile * math.exp(quality._BIN)
+
+
+def test_a_single_trusted_text_sets_no_limit(spark):
+    docs = documents(spark, numbered(["", *zipf_texts(5, 4)])).withColumn("lang", F.lit("xx"))
+    result = classify_quality(docs, spark.range(2).toDF("doc_id"))
+    assert bag(result.select("limit", "keep")) == {(None, True): 4, (None, False): 1}
+    assert result.where("perplexity > 1").count() == 5
+
+
 def test_a_likely_phrase_earns_nothing_by_being_repeated(spark):
     clean = zipf_texts(4, 120)
     words = max(clean, key=len).split()
