@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from barrelhouse.feeds import FEEDS, GAS, OIL, Feed
 from barrelhouse.operators.marts import SUMMARIES
-from barrelhouse.operators.unify import silver_feed, silver_unified
-from barrelhouse.plans.layers import build_marts, build_silver
+from barrelhouse.operators.unify import silver_unified
+from barrelhouse.plans.layers import build_marts, build_silver, build_silver_feed, store_unified
 from barrelhouse.session import concurrently
 from barrelhouse.sources.lake import Lake
 from barrelhouse.sources.layout import MIXED, NULL_PARTITION
@@ -52,13 +52,10 @@ def _rebuild_partitions(lake: Lake, changed: dict[Feed, set[str]]) -> None:
     years = set(map(lake.partitioning.year_of, partitions))
     logger.info("Rebuilding %d partitions in %d years", len(partitions), len(years))
 
-    def clean(feed: Feed) -> None:
-        rows = silver_feed(lake.bronze(feed).read(changed[feed]), feed)
-        lake.silver(feed).update(lambda _: rows, changed[feed])
-
-    concurrently(lake.spark, [partial(clean, feed) for feed in FEEDS if changed[feed]])
+    cleaning = [partial(build_silver_feed, lake, feed, own) for feed, own in changed.items() if own]
+    concurrently(lake.spark, cleaning)
     paired = silver_unified(lake.silver(OIL).read(partitions), lake.silver(GAS).read(partitions))
-    lake.unified().update(lambda _: paired, partitions)
+    store_unified(lake, paired, partitions)
     concurrently(lake.spark, [partial(_rebuild_years, lake, period, years) for period in SUMMARIES])
 
 

@@ -10,14 +10,16 @@ from barrelhouse import schemas
 from barrelhouse.feeds import CATALOG_PATTERN, FEEDS, GAS, OIL, Feed
 from barrelhouse.operators.catalog import extract_dimension
 from barrelhouse.operators.curation import curated_unified
+from barrelhouse.operators.joins import DEAL_BY_ALL_KEYS
 from barrelhouse.operators.marts import SUMMARIES
 from barrelhouse.operators.unify import silver_feed, silver_unified
 from barrelhouse.plans.ingest import FeedLoad, LoadOptions
 from barrelhouse.runs import Run
-from barrelhouse.session import concurrently
+from barrelhouse.session import concurrently, configured
 from barrelhouse.sources.csv_files import Aliases, scan_csv_raw
 from barrelhouse.sources.lake import Lake
 from barrelhouse.sources.landing import FolderLanding, Landing
+from barrelhouse.sources.tables import Partitions, Table
 
 logger = logging.getLogger(__name__)
 
@@ -57,16 +59,27 @@ def folder_to_marts(lake: Lake, folder: str, run: Run, aliases: Aliases = None)
     concurrently(lake.spark, steps)
 
 
-def build_silver_feed(lake: Lake, feed: Feed) -> None:
-    """Replace a feed's silver table, from all of its bronze."""
+def build_silver_feed(lake: Lake, feed: Feed, partitions: Partitions = None) -> None:
+    """Replace a feed's silver table, or some of its partitions, from its bronze.
+
+    Both have one layout, so rows are shuffled only if bronze is attached or in many pieces.
+    """
     logger.info("Rebuilding silver %s", feed.domain)
-    lake.silver(feed).replace(silver_feed(lake.bronze(feed).read(), feed))
+    bronze = lake.bronze(feed)
+    silver = lake.silver(feed, gathered=bronze.is_gathered(partitions))
+    _replace(silver, silver_feed(bronze.read(partitions), feed), partitions)
 
 
 def build_unified(lake: Lake) -> None:
     """Replace the unified table, from the stored silver tables of both feeds."""
     logger.info("Rebuilding the unified table")
-    lake.unified().replace(silver_unified(lake.silver(OIL).read(), lake.silver(GAS).read()))
+    store_unified(lake, silver_unified(lake.silver(OIL).read(), lake.silver(GAS).read()))
+
+
+def store_unified(lake: Lake, paired: DataFrame, partitions: Partitions = None) -> None:
+    """Replace the unified table, or some partitions, with the join dealing its rows as it asks."""
+    with configured(lake.spark, DEAL_BY_ALL_KEYS, "false"):
+        _replace(lake.unified(), paired, partitions)
 
 
 def build_silver(lake: Lake) -> None:
@@ -110,3 +123,10 @@ def load_catalog(
     columns = schemas.CATALOG.names
     records = scan_csv_raw(lake.spark, paths, columns, aliases, pattern)
     lake.catalog().replace(records.select(columns))
+
+
+def _replace(table: Table, rows: DataFrame, partitions: Partitions) -> None:
+    if partitions is None:
+        table.replace(rows)
+    else:
+        table.update(lambda _: rows, partitions)

@@ -24,7 +24,7 @@ from barrelhouse.plans.quality import check_stored
 from barrelhouse.queries.workspace import RUN, RUN_NEXT_DAY, empty_lake
 from barrelhouse.runs import Run
 from barrelhouse.schemas import MEASURE
-from barrelhouse.session import concurrently, scratch_folder
+from barrelhouse.session import concurrently, materialize, scratch_folder
 from barrelhouse.sources.arrivals import file_stream
 from barrelhouse.sources.extract import Extract
 from barrelhouse.sources.lake import Lake
@@ -75,7 +75,7 @@ def incremental_layers_rebuild(
     change = F.when(F.sum("rows") > 0, 2).when(F.bool_or("gained"), 1).otherwise(0).cast("long")
     periods = periods_of(days.groupBy("prod_date").agg(change.alias("change")))
     changes = periods.groupBy("mart", "period_start").agg(F.max("change").alias("last_change"))
-    return lookup(_stored_marts(lake), changes, ["mart", "period_start"])
+    return lookup(_stored_marts(lake), materialize(changes), ["mart", "period_start"])
 
 
 def named_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:

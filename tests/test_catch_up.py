@@ -1,14 +1,17 @@
 """Rebuilding only what changed gives the same tables as rebuilding everything."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barrelhouse import FEEDS, GAS, OIL, schemas
 from barrelhouse.operators.marts import SUMMARIES
 from barrelhouse.operators.unify import silver_feed, silver_unified
 from barrelhouse.plans import catch_up
 from barrelhouse.plans.catch_up import rebuild_changed
+from barrelhouse.plans.layers import build_silver_feed, store_unified
 from barrelhouse.sources.lake import Lake
-from tests.support import bag, bronze, fact, frame, write_parquet
+from tests.support import bag, bronze, fact, frame, settings, tuples, write_parquet
 
 HISTORY = [
     fact("1960-05-01", oil=1),
@@ -62,6 +65,48 @@ def test_a_stopped_rebuild_is_made_good_even_if_its_rows_are_gone_again(spark, l
     assert_up_to_date(lake)
 
 
+def test_silver_is_shuffled_only_to_gather_scattered_bronze(spark, lake):
+    def stages_after(appends: int) -> int:
+        for _ in range(appends):
+            lake.bronze(OIL).append(bronze(spark, OIL, *HISTORY))
+        group, tracker = f"silver after {appends}", spark.sparkContext.statusTracker()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        build_silver_feed(lake, OIL)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert bag(lake.silver(OIL).read()) == bag(silver_feed(lake.bronze(OIL).read(), OIL))
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        return sum(len(job.stageIds) for job in jobs)
+
+    assert stages_after(appends=2) == 1
+    assert stages_after(appends=3) > 1
+    assert len(lake.silver(OIL).read().inputFiles()) == 3
+
+
+def test_the_months_of_a_field_are_paired_in_one_task(spark, lake):
+    rows = [
+        fact(f"2020-{month:02}-01", field=f"F{number}", oil=1, gas=2)
+        for month in range(1, 13)
+        for number in range(20)
+    ]
+    paired = silver_unified(bronze(spark, OIL, *rows), bronze(spark, GAS, *rows))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store_unified(lake, paired.withColumn("task", F.spark_partition_id()))
+    dealt = tuples(lake.unified().read().groupBy("field", "task").count())
+    assert [count for _, _, count in dealt] == [12] * 20
+    assert len({task for _, task, _ in dealt}) > 4
+
+
+@pytest.mark.parametrize(
+    ("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")]
+)
+def test_tables_are_compressed_with_zstd_unless_the_session_chooses(spark, tmp_path, chosen, codec):
+    session = spark.newSession()
+    with settings(session, chosen):
+        Lake(session, str(tmp_path)).bronze(OIL).append(bronze(session, OIL, *HISTORY))
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {codec}
+
+
 def test_attached_history_is_never_counted_twice(spark, lake, tmp_path):
     write_parquet(tmp_path / "history.parquet", HISTORY, schemas.bronze(OIL))
     lake.bronze(OIL).attach(str(tmp_path / "history.parquet"))
