@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from barrelhouse.llm.queries import PIECE_MODEL
+from barrelhouse.llm.stages import run_stages
 from tests.llm.corpus import text, zipf_texts
 from tests.support import tuples, write_parquet
 
@@ -58,6 +59,21 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenizer_dir):
         assert (n_chars, list(ids), n_tokens) == (len(content), library.encode(content), len(ids))
 
 
+def test_the_first_stage_learns_from_every_trusted_text(spark, tmp_path):
+    topics = [text(seed, 200) for seed in range(1, 10)]
+    trusted = zipf_texts(1, 200) + topics[:8]
+    rows = [*enumerate(trusted), *enumerate((f"{topic} more" for topic in topics), 500)]
+    folder = write_tables(
+        tmp_path,
+        documents=[(*row, "xx") for row in rows],
+        labels=[(number, 1, 0) for number in range(len(trusted))],
+    )
+
+    kept = run_stages(spark, corpus_pipeline.STAGES[:1], folder).where("doc_id >= 500")
+
+    assert sorted(tuples(kept.select("doc_id"))) == [(number,) for number in range(500, 508)]
+
+
 @pytest.mark.usefixtures("tokenizer_dir")
 def test_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path))
