@@ -48,13 +48,34 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct value first occurs, from the least up, and each value's rank among them.
 
-    ``np.unique`` gives the same, but by a stable sort that is several times slower.
+    The values are 64-bit integers from 0 up. ``np.unique`` gives the same, several times slower.
     """
-    order = np.argsort(values)
-    runs = run_offsets(values[order])
+    order, ordered = _stable_sort(values.view(np.uint64))
+    first = np.ones(len(values), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
     ranks = np.empty(len(values), np.int64)
-    ranks[order] = owners(runs)
-    return np.minimum.reduceat(order, runs[:-1]), ranks
+    ranks[order] = np.cumsum(first) - 1
+    return order[np.flatnonzero(first)], ranks
+
+
+def _stable_sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the values, and the values in it.
+
+    Sorting is much faster than ``argsort``, so each value carries its position in its lowest bits.
+    Values that differ only in the bits given up for that are put right afterwards.
+    """
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    tagged = values << 64 - int(values.max(initial=1)).bit_length()
+    tagged &= ~low
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ordered = values[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return order[mended], ordered[mended]
+    return order, ordered
 
 
 def group_order(groups: np.ndarray, group_count: int) -> np.ndarray:
@@ -93,6 +114,25 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.nd
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def to_planes(values: np.ndarray) -> pa.Array:
+    """Integers as one list of binaries, which compress well: all lowest bytes, then the next ones.
+
+    Upper bytes that are 0 throughout are left out.
+    """
+    width = (int(values.view(f"u{values.itemsize}").max(initial=1)).bit_length() + 7) // 8
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T[:width].ravel()
+    return to_lists(pack(planes, len(values) * np.arange(width + 1)), np.array([0, width]))
+
+
+def from_planes(column: pa.Array, dtype) -> np.ndarray:
+    """The integers that ``to_planes`` was given."""
+    planes, offsets = unpack(column.flatten(), np.uint8)
+    values = np.zeros(offsets[1], dtype)
+    for byte, plane in enumerate(np.split(planes, offsets[1:-1])):
+        values.view(np.uint8)[byte :: values.itemsize] = plane
+    return values
+
+
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

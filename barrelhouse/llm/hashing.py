@@ -1,10 +1,13 @@
 """64-bit hashes of whole arrays, and compact tables to look them up in."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelhouse.llm.arrays import offsets_of, ranges
+from barrelhouse.llm.arrays import offsets_of, pack, ranges, run_offsets, unpack
 from barrelhouse.steps import Steps
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -100,7 +103,7 @@ class BloomFilter:
     def __init__(self, keys: DataFrame, max_bytes: int = 32 << 20):
         """Spark builds the words from a one-column table of hashes, and only they are fetched."""
         key = F.col(keys.columns[0])
-        bits = min(max_bytes.bit_length() - 4, max(16, (keys.count() // 4).bit_length()))
+        bits = self._place_bits(keys.count(), max_bytes)
         self._shift = 64 - bits
         one, two, three = (
             F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
@@ -117,3 +120,43 @@ class BloomFilter:
         words = self._words[(keys >> self._shift).view(np.int64)]
         one, two, three = (words >> ((keys >> shift) & 63) for shift in self._SHIFTS)
         return (one & two & three & 1).astype(bool)
+
+    @staticmethod
+    def _place_bits(count: int, max_bytes: int) -> int:
+        return min(max_bytes.bit_length() - 4, max(16, (count // 4).bit_length()))
+
+
+class PackedBloomFilter(BloomFilter):
+    """The same filter, of keys that are too many for a row each. Tasks fill it by stretches."""
+
+    BLOCKS = "stretch int, keys binary"
+    _STRETCHES = 256
+
+    def __init__(self, blocks: DataFrame, count: int, max_bytes: int):
+        """``blocks`` has the rows that ``to_blocks`` made of about ``count`` keys."""
+        self._shift = 64 - self._place_bits(count, max_bytes)
+        filled = blocks.repartition("stretch").mapInArrow(self._fill, "stretch int, bits binary")
+        with Steps(blocks.sparkSession) as steps:
+            stretches = steps.store(filled).toArrow()
+        words, bits = self._blank(), unpack(stretches["bits"], np.uint64)[0]
+        words[stretches["stretch"].to_numpy()] = bits.reshape(-1, words.shape[1])
+        self._words = words.ravel()
+
+    @classmethod
+    def to_blocks(cls, keys: np.ndarray) -> pa.Table:
+        keys = np.sort(keys)
+        stretches = shard_of(keys, cls._STRETCHES)
+        bounds = run_offsets(stretches)
+        return pa.table({"stretch": stretches[bounds[:-1]], "keys": pack(keys, bounds)})
+
+    def _blank(self) -> np.ndarray:
+        return np.zeros(1 << 64 - self._shift, np.uint64).reshape(self._STRETCHES, -1)
+
+    def _fill(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, own = self._blank(), np.zeros(0, np.int32)
+        for blocks in batches:
+            keys, own = unpack(blocks["keys"], np.uint64)[0], np.union1d(own, blocks["stretch"])
+            one, two, three = (np.uint64(1) << ((keys >> shift) & 63) for shift in self._SHIFTS)
+            np.bitwise_or.at(words.ravel(), (keys >> self._shift).view(np.int64), one | two | three)
+        bits = pack(words[own].ravel(), words.shape[1] * np.arange(len(own) + 1))
+        yield pa.record_batch({"stretch": own, "bits": bits})

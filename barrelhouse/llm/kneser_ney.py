@@ -7,22 +7,43 @@ The model is stored in an additive form. An n-gram's weight is the logarithm of
 gains over backing off, plus that of the back-off factor which it imposes on the next word. The
 log probability of a text is then a constant for each word plus the weights of all its n-grams,
 unseen ones counting 0. So any shard of the model can score its own n-grams without the others.
+A key would take more room than its weight, so weights are stored beside the words that yield it.
 
 A model flatters the texts that it was trained on. So each of them is also scored with its own
 counts taken out again, which holds every text out in turn without keeping any from the model.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from barrelhouse.llm.arrays import distinct, offsets_of, owners
-from barrelhouse.llm.ngram_counts import Batch, Level, Spectrum, count_ngrams, follower_counts
+from pyspark.sql import functions as F
+
+from barrelhouse.llm.arrays import (
+    distinct,
+    from_planes,
+    offsets_of,
+    owners,
+    to_lists,
+    to_planes,
+    unpack,
+)
+from barrelhouse.llm.ngram_counts import (
+    TEXT_COLUMNS,
+    TEXTS,
+    Batch,
+    Level,
+    Spectrum,
+    count_ngrams,
+    follower_counts,
+    map_batches,
+)
+from barrelhouse.operators.joins import union_all
+from barrelhouse.session import parallelism
 from barrelhouse.steps import Steps
 
 MAX_ORDER = 5
@@ -31,53 +52,104 @@ WEIGHT_UNIT = 2.0**-22
 # The customary discounts for counts of 1, 2 and more, where too few n-grams allow no estimate.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# ``owned`` has a bit for each key of a batch. ``weight`` and ``uses`` go with those that are set.
+_WEIGHED = (
+    f"{TEXTS}, owned binary, weight array<binary>, uses array<binary>,"
+    " left_out array<struct<text_hash long, perplexity double>>"
+)
+_TYPES = {"weight": np.int32, "uses": np.int64}
+# Unpacking is so quick that a task with fewer n-grams would spend much of its time on starting.
+_NGRAMS_PER_TASK = 1 << 22
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``ngrams`` has each n-gram's ``key``, its ``weight``, and its ``uses`` in training.
+    """``batches`` has the hashed training texts, with the weight of each n-gram in one of them.
 
     ``log_unknown`` is the log probability of an unknown word after unknown words, and ``size`` the
     number of n-grams, not counting those of begin marks alone.
-
-    ``left_out`` has the ``text_hash`` of each training text, and its ``perplexity`` under the
-    counts of all other texts and the model's discounts. That is null if no other text has a word.
     """
 
-    ngrams: DataFrame
+    batches: DataFrame
     order: int
     log_unknown: float
     size: int
-    left_out: DataFrame
+
+    @property
+    def ngrams(self) -> DataFrame:
+        """Each n-gram's ``key``, its ``weight``, and its ``uses`` in training."""
+        return self.map_ngrams(_as_rows, "key long, weight int, uses long", "weight", "uses")
+
+    @property
+    def left_out(self) -> DataFrame:
+        """Each training text's ``text_hash``, and its ``perplexity`` without its own counts.
+
+        The discounts stay the model's. The perplexity is null if no other text has a word.
+        """
+        return self.batches.select(F.inline("left_out"))
+
+    def map_ngrams(self, read: Callable[..., pa.Table], schema: str, *numbers: str) -> DataFrame:
+        """The rows that ``read`` makes of each batch's keys and their named ``numbers``."""
+
+        def unpacked(batch: Batch) -> pa.Table:
+            owned = np.unpackbits(unpack(batch.row["owned"], np.uint8)[0]).view(bool)
+            keys = batch.keys.take(np.flatnonzero(owned))
+            return read(keys, *(from_planes(batch.row[name], _TYPES[name]) for name in numbers))
+
+        tasks = max(parallelism(self.batches.sparkSession), self.size // _NGRAMS_PER_TASK)
+        batches = self.batches.select(*TEXT_COLUMNS, "owned", *numbers).coalesce(tasks)
+        return map_batches(batches, self.order, unpacked, schema)
 
 
 def train(docs: DataFrame, order: int = 3, steps: Steps | None = None) -> LanguageModel:
     """The model of all texts of ``docs``. Without any row, every text has probability 1.
 
-    With ``steps``, the model lasts only as long as they do and takes far less disk: only its counts
-    are stored, and its tables are derived from them whenever they are read.
+    With ``steps``, the model lasts only as long as they do.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
     if steps is None:
-        with Steps(docs.sparkSession) as own:
+        with Steps(docs.sparkSession, compression="zstd") as own:
             model = train(docs, order, own)
-            ngrams, left_out = own.result(model.ngrams), own.result(model.left_out)
-            return replace(model, ngrams=ngrams, left_out=left_out)
+            return replace(model, batches=own.result(model.batches))
     counts = count_ngrams(docs, order, steps)
     spectra = counts.spectra
     unknown = _backoff(_all_words(spectra[0]), spectra[0]).item() / (spectra[0].distinct + 1)
+    weigh = partial(map_batches, order=order, read=partial(_weighed, spectra), schema=_WEIGHED)
     return LanguageModel(
-        counts.map_batches(partial(_weights, spectra), "key long, weight int, uses long"),
+        union_all([steps.advance(group, weigh) for group in counts.groups]),
         order,
         math.log(unknown),
         sum(spectrum.distinct for spectrum in spectra),
-        counts.map_batches(partial(_left_out, spectra), "text_hash long, perplexity double"),
     )
 
 
-def _weights(spectra: Sequence[Spectrum], batch: Batch) -> pa.Table:
-    """The n-grams that a batch owns, with their weights."""
-    levels, tables = _levels(spectra, batch), []
+def _as_rows(keys: np.ndarray, weights: np.ndarray, uses: np.ndarray) -> pa.Table:
+    return pa.table({"key": keys.view(np.int64), "weight": weights, "uses": uses})
+
+
+def _weighed(spectra: Sequence[Spectrum], batch: Batch) -> pa.Table:
+    """A batch with all that is derived from its counts in their place."""
+    levels = _levels(spectra, batch)
+    weights, uses = np.zeros(batch.keys.shape, np.int32), np.zeros(batch.keys.shape, np.int64)
+    for row, (level, weight) in enumerate(zip(levels[1:], _weights(spectra, levels))):
+        weights[row][level.at], uses[row][level.at] = weight, level.uses * level.owned
+    owned = uses > 0
+    weights, uses = (numbers.take(np.flatnonzero(owned)) for numbers in (weights, uses))
+    left_out = _left_out(spectra, batch, levels)
+    return pa.table(
+        {
+            **{name: batch.row[name] for name in TEXT_COLUMNS},
+            "owned": [np.packbits(owned).tobytes()],
+            "weight": to_planes(weights),
+            "uses": to_planes(uses),
+            "left_out": to_lists(left_out.to_struct_array(), np.array([0, len(left_out)])),
+        }
+    )
+
+
+def _weights(spectra: Sequence[Spectrum], levels: Sequence[Level]) -> Iterator[np.ndarray]:
+    """The weights of a batch's n-grams, for each length from 1."""
     probability = np.array([1 / (spectra[0].distinct + 1)])
     backoff = _backoff(levels[0].followers, spectra[0])
     for length, spectrum in enumerate(spectra, 1):
@@ -86,18 +158,16 @@ def _weights(spectra: Sequence[Spectrum], batch: Batch) -> pa.Table:
         inherited = backoff[context] * probability[suffix]
         probability = _share(level.count, shorter.followers[0][context], spectrum) + inherited
         backoff = _backoff(level.followers, spectra[length]) if length < len(spectra) else 1.0
-        weight = np.rint(np.log(probability / inherited * backoff) / WEIGHT_UNIT).astype(np.int32)
-        columns = {"key": level.keys.view(np.int64), "weight": weight, "uses": level.uses}
-        tables.append(pa.table(columns).filter(level.owned))
-    return pa.concat_tables(tables)
+        yield np.rint(np.log(probability / inherited * backoff) / WEIGHT_UNIT).astype(np.int32)
 
 
-def _left_out(spectra: Sequence[Spectrum], batch: Batch) -> pa.Table:
+def _left_out(spectra: Sequence[Spectrum], batch: Batch, levels: list[Level]) -> pa.RecordBatch:
     """The perplexity of each text of a batch, with its own part taken from every count.
 
     A *cell* is one n-gram in one text. If no other text has it, its suffix loses a preceding word.
+    ``levels`` is used up, which frees its memory on the way.
     """
-    levels, offsets = _levels(spectra, batch), offsets_of(batch.n_words + 2)
+    offsets = offsets_of(batch.n_words + 2)
     text, begins = owners(offsets), offsets[:-1]
     at, cells = distinct(text * len(text) + levels[-1].ids)
     own = np.bincount(cells)
@@ -119,8 +189,9 @@ def _left_out(spectra: Sequence[Spectrum], batch: Batch) -> pa.Table:
     surprise = -np.log(probability + spared / (vocabulary[text] + 1))
     surprise[begins] = 0
     perplexity = np.exp(np.bincount(text, surprise) / (batch.n_words + 1))
-    columns = [batch.text_hashes, pa.array(perplexity, mask=vocabulary <= 1)]
-    return pa.table(columns, ["text_hash", "perplexity"])
+    text_hashes = unpack(batch.row["text_hashes"], np.int64)[0]
+    columns = [text_hashes, pa.array(perplexity, mask=vocabulary <= 1)]
+    return pa.record_batch(columns, ["text_hash", "perplexity"])
 
 
 def _levels(spectra: Sequence[Spectrum], batch: Batch) -> list[Level]:

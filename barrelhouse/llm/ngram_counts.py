@@ -6,6 +6,9 @@ and answer with the sums. A frequent n-gram travels once for each batch, and mak
 
 There is one exchange for each length, from the longest down. It also names one batch as the owner
 of each n-gram, and only that one counts it towards the next shorter length.
+
+A batch is one row, which gains a column of sums in each exchange, so reading it takes no shuffle.
+The rows are rewritten group by group, so that only one group at a time is on disk twice.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,12 +17,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelhouse.llm.arrays import distinct, offsets_of, pack, ranges, run_offsets, unpack
+from barrelhouse.llm.arrays import (
+    distinct,
+    from_planes,
+    offsets_of,
+    pack,
+    run_offsets,
+    to_planes,
+    unpack,
+)
 from barrelhouse.llm.documents import whole_text
 from barrelhouse.llm.hashing import mix, shard_of
 from barrelhouse.llm.repeats import MAX_TASKS
@@ -30,6 +40,9 @@ from barrelhouse.steps import Steps
 
 _BATCH_BYTES = 2 << 20
 _WORDS_PER_SHARD = 1 << 19
+_SHARDS_PER_TASK = 4
+_WORDS_PER_GROUP = 1 << 22
+_MAX_GROUPS = 4
 
 _BEGIN, _END = mix(np.array([1, 2], np.uint64))
 # The key of an n-gram is the XOR of its word hashes, each rotated by its distance from the end.
@@ -37,9 +50,10 @@ _ROTATION = 13
 
 # A number takes one byte of ``small``. From this value on, it is in ``large`` as well.
 _LARGE = 255
-# Length 0 is the batch itself. Its first block has the distinct words and each word's place among
-# them, and its second the hash of each text and its number of words.
-_BLOCKS = "length int, shard int, batch long, keys binary, small binary, large binary"
+_BLOCKS = "shard int, batch long, small binary, large binary"
+# A batch's distinct words, each word's place among them, and each text's number of words.
+TEXT_COLUMNS = ("words", "places", "n_words")
+TEXTS = "words binary, places array<binary>, n_words array<binary>"
 
 
 @dataclass(frozen=True)
@@ -77,36 +91,39 @@ class Level:
 class Batch:
     """Some texts. Each has a position for its begin, for each of its words and for its end."""
 
-    def __init__(self, blocks: pa.Table, order: int):
-        self._blocks = blocks.sort_by([("length", "ascending"), ("shard", "ascending")])
-        words, texts = self._blocks.slice(0, 1), self._blocks.slice(1, 1)
-        places = unpack(words["small"], np.uint8)[0].reshape(4, -1).T.copy().view(np.uint32)
-        hashes = unpack(words["keys"], np.uint64)[0][places.ravel()]
-        self.number = blocks["batch"][0].as_py()
-        self.text_hashes = unpack(texts["keys"], np.int64)[0]
-        self.n_words = _unpack_numbers(texts)
+    def __init__(self, row: pa.RecordBatch, order: int):
+        self.row = row
+        hashes = unpack(row["words"], np.uint64)[0][from_planes(row["places"], np.int64)]
+        self.n_words = from_planes(row["n_words"], np.int64)
         self.keys = ngram_keys(hashes, self.n_words, order)
 
     def level(self, length: int) -> Level:
         keys = self.keys[length - 1]
         at, ids = distinct(keys)
-        numbers = _unpack_numbers(self._blocks.filter(pc.equal(self._blocks["length"], length)))
-        numbers = numbers.reshape(len(at), -1).T
+        blocks = pa.Table.from_struct_array(self.row[f"sums_{length}"].flatten())
+        numbers = _unpack_numbers(blocks.sort_by("shard")).reshape(len(at), -1).T
         return Level(keys[at], at, ids, numbers[0] > 0, numbers[1], numbers[2], numbers[3:])
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """Stored batches with their counts, and the ``spectra`` of the lengths from 1 to ``order``."""
+    """Stored groups of batches with their counts, and the ``spectra`` of the lengths from 1 up."""
 
-    blocks: DataFrame
-    order: int
+    groups: Sequence[DataFrame]
     spectra: Sequence[Spectrum]
 
-    def map_batches(self, read: Callable[[Batch], pa.Table], schema: str) -> DataFrame:
-        """The rows that ``read`` makes of each batch."""
-        batches, order = self.blocks.groupBy("batch"), self.order
-        return batches.applyInArrow(lambda blocks: read(Batch(blocks, order)), schema)
+
+def map_batches(
+    batches: DataFrame, order: int, read: Callable[[Batch], pa.Table], schema: str
+) -> DataFrame:
+    """The rows that ``read`` makes of each batch."""
+
+    def each(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arriving:
+            for row in range(len(rows)):
+                yield from read(Batch(rows.slice(row, 1), order)).to_batches()
+
+    return batches.mapInArrow(each, schema)
 
 
 def count_ngrams(docs: DataFrame, order: int, steps: Steps) -> NgramCounts:
@@ -114,31 +131,45 @@ def count_ngrams(docs: DataFrame, order: int, steps: Steps) -> NgramCounts:
     spark = docs.sparkSession
     prepare_python_tasks(spark)
     texts = docs.select(F.xxhash64(whole_text()).alias("text_hash"), "text")
-    counts = NgramCounts(steps.store(texts.mapInArrow(_batches, _BLOCKS)), order, [])
-    words = (counts.blocks.agg(F.sum(F.length("small"))).first()[0] or 0) // 4
+    batches = steps.store(texts.mapInArrow(_batches, f"batch long, {TEXTS}, text_hashes binary"))
+    words = batches.agg(F.sum(F.length(F.col("places")[0]))).first()[0] or 0
     shards = max(parallelism(spark), -(-words // _WORDS_PER_SHARD))
+    tasks = min(max(parallelism(spark), shards // _SHARDS_PER_TASK), MAX_TASKS)
+    group_count = min(1 + words // _WORDS_PER_GROUP, _MAX_GROUPS)
+    group = (F.col("batch") + F.shiftright("batch", 32)) % group_count
+    groups, spectra = steps.split(batches, group, group_count), []
     for length in range(order, 0, -1):
-        sent = counts.map_batches(partial(_send, length=length, shards=shards), _BLOCKS)
-        dealt = sent.repartitionById(min(shards, MAX_TASKS), "shard").groupBy("shard")
+        send = partial(_send, length=length, shards=shards)
+        sent = map_batches(union_all(groups), order, send, f"{_BLOCKS}, keys binary")
+        dealt = sent.repartitionById(tasks, "shard").groupBy("shard")
         answers = steps.store(dealt.applyInArrow(_answer, f"{_BLOCKS}, spectrum array<long>"))
         sums = answers.agg(*(F.sum(F.col("spectrum")[place]) for place in range(6))).first()
         size, total, *having = (number or 0 for number in sums)
-        blocks = union_all([counts.blocks, answers.drop("spectrum")])
-        counts = NgramCounts(blocks, order, [Spectrum(size, total, having), *counts.spectra])
-    return counts
+        spectra.insert(0, Spectrum(size, total, having))
+        groups = [
+            steps.advance(stored, partial(_with_sums, answers.where(group == number), length))
+            for number, stored in enumerate(groups)
+        ]
+        steps.discard(answers)
+    return NgramCounts(groups, spectra)
 
 
-def ngram_keys(hashes: np.ndarray, n_words: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each length from 1, the n-gram that ends at each text's begin, words and end."""
+def ngram_keys(hashes: np.ndarray, n_words: np.ndarray, order: int) -> np.ndarray:
+    """A row for each length from 1: the n-gram that ends at each text's begin, words and end."""
     offsets = offsets_of(n_words + 2)
-    words = np.full(offsets[-1], _BEGIN)
-    words[ranges(offsets[:-1] + 1, n_words)] = hashes
-    words[offsets[1:] - 1] = _END
-    keys = [words]
-    while len(keys) < order:
-        before = np.roll(keys[-1], 1)
-        before[offsets[:-1]] = keys[-1][offsets[:-1]]
-        keys.append(words ^ (before << _ROTATION | before >> 64 - _ROTATION))
+    begins, ends = offsets[:-1], offsets[1:] - 1
+    inside = np.ones(offsets[-1], bool)
+    inside[begins] = inside[ends] = False
+    keys = np.empty((order, offsets[-1]), np.uint64)
+    words = keys[0]
+    words[begins], words[inside], words[ends] = _BEGIN, hashes, _END
+    for shorter, longer in zip(keys, keys[1:]):
+        longer[1:] = shorter[:-1]
+        longer[begins] = shorter[begins]
+        carried = longer >> 64 - _ROTATION
+        longer <<= _ROTATION
+        longer |= carried
+        longer ^= words
     return keys
 
 
@@ -154,21 +185,23 @@ def _batches(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, rows in enumerate(slices(arriving, _BATCH_BYTES), first):
         words = Words.between_spaces(rows["text"])
         at, places = distinct(words.hashes)
-        # The upper bytes of the places are kept together, where they compress to nearly nothing.
-        places = places.astype(np.uint32).view(np.uint8).reshape(-1, 4).T
-        small, large = _pack_numbers(words.counts[:, None], np.array([0, len(rows)]))
         yield pa.record_batch(
             {
-                "length": np.zeros(2, np.int32),
-                "shard": np.arange(2, dtype=np.int32),
-                "batch": [batch, batch],
-                "keys": [words.hashes[at].tobytes(), rows["text_hash"].to_numpy().tobytes()],
-                "small": [places.tobytes(), small[0].as_py()],
-                "large": [b"", large[0].as_py()],
+                "batch": [batch],
+                "words": [words.hashes[at].tobytes()],
+                "places": to_planes(places),
+                "n_words": to_planes(words.counts),
+                "text_hashes": [rows["text_hash"].to_numpy().tobytes()],
             }
         )
 
 
+def _with_sums(answers: DataFrame, length: int, batches: DataFrame) -> DataFrame:
+    blocks = F.collect_list(F.struct("shard", "small", "large")).alias(f"sums_{length}")
+    # Sums compress so well that Spark would take a large table of them for one to broadcast.
+    return batches.join(answers.groupBy("batch").agg(blocks).hint("merge"), "batch")
+
+
 def _send(batch: Batch, length: int, shards: int) -> pa.Table:
     """What a batch adds to the numbers of its n-grams. Keys in order are in order of shard too."""
     at, ids = distinct(batch.keys[length - 1])
@@ -186,12 +219,11 @@ def _send(batch: Batch, length: int, shards: int) -> pa.Table:
     small, large = _pack_numbers(np.column_stack(numbers), bounds)
     return pa.table(
         {
-            "length": np.full(len(small), length, np.int32),
             "shard": targets[bounds[:-1]],
-            "batch": np.full(len(small), batch.number),
-            "keys": pack(keys, bounds),
+            "batch": np.full(len(small), batch.row["batch"][0].as_py()),
             "small": small,
             "large": large,
+            "keys": pack(keys, bounds),
         }
     )
 
@@ -212,8 +244,8 @@ def _answer(shard: pa.Table) -> pa.Table:
     spectrum = [np.count_nonzero(counts), counts.sum(), *having]
     return pa.table(
         {
-            **{name: shard[name] for name in ("length", "shard", "batch")},
-            "keys": pa.nulls(len(shard), pa.binary()),
+            "shard": shard["shard"],
+            "batch": shard["batch"],
             "small": small,
             "large": large,
             "spectrum": pa.array([spectrum] + [None] * (len(shard) - 1), pa.list_(pa.int64())),

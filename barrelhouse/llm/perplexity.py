@@ -4,20 +4,23 @@ Frequent n-grams would make hot shards, so a bounded number of them is broadcast
 the text is. A Bloom filter drops most n-grams that the model has never seen. The rest travel in
 packed blocks to their shard of the model, which adds up their weights for each document.
 
-A large model is applied in parts, one after the other, so that only one part's shuffle is on disk.
+A large model is applied in parts, one after the other. Each gives up its shuffle and its broadcast
+before the next begins.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, batched
+from functools import cached_property, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelhouse.llm.arrays import (
+    from_planes,
     group_order,
     offsets_of,
     owners,
@@ -29,7 +32,7 @@ from barrelhouse.llm.arrays import (
     unpack,
 )
 from barrelhouse.llm.documents import attach, estimated_words, row_key
-from barrelhouse.llm.hashing import BloomFilter, KeyTable
+from barrelhouse.llm.hashing import BloomFilter, KeyTable, PackedBloomFilter
 from barrelhouse.llm.kneser_ney import WEIGHT_UNIT, LanguageModel
 from barrelhouse.llm.ngram_counts import ngram_keys
 from barrelhouse.llm.words import Words, slices
@@ -51,7 +54,7 @@ _FILTER_BYTES = 8 << 20, 64 << 20
 # The low 16 bits of a key choose its part and its shard, so only the other six bytes are sent.
 _SHARD_BITS = 16
 # Each batch has one block without keys, whose ``docs`` carry what was found out on the spot.
-_SUMS = "row_key string, n_tokens long, n_echoes long, weight long"
+_SUMS = "row_key string, n_words long, n_echoes long, n_scored long, weight long"
 _QUESTIONS = f"task int, batch long, keys binary, rows binary, docs array<struct<{_SUMS}>>"
 _ANSWERS = f"batch long, rows binary, sums binary, docs array<struct<{_SUMS}>>"
 
@@ -67,66 +70,118 @@ def with_perplexity(
 
 
 def perplexity_by_key(
-    docs: DataFrame, model: LanguageModel, frequent_ngrams: int = FREQUENT_NGRAMS
+    docs: DataFrame,
+    model: LanguageModel,
+    frequent_ngrams: int = FREQUENT_NGRAMS,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
-    """A stored table of ``n_words``, ``n_echoes`` and ``perplexity`` for each ``row_key``."""
+    """A stored table of ``n_words``, ``n_echoes`` and ``perplexity`` for each ``row_key``.
+
+    If ``wanted`` lists each ``row_key`` that needs a perplexity, that of other rows may be null.
+    """
     spark = docs.sparkSession
     parts = min(max(1, -(-model.size // _NGRAMS_PER_PART)), _MAX_PARTS)
     shards = min(max(1, -(-model.size // (parts * _NGRAMS_PER_SHARD))), (1 << _SHARD_BITS) // parts)
     copies = 1 + estimated_words(docs) // (_WORDS_PER_NGRAM * parts * shards * _NGRAMS_PER_SHARD)
     filter_bytes = int(np.clip(model.size // parts, *_FILTER_BYTES))
-    part_of_key = F.col("key").bitwiseAND((1 << _SHARD_BITS) - 1) % parts
+    frequent = _most_used(model, frequent_ngrams * parts)
+    # Unlike a join, a Bloom filter picks the rows without moving their texts.
+    asking = None if wanted is None else BloomFilter(wanted.select(_row_hash()))
     # Repeats of a row add to both sums alike.
-    mean = model.log_unknown + WEIGHT_UNIT * F.sum("weight") / F.sum("n_tokens")
+    mean = model.log_unknown + F.try_divide(WEIGHT_UNIT * F.sum("weight"), F.sum("n_scored"))
     scores = [
-        (F.max("n_tokens") - 1).alias("n_words"),
+        F.max("n_words").alias("n_words"),
         F.max("n_echoes").alias("n_echoes"),
         F.exp(-mean).alias("perplexity"),
     ]
     with Steps(spark, compression="zstd") as steps:
         sums = []
-        for part in range(parts):
-            with Steps(spark, compression="zstd") as own:
-                ngrams = own.store(model.ngrams.where(part_of_key == part))
-                frequent = _most_used(ngrams, frequent_ngrams)
-                known = BloomFilter(ngrams.select("key"), filter_bytes)
-                router = _Router(model.order, part, parts, shards, frequent, known)
-                sums.append(steps.store(_summed_weights(docs, ngrams, router, copies)))
+        for number in range(parts):
+            part = _Part(number, parts, shards)
+            keys = model.map_ngrams(part.filter_blocks, PackedBloomFilter.BLOCKS)
+            known = PackedBloomFilter(keys, model.size // parts, filter_bytes)
+            router = _Router(model.order, part, part.among(*frequent), known, asking)
+            shared = spark.sparkContext.broadcast(router)
+            sums.append(steps.store(_summed_weights(docs, model, part, shared, copies)))
+            shared.destroy()
         return steps.result(union_all(sums).groupBy("row_key").agg(*scores))
 
 
 @dataclass(frozen=True)
-class _Router:
-    order: int
-    part: int
+class _Part:
+    number: int
     parts: int
     shards: int
-    frequent: KeyTable
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where the keys of this part are."""
+        low = keys.astype(np.uint16)
+        return np.flatnonzero(low - low // self.parts * self.parts == self.number)
+
+    def among(self, keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = self.places(keys)
+        return keys[own], weights[own]
+
+    def by_shard(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """An order of the keys by shard, the offsets of the shards with any, and those shards."""
+        shard = keys.astype(np.uint16).astype(np.int32) // self.parts % self.shards
+        order = group_order(shard, self.shards)
+        bounds = run_offsets(shard[order])
+        return order, bounds, shard[order[bounds[:-1]]]
+
+    def filter_blocks(self, keys: np.ndarray) -> pa.Table:
+        return PackedBloomFilter.to_blocks(keys[self.places(keys)])
+
+    def model_blocks(self, keys: np.ndarray, weights: np.ndarray) -> pa.Table:
+        keys, weights = self.among(keys, weights)
+        order, bounds, tasks = self.by_shard(keys)
+        columns = [tasks, _shorten(keys[order], bounds), pack(weights[order], bounds)]
+        return pa.table(columns, ["task", "keys", "weights"])
+
+
+@dataclass(frozen=True)
+class _Router:
+    order: int
+    part: _Part
+    frequent: tuple[np.ndarray, np.ndarray]
     known: BloomFilter
+    asking: BloomFilter | None
+
+    @cached_property
+    def frequent_weights(self) -> KeyTable:
+        """Built where it is used, since the table is much larger than its keys and weights."""
+        return KeyTable(*self.frequent)
 
     def blocks(self, rows: pa.RecordBatch, batch: int, first_task: int) -> pa.RecordBatch:
         """A block for each shard that is asked. Words and echoes are counted in the first part."""
+        asks, later = np.ones(len(rows), bool), self.part.number > 0
+        if self.asking is not None:
+            asks = self.asking.may_hold(rows["row_hash"].to_numpy().view(np.uint64))
+        if later:
+            rows, asks = rows.filter(asks), asks[asks]
         words = Words.between_spaces(rows["text"])
-        keys = np.column_stack(ngram_keys(words.hashes, words.counts, self.order)).ravel()
-        possible = np.flatnonzero(keys.astype(np.uint16) % self.parts == self.part)
+        hashes = words.hashes if asks.all() else words.hashes[np.repeat(asks, words.counts)]
+        keys = np.column_stack([*ngram_keys(hashes, words.counts[asks], self.order)]).ravel()
+        possible = self.part.places(keys)
         possible = possible[self.known.may_hold(keys[possible])]
-        offsets = np.searchsorted(possible, offsets_of((words.counts + 2) * self.order))
-        found, weights = self.frequent.find(keys[possible])
+        offsets = np.searchsorted(possible, offsets_of((words.counts + 2) * asks * self.order))
+        found, weights = self.frequent_weights.find(keys[possible])
         nothing = np.zeros(len(rows), np.int64)
         docs = {
             "row_key": rows["row_key"],
-            "n_tokens": nothing if self.part else words.counts + 1,
-            "n_echoes": nothing if self.part else _echoes(words),
+            "n_words": words.counts,
+            "n_echoes": nothing if later else _echoes(words),
+            "n_scored": nothing if later else (words.counts + 1) * asks,
             "weight": row_sums(weights, offsets),
         }
 
         keys, row = keys[possible[~found]], owners(offsets)[~found].astype(np.uint16)
-        order, bounds, asked = _by_shard(keys, self.parts, self.shards)
+        order, bounds, asked = self.part.by_shard(keys)
         offsets = np.append(bounds, len(keys))
         in_last_block = np.append(np.zeros_like(bounds), len(rows))
         return pa.record_batch(
             {
-                "task": first_task + np.append(asked, np.int32(hash((batch,)) % self.shards)),
+                "task": first_task + np.append(asked, np.int32(hash((batch,)) % self.part.shards)),
                 "batch": np.full(len(bounds), batch),
                 "keys": _shorten(keys[order], offsets),
                 "rows": pack(row[order], offsets),
@@ -135,29 +190,53 @@ class _Router:
         )
 
 
-def _most_used(ngrams: DataFrame, limit: int) -> KeyTable:
-    """The weights of up to ``limit`` n-grams. A histogram of their uses finds them unsorted."""
-    binned = ngrams.withColumn("bin", F.floor(8 * F.log2("uses")))
-    sizes = dict(sorted(binned.groupBy("bin").count().collect(), reverse=True))
-    fitting = [own for own, so_far in zip(sizes, accumulate(sizes.values())) if so_far <= limit]
-    frequent = binned.where(F.col("bin").isin(fitting)).select("key", "weight").toArrow()
-    return KeyTable(frequent["key"].to_numpy().view(np.uint64), frequent["weight"].to_numpy())
+def _most_used(model: LanguageModel, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and weights of up to ``limit`` n-grams. A histogram of uses finds them unsorted."""
+    binned = model.batches.select("uses").mapInArrow(_bin_sizes, "bin long, size long")
+    sizes = dict(sorted(binned.groupBy("bin").sum("size").collect(), reverse=True))
+    beyond = [own for own, so_far in zip(sizes, accumulate(sizes.values())) if so_far > limit]
+    fitting = partial(_used_more, max(beyond, default=-1))
+    frequent = model.map_ngrams(fitting, "key long, weight int", "weight", "uses").toArrow()
+    return frequent["key"].to_numpy().view(np.uint64), frequent["weight"].to_numpy()
 
 
-def _summed_weights(docs: DataFrame, ngrams: DataFrame, router: _Router, copies: int) -> DataFrame:
+def _bins(uses: np.ndarray) -> np.ndarray:
+    return (8 * np.log2(uses)).astype(np.int64)
+
+
+def _bin_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        for row in range(len(rows)):
+            sizes = np.bincount(_bins(from_planes(rows["uses"].slice(row, 1), np.int64)))
+            yield pa.record_batch({"bin": np.arange(len(sizes)), "size": sizes})
+
+
+def _used_more(than_bin: int, keys: np.ndarray, weights: np.ndarray, uses: np.ndarray) -> pa.Table:
+    more = _bins(uses) > than_bin
+    return pa.table({"key": keys[more].view(np.int64), "weight": weights[more]})
+
+
+def _row_hash() -> Column:
+    return F.xxhash64("row_key").alias("row_hash")
+
+
+def _summed_weights(
+    docs: DataFrame, model: LanguageModel, part: _Part, router: Broadcast, copies: int
+) -> DataFrame:
     """What one part of the model adds to each row of ``docs``."""
-    shared, shards = docs.sparkSession.sparkContext.broadcast(router), router.shards
+    shards = part.shards
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         for batch, rows in enumerate(slices(batches), partition << 32):
-            yield shared.value.blocks(rows, batch, partition % copies * shards)
+            yield router.value.blocks(rows, batch, partition % copies * shards)
 
     # Sorted, so that a repeated task forms the same batches whatever order its rows arrive in.
-    texts = docs.select(row_key(), "text").sortWithinPartitions("row_key")
-    held = _model_blocks(ngrams, router.parts, shards, copies)
+    texts = docs.select(row_key(), "text").sortWithinPartitions("row_key").select("*", _row_hash())
+    copied = F.expr(f"explode(sequence(task, {shards * copies - 1}, {shards}))")
+    held = model.map_ngrams(part.model_blocks, "task int, keys binary, weights binary", "weight")
     return (
-        union_all([texts.mapInArrow(route, _QUESTIONS), held])
+        union_all([texts.mapInArrow(route, _QUESTIONS), held.withColumn("task", copied)])
         .repartitionById(shards * copies, "task")
         .sortWithinPartitions(F.isnull("weights"))
         .mapInArrow(_look_up, _ANSWERS)
@@ -174,29 +253,6 @@ def _echoes(words: Words) -> np.ndarray:
     return np.bincount(rows.view(np.int64), minlength=len(words.counts))
 
 
-def _by_shard(keys: np.ndarray, parts: int, shards: int) -> tuple[np.ndarray, ...]:
-    """An order of the keys by shard, the offsets of the shards that have any, and those shards."""
-    shard = keys.astype(np.uint16).astype(np.int32) // parts % shards
-    order = group_order(shard, shards)
-    bounds = run_offsets(shard[order])
-    return order, bounds, shard[order[bounds[:-1]]]
-
-
-def _model_blocks(ngrams: DataFrame, parts: int, shards: int, copies: int) -> DataFrame:
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(pa.Table.from_batches, batched(batches, 32)):
-            keys, weights = rows["key"].to_numpy().view(np.uint64), rows["weight"].to_numpy()
-            order, bounds, tasks = _by_shard(keys, parts, shards)
-            columns = [tasks, _shorten(keys[order], bounds), pack(weights[order], bounds)]
-            yield pa.record_batch(columns, ["task", "keys", "weights"])
-
-    return (
-        ngrams.select("key", "weight")
-        .mapInArrow(packed, "task int, keys binary, weights binary")
-        .withColumn("task", F.expr(f"explode(sequence(task, {shards * copies - 1}, {shards}))"))
-    )
-
-
 def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read the task's shard of the model, which comes first, and stream all blocks past it."""
     held, shard = [], None

@@ -77,7 +77,8 @@ def _verdicts(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFra
         model = kneser_ney.train(_texts_of(training, docs), rule.order, steps)
         left_out = steps.store(model.left_out.withColumnRenamed("perplexity", "left_out"))
 
-        scored = rows.join(perplexity_by_key(docs, model), "row_key")
+        unscored = rows.join(left_out.where("left_out IS NOT NULL"), "text_hash", "anti")
+        scored = rows.join(perplexity_by_key(docs, model, wanted=unscored), "row_key")
         scored = lookup(scored, left_out, ["text_hash"])
         scored = scored.withColumn("perplexity", F.coalesce("left_out", "perplexity"))
         scored = steps.store(scored.withColumn("score", _score(rule.free_echoes)))
@@ -134,10 +135,13 @@ def _training_rows(trusted: DataFrame, rule: QualityRule) -> DataFrame:
 
 def _texts_of(training: DataFrame, docs: DataFrame) -> DataFrame:
     """The texts of the training rows, each once."""
-    keys = training.select("row_key")
-    keys = F.broadcast(keys) if training.count() <= _BROADCAST_KEYS else keys
-    texts = docs.select(row_key(), whole_text().alias("text")).join(keys, "row_key", "semi")
-    return spread(texts.select("text"), "text").distinct()
+    keys, texts = training.select("row_key"), docs.select(row_key(), whole_text().alias("text"))
+    if training.count() <= _BROADCAST_KEYS:
+        texts = spread(texts.join(F.broadcast(keys), "row_key", "semi"), "row_key")
+    else:
+        texts = texts.join(keys, "row_key", "semi")
+    # Either way the repeats of a row have met, so the texts are not shuffled again.
+    return texts.distinct().select("text")
 
 
 def _thresholds(scored: DataFrame, quantile: float) -> DataFrame:
